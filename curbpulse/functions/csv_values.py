@@ -1,54 +1,57 @@
 """Convert the text of CSV fields. Each reader gives null for a blank or invalid value.
 
-Spark's casts alone are too generous (they take tabs, ``NaN``, ``1d`` and bare dates), so a pattern
-decides what is well formed and the cast only checks the range.
+Like the JSON readers, they take and return SQL expressions. Spark's casts alone are too generous
+(they take tabs, ``NaN``, ``1d`` and bare dates), so a pattern decides what is well formed and the
+cast only checks the range.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from curbpulse.feeds import Kind
+from curbpulse.feeds import Field, Kind
 
 _INTEGER = r"\A *[+-]?\d+ *\z"
-_NUMBER = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
+_NUMBER = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
 _TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _BASE_CODE = r"\A *[A-Za-z]\d+ *\z"
 
 
-def is_blank(text: Column) -> Column:
+def is_blank(text: str) -> str:
     """Null or empty. Spaces alone are not blank."""
-    return text.isNull() | (text == "")
+    return f"({text} IS NULL OR {text} = '')"
 
 
-def or_empty(text: Column) -> Column:
-    return F.coalesce(text, F.lit(""))
+def or_empty(text: str) -> str:
+    return f"coalesce({text}, '')"
 
 
-def integer(text: Column) -> Column:
+def integer(text: str) -> str:
     """ASCII digits with an optional sign and spaces around, within 32 bits."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("int"))
+    return _if_matching(text, _INTEGER, f"try_cast({text} AS INT)")
 
 
-def number(text: Column) -> Column:
+def number(text: str) -> str:
     """A finite decimal number with an optional exponent; ``.00`` is 0."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(value) < float("inf")), value)
+    value = f"try_cast({text} AS DOUBLE)"
+    return _if_matching(text, _NUMBER, f"IF(abs({value}) < double('inf'), {value}, NULL)")
 
 
-def time(text: Column) -> Column:
+def time(text: str) -> str:
     """A real date and time of day, written exactly as ``yyyy-MM-dd HH:mm:ss``."""
-    return F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))
+    return _if_matching(text, _TIME, f"try_cast({text} AS TIMESTAMP_NTZ)")
 
 
-def base_code(text: Column) -> Column:
+def base_code(text: str) -> str:
     """A dispatch base's code (one letter, then digits), trimmed and in upper case."""
-    return F.when(text.rlike(_BASE_CODE), F.upper(F.trim(text)))
+    return _if_matching(text, _BASE_CODE, f"upper(trim({text}))")
 
 
 _READERS = {Kind.TEXT: or_empty, Kind.INTEGER: integer, Kind.NUMBER: number, Kind.TIME: time}
 
 
-def convert(text: Column, kind: Kind) -> Column:
-    return _READERS[kind](text)
+def convert(field: Field) -> str:
+    """A message field from its raw column."""
+    return _READERS[field.kind](field.column)
+
+
+def _if_matching(text: str, pattern: str, value: str) -> str:
+    return f"IF({text} RLIKE r'{pattern}', {value}, NULL)"

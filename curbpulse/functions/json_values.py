@@ -1,55 +1,38 @@
-"""Exact reading of JSON messages with one ``from_json`` call per payload.
+"""Exact reading of JSON messages, inside the JVM and with one pass over each payload.
 
 The functions build SQL text, so that DataFrames and stored catalog views share one definition.
-
-A plain ``from_json`` cannot tell ``{}`` from garbage, ignores text after the first value, unwraps
-arrays, and keeps an earlier valid value of a repeated key. Reading every field as a string avoids
-the last, but then ``5`` and ``"5"`` look alike. Two small edits of the payload settle all of it:
-
-* A space goes after every quote. That never changes whether the text is valid JSON, but now keys
-  and strings begin with a space, and no other value does.
-* The payload is put in an array, before an end marker whose key has no such space and therefore
-  cannot be forged. The payload is one value exactly if the marker comes second.
-
-A *token* is a field's text as read this way; it is null if the key is missing or holds null.
+``parse`` gives each wanted key's *token*: null if the key is missing or holds null, a string's
+content after one space, or any other value as written. A *reader* turns a token into a typed value,
+or into null if it is not valid for the type.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Mapping
 
 Reader = Callable[[str], str]
 
+_PLAIN_MEMBER = r'"\w+": ?(?:"[^"\\\x00-\x1f]*"|-?(?:0|[1-9]\d*)(?:\.\d+)?|null)'
+_PLAIN_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:, ?{_PLAIN_MEMBER})*+\}}\z"
 _PARSER_OPTIONS = """map(
     'columnNameOfCorruptRecord', 'malformed',
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false')"""
 
 
-def parse(payload: str, keys: Iterable[str]) -> str:
-    """Parse a payload into the struct that ``is_object`` and ``token`` take."""
-    members = ", ".join([*(f"` {key}` STRING" for key in keys), "marker INT"])
-    framed = f"""concat('{{"parts":[', replace({payload}, '"', '" '), ',{{"marker":1}}]}}')"""
-    schema = f"parts ARRAY<STRUCT<{members}>>, malformed STRING"
-    return f"from_json({framed}, '{schema}', {_PARSER_OPTIONS})"
+def parse(payload: str, keys: Collection[str]) -> str:
+    """A one-element array of a struct: ``is_object``, and a token for each of the ``keys``.
 
-
-def is_object(parsed: str) -> str:
-    """Whether the payload was exactly one JSON object. Never null."""
-    return f"""(
-        {parsed}.malformed IS NULL
-        AND get({parsed}.parts, 0) IS NOT NULL
-        AND get({parsed}.parts, 1).marker IS NOT NULL)"""
-
-
-def token(parsed: str, key: str) -> str:
-    """The last value of a top-level key; null unless the payload was one object."""
-    return f"IF({is_object(parsed)}, get({parsed}.parts, 0).` {key}`, NULL)"
+    Only a payload that is exactly one JSON object has tokens. Only top-level keys count, their case
+    matters, and the last of a repeated key wins.
+    """
+    plain, general = _parse_plain(payload, keys), _parse_any(payload, keys)
+    return f"IF({payload} RLIKE r'{_PLAIN_OBJECT}', {plain}, {general})"
 
 
 def text(token: str) -> str:
     """A JSON string."""
-    return f"""IF(startswith({token}, ' '), replace(substr({token}, 2), '" ', '"'), NULL)"""
+    return f"IF(startswith({token}, ' '), substr({token}, 2), NULL)"
 
 
 def integer(token: str) -> str:
@@ -64,7 +47,8 @@ def big_integer(token: str) -> str:
 
 def number(token: str) -> str:
     """Any unquoted number that a double can hold."""
-    return _unquoted(token, "DOUBLE")
+    value = _unquoted(token, "DOUBLE")
+    return f"IF(abs({value}) < double('inf'), {value}, NULL)"
 
 
 def iso_time(token: str) -> str:
@@ -77,6 +61,46 @@ def sql_time(token: str) -> str:
     return _time(token, " ")
 
 
+def _parse_plain(payload: str, keys: Collection[str]) -> str:
+    """Cut the tokens out of a flat object without escapes, which is what producers write.
+
+    This is about three times as fast as the parser. No string of such an object holds a quote, so
+    ``"key":`` can only be a key.
+    """
+    tokens = {}
+    for key in keys:
+        rest = f"""substring_index({payload}, '"{key}":', -1)"""
+        values = f"""regexp_extract_all({rest}, '^ ?("[^"]*|[-0-9.]+)')"""
+        tokens[key] = f"""replace(get({values}, 0), '"', ' ')"""
+    return f"array({_parsed('true', tokens)})"
+
+
+def _parse_any(payload: str, keys: Collection[str]) -> str:
+    """Get the tokens of any payload from ``from_json``.
+
+    By itself, that cannot tell ``{}`` from garbage, ignores text after the first value, unwraps
+    arrays, and as strings reads ``5`` and ``"5"`` alike. Two edits of the payload settle all that:
+
+    * A space goes after every quote. That never changes whether the text is valid JSON, but now
+      keys and strings begin with a space, and no other value does.
+    * The payload is put in an array, before an end marker whose key has no such space and so cannot
+      be forged. The payload is one value exactly if the marker comes second.
+    """
+    members = ", ".join([*(f"` {key}` STRING" for key in keys), "marker INT"])
+    schema = f"parts ARRAY<STRUCT<{members}>>, malformed STRING"
+    framed = f"""concat('{{"parts":[', replace({payload}, '"', '" '), ',{{"marker":1}}]}}')"""
+    first, second = "get(frame.parts, 0)", "get(frame.parts, 1)"
+    is_object = f"frame.malformed IS NULL AND {first} IS NOT NULL AND {second}.marker IS NOT NULL"
+    tokens = {k: f"""IF({is_object}, replace({first}.` {k}`, '" ', '"'), NULL)""" for k in keys}
+    frame = f"from_json({framed}, '{schema}', {_PARSER_OPTIONS})"
+    return f"transform(array({frame}), frame -> {_parsed(is_object, tokens)})"
+
+
+def _parsed(is_object: str, tokens: Mapping[str, str]) -> str:
+    fields = {"is_object": is_object, **tokens}
+    return f"named_struct({', '.join(f'{name!r}, {value}' for name, value in fields.items())})"
+
+
 def _unquoted(token: str, sql_type: str) -> str:
     return f"IF(startswith({token}, ' '), NULL, try_cast({token} AS {sql_type}))"
 

@@ -38,7 +38,7 @@ def publish_rows(
     outcomes = Observation()
     observed = checked.observe(outcomes, *trips.outcome_counts())
     accepted = trips.accepted_rows(observed, feed, strict=quarantine is None)
-    topic.append(accepted.select(trip_payload()), label)
+    topic.append(accepted.select(trip_payload(feed)), label)
     counts = PublishCounts(*outcomes.get.values())
     if counts.rows_rejected:
         write_segment(trips.rejected_rows(checked, feed), quarantine, label)

@@ -32,13 +32,13 @@ _LABEL = "replay"
 
 def paced_records(rows: DataFrame, feed: Feed, start: datetime) -> DataFrame:
     """The accepted rows as topic records in ``row_no`` order, one per second from ``start``."""
-    accepted = trips.accepted_rows(trips.check_rows(rows, feed), feed).select("row_no", "trip")
+    accepted = trips.accepted_rows(trips.check_rows(rows, feed), feed)
     numbered = running_total(accepted, [], "row_no", F.lit(1), block_bits=(13, 13))
     offset = F.col("running_total") - 1
     return numbered.select(
         offset.alias("msg_offset"),
         F.timestamp_add("SECOND", offset, time_literal(start)).alias("arrived_at"),
-        trip_payload(),
+        trip_payload(feed),
     )
 
 

@@ -40,7 +40,7 @@ def load_trips(archive: PartitionedTable, feeds: Mapping[Feed, DataFrame]) -> No
 
 def check_load(archive: PartitionedTable, feeds: Mapping[Feed, DataFrame]) -> None:
     """Fail unless every raw row was skipped, was rejected, or is stored under its pickup date."""
-    pickup_date = F.col("trip.pickup_datetime").cast("date").alias("pickup_date")
+    pickup_date = F.col("valid_pickup_datetime").cast("date").alias("pickup_date")
     outcomes = union_feeds(
         {f: trips.check_rows(rows, f).select(pickup_date, "outcome") for f, rows in feeds.items()}
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from curbpulse.feeds import FHV
 from curbpulse.functions import csv_values
-from curbpulse.operators.trips import check_rows, is_unlocated
+from curbpulse.operators.trips import IS_UNLOCATED, check_rows
 from curbpulse.operators.windows import LOCATION
 from curbpulse.storage import as_lookup
 
@@ -33,18 +33,17 @@ _DOUBT = 4.0
 
 def trips_with_clues(rows: DataFrame) -> DataFrame:
     """The raw for-hire rows with valid times and a valid or blank (null) pickup location."""
-    trip = F.col("trip")
     return (
         check_rows(rows, FHV)
-        .where(trip["pickup_datetime"].isNotNull() & trip["dropoff_datetime"].isNotNull())
-        .where(is_unlocated() | trip[LOCATION].isNotNull())
-        .select(
+        .dropna(subset=["valid_pickup_datetime", "valid_dropoff_datetime"])
+        .where(f"{IS_UNLOCATED} OR valid_pickup_location_id IS NOT NULL")
+        .selectExpr(
             "row_no",
-            trip[LOCATION].alias(LOCATION),
-            F.upper(F.trim(trip["dispatch_num"])).alias("base_code"),
-            F.upper(F.trim(trip["affiliated_num"])).alias("affiliate_code"),
-            csv_values.integer(F.col("dolocationid")).alias("dropoff_location_id"),
-            F.floor(F.hour(trip["pickup_datetime"]) / 4).alias("part_of_day"),
+            "valid_pickup_location_id AS pickup_location_id",
+            f"{csv_values.base_code('dispatching_base_num')} AS base_code",
+            f"{csv_values.base_code('affiliated_base_number')} AS affiliate_code",
+            f"{csv_values.integer('dolocationid')} AS dropoff_location_id",
+            "hour(valid_pickup_datetime) DIV 4 AS part_of_day",
         )
     )
 

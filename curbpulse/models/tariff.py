@@ -37,7 +37,7 @@ def fit_tariffs(trips: DataFrame, min_trips: int = 30) -> DataFrame:
     per_mile = (with_miles * var_minutes - with_minutes * joint) / divisor
     per_minute = (with_minutes * var_miles - with_miles * joint) / divisor
     unexplained = F.var_pop(fare) - per_mile * with_miles - per_minute * with_minutes
-    return metered.groupBy(or_empty(F.col("vendorid")).alias("vendor_id")).agg(
+    return metered.groupBy(F.expr(or_empty("vendorid")).alias("vendor_id")).agg(
         F.count("*").alias("trip_count"),
         (F.avg(fare) - per_mile * F.avg(miles) - per_minute * F.avg(minutes)).alias("base_fare"),
         per_mile.alias("per_mile"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -25,6 +25,18 @@ def union_feeds(parts: Mapping[Feed, DataFrame]) -> DataFrame:
     return union_all(with_feed(rows, feed) for feed, rows in parts.items())
 
 
+def join_null_safe(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on columns of the same names, with null as a key like any other.
+
+    It also adds no null filters, so two sides that derive from one shuffle go on sharing it.
+    """
+    renamed = {key: f"right_{key}" for key in keys}
+    same = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
 def join_skewed(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows whose keys may be hot with an aggregate that has one row per key.
 

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from curbpulse.feeds import Feed, Kind
 from curbpulse.functions import json_values
+from curbpulse.functions.once import computed_once
+from curbpulse.operators.trips import message_fields
 
 Schema = Mapping[str, json_values.Reader]
 
@@ -28,8 +30,7 @@ TOP_SCHEMA: Schema = {**COUNT_SCHEMA, **_BOUNDS}
 ISO_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 SQL_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-_PARSED = "parsed"
-_FAULT_NAMES = {"pickup_location_id": "bad_location", "pickup_datetime": "bad_time"}
+_FAULTS = {"pickup_location_id": "bad_location", "pickup_datetime": "bad_time"}
 _READERS = {
     Kind.TEXT: json_values.text,
     Kind.INTEGER: json_values.integer,
@@ -39,11 +40,15 @@ _READERS = {
 
 
 class Policy(Enum):
-    """What a reader does about faulty records. A missing or null field is never a fault."""
+    """What a reader does about faulty records. A missing or null field is never a fault.
 
-    LENIENT = "drop records that are no message, and read invalid fields as null"
-    SCREENED = "drop every faulty record; for readers that keep them in a quarantine"
-    STRICT = "fail on a faulty record"
+    ``LENIENT`` drops records that are no message and reads invalid fields as null. ``SCREENED``
+    drops every faulty record, for jobs that keep them in a quarantine. ``STRICT`` fails on one.
+    """
+
+    LENIENT = "is_message"
+    SCREENED = "fault IS NULL"
+    STRICT = "IF(fault IS NULL, true, raise_error(concat_ws(': ', 'faulty record', fault, payload)))"
 
 
 def feed_schema(feed: Feed, *names: str) -> Schema:
@@ -51,36 +56,23 @@ def feed_schema(feed: Feed, *names: str) -> Schema:
     return {f.name: _READERS[f.kind] for f in feed.fields if not names or f.name in names}
 
 
-def decode(records: DataFrame, schema: Schema, policy: Policy = Policy.LENIENT) -> DataFrame:
-    """The records that ``policy`` lets through, with the schema's fields as further columns."""
-    return (
-        records.selectExpr("*", _parse_sql(schema))
-        .where(_keep_sql(schema, policy))
-        .selectExpr("*", *_fields_sql(schema))
-        .drop(_PARSED)
-    )
+def examine(records: DataFrame, schema: Schema) -> DataFrame:
+    """Every record with ``is_message``, the schema's fields and its first ``fault``, if any."""
+    for item in _select_items(schema):
+        records = records.selectExpr("*", item)
+    return records.drop("parsed")
 
 
-def decode_sql(table: str, schema: Schema, policy: Policy = Policy.LENIENT) -> str:
-    """``decode`` as the text of a view: the schema's fields and ``arrived_at``."""
-    return f"""
-        SELECT {", ".join(_fields_sql(schema))}, arrived_at
-        FROM (SELECT arrived_at, {_parse_sql(schema)} FROM {table})
-        WHERE {_keep_sql(schema, policy)}"""
+def decode(records: DataFrame, schema: Schema, policy: Policy = Policy.LENIENT) -> DataFrame:
+    """The records that ``policy`` lets through, with the schema's fields as further columns."""
+    return examine(records, schema).where(policy.value).drop("is_message", "fault")
 
 
-def examine(records: DataFrame, schema: Schema) -> DataFrame:
-    """Every record with the schema's fields, ``is_message`` and its first ``fault``, if any."""
-    return (
-        records.selectExpr("*", _parse_sql(schema))
-        .selectExpr(
-            "*",
-            *_fields_sql(schema),
-            f"{json_values.is_object(_PARSED)} AS is_message",
-            f"{_fault_sql(schema)} AS fault",
-        )
-        .drop(_PARSED)
-    )
+def decode_sql(records: str, schema: Schema, policy: Policy = Policy.LENIENT) -> str:
+    """``decode`` as the text of a view over a table or subquery: the fields and ``arrived_at``."""
+    for item in _select_items(schema):
+        records = f"(SELECT *, {item} FROM {records})"
+    return f"SELECT {', '.join(schema)}, arrived_at FROM {records} WHERE {policy.value}"
 
 
 def faulty_records(records: DataFrame, schema: Schema) -> DataFrame:
@@ -89,9 +81,9 @@ def faulty_records(records: DataFrame, schema: Schema) -> DataFrame:
     return faulty.select(*records.columns, F.col("fault").alias("reason"))
 
 
-def trip_payload() -> Column:
-    """The message for the ``trip`` struct of an accepted row."""
-    return _to_json(F.col("trip"), ISO_TIME_FORMAT)
+def trip_payload(feed: Feed) -> Column:
+    """The message for an accepted raw row."""
+    return _to_json(message_fields(feed), ISO_TIME_FORMAT)
 
 
 def encode(rows: DataFrame) -> DataFrame:
@@ -104,29 +96,15 @@ def _to_json(fields: Column, time_format: str) -> Column:
     return F.to_json(fields, options).alias("payload")
 
 
-def _parse_sql(schema: Schema) -> str:
-    # Filters are not pushed through a generator, so each payload is parsed only once.
-    return f"explode(array({json_values.parse('payload', schema)})) AS {_PARSED}"
-
-
-def _fields_sql(schema: Schema) -> list[str]:
-    return [f"{read(json_values.token(_PARSED, key))} AS {key}" for key, read in schema.items()]
-
-
-def _fault_sql(schema: Schema) -> str:
-    cases = [f"WHEN NOT {json_values.is_object(_PARSED)} THEN 'not_object'"]
-    for key, read in schema.items():
-        token = json_values.token(_PARSED, key)
-        name = _FAULT_NAMES.get(key, f"bad_{key}")
-        cases.append(f"WHEN {token} IS NOT NULL AND {read(token)} IS NULL THEN '{name}'")
-    return f"CASE {' '.join(cases)} END"
-
-
-def _keep_sql(schema: Schema, policy: Policy) -> str:
-    if policy is Policy.LENIENT:
-        return json_values.is_object(_PARSED)
-    fault = _fault_sql(schema)
-    if policy is Policy.SCREENED:
-        return f"{fault} IS NULL"
-    error = f"concat('strict reading failed, ', {fault}, ': ', coalesce(payload, 'no payload'))"
-    return f"IF({fault} IS NULL, true, raise_error({error}))"
+def _select_items(schema: Schema) -> list[str]:
+    """Parse the payload, read the fields and name the fault; each item uses the ones before."""
+    fields = {key: read(f"parsed.{key}") for key, read in schema.items()}
+    faults = [
+        f"WHEN {key} IS NULL AND parsed.{key} IS NOT NULL THEN '{_FAULTS.get(key, f'bad_{key}')}'"
+        for key in schema
+    ]
+    return [
+        f"explode({json_values.parse('payload', schema)}) AS parsed",
+        computed_once({"is_message": "parsed.is_object", **fields}),
+        f"CASE WHEN NOT is_message THEN 'not_object' {' '.join(faults)} END AS fault",
+    ]

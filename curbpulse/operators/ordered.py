@@ -2,7 +2,7 @@
 
 A plain window function sorts a whole group in one task. Here a group is cut into blocks along its
 order: each block is sorted on its own, and only one total per block meets the rest of the group.
-Keys and order columns must not be null.
+The column that gives the order must not be null.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbpulse.operators.combine import join_null_safe, union_all
+
 GROUP_SIZE = "group_size"
 
 
@@ -28,11 +30,16 @@ def running_total(
     block = f"{order}_block"
     blocked = rows.withColumn(block, F.shiftright(order, block_bits[0]))
     totals = blocked.groupBy(*keys, block).agg(F.sum(value).alias("block_total"))
-    offsets = running_total(totals, keys, block, F.col("block_total"), block_bits[1:]).select(
-        *keys, block, (F.col("running_total") - F.col("block_total")).alias("before_block")
+    # Each block gets a row without an order, which sorts first and brings the earlier blocks' sum.
+    carried = running_total(totals, keys, block, F.col("block_total"), block_bits[1:]).select(
+        *keys, block, (F.col("running_total") - F.col("block_total")).alias("addend")
+    )
+    return (
+        union_all([blocked.withColumn("addend", value), carried])
+        .withColumn("running_total", _cumulative(F.col("addend"), [block, *keys], order))
+        .where(F.col(order).isNotNull())
+        .drop(block, "addend")
     )
-    total = F.col("before_block") + _cumulative(value, [*keys, block], order)
-    return blocked.join(offsets, [*keys, block]).select(*rows.columns, total.alias("running_total"))
 
 
 def values_at(
@@ -63,7 +70,7 @@ def values_at(
         for name, position in positions.items()
     ]
     return (
-        blocked.join(wanted, [*keys, "block"])
+        join_null_safe(blocked, wanted, [*keys, "block"])
         .withColumn("last_position", before + _cumulative(F.col("count"), [*keys, "block"], value))
         .groupBy(*keys, GROUP_SIZE)
         .agg(*picks)

@@ -9,112 +9,91 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbpulse.feeds import Feed
+from curbpulse.feeds import Feed, Field, Kind
 from curbpulse.functions import csv_values
-from curbpulse.functions.times import elapsed
+from curbpulse.functions.once import computed_once
 
-SKIPPED = "skipped"
-REJECTED = "rejected"
-ACCEPTED = "accepted"
+OUTCOMES = ("skipped", "rejected", "accepted")
+IS_UNLOCATED = csv_values.is_blank("pulocationid")
 
 _METER_FIELDS = {
-    "passenger_count": "int",
-    "trip_distance": "double",
-    "fare_amount": "double",
-    "tip_amount": "double",
+    "passenger_count": "INT",
+    "trip_distance": "DOUBLE",
+    "fare_amount": "DOUBLE",
+    "tip_amount": "DOUBLE",
 }
 
 
-def is_unlocated() -> Column:
-    """Whether a raw row lacks a pickup location."""
-    return csv_values.is_blank(F.col("pulocationid"))
-
-
 def check_rows(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Add ``trip``, a struct of the converted message fields, and the row's ``outcome``."""
-    converted = [csv_values.convert(F.col(f.column), f.kind).alias(f.name) for f in feed.fields]
-    outcome = F.when(is_unlocated(), SKIPPED)
-    for field in feed.checked_fields:
-        outcome = outcome.when(F.col("trip")[field.name].isNull(), REJECTED)
-    # Filters are not pushed through a generator, so each field is converted only once.
-    trip = F.explode(F.array(F.struct(*converted))).alias("trip")
-    return rows.select("*", trip).withColumn("outcome", outcome.otherwise(ACCEPTED))
+    """Add the row's ``outcome``, and each checked field as ``valid_<name>``, null if it is not."""
+    converted = {_value(field): csv_values.convert(field) for field in feed.checked_fields}
+    is_faulty = " OR ".join(f"{column} IS NULL" for column in converted)
+    outcome = f"IF({IS_UNLOCATED}, 'skipped', IF({is_faulty}, 'rejected', 'accepted')) AS outcome"
+    return rows.selectExpr("*", computed_once(converted)).selectExpr("*", outcome)
 
 
 def accepted_rows(checked: DataFrame, feed: Feed, strict: bool = False) -> DataFrame:
     """The accepted rows of ``check_rows``. With ``strict``, a rejected row fails the job."""
-    keep = F.col("outcome") == ACCEPTED
-    if strict:
-        error = F.concat(F.lit(f"rejected {feed.name} row: "), F.to_json(_first_fault(feed)))
-        keep = F.when(F.col("outcome") == REJECTED, F.raise_error(error)).otherwise(keep)
-    return checked.where(~is_unlocated() & keep).drop("outcome")
+    error = f"raise_error(concat('rejected {feed.name} row: ', to_json({_first_fault(feed)})))"
+    otherwise = error if strict else "false"
+    return checked.where(f"NOT {IS_UNLOCATED} AND IF(outcome = 'rejected', {otherwise}, true)")
 
 
 def rejected_rows(checked: DataFrame, feed: Feed) -> DataFrame:
     """The rejected rows of ``check_rows``, whole, with the first field at fault and its text."""
-    faults = [F.col("trip")[field.name].isNull().cast("int") for field in feed.checked_fields]
-    first = _first_fault(feed)
+    converted = [_value(field) for field in feed.checked_fields]
+    faults = " + ".join(f"int({column} IS NULL)" for column in converted)
     return (
-        checked.where(~is_unlocated() & (F.col("outcome") == REJECTED))
-        .withColumns(
-            {
-                "bad_field": first["bad_field"],
-                "raw_value": first["raw_value"],
-                "bad_field_count": sum(faults),
-            }
-        )
-        .drop("trip", "outcome")
+        checked.where(f"NOT {IS_UNLOCATED} AND outcome = 'rejected'")
+        .selectExpr("*", f"inline(array({_first_fault(feed)}))", f"{faults} AS bad_field_count")
+        .drop("outcome", *converted)
     )
 
 
 def outcome_counts() -> list[Column]:
-    """Aggregates over ``check_rows`` that account for every row."""
-    return [
-        F.count("*").alias("rows_read"),
-        *(
-            F.count_if(F.col("outcome") == outcome).alias(f"rows_{outcome}")
-            for outcome in (SKIPPED, REJECTED, ACCEPTED)
-        ),
-    ]
+    """Aggregates over ``check_rows``: ``rows_read``, and ``rows_<outcome>`` for each outcome."""
+    by_outcome = [f"count_if(outcome = '{outcome}') AS rows_{outcome}" for outcome in OUTCOMES]
+    return [F.expr(count) for count in ("count(*) AS rows_read", *by_outcome)]
 
 
-def trip_columns(feed: Feed) -> list[Column]:
-    """The columns of a typed trip, the same for every feed, over ``accepted_rows``."""
-
-    def field(name: str, sql_type: str) -> Column:
-        return (F.col("trip")[name] if feed.field(name) else F.lit(None)).cast(sql_type)
-
-    return [
-        F.lit(feed.name).alias("feed"),
-        field("pickup_datetime", "date").alias("pickup_date"),
-        field("pickup_datetime", "timestamp_ntz").alias("pickup_datetime"),
-        field("dropoff_datetime", "timestamp_ntz").alias("dropoff_datetime"),
-        field("pickup_location_id", "int").alias("pickup_location_id"),
-        csv_values.integer(F.col("dolocationid")).alias("dropoff_location_id"),
-        csv_values.base_code(field("dispatch_num", "string")).alias("base_code"),
-        *(field(name, sql_type).alias(name) for name, sql_type in _METER_FIELDS.items()),
-    ]
+def message_fields(feed: Feed) -> Column:
+    """An accepted row's message as a struct."""
+    return F.expr(f"struct({', '.join(f'{_value(f)} AS {f.name}' for f in feed.fields)})")
 
 
 def typed_trips(rows: DataFrame, feed: Feed, *keep: str) -> DataFrame:
-    """The accepted raw rows as typed trips, plus the raw columns named in ``keep``."""
-    return accepted_rows(check_rows(rows, feed), feed).select(*trip_columns(feed), *keep)
+    """The accepted raw rows with the same typed columns for every feed, plus those in ``keep``."""
+
+    def value(name: str, sql_type: str) -> str:
+        field = feed.field(name)
+        return _value(field) if field else f"CAST(NULL AS {sql_type})"
+
+    return accepted_rows(check_rows(rows, feed), feed).selectExpr(
+        f"'{feed.name}' AS feed",
+        "date(valid_pickup_datetime) AS pickup_date",
+        "valid_pickup_datetime AS pickup_datetime",
+        "valid_dropoff_datetime AS dropoff_datetime",
+        "valid_pickup_location_id AS pickup_location_id",
+        f"{csv_values.integer('dolocationid')} AS dropoff_location_id",
+        f"{csv_values.base_code(value('dispatch_num', 'STRING'))} AS base_code",
+        *(f"{value(name, sql_type)} AS {name}" for name, sql_type in _METER_FIELDS.items()),
+        *keep,
+    )
 
 
 def duration_seconds() -> Column:
     """A typed trip's drop-off minus its pickup."""
-    return elapsed(F.col("pickup_datetime"), F.col("dropoff_datetime"))
-
-
-def _first_fault(feed: Feed) -> Column:
-    faults = [
-        F.when(
-            F.col("trip")[field.name].isNull(),
-            F.struct(
-                F.lit(field.name).alias("bad_field"),
-                csv_values.or_empty(F.col(field.column)).alias("raw_value"),
-            ),
-        )
+    return F.expr("bigint(dropoff_datetime - pickup_datetime)")
+
+
+def _value(field: Field) -> str:
+    return csv_values.convert(field) if field.kind is Kind.TEXT else f"valid_{field.name}"
+
+
+def _first_fault(feed: Feed) -> str:
+    cases = [
+        f"WHEN {_value(field)} IS NULL "
+        f"THEN struct('{field.name}' AS bad_field, {csv_values.or_empty(field.column)} AS raw_value)"
         for field in feed.checked_fields
     ]
-    return F.coalesce(*faults)
+    return f"CASE {' '.join(cases)} END"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from curbpulse.functions import csv_values
 from curbpulse.graphs.components import connected_components
 from curbpulse.operators.combine import join_skewed, union_all
-from curbpulse.operators.trips import is_unlocated
+from curbpulse.operators.trips import IS_UNLOCATED
 from curbpulse.operators.windows import LOCATION
 from curbpulse.storage import checkpointed
 
@@ -36,11 +36,11 @@ def market_share(trips: DataFrame) -> DataFrame:
 
 def unlocated_by_base(rows: DataFrame) -> DataFrame:
     """Per base, the raw for-hire rows that lack a pickup location; invalid codes share null."""
-    unlocated = F.col("unlocated_count")
-    everywhere = rows.agg(F.count_if(is_unlocated())).scalar()
+    unlocated, count_unlocated = F.col("unlocated_count"), F.count_if(F.expr(IS_UNLOCATED))
+    everywhere = rows.agg(count_unlocated).scalar()
     return (
-        rows.groupBy(csv_values.base_code(F.col("dispatching_base_num")).alias("base_code"))
-        .agg(F.count("*").alias("row_count"), F.count_if(is_unlocated()).alias("unlocated_count"))
+        rows.groupBy(F.expr(csv_values.base_code("dispatching_base_num")).alias("base_code"))
+        .agg(F.count("*").alias("row_count"), count_unlocated.alias("unlocated_count"))
         .withColumn("unlocated_rate", unlocated / F.col("row_count"))
         .withColumn("share_of_unlocated", F.try_divide(unlocated, everywhere))
     )
@@ -73,7 +73,7 @@ def affiliation_groups(trips: DataFrame) -> DataFrame:
 
     Takes typed for-hire trips with ``affiliated_base_number``.
     """
-    affiliate = csv_values.base_code(F.col("affiliated_base_number"))
+    affiliate = F.expr(csv_values.base_code("affiliated_base_number"))
     pairs = checkpointed(
         trips.groupBy(F.col("base_code").alias("source"), affiliate.alias("target")).count()
     )

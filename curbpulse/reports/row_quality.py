@@ -50,11 +50,11 @@ def repeated_rows(feeds: Mapping[Feed, DataFrame], block_bits: int = _ROW_BLOCK_
     Rows are compared by a SHA-256 digest of their fields, null being the empty string. The copies of
     a row are numbered within blocks of ``row_no``, so no task has to sort all of them.
     """
-    blocked = ["feed", "digest", "block"]
-    digests = union_feeds({f: rows.select("row_no", _digest(f)) for f, rows in feeds.items()})
+    blocked = ["digest", "feed", "block"]
+    digests = union_feeds({f: _digested(rows, f, block_bits) for f, rows in feeds.items()})
     # One shuffle serves the block totals, the join and the numbering.
-    rows = digests.withColumn("block", F.shiftright("row_no", block_bits)).repartition(*blocked)
-    copies = Window.partitionBy("feed", "digest")
+    rows = digests.repartition(*blocked)
+    copies = Window.partitionBy("digest", "feed").orderBy("block")
     size = F.col("block_size")
     repeated_blocks = (
         rows.groupBy(*blocked)
@@ -62,7 +62,7 @@ def repeated_rows(feeds: Mapping[Feed, DataFrame], block_bits: int = _ROW_BLOCK_
         .select(
             *blocked,
             F.min("first_in_block").over(copies).alias("first_row_no"),
-            (F.sum(size).over(copies.orderBy("block")) - size).alias("before_block"),
+            (F.sum(size).over(copies) - size).alias("before_block"),
             size,
         )
         .where(F.col("before_block") + size > 1)
@@ -99,17 +99,20 @@ def implausible_trips(
 
 
 def _classified(field: Field) -> Column:
-    text = F.col(field.column)
-    is_blank = csv_values.is_blank(text)
-    return F.struct(
-        F.lit(field.column).alias("column_name"),
-        is_blank.alias("is_blank"),
-        F.when(~is_blank & csv_values.convert(text, field.kind).isNull(), text).alias("invalid"),
+    is_blank = csv_values.is_blank(field.column)
+    invalid = f"IF({is_blank} OR {csv_values.convert(field)} IS NOT NULL, NULL, {field.column})"
+    return F.expr(
+        f"struct('{field.column}' AS column_name, {is_blank} AS is_blank, {invalid} AS invalid)"
     )
 
 
-def _digest(feed: Feed) -> Column:
-    texts = [csv_values.or_empty(F.col(column)) for column in feed.columns]
-    # With the lengths in front, no two lists of fields give the same text.
-    lengths = [F.octet_length(text).cast("string") for text in texts]
-    return F.unhex(F.sha2(F.concat_ws(",", *lengths, *texts), 256)).alias("digest")
+def _digested(rows: DataFrame, feed: Feed, block_bits: int) -> DataFrame:
+    texts = ", ".join(map(csv_values.or_empty, feed.columns))
+    # The inner hash takes the fields one by one, so it matters in which field a comma stands.
+    digest = f"unhex(sha2(concat_ws(',', {texts}, xxhash64({texts})), 256))"
+    # For keys that could be null, the join would add a filter that computes the digest again.
+    return rows.selectExpr(
+        "row_no",
+        f"coalesce({digest}, X'') AS digest",
+        f"coalesce(shiftright(row_no, {block_bits}), 0) AS block",
+    )

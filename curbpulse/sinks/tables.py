@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curbpulse.operators.combine import join_null_safe
 from curbpulse.sinks.segments import new_label, write_segment
 from curbpulse.storage import Draft, SharedPath, cached
 
@@ -79,8 +80,7 @@ class PartitionedTable:
         """Insert ``changes``, replacing the stored rows with the same keys. Null is a key too."""
 
         def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
-            same_key = [stored[key].eqNullSafe(new[key]) for key in keys]
-            return stored.join(new, same_key, "left_anti").unionByName(new)
+            return join_null_safe(stored, new, keys, "left_anti").unionByName(new)
 
         self.merge(changes, replace, label)
 

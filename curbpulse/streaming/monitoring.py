@@ -170,5 +170,5 @@ def start_heavy_pairs(job: StreamJob, fhv: Topic, folder: str, share: float = 0.
 def _dispatched_trips(job: StreamJob, fhv: Topic) -> DataFrame:
     """The for-hire messages that name a valid ``base_code``."""
     messages = decode(fhv.read_stream(job.pace), feed_schema(FHV, LOCATION, "dispatch_num"))
-    base = csv_values.base_code(F.col("dispatch_num")).alias("base_code")
+    base = F.expr(csv_values.base_code("dispatch_num")).alias("base_code")
     return messages.select("arrived_at", LOCATION, base).where(F.col("base_code").isNotNull())
