@@ -1,14 +1,17 @@
-"""Exact reading of JSON messages, inside the JVM and with one pass over each payload.
+"""Exact reading of JSON messages with Spark's built-in functions.
 
-The functions build SQL text, so that DataFrames and stored catalog views share one definition.
-``parse`` gives each wanted key's *token*: null if the key is missing or holds null, a string's
-content after one space, or any other value as written. A *reader* turns a token into a typed value,
-or into null if it is not valid for the type.
+The functions build SQL text, so that DataFrames and stored catalog views share one definition. A
+payload is read in three steps:
+
+1. ``frame`` parses it once, unless it is so plain that no parser is needed.
+2. ``token`` gives the value of a key: null if the key is missing or holds null, a string's content
+   after one quote, or any other value as written.
+3. A *reader* turns a token into a typed value, or into null if it is not valid for the type.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection
 
 Reader = Callable[[str], str]
 
@@ -20,19 +23,45 @@ _PARSER_OPTIONS = """map(
     'allowNonNumericNumbers', 'false')"""
 
 
-def parse(payload: str, keys: Collection[str]) -> str:
-    """A one-element array of a struct: ``is_object``, and a token for each of the ``keys``.
+def frame(payload: str, keys: Collection[str]) -> str:
+    """The parsed payload, or null for a flat object without escapes, which is what producers write.
+
+    By itself ``from_json`` cannot tell ``{}`` from garbage, ignores text after the first value,
+    unwraps arrays, and as strings reads ``5`` and ``"5"`` alike. Two edits settle all that:
 
-    Only a payload that is exactly one JSON object has tokens. Only top-level keys count, their case
-    matters, and the last of a repeated key wins.
+    * A space goes after every quote. That never changes whether the text is valid JSON, but now
+      keys and strings begin with a space, and no other value does.
+    * The payload is put in an array, before an end marker whose key has no such space and so cannot
+      be forged. The payload is one value exactly if the marker comes second.
     """
-    plain, general = _parse_plain(payload, keys), _parse_any(payload, keys)
-    return f"IF({payload} RLIKE r'{_PLAIN_OBJECT}', {plain}, {general})"
+    members = ", ".join([*(f"` {key}` STRING" for key in keys), "marker INT"])
+    schema = f"parts ARRAY<STRUCT<{members}>>, malformed STRING"
+    spaced = f"""replace(coalesce({payload}, ''), '"', '" ')"""
+    framed = f"""concat('{{"parts":[', {spaced}, ',{{"marker":1}}]}}')"""
+    parsed = f"from_json({framed}, '{schema}', {_PARSER_OPTIONS})"
+    return f"IF({payload} RLIKE r'{_PLAIN_OBJECT}', NULL, {parsed})"
+
+
+def is_object(frame: str) -> str:
+    """Whether the payload of a ``frame`` is exactly one JSON object."""
+    return f"""({frame} IS NULL OR {frame}.malformed IS NULL
+        AND get({frame}.parts, 0) IS NOT NULL AND get({frame}.parts, 1).marker IS NOT NULL)"""
+
+
+def token(payload: str, frame: str, key: str) -> str:
+    """The value of a top-level key. Case matters, and the last of a repeated key wins."""
+    # No string of a plain object holds a quote, so the pattern can only match at a key.
+    values = f"""regexp_extract_all({payload}, '"{key}": ?("[^"]*|[^,}}]+)')"""
+    unspaced = f"""replace(get({frame}.parts, 0).` {key}`, '" ', '"')"""
+    written = f"""CASE
+        WHEN {frame} IS NULL THEN try_element_at({values}, -1)
+        WHEN {is_object(frame)} THEN regexp_replace({unspaced}, '^ ', '"') END"""
+    return f"nullif({written}, 'null')"
 
 
 def text(token: str) -> str:
     """A JSON string."""
-    return f"IF(startswith({token}, ' '), substr({token}, 2), NULL)"
+    return f"""IF(startswith({token}, '"'), substr({token}, 2), NULL)"""
 
 
 def integer(token: str) -> str:
@@ -61,50 +90,10 @@ def sql_time(token: str) -> str:
     return _time(token, " ")
 
 
-def _parse_plain(payload: str, keys: Collection[str]) -> str:
-    """Cut the tokens out of a flat object without escapes, which is what producers write.
-
-    This is about three times as fast as the parser. No string of such an object holds a quote, so
-    ``"key":`` can only be a key.
-    """
-    tokens = {}
-    for key in keys:
-        rest = f"""substring_index({payload}, '"{key}":', -1)"""
-        values = f"""regexp_extract_all({rest}, '^ ?("[^"]*|[-0-9.]+)')"""
-        tokens[key] = f"""replace(get({values}, 0), '"', ' ')"""
-    return f"array({_parsed('true', tokens)})"
-
-
-def _parse_any(payload: str, keys: Collection[str]) -> str:
-    """Get the tokens of any payload from ``from_json``.
-
-    By itself, that cannot tell ``{}`` from garbage, ignores text after the first value, unwraps
-    arrays, and as strings reads ``5`` and ``"5"`` alike. Two edits of the payload settle all that:
-
-    * A space goes after every quote. That never changes whether the text is valid JSON, but now
-      keys and strings begin with a space, and no other value does.
-    * The payload is put in an array, before an end marker whose key has no such space and so cannot
-      be forged. The payload is one value exactly if the marker comes second.
-    """
-    members = ", ".join([*(f"` {key}` STRING" for key in keys), "marker INT"])
-    schema = f"parts ARRAY<STRUCT<{members}>>, malformed STRING"
-    framed = f"""concat('{{"parts":[', replace({payload}, '"', '" '), ',{{"marker":1}}]}}')"""
-    first, second = "get(frame.parts, 0)", "get(frame.parts, 1)"
-    is_object = f"frame.malformed IS NULL AND {first} IS NOT NULL AND {second}.marker IS NOT NULL"
-    tokens = {k: f"""IF({is_object}, replace({first}.` {k}`, '" ', '"'), NULL)""" for k in keys}
-    frame = f"from_json({framed}, '{schema}', {_PARSER_OPTIONS})"
-    return f"transform(array({frame}), frame -> {_parsed(is_object, tokens)})"
-
-
-def _parsed(is_object: str, tokens: Mapping[str, str]) -> str:
-    fields = {"is_object": is_object, **tokens}
-    return f"named_struct({', '.join(f'{name!r}, {value}' for name, value in fields.items())})"
-
-
 def _unquoted(token: str, sql_type: str) -> str:
-    return f"IF(startswith({token}, ' '), NULL, try_cast({token} AS {sql_type}))"
+    return f"""IF(startswith({token}, '"'), NULL, try_cast({token} AS {sql_type}))"""
 
 
 def _time(token: str, separator: str) -> str:
-    pattern = rf"\A (?!0000)\d{{4}}-\d\d-\d\d{separator}\d\d:\d\d:\d\d(\.\d{{1,3}})?\z"
-    return f"IF({token} RLIKE r'{pattern}', try_cast({token} AS TIMESTAMP_NTZ), NULL)"
+    pattern = rf'\A"(?!0000)\d{{4}}-\d\d-\d\d{separator}\d\d:\d\d:\d\d(\.\d{{1,3}})?\z'
+    return f"IF({token} RLIKE r'{pattern}', try_cast(substr({token}, 2) AS TIMESTAMP_NTZ), NULL)"

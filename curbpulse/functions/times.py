@@ -12,44 +12,48 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1)
-HOUR_SECONDS = 3600
+
+MICROSECOND = timedelta(microseconds=1)
+MILLISECOND = timedelta(milliseconds=1)
+SECOND = timedelta(seconds=1)
+MINUTE = timedelta(minutes=1)
+HOUR = timedelta(hours=1)
+
 DAY_HOURS = 24
 WEEK_HOURS = 168
 
 
 def time_literal(time: datetime) -> Column:
-    return F.lit(time.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{time.isoformat()}'")
 
 
 def interval_text(length: timedelta) -> str:
     """A length as windows, watermarks and triggers take it."""
-    return f"{length // timedelta(milliseconds=1)} milliseconds"
-
-
-def elapsed(start: Column, end: Column, per_second: int = 1) -> Column:
-    """``end - start`` in units of ``1 / per_second`` seconds, rounded down."""
-    return F.floor((end - start).cast("decimal(18,6)") * per_second).cast("bigint")
-
-
-def epoch_seconds(time: Column) -> Column:
-    return elapsed(time_literal(EPOCH), time)
+    return f"{length // MILLISECOND} milliseconds"
 
 
-def from_epoch_seconds(seconds: Column) -> Column:
-    return F.timestamp_add("SECOND", seconds, time_literal(EPOCH))
+def elapsed(start: Column, end: Column, unit: timedelta) -> Column:
+    """``end - start`` in whole units, rounded down."""
+    micros = F.call_function("div", end - start, F.expr("INTERVAL 1 MICROSECOND"))
+    if unit == MICROSECOND:
+        return micros
+    size = F.lit(unit // MICROSECOND)
+    return F.call_function("div", micros - F.pmod(micros, size), size)
 
 
-def hours_since(origin: datetime, time: Column) -> Column:
-    """Whole hours from ``origin`` to ``time``; negative before it."""
-    return F.floor(elapsed(time_literal(origin), time) / HOUR_SECONDS)
+def slot_of(time: Column, length: timedelta, origin: datetime = EPOCH) -> Column:
+    """Cut time into slots of ``length``, slot 0 starting at ``origin``, and find that of ``time``."""
+    return elapsed(time_literal(origin), time, length)
 
 
-def hours_after(origin: datetime, hours: Column) -> Column:
-    return F.timestamp_add("HOUR", hours, time_literal(origin))
+def slot_start(slot: Column, length: timedelta, origin: datetime = EPOCH) -> Column:
+    """The time at which a slot of ``slot_of`` starts."""
+    micros = slot.cast("bigint") * (length // MICROSECOND)
+    return F.timestamp_add("MICROSECOND", micros, time_literal(origin))
 
 
 def start_of_hour(time: Column) -> Column:
-    return hours_after(EPOCH, hours_since(EPOCH, time))
+    return slot_start(slot_of(time, HOUR), HOUR)
 
 
 def is_weekend(time: Column) -> Column:
@@ -58,7 +62,7 @@ def is_weekend(time: Column) -> Column:
 
 def to_instant(time: Column) -> Column:
     """Read a zone-less time as UTC. Watermarks accept instants only."""
-    return F.timestamp_micros(elapsed(time_literal(EPOCH), time, per_second=1_000_000))
+    return F.timestamp_micros(slot_of(time, MICROSECOND))
 
 
 def from_instant(instant: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbpulse.operators.combine import union_all
-from curbpulse.storage import checkpointed
+from curbpulse.storage import stored
 
 
 def find_communities(links: DataFrame, seeds: DataFrame, tolerance: float = 0.001) -> DataFrame:
@@ -25,7 +25,7 @@ def find_communities(links: DataFrame, seeds: DataFrame, tolerance: float = 0.00
     """
     links = links.where(F.col("source") != F.col("target"))
     reverse = links.withColumns({"source": F.col("target"), "target": F.col("source")})
-    edges = checkpointed(
+    edges = stored(
         union_all([links, reverse]).groupBy("source", "target").agg(F.sum("weight").alias("weight"))
     )
     nodes = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
@@ -51,13 +51,13 @@ class _Split:
 
     def __init__(self, edges: DataFrame, members: DataFrame) -> None:
         self.edges = edges
-        self.members = members = checkpointed(members.select("node", "degree", "community"))
+        self.members = members = stored(members.select("node", "degree", "community"))
         volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
         reached = edges.join(members, F.col("target") == F.col("node")).select(
             F.col("source").alias("node"), "community", "weight"
         )
         own = members.select("node", "community", F.lit(0).alias("weight"))
-        self.ties = checkpointed(
+        self.ties = stored(
             union_all([reached, own])
             .groupBy("node", F.col("community").alias("other"))
             .agg(F.sum("weight").alias("weight"))

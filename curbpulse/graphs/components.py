@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbpulse.operators.combine import join_skewed
-from curbpulse.storage import checkpointed
+from curbpulse.storage import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low")
     )
     while True:
-        edges = checkpointed(_small_star(_large_star(edges.select("high", "low"))))
+        edges = stored(_small_star(_large_star(edges.select("high", "low"))))
         if edges.where("moved").isEmpty():
             return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 

@@ -2,60 +2,73 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbpulse.operators.combine import union_all
-from curbpulse.storage import checkpointed
+from curbpulse.storage import stored, stored_with
 
-_STEPS_PER_CHECKPOINT = 6
+_STEPS_PER_TABLE = 8
 
 
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """``node``, ``out_weight``, ``in_weight`` and ``score``, for links of positive ``weight``.
 
-    A walker follows a link from ``source`` to ``target`` with probability ``damping``; otherwise, or
-    if no link leaves, it jumps to any node. Iteration ends once a step moves less than
+    A walker follows a link from ``source`` to ``target`` with probability ``damping``; otherwise,
+    or if no link leaves, it jumps to any node. Iteration ends once a step moves less than
     ``tolerance`` of the total score, which is 1.
     """
-    links = checkpointed(links)
-    ends = [
-        links.select(F.col("source").alias("node"), F.col("weight").alias("out_weight")),
-        links.select(F.col("target").alias("node"), F.col("weight").alias("in_weight")),
-    ]
-    weights = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("out_weight", "in_weight")]
-    nodes = checkpointed(union_all(ends).groupBy("node").agg(*weights))
-    followed = links.join(nodes, F.col("source") == F.col("node")).select(
-        "node", "target", (damping * F.col("weight") / F.col("out_weight")).alias("chance")
-    )
-    # An empty move from each node to itself keeps it in the result and carries its last score.
-    stays = nodes.select("node", F.col("node").alias("target"), F.lit(0.0).alias("chance"))
-    moves = checkpointed(union_all([followed, stays]))
+    links = stored(links)
+    nodes, figures = stored_with(_nodes(links), count=F.count("*"))
+    count = figures["count"]
+    if count == 0:
+        return nodes.withColumn("score", F.lit(0.0))
 
-    count = nodes.count()
-    scores = nodes.select("node", F.lit(1 / max(count, 1)).alias("score"))
-    jump, moved = (1 - damping) / max(count, 1), float(count > 0)
+    moves = stored(_moves(links, nodes, damping))
+    scores = nodes.select("node", F.lit(1 / count).alias("score"))
+    change = F.col("score") - F.col("previous")
+    jump, moved = (1 - damping) / count, math.inf
     while moved >= tolerance:
-        for _ in range(_STEPS_PER_CHECKPOINT):
+        for _ in range(_STEPS_PER_TABLE):
             scores = _step(moves, scores, jump)
-        scores = checkpointed(scores)
-        change = F.col("score") - F.col("previous")
-        total, moved, gained = scores.agg(F.sum("score"), F.sum(F.abs(change)), F.sum(change)).first()
+        scores, figures = stored_with(
+            scores, total=F.sum("score"), moved=F.sum(F.abs(change)), leaked=-F.sum(change)
+        )
         # Dead ends leak score. Scores are proportional to the jump, so rescaling is exact, and
         # adding the leak to the jump keeps the total at 1 from here on.
-        jump = (jump - gained / count) / total
-        scores = scores.select("node", (F.col("score") / total).alias("score"))
+        jump = (jump + figures["leaked"] / count) / figures["total"]
+        scores = scores.select("node", (F.col("score") / figures["total"]).alias("score"))
+        moved = figures["moved"]
     return nodes.join(scores, "node")
 
 
+def _nodes(links: DataFrame) -> DataFrame:
+    ends = [
+        links.selectExpr("source AS node", "weight AS out_weight", "0 AS in_weight"),
+        links.selectExpr("target AS node", "0 AS out_weight", "weight AS in_weight"),
+    ]
+    weights = [F.sum(weight).alias(weight) for weight in ("out_weight", "in_weight")]
+    return union_all(ends).groupBy("node").agg(*weights)
+
+
+def _moves(links: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The ``chance`` that a walker at ``node`` follows a link to ``target``."""
+    followed = links.join(nodes, F.col("source") == F.col("node")).select(
+        "node", "target", (damping * F.col("weight") / F.col("out_weight")).alias("chance")
+    )
+    # An empty move from each node to itself keeps it in the result and carries its last score.
+    return union_all([followed, nodes.selectExpr("node", "node AS target", "0D AS chance")])
+
+
 def _step(moves: DataFrame, scores: DataFrame, jump: float) -> DataFrame:
-    score = F.col("score")
     return (
         moves.join(scores, "node")
         .groupBy("target")
         .agg(
-            (jump + F.sum(F.col("chance") * score)).alias("score"),
-            F.max(F.when(F.col("node") == F.col("target"), score)).alias("previous"),
+            (jump + F.expr("sum(chance * score)")).alias("score"),
+            F.expr("max(score) FILTER (WHERE node = target) AS previous"),
         )
         .withColumnRenamed("target", "node")
     )

@@ -17,7 +17,7 @@ from curbpulse.operators.combine import union_all
 from curbpulse.operators.messages import TRIP_SCHEMA, decode
 from curbpulse.operators.trips import typed_trips
 from curbpulse.sinks.tables import PartitionedTable
-from curbpulse.storage import checkpointed
+from curbpulse.storage import stored
 
 HOURLY_COUNTS_SCHEMA = """
     pickup_hour TIMESTAMP_NTZ, pickup_location_id INT, pickup_count BIGINT, source STRING,
@@ -46,7 +46,7 @@ def backfill(
     trips = union_all(
         typed_trips(_picked_up_within(rows, feed, first, last), feed) for feed, rows in feeds.items()
     )
-    counts = checkpointed(_count_hours(trips, "file"))
+    counts = stored(_count_hours(trips, "file"))
     table.replace_partitions(counts)
     filled = {row.pickup_date for row in counts.select("pickup_date").distinct().collect()}
     for day in {first + timedelta(days) for days in range((last - first).days + 1)} - filled:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from curbpulse.functions.times import is_weekend
 from curbpulse.operators.trips import duration_seconds
-from curbpulse.storage import as_lookup, checkpointed
+from curbpulse.storage import stored
 
 MAX_SECONDS = 3 * 3600
 
@@ -44,7 +44,7 @@ class DurationModel:
     def fit(cls, trips: DataFrame) -> DurationModel:
         """Learn from ``timed_trips``. They are read once; the effects are fitted to their sums."""
         features = sorted({key for keys, _ in _EFFECTS for key in keys})
-        cells = checkpointed(
+        cells = stored(
             _with_features(trips)
             .groupBy(*features)
             .agg(F.count("*").alias("trips"), F.sum(F.log("seconds")).alias("log_sum"))
@@ -54,7 +54,7 @@ class DurationModel:
         left_over = F.sum(F.col("log_sum") - F.col("trips") * F.col("fitted"))
         for keys, prior in _EFFECTS:
             effect = (left_over / (F.sum("trips") + prior)).alias("effect")
-            table = as_lookup(model._with_fitted(cells).groupBy(*keys).agg(effect))
+            table = stored(model._with_fitted(cells).groupBy(*keys).agg(effect))
             model = cls(model.mean_log_seconds, (*model.effects, table))
         return model
 

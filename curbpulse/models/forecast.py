@@ -12,11 +12,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbpulse.functions import times
-from curbpulse.functions.times import WEEK_HOURS
+from curbpulse.functions.times import HOUR, WEEK_HOURS, is_weekend, slot_start
 from curbpulse.operators.windows import LOCATION
 from curbpulse.reports.demand import hourly_counts
-from curbpulse.storage import checkpointed
+from curbpulse.storage import stored
 
 # Each refinement: the hours that it pools, and the number of trips at which it is half trusted.
 _CITY_REFINEMENTS = (
@@ -38,10 +37,10 @@ def forecast_week(trips: DataFrame, cut: datetime, history_weeks: int = 2) -> Da
     Covers the locations that have a trip at any time before the cut.
     """
     hour, count, start = F.col("hour"), F.col("pickup_count"), F.col("hour_start")
-    week = checkpointed(
+    week = stored(
         hourly_counts(trips, cut, -history_weeks * WEEK_HOURS, WEEK_HOURS - 1)
         .where(F.col("first_hour") < 0)
-        .groupBy(LOCATION, times.hours_after(cut, F.pmod(hour, WEEK_HOURS)).alias("hour_start"))
+        .groupBy(LOCATION, slot_start(F.pmod(hour, WEEK_HOURS), HOUR, cut).alias("hour_start"))
         .agg(
             F.sum(F.when(hour < 0, count)).alias("seen"),
             F.sum(F.when(hour >= 0, count)).alias("actual_count"),
@@ -49,7 +48,7 @@ def forecast_week(trips: DataFrame, cut: datetime, history_weeks: int = 2) -> Da
     )
     calendar = {
         "day": start.cast("date"),
-        "is_weekend": times.is_weekend(start),
+        "is_weekend": is_weekend(start),
         "hour_of_day": F.hour(start),
         "part_of_day": F.floor(F.hour(start) / 3),
     }

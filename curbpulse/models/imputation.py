@@ -16,7 +16,7 @@ from curbpulse.feeds import FHV
 from curbpulse.functions import csv_values
 from curbpulse.operators.trips import IS_UNLOCATED, check_rows
 from curbpulse.operators.windows import LOCATION
-from curbpulse.storage import as_lookup
+from curbpulse.storage import stored
 
 # The empty clue fits every trip, so there is always a guess.
 _CLUES = (
@@ -66,7 +66,7 @@ class LocationModel:
                 (F.max(count) / (F.sum(count) + _DOUBT)).alias("reliability"),
             )
         )
-        return cls(as_lookup(guesses))
+        return cls(stored(guesses))
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Each trip's ``row_no``, its ``actual_location_id`` and the ``predicted_location_id``."""

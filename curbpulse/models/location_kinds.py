@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from curbpulse.functions.times import DAY_HOURS
 from curbpulse.operators.windows import LOCATION
-from curbpulse.storage import checkpointed
+from curbpulse.storage import stored
 
 Means = list[list[float]]
 
@@ -43,7 +43,7 @@ def daily_profiles(trips: DataFrame, min_trips: int) -> DataFrame:
 
 def cluster_locations(trips: DataFrame, kinds: int = 4, min_trips: int = 20) -> DataFrame:
     """Each location's ``cluster``, and the squared ``distance`` to that cluster's mean profile."""
-    profiles = checkpointed(daily_profiles(trips, min_trips))
+    profiles = stored(daily_profiles(trips, min_trips))
     previous: Means = []
     means = _means(profiles.withColumn("cluster", _busiest_part(kinds)))
     while len(means) != len(previous) or not np.allclose(means, previous, 0, _FLOAT_ERROR):

@@ -58,9 +58,9 @@ def feed_schema(feed: Feed, *names: str) -> Schema:
 
 def examine(records: DataFrame, schema: Schema) -> DataFrame:
     """Every record with ``is_message``, the schema's fields and its first ``fault``, if any."""
-    for item in _select_items(schema):
-        records = records.selectExpr("*", item)
-    return records.drop("parsed")
+    for items in _steps(schema):
+        records = records.selectExpr("*", *items)
+    return records.drop("frame", *(f"{key}_token" for key in schema))
 
 
 def decode(records: DataFrame, schema: Schema, policy: Policy = Policy.LENIENT) -> DataFrame:
@@ -70,8 +70,8 @@ def decode(records: DataFrame, schema: Schema, policy: Policy = Policy.LENIENT)
 
 def decode_sql(records: str, schema: Schema, policy: Policy = Policy.LENIENT) -> str:
     """``decode`` as the text of a view over a table or subquery: the fields and ``arrived_at``."""
-    for item in _select_items(schema):
-        records = f"(SELECT *, {item} FROM {records})"
+    for items in _steps(schema):
+        records = f"(SELECT {', '.join(['*', *items])} FROM {records})"
     return f"SELECT {', '.join(schema)}, arrived_at FROM {records} WHERE {policy.value}"
 
 
@@ -96,15 +96,16 @@ def _to_json(fields: Column, time_format: str) -> Column:
     return F.to_json(fields, options).alias("payload")
 
 
-def _select_items(schema: Schema) -> list[str]:
-    """Parse the payload, read the fields and name the fault; each item uses the ones before."""
-    fields = {key: read(f"parsed.{key}") for key, read in schema.items()}
+def _steps(schema: Schema) -> list[list[str]]:
+    """The select items that parse the payload, cut out the tokens, read them and name the fault."""
+    fields = {key: read(f"{key}_token") for key, read in schema.items()}
     faults = [
-        f"WHEN {key} IS NULL AND parsed.{key} IS NOT NULL THEN '{_FAULTS.get(key, f'bad_{key}')}'"
+        f"WHEN {key} IS NULL AND {key}_token IS NOT NULL THEN '{_FAULTS.get(key, f'bad_{key}')}'"
         for key in schema
     ]
     return [
-        f"explode({json_values.parse('payload', schema)}) AS parsed",
-        computed_once({"is_message": "parsed.is_object", **fields}),
-        f"CASE WHEN NOT is_message THEN 'not_object' {' '.join(faults)} END AS fault",
+        [computed_once({"frame": json_values.frame("payload", schema)})],
+        [f"{json_values.token('payload', 'frame', key)} AS {key}_token" for key in schema],
+        [computed_once({"is_message": json_values.is_object("frame"), **fields})],
+        [f"CASE WHEN NOT is_message THEN 'not_object' {' '.join(faults)} END AS fault"],
     ]

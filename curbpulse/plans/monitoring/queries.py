@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
 from curbpulse.feeds import FHV, GREEN
+from curbpulse.functions.times import HOUR, MINUTE
 from curbpulse.jobs.quarantine import dead_letter_records
 from curbpulse.operators.messages import TRIP_SCHEMA, decode
 from curbpulse.reports import delivery
@@ -16,9 +15,6 @@ from curbpulse.storage import new_folder
 from curbpulse.streaming import monitoring
 from curbpulse.streaming.job import replay
 
-MINUTE = timedelta(minutes=1)
-HOUR = timedelta(hours=1)
-
 
 def decode_trips_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode both trip topics into one typed feed; a bad field is null, a bad record is dropped."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbpulse.feeds import FHV, POPULAR_TOPIC, TOP_TOPIC
+from curbpulse.functions.times import HOUR, MINUTE, SECOND
 from curbpulse.jobs.sql_counts import fill_count_table
 from curbpulse.operators import ranking, windows
 from curbpulse.operators.combine import union_all
@@ -28,8 +29,6 @@ from curbpulse.streaming import cascade, popularity
 from curbpulse.streaming.job import replay
 from curbpulse.streaming.popularity import to_topic
 
-MINUTE = timedelta(minutes=1)
-
 
 def stream_popular_pickups_3m(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first level alone: publish both feeds' pickups per location and 3 minutes."""
@@ -137,7 +136,7 @@ def stream_event_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_wall_clock_counts(
-    spark: SparkSession, data_dir: str, length: timedelta = timedelta(seconds=1)
+    spark: SparkSession, data_dir: str, length: timedelta = SECOND
 ) -> DataFrame:
     """Count in windows of the real clock, and sum up per location what was written."""
     topics = TripTables(spark, data_dir).trip_topics()
@@ -152,7 +151,7 @@ def stream_wall_clock_counts(
 
 
 def stream_counts_from_start_offset(
-    spark: SparkSession, data_dir: str, retention: timedelta = timedelta(hours=8)
+    spark: SparkSession, data_dir: str, retention: timedelta = 8 * HOUR
 ) -> DataFrame:
     """Count what a new reader sees if it starts at the earliest record that retention leaves."""
     tables = TripTables(spark, data_dir)

@@ -10,7 +10,7 @@ from curbpulse.graphs.components import connected_components
 from curbpulse.operators.combine import join_skewed, union_all
 from curbpulse.operators.trips import IS_UNLOCATED
 from curbpulse.operators.windows import LOCATION
-from curbpulse.storage import checkpointed
+from curbpulse.storage import stored
 
 # 2 ** 14 registers: at most 16 KB per sketch, and a standard error below 1%.
 _SKETCH_BITS = 14
@@ -74,12 +74,12 @@ def affiliation_groups(trips: DataFrame) -> DataFrame:
     Takes typed for-hire trips with ``affiliated_base_number``.
     """
     affiliate = F.expr(csv_values.base_code("affiliated_base_number"))
-    pairs = checkpointed(
+    pairs = stored(
         trips.groupBy(F.col("base_code").alias("source"), affiliate.alias("target")).count()
     )
     dispatchers = pairs.select(F.col("source").alias("node"), "count")
     affiliates = pairs.select(F.col("target").alias("node"), F.lit(0).alias("count"))
-    members = checkpointed(
+    members = stored(
         union_all([dispatchers, affiliates])
         .where(F.col("node").isNotNull())
         .groupBy("node")

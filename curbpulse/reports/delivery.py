@@ -12,18 +12,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbpulse.functions import json_values
-from curbpulse.functions.times import elapsed, epoch_seconds
+from curbpulse.functions.times import MILLISECOND, SECOND, elapsed, slot_of
 from curbpulse.operators.combine import union_all
 from curbpulse.operators.messages import POPULAR_SCHEMA, TRIP_SCHEMA, decode
 from curbpulse.operators.ordered import GROUP_SIZE, percentile_position, values_at
-from curbpulse.storage import as_lookup
+from curbpulse.storage import stored
 
 _LAG_BLOCK_BITS = 16
 
 
 def emission_delays(count_records: DataFrame) -> DataFrame:
     """A count topic as a typed table, with the delay from each window's end to the arrival."""
-    delay = elapsed(F.col("window_end"), F.col("arrived_at"), per_second=1000).alias("delay_ms")
+    delay = elapsed(F.col("window_end"), F.col("arrived_at"), MILLISECOND).alias("delay_ms")
     return decode(count_records, POPULAR_SCHEMA).select("msg_offset", *POPULAR_SCHEMA, delay)
 
 
@@ -47,7 +47,7 @@ def time_formats(records: DataFrame) -> DataFrame:
 
 def lag_percentiles(records: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
     """Per feed and arrival date, exact percentiles of the milliseconds from pickup to arrival."""
-    lag = elapsed(F.col("pickup_datetime"), F.col("arrived_at"), per_second=1000).alias("lag")
+    lag = elapsed(F.col("pickup_datetime"), F.col("arrived_at"), MILLISECOND).alias("lag")
     lags = (
         decode(records, {"pickup_datetime": json_values.iso_time})
         .where(F.col("pickup_datetime").isNotNull())
@@ -77,18 +77,18 @@ def outages(
     arrival, resumed, silent = F.col("arrived_at"), F.col("resumed_at"), F.col("silent_from")
     order = Window.partitionBy("feed").orderBy(resumed)
     burst_end = resumed + F.lit(burst)
-    gaps = as_lookup(
-        records.groupBy("feed", _slot(arrival, silence))
+    gaps = stored(
+        records.groupBy("feed", slot_of(arrival, silence))
         .agg(F.min(arrival).alias("resumed_at"), F.max(arrival).alias("last"))
         .select("feed", F.lag("last").over(order).alias("silent_from"), resumed)
         .where(resumed - silent > F.lit(silence))
-        .withColumn("slot", F.explode(F.sequence(_slot(resumed, burst), _slot(burst_end, burst))))
+        .withColumn("slot", F.explode(F.sequence(slot_of(resumed, burst), slot_of(burst_end, burst))))
     )
     return (
-        records.withColumn("slot", _slot(arrival, burst))
+        records.withColumn("slot", slot_of(arrival, burst))
         .join(gaps, ["feed", "slot"])
         .where((arrival >= resumed) & (arrival < burst_end))
-        .groupBy("feed", silent, resumed, elapsed(silent, resumed).alias("silent_seconds"))
+        .groupBy("feed", silent, resumed, elapsed(silent, resumed, SECOND).alias("silent_seconds"))
         .agg(F.count("*").alias("burst_count"))
     )
 
@@ -125,7 +125,3 @@ def reconcile(file_trips: DataFrame, records: DataFrame) -> DataFrame:
 
 def _arrival_date() -> Column:
     return F.col("arrived_at").cast("date").alias("arrival_date")
-
-
-def _slot(time: Column, length: timedelta) -> Column:
-    return F.floor(epoch_seconds(time) / int(length.total_seconds()))

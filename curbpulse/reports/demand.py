@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbpulse.feeds import FEEDS
-from curbpulse.functions import times
-from curbpulse.functions.times import DAY_HOURS, WEEK_HOURS
+from curbpulse.functions.times import DAY_HOURS, HOUR, SECOND, WEEK_HOURS, slot_of, slot_start
 from curbpulse.operators.ranking import with_share_and_rank
 from curbpulse.operators.windows import LOCATION
-from curbpulse.storage import checkpointed
+from curbpulse.storage import stored
 
 _SPANS_PER_BLOCK = 24
 
@@ -30,7 +29,7 @@ def popularity_ranking(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
     labels = zones.select(F.col("location_id").alias(LOCATION), "zone_name", "district")
     locations = labels.join(counts, LOCATION, "full").fillna(0, list(figures))
-    return with_share_and_rank(checkpointed(locations))
+    return with_share_and_rank(stored(locations))
 
 
 def subtotals(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -81,7 +80,7 @@ def hourly_counts(trips: DataFrame, origin: datetime, first: int, last: int) ->
     """
     hour = F.col("hour")
     # All earlier hours share one slot, as do all later ones, which bounds the rows per location.
-    slot = times.hours_since(origin, F.col("pickup_datetime"))
+    slot = slot_of(F.col("pickup_datetime"), HOUR, origin)
     slot = F.greatest(F.least(slot, F.lit(last + 1)), F.lit(first - 1)).alias("slot")
     order = Window.partitionBy(LOCATION).orderBy("slot")
     covered = F.sequence(
@@ -107,7 +106,7 @@ def hourly_series(trips: DataFrame, start: datetime, hours: int) -> DataFrame:
         .select(
             LOCATION,
             "hour",
-            times.hours_after(start, F.col("hour")).alias("hour_start"),
+            slot_start(F.col("hour"), HOUR, start).alias("hour_start"),
             "pickup_count",
             F.sum("pickup_count").over(order.rowsBetween(1 - DAY_HOURS, 0)).alias("trailing_day_count"),
             F.lag("pickup_count", WEEK_HOURS).over(order).alias("week_before_count"),
@@ -142,7 +141,7 @@ def peak_spans(trips: DataFrame, span: timedelta = timedelta(hours=1)) -> DataFr
     Time is cut into blocks that are searched independently. A block also gets a copy of the first
     span of the next one, so that it sees the whole of every span that starts in it.
     """
-    length = int(span.total_seconds())
+    length = span // SECOND
     width = length * _SPANS_PER_BLOCK
     second, count = F.col("second"), F.col("count")
     own_block = F.floor(second / width)
@@ -154,14 +153,14 @@ def peak_spans(trips: DataFrame, span: timedelta = timedelta(hours=1)) -> DataFr
     )
     best = F.max_by(second, F.struct("in_span", (-second).alias("earliness")))
     return (
-        trips.groupBy(LOCATION, times.epoch_seconds(F.col("pickup_datetime")).alias("second"))
+        trips.groupBy(LOCATION, slot_of(F.col("pickup_datetime"), SECOND).alias("second"))
         .count()
         .withColumn("block", F.explode(F.sequence(F.floor((second - length) / width), own_block)))
         .withColumn("in_span", until_end - until_start + count)
         .where(F.col("block") == own_block)
         .groupBy(LOCATION)
         .agg(
-            times.from_epoch_seconds(best).alias("peak_start"),
+            slot_start(best, SECOND).alias("peak_start"),
             F.max("in_span").alias("peak_count"),
             F.sum(count).alias("pickup_count"),
         )

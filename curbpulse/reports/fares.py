@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curbpulse.operators.ordered import GROUP_SIZE, values_at
 from curbpulse.operators.windows import LOCATION
-from curbpulse.storage import checkpointed
+from curbpulse.storage import stored
 
 CARD_PAYMENT = "1"
 
@@ -21,7 +21,7 @@ def fares_by_location(trips: DataFrame) -> DataFrame:
     """
     fare, distance, rate = F.col("fare_amount"), F.col("trip_distance"), F.col("fare_per_mile")
     by_card = F.col("payment_type") == CARD_PAYMENT
-    rates = checkpointed(
+    rates = stored(
         trips.where((fare > 0) & (distance > 0))
         .groupBy(LOCATION, (fare / distance).alias("fare_per_mile"))
         .agg(

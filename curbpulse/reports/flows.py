@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbpulse.functions import times
+from curbpulse.functions.times import SECOND, slot_of, slot_start, start_of_hour
 from curbpulse.graphs.communities import find_communities
 from curbpulse.graphs.pagerank import page_rank
 from curbpulse.operators.ordered import running_total
@@ -40,7 +40,7 @@ def net_flow(trips: DataFrame) -> DataFrame:
     day = Window.partitionBy("location_id", F.col("hour_start").cast("date")).orderBy("hour_start")
     return (
         _trip_ends(trips.where(F.col(DESTINATION).isNotNull()))
-        .groupBy("location_id", times.start_of_hour(F.col("time")).alias("hour_start"))
+        .groupBy("location_id", start_of_hour(F.col("time")).alias("hour_start"))
         .agg(
             F.count_if(F.col("is_pickup")).alias("pickup_count"),
             F.count_if(~F.col("is_pickup")).alias("dropoff_count"),
@@ -58,7 +58,7 @@ def peak_in_progress(trips: DataFrame) -> DataFrame:
     second = F.col("second")
     seconds = (
         _trip_ends(trips)
-        .groupBy("feed", times.epoch_seconds(F.col("time")).alias("second"))
+        .groupBy("feed", slot_of(F.col("time"), SECOND).alias("second"))
         .agg(F.count_if("is_pickup").alias("pickups"), F.count_if(~F.col("is_pickup")).alias("ends"))
     )
     change = F.col("pickups") - F.col("ends")
@@ -66,14 +66,8 @@ def peak_in_progress(trips: DataFrame) -> DataFrame:
     return (
         running_total(seconds, ["feed"], "second", change, block_bits=(15,))
         .where(F.col("pickups") > 0)
-        .groupBy("feed", F.floor(second / times.HOUR_SECONDS).alias("hour"))
-        .agg(F.max("running_total").alias("peak_count"), best.alias("peak_second"))
-        .select(
-            "feed",
-            times.hours_after(times.EPOCH, F.col("hour")).alias("hour_start"),
-            "peak_count",
-            times.from_epoch_seconds(F.col("peak_second")).alias("peak_at"),
-        )
+        .groupBy("feed", start_of_hour(slot_start(second, SECOND)).alias("hour_start"))
+        .agg(F.max("running_total").alias("peak_count"), slot_start(best, SECOND).alias("peak_at"))
     )
 
 

@@ -8,8 +8,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from curbpulse.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -75,7 +78,7 @@ class SharedPath:
 class Draft:
     """A hidden entry of a folder, under a fresh name, that one rename makes visible.
 
-    Drafts are the only paths that this library removes, and only through the object that made them.
+    Drafts are the only paths that this library deletes, each through the object that made it.
     """
 
     def __init__(self, folder: SharedPath) -> None:
@@ -101,11 +104,10 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="curbpulse-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="curbpulse-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -114,24 +116,26 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/curbpulse/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them in the shared folder, for reuse or to end a loop step."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def as_lookup(rows: DataFrame) -> DataFrame:
-    """Store ``rows`` as a table, so that a join with them is planned from their measured size.
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into a table in the shared folder: for reuse, or to end a loop step.
 
-    Spark then broadcasts them only below ``spark.sql.autoBroadcastJoinThreshold``. Above it both
-    sides are shuffled, and adaptive execution splits the partitions of hot keys.
+    Unlike a checkpoint, a table has a measured size. A join broadcasts it only below
+    ``spark.sql.autoBroadcastJoinThreshold``; above that, both sides are shuffled and adaptive
+    execution splits the partitions of hot keys.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "lookup")
+    path = new_folder(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stored_with(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``stored``, and the values of some aggregates over the rows, taken while they are written."""
+    observation = Observation()
+    named = [figure.alias(name) for name, figure in figures.items()]
+    return stored(rows.observe(observation, *named)), observation.get
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the block. Lost partitions are computed again."""
