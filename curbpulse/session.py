@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 _STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
     # Recording the Python line behind every column takes longer than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The stages of a cascade together use more generated classes than Spark keeps by default.

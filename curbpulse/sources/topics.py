@@ -36,6 +36,7 @@ class Topic(ABC):
     source_format: ClassVar[str]
     source_schema: ClassVar[str | None]
     record_sql: ClassVar[tuple[str, str, str]]
+    has_offsets: ClassVar[bool] = True
 
     @abstractmethod
     def source_options(self) -> dict[str, str]:
@@ -57,6 +58,11 @@ class Topic(ABC):
         """All records that the topic holds now."""
         return self._load(self.spark.read, {})
 
+    def require_offsets(self) -> None:
+        """Fail early in a job that tells records apart by their offset."""
+        if not self.has_offsets:
+            raise ValueError("this job needs offsets; give it a recorded or a Kafka topic")
+
     def _load(self, reader, options: dict[str, str]) -> DataFrame:
         reader = reader.options(**self.source_options(), **options)
         rows = reader.load(format=self.source_format, schema=self.source_schema)
@@ -87,8 +93,7 @@ class FileTopic(Topic):
         records = self._load(self.spark.readStream, pace.file_options())
         if start_offset is None:
             return records
-        if "msg_offset" not in self.stored_columns:
-            raise ValueError(f"{self.path} keeps no offsets; read it from the earliest record")
+        self.require_offsets()
         return records.where(F.col("msg_offset") >= start_offset)
 
 
@@ -98,6 +103,7 @@ class JsonLinesTopic(FileTopic):
     source_format = "text"
     source_schema = "value STRING"
     stored_columns = ("payload",)
+    has_offsets = False
     record_sql = (
         "CAST(NULL AS BIGINT) AS msg_offset",
         f"{_in_utc('_metadata.file_modification_time')} AS arrived_at",
@@ -115,7 +121,10 @@ class RecordedTopic(FileTopic):
 
 @dataclass(frozen=True)
 class KafkaTopic(Topic):
-    """A topic on a Kafka cluster. Needs Spark's Kafka connector, which delivers at least once."""
+    """A topic on a Kafka cluster. Needs Spark's Kafka connector, which delivers at least once.
+
+    The high bits of ``msg_offset`` hold the partition, which makes it unique in the whole topic.
+    """
 
     servers: str
     name: str
@@ -125,7 +134,7 @@ class KafkaTopic(Topic):
     source_format = "kafka"
     source_schema = None
     record_sql = (
-        "offset AS msg_offset",
+        "shiftleft(CAST(partition AS BIGINT), 48) + offset AS msg_offset",
         f"{_in_utc('timestamp')} AS arrived_at",
         "CAST(value AS STRING) AS payload",
     )

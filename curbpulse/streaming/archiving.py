@@ -24,6 +24,8 @@ def record_archive(spark: SparkSession, path: str) -> PartitionedTable:
 
 def start_archiving(job: StreamJob, topics: Mapping[Feed, Topic], path: str) -> PartitionedTable:
     """Archive each feed's records, decodable or not, once per offset."""
+    for topic in topics.values():
+        topic.require_offsets()
     archive = record_archive(job.spark, path)
     records = union_feeds({feed: topic.read_stream(job.pace) for feed, topic in topics.items()})
     dated = records.withColumn("arrival_date", F.col("arrived_at").cast("date"))

@@ -72,6 +72,15 @@ def start_strict_cascade(
     _start_levels(job, topics, address, catalog, lengths, policy)
 
 
+def declare_tables(catalog: Catalog, topics: TripTopics, address: str, policy: Policy) -> None:
+    """Declare afresh the trip topics, read under ``policy``, and the derived ones at ``address``."""
+    catalog.declare_feeds(topics, policy)
+    for name, schema in {POPULAR_TOPIC: POPULAR_SCHEMA, TOP_TOPIC: TOP_SCHEMA}.items():
+        topic = open_topic(catalog.spark, address, name)
+        topic.create()
+        catalog.declare_topic(table_name(name), topic, schema)
+
+
 def _start_levels(
     job: StreamJob,
     topics: TripTopics,
@@ -83,7 +92,5 @@ def _start_levels(
     popular, top = (open_topic(job.spark, address, name) for name in (POPULAR_TOPIC, TOP_TOPIC))
     popularity.start_pickup_counts(job, topics, lengths.counts, to_topic(popular), policy)
     popularity.start_emitted_sums(job, popular, lengths.sums, to_topic(top))
-    catalog.declare_feeds(topics, policy)
-    catalog.declare_topic(POPULAR_TABLE, popular, POPULAR_SCHEMA)
-    catalog.declare_topic(TOP_TABLE, top, TOP_SCHEMA)
+    declare_tables(catalog, topics, address, policy)
     return top

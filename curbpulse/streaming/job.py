@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from curbpulse.functions.times import interval_text
+from curbpulse.session import defaults, is_local
 from curbpulse.sinks.segments import Segments
 from curbpulse.sources.pace import Pace
 from curbpulse.storage import SharedPath, new_folder
@@ -153,7 +154,7 @@ class StreamJob:
             .trigger(processingTime=interval_text(self.pace.interval))
             .foreachBatch(lambda batch, number: write(batch, f"{writer}-{number:010d}"))
         )
-        with _unless_set(self.spark, self._defaults(large_state)):
+        with defaults(self.spark, self._defaults(large_state)):
             self._stages[stage] = _Stage(stream.start(), self._clocks.get(stage))
 
     def append_to(
@@ -207,7 +208,7 @@ class StreamJob:
         if self.folder.file_system.getScheme() == "file":
             # On a mounted folder, the default manager starts several processes for every rename.
             settings |= _MOUNTED_CHECKPOINTS
-        if self.spark.sparkContext.master.startswith("local"):
+        if is_local(self.spark):
             cores = self.spark.sparkContext.defaultParallelism
             settings["spark.sql.shuffle.partitions"] = str(cores)
         return settings
@@ -222,16 +223,3 @@ def replay(
     with StreamJob(spark, folder, pace=pace, wall_clock=wall_clock, input_complete=True) as job:
         yield job
         job.finish()
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Apply the defaults that the session does not set itself. A query copies them as it starts."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -69,6 +69,7 @@ def start_count_merge(job: StreamJob, counts: Topic, path: str, quarantine: str)
 
     Records without both window bounds and a count go to the ``quarantine`` folder.
     """
+    counts.require_offsets()
     table = PartitionedTable(job.spark, path, MERGED_COUNTS_SCHEMA, ["window_date"])
     reason = F.when(~F.col("is_message"), "not_object")
     for needed in ("window_start", "window_end", "pickup_count"):

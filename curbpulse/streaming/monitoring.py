@@ -36,7 +36,8 @@ def start_topic_health(
 ) -> Segments:
     """Per feed and window: the volume, the redeliveries, and what lenient reading drops or nulls.
 
-    Distinct offsets are counted exactly, as one bit each in words of 64 neighbouring offsets.
+    Distinct offsets are counted exactly, as one bit each in words of 64 neighbouring offsets. A
+    topic without offsets has a null ``redelivered_count``.
     """
     offset, is_message = F.col("msg_offset"), F.col("is_message")
     feeds = [

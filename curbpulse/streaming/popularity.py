@@ -185,7 +185,7 @@ def earliest_retained_offsets(records: DataFrame, retention: timedelta) -> dict[
 
 
 def start_feed_totals(
-    job: StreamJob, topics: TripTopics, start_offsets: Mapping[str, int], folder: str
+    job: StreamJob, topics: TripTopics, start_offsets: Mapping[str, int | None], folder: str
 ) -> PartitionedTable:
     """Count each feed's trips per location from a start offset; unlisted feeds from the earliest.
 
