@@ -1,5 +1,5 @@
 WITH fields AS (
-    SELECT feed, unnest([
+    SELECT feed, row_no, unnest([
         {name: 'pulocationid', raw: pulocationid, ok: valid_pulocationid IS NOT NULL},
         {name: 'pickup_datetime', raw: pickup_datetime, ok: valid_pickup_datetime IS NOT NULL},
         {name: 'dropoff_datetime', raw: dropoff_datetime, ok: valid_dropoff_datetime IS NOT NULL},
@@ -8,12 +8,13 @@ WITH fields AS (
         {name: 'tip_amount', raw: tip_amount, ok: isfinite(valid_tip_amount) IS TRUE},
         {name: 'fare_amount', raw: fare_amount, ok: isfinite(valid_fare_amount) IS TRUE}
     ][1:if(feed = 'fhv', 3, 7)], recursive := true)
-    FROM converted_rows
+    FROM (VALUES ('fhv'), ('green')) AS feeds (feed)
+    LEFT JOIN converted_rows USING (feed)
 ),
 texts AS (
     SELECT feed,
         if(feed = 'green' AND name LIKE '%datetime', 'lpep_' || name, name) AS column_name,
-        coalesce(raw, '') AS content, ok, count(*) AS n
+        coalesce(raw, '') AS content, ok, count(row_no) AS n
     FROM fields
     GROUP BY ALL
 )

@@ -105,10 +105,13 @@ class WallClock(Clock):
     def _next_idle_time(query: StreamingQuery) -> datetime:
         """When the first micro-batch from now on began that read nothing but its tick."""
         now = datetime.now(UTC)
+        # The first micro-batch after a restart may repeat an old one and ignore newer input.
+        first = _await_batch(query, lambda _: True).batchId
 
         def is_idle(batch: StreamingQueryProgress) -> bool:
             busy_sources = sum(source.startOffset != source.endOffset for source in batch.sources)
-            return datetime.fromisoformat(batch.timestamp) > now and busy_sources == 1
+            is_new = batch.batchId > first and datetime.fromisoformat(batch.timestamp) > now
+            return is_new and busy_sources == 1
 
         return datetime.fromisoformat(_await_batch(query, is_idle).timestamp)
 

@@ -203,6 +203,7 @@ class StreamJob:
     def _defaults(self, large_state: bool) -> dict[str, str]:
         # Merging sessions before the shuffle keeps a hot key's rows out of a single task.
         settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+        settings["spark.sql.artifact.isolation.enabled"] = "false"
         if large_state:
             settings |= _STATE_ON_DISK
         if self.folder.file_system.getScheme() == "file":

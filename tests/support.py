@@ -1,33 +1,25 @@
-"""Helpers to compare results."""
+"""Helpers to run queries and compare results."""
 
 from __future__ import annotations
 
-import os
 from collections import Counter
 from collections.abc import Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from curbpulse.plans.expected import with_inputs
+from curbpulse.plans.listing import all_queries
+from tests.tables import TABLES
 
-TABLES = (
-    "fhv_tripdata",
-    "green_tripdata",
-    "fhv_messages",
-    "green_messages",
-    "count_messages",
-    "trip_files",
-    "taxi_zones",
-)
-
-
-def sample_tables(scale: str) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+# The setting in which a session of ``run_side_by_side`` holds the name of its query.
+QUERY_NAME = "tests.queryName"
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -44,13 +36,14 @@ def query_inputs(sql: str, data_dir: str) -> pd.DataFrame:
     return run_sql(with_inputs(sql), data_dir).to_pandas()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: pa.Table, sql: str, data_dir: str) -> None:
     """The same columns, types and rows, in any order; doubles may differ by rounding."""
-    actual, expected = _sorted(result.toArrow()), _sorted(run_sql(sql, data_dir))
+    actual, expected = _sorted(result), _sorted(run_sql(sql, data_dir))
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
-    for name, ours, theirs in zip(actual.schema.names, actual.columns, expected.columns, strict=True):
+    for name in actual.schema.names:
+        ours, theirs = actual[name], expected[name]
         if pa.types.is_floating(ours.type):
             assert ours.is_null().equals(theirs.is_null()), name
             np.testing.assert_allclose(ours, theirs, rtol=1e-9, atol=1e-9, err_msg=name)
@@ -58,9 +51,31 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
             assert ours.equals(theirs), name
 
 
-def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
+def bag(rows: DataFrame | pa.Table | Iterable[tuple]) -> Counter:
     """Rows without their order."""
-    return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
+    if isinstance(rows, DataFrame):
+        rows = rows.toArrow()
+    if isinstance(rows, pa.Table):
+        rows = (row.values() for row in rows.to_pylist())
+    return Counter(map(tuple, rows))
+
+
+def selected_names(request: pytest.FixtureRequest) -> list[str]:
+    """The ``name`` parameters of the selected tests that use the requesting fixture."""
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    return list(dict.fromkeys(item.callspec.params["name"] for item in users))
+
+
+def run_side_by_side(spark: SparkSession, names: Iterable[str], data_dir: str) -> dict[str, Future]:
+    """Each query's result or error. On small tables one query leaves most cores idle."""
+
+    def run(name: str) -> pa.Table:
+        session = spark.newSession()
+        session.conf.set(QUERY_NAME, name)
+        return all_queries()[name](session, data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
 
 
 def _sorted(table: pa.Table) -> pa.Table:
