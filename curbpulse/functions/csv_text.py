@@ -1,4 +1,4 @@
-"""Split a CSV file that is held in one string column.
+"""Split a CSV file that is held in one string column. The functions take and return SQL.
 
 Spark's CSV reader needs a path and ``from_csv`` needs a single record of known width, so files
 that arrive as table cells, each with a header of its own, are split by patterns. A quote is
@@ -8,9 +8,6 @@ and no stack, however long a field is.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _QUOTED = rf'"{_INSIDE_QUOTES}"?+'
 _UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
@@ -18,27 +15,27 @@ _FIELD = rf"(?:{_QUOTED})?+{_UNQUOTED}"
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 
-def first_record(content: Column) -> Column:
-    return F.regexp_extract(content, _RECORD, 1)
+def first_record(content: str) -> str:
+    return f"regexp_extract({content}, r'{_RECORD}')"
 
 
-def records(content: Column) -> Column:
+def records(content: str) -> str:
     """All records without their LF or CRLF; empty lines give empty strings."""
-    return F.regexp_extract_all(content, F.lit(_RECORD), 1)
+    return rf"""IF(contains({content}, '"'),
+        regexp_extract_all({content}, r'{_RECORD}'),
+        split(replace({content}, '\r\n', '\n'), '\n'))"""
 
 
-def fields(record: Column) -> Column:
+def fields(record: str) -> str:
     """A record's fields as written, with their quotes; none for an empty line."""
-    found = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf",({_FIELD})"), 1)
-    return (
-        F.when(record == "", F.array().cast("array<string>"))
-        .when(record.contains('"'), found)
-        .otherwise(F.split(record, ","))
-    )
-
-
-def unquote(field: Column) -> Column:
-    """A field's value: enclosing quotes removed and doubled quotes halved."""
-    inside = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"?', "$1")
-    halved = F.replace(inside, F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), halved).otherwise(field)
+    return f"""CASE
+        WHEN {record} = '' THEN array()
+        WHEN contains({record}, '"') THEN regexp_extract_all(',' || {record}, r',({_FIELD})')
+        ELSE split({record}, ',') END"""
+
+
+def unquote(field: str) -> str:
+    """A field's value: enclosing quotes removed, and doubled quotes between them halved."""
+    inside = rf"""regexp_extract({field}, r'\A"({_INSIDE_QUOTES})')"""
+    after = rf"regexp_replace({field}, r'\A{_QUOTED}', '')"
+    return f"""IF(startswith({field}, '"'), replace({inside}, '""', '"') || {after}, {field})"""

@@ -3,7 +3,7 @@
 The functions build SQL text, so that DataFrames and stored catalog views share one definition. A
 payload is read in three steps:
 
-1. ``frame`` parses it once, unless it is so plain that no parser is needed.
+1. ``frame`` parses it once, unless it has a known layout and is so plain that it needs no parser.
 2. ``token`` gives the value of a key: null if the key is missing or holds null, a string's content
    after one quote, or any other value as written.
 3. A *reader* turns a token into a typed value, or into null if it is not valid for the type.
@@ -11,20 +11,19 @@ payload is read in three steps:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 
 Reader = Callable[[str], str]
 
-_PLAIN_MEMBER = r'"\w+": ?(?:"[^"\\\x00-\x1f]*"|-?(?:0|[1-9]\d*)(?:\.\d+)?|null)'
-_PLAIN_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:, ?{_PLAIN_MEMBER})*+\}}\z"
+_PLAIN_VALUE = r'(?:"[^"\\\x00-\x1f]*"|-?(?:0|[1-9]\d*)(?:\.\d+)?|null)'
 _PARSER_OPTIONS = """map(
     'columnNameOfCorruptRecord', 'malformed',
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false')"""
 
 
-def frame(payload: str, keys: Collection[str]) -> str:
-    """The parsed payload, or null for a flat object without escapes, which is what producers write.
+def frame(payload: str, keys: Collection[str], layouts: Iterable[Iterable[str]]) -> str:
+    """The parsed payload; null if it has just the keys of one layout, in order, and plain values.
 
     By itself ``from_json`` cannot tell ``{}`` from garbage, ignores text after the first value,
     unwraps arrays, and as strings reads ``5`` and ``"5"`` alike. Two edits settle all that:
@@ -39,7 +38,8 @@ def frame(payload: str, keys: Collection[str]) -> str:
     spaced = f"""replace(coalesce({payload}, ''), '"', '" ')"""
     framed = f"""concat('{{"parts":[', {spaced}, ',{{"marker":1}}]}}')"""
     parsed = f"from_json({framed}, '{schema}', {_PARSER_OPTIONS})"
-    return f"IF({payload} RLIKE r'{_PLAIN_OBJECT}', NULL, {parsed})"
+    plain = "|".join(", ?".join(f'"{key}": ?{_PLAIN_VALUE}' for key in keys) for keys in layouts)
+    return rf"IF({payload} RLIKE r'\A\{{(?:{plain})\}}\z', NULL, {parsed})"
 
 
 def is_object(frame: str) -> str:
@@ -51,12 +51,12 @@ def is_object(frame: str) -> str:
 def token(payload: str, frame: str, key: str) -> str:
     """The value of a top-level key. Case matters, and the last of a repeated key wins."""
     # No string of a plain object holds a quote, so the pattern can only match at a key.
-    values = f"""regexp_extract_all({payload}, '"{key}": ?("[^"]*|[^,}}]+)')"""
+    plain = f"""regexp_extract({payload}, '"{key}": ?("[^"]*|[-.0-9]*)')"""
     unspaced = f"""replace(get({frame}.parts, 0).` {key}`, '" ', '"')"""
     written = f"""CASE
-        WHEN {frame} IS NULL THEN try_element_at({values}, -1)
+        WHEN {frame} IS NULL THEN {plain}
         WHEN {is_object(frame)} THEN regexp_replace({unspaced}, '^ ', '"') END"""
-    return f"nullif({written}, 'null')"
+    return f"nullif({written}, '')"
 
 
 def text(token: str) -> str:

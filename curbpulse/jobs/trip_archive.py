@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from curbpulse.feeds import Feed
 from curbpulse.operators import trips
-from curbpulse.operators.combine import union_all, union_feeds
+from curbpulse.operators.combine import union_all
 from curbpulse.sinks.tables import PartitionedTable
 
 logger = logging.getLogger(__name__)
@@ -31,29 +32,35 @@ def trip_archive(spark: SparkSession, path: str) -> PartitionedTable:
 
 
 def load_trips(archive: PartitionedTable, feeds: Mapping[Feed, DataFrame]) -> None:
-    """Load the feeds' accepted rows, replacing what the archive holds for their pickup dates."""
+    """Load the feeds' accepted rows, replacing what the archive holds for their pickup dates.
+
+    Fails unless every raw row was skipped, was rejected, or is now stored under its pickup date.
+    """
+    checked = {feed: trips.check_rows(rows, feed) for feed, rows in feeds.items()}
+    seen = {feed: Observation() for feed in feeds}
     archive.replace_partitions(
-        union_all(trips.typed_trips(rows, feed, "row_no") for feed, rows in feeds.items())
+        union_all(
+            trips.accepted_trips(rows.observe(seen[feed], *_tally()), feed, "row_no")
+            for feed, rows in checked.items()
+        )
     )
-    check_load(archive, feeds)
+    for feed, rows in checked.items():
+        # Tasks that ran again after an executor was lost are observed twice; a recount is exact.
+        if not _is_balanced(archive, feed, seen[feed].get):
+            if not _is_balanced(archive, feed, rows.agg(*_tally()).first().asDict()):
+                raise UnbalancedLoadError(f"the {feed.name} rows in {archive.path} do not add up")
 
 
-def check_load(archive: PartitionedTable, feeds: Mapping[Feed, DataFrame]) -> None:
-    """Fail unless every raw row was skipped, was rejected, or is stored under its pickup date."""
-    pickup_date = F.col("valid_pickup_datetime").cast("date").alias("pickup_date")
-    outcomes = union_feeds(
-        {f: trips.check_rows(rows, f).select(pickup_date, "outcome") for f, rows in feeds.items()}
-    )
-    expected = outcomes.groupBy(*archive.partition_by).agg(*trips.outcome_counts())
-    stored = archive.read().groupBy(*archive.partition_by).agg(F.count("*").alias("rows_stored"))
-    loaded = F.when(F.col("rows_accepted") > 0, F.col("rows_stored"))
-    sums = [F.sum(f"rows_{name}").alias(name) for name in ("read", "skipped", "rejected")]
-    per_feed = (
-        expected.join(stored, archive.partition_by, "left")
-        .groupBy("feed")
-        .agg(*sums, F.coalesce(F.sum(loaded), F.lit(0)).alias("loaded"))
+def _tally() -> list[Column]:
+    dates = "collect_set(date(valid_pickup_datetime)) FILTER (WHERE outcome = 'accepted') AS dates"
+    return [*trips.outcome_counts(), F.expr(dates)]
+
+
+def _is_balanced(archive: PartitionedTable, feed: Feed, tally: Mapping[str, Any]) -> bool:
+    written = [{"feed": feed.name, "pickup_date": day} for day in tally["dates"]]
+    loaded = archive.read().where(archive.within(written)).count()
+    read, skipped, rejected = (tally[f"rows_{name}"] for name in ("read", "skipped", "rejected"))
+    logger.info(
+        "%s: %d read, %d loaded, %d skipped, %d rejected", feed.name, read, loaded, skipped, rejected
     )
-    for balance in per_feed.collect():
-        logger.info("trip archive: %s", balance.asDict())
-        if balance.read != balance.loaded + balance.skipped + balance.rejected:
-            raise UnbalancedLoadError(str(balance.asDict()))
+    return read == loaded + skipped + rejected

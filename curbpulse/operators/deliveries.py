@@ -6,29 +6,32 @@ need, in exact spelling and case.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from curbpulse.feeds import FEEDS, Feed
 from curbpulse.functions import csv_text
+from curbpulse.functions.once import computed_once
 from curbpulse.operators.combine import union_all
-from curbpulse.operators.trips import check_rows, rejected_rows, typed_trips
+from curbpulse.operators.trips import check_rows, rejected_rows, trip_columns, typed_trips
 
 DELIVERY_COLUMNS = ("delivery_id", "file_name", "delivered_at")
 
 
 def check_headers(deliveries: DataFrame) -> DataFrame:
     """Compare the header of each delivery of a known feed with that feed's standard header."""
-    header, standard = F.col("header"), _names_by_feed(lambda feed: feed.header)
-    known = deliveries.where(F.col("feed").isin([feed.name for feed in FEEDS]))
-    return _with_header(known).select(
-        "delivery_id",
-        F.array_except(standard, header).alias("missing_columns"),
-        F.filter(header, lambda name: ~F.array_contains(standard, name)).alias("extra_columns"),
-        (header == standard).alias("is_standard"),
-        "is_usable",
+    return (
+        _with_header(deliveries)
+        .selectExpr("*", f"{_names_by_feed(lambda feed: feed.header)} AS standard")
+        .where("standard IS NOT NULL")
+        .selectExpr(
+            "delivery_id",
+            "array_except(standard, header) AS missing_columns",
+            "filter(header, name -> NOT array_contains(standard, name)) AS extra_columns",
+            "header = standard AS is_standard",
+            "is_usable",
+        )
     )
 
 
@@ -38,11 +41,8 @@ def usable_deliveries(deliveries: DataFrame) -> DataFrame:
 
 def unusable_deliveries(deliveries: DataFrame) -> DataFrame:
     """The other deliveries, whole, with the ``reason``."""
-    reason = F.when(F.col("lacking").isNull(), "unknown feed").otherwise(
-        F.concat(F.lit("header lacks "), F.array_join("lacking", ", "))
-    )
-    unusable = _with_header(deliveries).where(~F.col("is_usable"))
-    return unusable.select(*deliveries.columns, reason.alias("reason"))
+    reason = "coalesce('header lacks ' || array_join(lacking, ', '), 'unknown feed') AS reason"
+    return _with_header(deliveries).where("NOT is_usable").selectExpr(*deliveries.columns, reason)
 
 
 def delivered_trips(deliveries: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def rejected_records(deliveries: DataFrame) -> DataFrame:
     """The rejected records of all usable deliveries as text, with their delivery and fault."""
     place = [*DELIVERY_COLUMNS, "feed", "record_no", "record"]
     return union_all(
-        rejected_rows(check_rows(_raw_rows(deliveries, feed), feed), feed).select(
+        rejected_rows(check_rows(_raw_rows(deliveries, feed), feed), feed).selectExpr(
             *place, "bad_field", "raw_value", "bad_field_count"
         )
         for feed in FEEDS
@@ -65,42 +65,37 @@ def rejected_records(deliveries: DataFrame) -> DataFrame:
 
 
 def _raw_rows(deliveries: DataFrame, feed: Feed) -> DataFrame:
-    """One raw row per record of the feed's usable deliveries. A repeated name's last field wins."""
-    from_end = [F.array_position(F.reverse("header"), name) for name in feed.header]
-    indexes = F.transform(
-        F.array(*from_end), lambda place: F.when(place > 0, F.size("header") - place).cast("int")
-    )
-    records = (
-        _with_header(deliveries.where(F.col("feed") == feed.name))
+    """A raw row per record of the feed's usable deliveries. A repeated name's last field wins."""
+    names = {name.lower(): name for name in feed.header if name.lower() in trip_columns(feed)}
+    places = {
+        f"{column}_at": f"int(size(header) - nullif(array_position(reverse(header), '{name}'), 0))"
+        for column, name in names.items()
+    }
+    texts = {column: csv_text.unquote(f"get(fields, {column}_at)") for column in names}
+    return (
+        _with_header(deliveries.where(f"feed = '{feed.name}'"))
         .where("is_usable")
-        .withColumn("indexes", indexes)
-        .select(
-            *DELIVERY_COLUMNS,
-            "feed",
-            "indexes",
-            F.posexplode(csv_text.records(F.col("content"))).alias("record_no", "record"),
-        )
-        .where((F.col("record_no") > 0) & (F.col("record") != ""))
-        .select("*", F.explode(F.array(csv_text.fields(F.col("record")))).alias("fields"))
+        .selectExpr("*", computed_once(places))
+        .selectExpr("*", f"posexplode({csv_text.records('content')}) AS (record_no, record)")
+        .where("record_no > 0 AND record != ''")
+        .selectExpr("*", f"{csv_text.fields('record')} AS fields")
+        .selectExpr(*DELIVERY_COLUMNS, "feed", "record_no", "record", computed_once(texts))
     )
-    values = {
-        column: csv_text.unquote(F.get("fields", F.col("indexes")[number]))
-        for number, column in enumerate(feed.columns)
-    }
-    return records.withColumns(values).drop("indexes", "fields")
 
 
 def _with_header(deliveries: DataFrame) -> DataFrame:
     """Add the ``header``'s names, the needed names that are ``lacking``, and ``is_usable``."""
-    names = F.transform(csv_text.fields(csv_text.first_record(F.col("content"))), csv_text.unquote)
-    needed = _names_by_feed(lambda feed: [field.header_name for field in feed.fields])
+    header = f"transform({csv_text.fields('first_record')}, name -> {csv_text.unquote('name')})"
+    needed = _names_by_feed(lambda feed: (field.header_name for field in feed.fields))
     return (
-        deliveries.select("*", F.explode(F.array(names)).alias("header"))
-        .withColumn("lacking", F.array_except(needed, "header"))
-        .withColumn("is_usable", F.array_size("lacking").eqNullSafe(0))
+        deliveries.selectExpr("*", f"{csv_text.first_record('content')} AS first_record")
+        .selectExpr("*", computed_once({"header": header}))
+        .selectExpr("*", f"array_except({needed}, header) AS lacking")
+        .selectExpr("*", "array_size(lacking) <=> 0 AS is_usable")
     )
 
 
-def _names_by_feed(names: Callable[[Feed], Sequence[str]]) -> Column:
+def _names_by_feed(names: Callable[[Feed], Iterable[str]]) -> str:
     """The list of names for the row's feed; null for an unknown feed."""
-    return F.coalesce(*(F.when(F.col("feed") == f.name, F.lit(list(names(f)))) for f in FEEDS))
+    cases = [f"WHEN '{f.name}' THEN array({', '.join(map(repr, names(f)))})" for f in FEEDS]
+    return f"CASE feed {' '.join(cases)} END"

@@ -12,7 +12,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbpulse.feeds import Feed, Kind
+from curbpulse.feeds import FEEDS, Feed, Kind
 from curbpulse.functions import json_values
 from curbpulse.functions.once import computed_once
 from curbpulse.operators.trips import message_fields
@@ -26,10 +26,11 @@ _BOUNDS: Schema = {"window_start": json_values.sql_time, "window_end": json_valu
 POPULAR_SCHEMA: Schema = {**_BOUNDS, **COUNT_SCHEMA}
 TOP_SCHEMA: Schema = {**COUNT_SCHEMA, **_BOUNDS}
 
-# How times are written: in trip messages, and as window bounds.
-ISO_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
+# How window bounds are written.
 SQL_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+# The keys of each topic's messages in the order in which they are written. Such messages read fastest.
+_LAYOUTS = [*([field.name for field in feed.fields] for feed in FEEDS), POPULAR_SCHEMA, TOP_SCHEMA]
 _FAULTS = {"pickup_location_id": "bad_location", "pickup_datetime": "bad_time"}
 _READERS = {
     Kind.TEXT: json_values.text,
@@ -83,16 +84,16 @@ def faulty_records(records: DataFrame, schema: Schema) -> DataFrame:
 
 def trip_payload(feed: Feed) -> Column:
     """The message for an accepted raw row."""
-    return _to_json(message_fields(feed), ISO_TIME_FORMAT)
+    return _to_json(message_fields(feed))
 
 
 def encode(rows: DataFrame) -> DataFrame:
     """One message per row of a derived table, with every column present and in order."""
-    return rows.select(_to_json(F.struct(*rows.columns), SQL_TIME_FORMAT))
+    return rows.select(_to_json(F.struct(*rows.columns)))
 
 
-def _to_json(fields: Column, time_format: str) -> Column:
-    options = {"ignoreNullFields": "false", "timestampNTZFormat": time_format}
+def _to_json(fields: Column) -> Column:
+    options = {"ignoreNullFields": "false", "timestampNTZFormat": SQL_TIME_FORMAT}
     return F.to_json(fields, options).alias("payload")
 
 
@@ -104,7 +105,7 @@ def _steps(schema: Schema) -> list[list[str]]:
         for key in schema
     ]
     return [
-        [computed_once({"frame": json_values.frame("payload", schema)})],
+        [f"{json_values.frame('payload', schema, _LAYOUTS)} AS frame"],
         [f"{json_values.token('payload', 'frame', key)} AS {key}_token" for key in schema],
         [computed_once({"is_message": json_values.is_object("frame"), **fields})],
         [f"CASE WHEN NOT is_message THEN 'not_object' {' '.join(faults)} END AS fault"],

@@ -57,18 +57,32 @@ def outcome_counts() -> list[Column]:
 
 
 def message_fields(feed: Feed) -> Column:
-    """An accepted row's message as a struct."""
-    return F.expr(f"struct({', '.join(f'{_value(f)} AS {f.name}' for f in feed.fields)})")
+    """An accepted row's message as a struct, with its times as ISO text."""
+
+    def value(field: Field) -> str:
+        return f"replace({field.column}, ' ', 'T')" if field.kind is Kind.TIME else _value(field)
+
+    return F.expr(f"struct({', '.join(f'{value(f)} AS {f.name}' for f in feed.fields)})")
+
+
+def trip_columns(feed: Feed) -> set[str]:
+    """The raw columns that ``typed_trips`` reads."""
+    return {"dolocationid", *(field.column for field in feed.fields)}
 
 
 def typed_trips(rows: DataFrame, feed: Feed, *keep: str) -> DataFrame:
     """The accepted raw rows with the same typed columns for every feed, plus those in ``keep``."""
+    return accepted_trips(check_rows(rows, feed), feed, *keep)
+
+
+def accepted_trips(checked: DataFrame, feed: Feed, *keep: str) -> DataFrame:
+    """``typed_trips`` for the rows of ``check_rows``."""
 
     def value(name: str, sql_type: str) -> str:
         field = feed.field(name)
         return _value(field) if field else f"CAST(NULL AS {sql_type})"
 
-    return accepted_rows(check_rows(rows, feed), feed).selectExpr(
+    return accepted_rows(checked, feed).selectExpr(
         f"'{feed.name}' AS feed",
         "date(valid_pickup_datetime) AS pickup_date",
         "valid_pickup_datetime AS pickup_datetime",

@@ -8,69 +8,55 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbpulse.feeds import Feed, Field
+from curbpulse.feeds import Feed
 from curbpulse.functions import csv_values
-from curbpulse.operators.combine import union_feeds
+from curbpulse.operators.combine import union_all, union_feeds
 from curbpulse.operators.windows import LOCATION
+from curbpulse.storage import stored
 
-_ROW_BLOCK_BITS = 15
+_ROW_BLOCK_BITS = 18
 
 
 def field_profile(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     """Per converted field: its blank, valid and invalid values, and the commonest invalid one."""
-    values = union_feeds(
-        {
-            feed: rows.select(F.inline(F.array(*map(_classified, feed.checked_fields))))
-            for feed, rows in feeds.items()
-        }
-    )
-    counts = values.groupBy(*values.columns).count()
-    # A feed without rows still reports each of its fields.
-    every_field = counts.sparkSession.createDataFrame(
-        [(feed.name, f.column, True, None, 0) for feed in feeds for f in feed.checked_fields],
-        counts.schema,
-    )
-    count, is_blank, is_invalid = F.col("count"), F.col("is_blank"), F.col("invalid").isNotNull()
-    commonest = F.min(F.when(is_invalid, F.struct((-count).alias("rank"), "invalid")))
+    figures = {
+        "blank_count": "sum(IF(flaw = '', count, 0))",
+        "valid_count": "sum(IF(flaw IS NULL, count, 0))",
+        "invalid_count": "sum(IF(flaw != '', count, 0))",
+        "commonest_invalid": "min(IF(flaw != '', struct(-count, flaw), NULL)).flaw",
+    }
     return (
-        counts.unionByName(every_field)
+        union_feeds({feed: _flaws(rows, feed) for feed, rows in feeds.items()})
+        .groupBy("feed", "column_name", "flaw")
+        .agg(F.sum("count").alias("count"))
         .groupBy("feed", "column_name")
-        .agg(
-            F.sum(F.when(is_blank, count).otherwise(0)).alias("blank_count"),
-            F.sum(F.when(is_blank | is_invalid, 0).otherwise(count)).alias("valid_count"),
-            F.sum(F.when(is_invalid, count).otherwise(0)).alias("invalid_count"),
-            commonest["invalid"].alias("commonest_invalid"),
-        )
+        .agg(*(F.expr(figure).alias(name) for name, figure in figures.items()))
     )
 
 
 def repeated_rows(feeds: Mapping[Feed, DataFrame], block_bits: int = _ROW_BLOCK_BITS) -> DataFrame:
     """Each raw row that repeats an earlier one, with that first row and its number as a copy.
 
-    Rows are compared by a SHA-256 digest of their fields, null being the empty string. The copies of
-    a row are numbered within blocks of ``row_no``, so no task has to sort all of them.
+    Rows are compared field by field, null being the empty string. The copies of a row are numbered
+    within blocks of ``2 ** block_bits`` row numbers, so no task has to sort all of them.
     """
-    blocked = ["digest", "feed", "block"]
-    digests = union_feeds({f: _digested(rows, f, block_bits) for f, rows in feeds.items()})
-    # One shuffle serves the block totals, the join and the numbering.
-    rows = digests.repartition(*blocked)
-    copies = Window.partitionBy("digest", "feed").orderBy("block")
-    size = F.col("block_size")
-    repeated_blocks = (
+    same, blocked = ["feed", "fields"], ["feed", "fields", "block"]
+    suspects = stored(union_feeds({feed: _suspects(rows, feed) for feed, rows in feeds.items()}))
+    rows = suspects.withColumn("block", F.shiftright("row_no", block_bits))
+    copies, size = Window.partitionBy(*same).orderBy("block"), F.col("block_size")
+    blocks = (
         rows.groupBy(*blocked)
         .agg(F.count("*").alias("block_size"), F.min("row_no").alias("first_in_block"))
         .select(
             *blocked,
             F.min("first_in_block").over(copies).alias("first_row_no"),
-            (F.sum(size).over(copies) - size).alias("before_block"),
-            size,
+            (F.sum(size).over(copies) - size).alias("earlier"),
         )
-        .where(F.col("before_block") + size > 1)
     )
     in_block = F.row_number().over(Window.partitionBy(*blocked).orderBy("row_no"))
     return (
-        rows.join(repeated_blocks, blocked)
-        .select("feed", "row_no", "first_row_no", (F.col("before_block") + in_block).alias("copy_no"))
+        rows.join(blocks.hint("merge"), blocked)
+        .select("feed", "row_no", "first_row_no", (F.col("earlier") + in_block).alias("copy_no"))
         .where(F.col("copy_no") > 1)
     )
 
@@ -98,21 +84,24 @@ def implausible_trips(
     )
 
 
-def _classified(field: Field) -> Column:
-    is_blank = csv_values.is_blank(field.column)
-    invalid = f"IF({is_blank} OR {csv_values.convert(field)} IS NOT NULL, NULL, {field.column})"
-    return F.expr(
-        f"struct('{field.column}' AS column_name, {is_blank} AS is_blank, {invalid} AS invalid)"
-    )
+def _flaws(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Partial counts per ``column_name`` and ``flaw``: null if a value is valid, else its text."""
+    columns = [field.column for field in feed.checked_fields]
+    flaws = [
+        f"IF({csv_values.convert(f)} IS NULL, {csv_values.or_empty(f.column)}, NULL) AS {f.column}"
+        for f in feed.checked_fields
+    ]
+    # The count of 0 lets a feed without rows report its fields too.
+    nothing = rows.sparkSession.sql("SELECT 0L AS count")
+    counts = union_all([rows.selectExpr(*flaws).groupBy(*columns).count(), nothing])
+    return counts.unpivot("count", columns, "column_name", "flaw")
 
 
-def _digested(rows: DataFrame, feed: Feed, block_bits: int) -> DataFrame:
+def _suspects(rows: DataFrame, feed: Feed) -> DataFrame:
+    """``row_no`` and ``fields`` of the rows that share their hash with another one."""
     texts = ", ".join(map(csv_values.or_empty, feed.columns))
-    # The inner hash takes the fields one by one, so it matters in which field a comma stands.
-    digest = f"unhex(sha2(concat_ws(',', {texts}, xxhash64({texts})), 256))"
-    # For keys that could be null, the join would add a filter that computes the digest again.
-    return rows.selectExpr(
-        "row_no",
-        f"coalesce({digest}, X'') AS digest",
-        f"coalesce(shiftright(row_no, {block_bits}), 0) AS block",
+    hashed = rows.selectExpr("*", f"xxhash64({texts}) AS hash")
+    shared = stored(hashed.groupBy("hash").count().where("count > 1").select("hash"))
+    return hashed.join(shared, "hash", "left_semi").selectExpr(
+        "row_no", f"to_json(array({texts})) AS fields"
     )

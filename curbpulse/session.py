@@ -11,6 +11,8 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python line behind every column takes longer than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds jars or files to its session, so all queries can share their generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
     # The stages of a cascade together use more generated classes than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "1000",
 }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -107,7 +107,7 @@ class PartitionedTable:
                 self.replace_partitions(self._read(staged.uri))
                 staged.add_text(_APPLIED, "")
 
-    def within(self, partitions: Sequence[Row]) -> Column:
+    def within(self, partitions: Sequence[Row | Mapping[str, object]]) -> Column:
         """A filter for exactly the listed partitions, which Spark applies before it opens files."""
         name = F.concat_ws("/", *(F.col(column).cast("string") for column in self.partition_by))
         return name.isin(["/".join(str(row[c]) for c in self.partition_by) for row in partitions])

@@ -28,6 +28,12 @@ T = TypeVar("T")
 BatchWriter = Callable[[DataFrame, str], object]
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
+_EVERY_STAGE = {
+    # Merging sessions before the shuffle keeps a hot key's rows out of a single task.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # With a class loader of its own, each query would compile and warm up its code from scratch.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -201,9 +207,7 @@ class StreamJob:
         return self.folder / "progress" / stage
 
     def _defaults(self, large_state: bool) -> dict[str, str]:
-        # Merging sessions before the shuffle keeps a hot key's rows out of a single task.
-        settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-        settings["spark.sql.artifact.isolation.enabled"] = "false"
+        settings = dict(_EVERY_STAGE)
         if large_state:
             settings |= _STATE_ON_DISK
         if self.folder.file_system.getScheme() == "file":
