@@ -78,12 +78,12 @@ def counts(job: StreamJob, options: Namespace) -> None:
 def sums(job: StreamJob, options: Namespace) -> None:
     """The second level alone: publish the sums of the counts per window and location."""
     write = to_topic(_topic(job, options, TOP_TOPIC))
-    popularity.start_count_sums(job, _topic(job, options, POPULAR_TOPIC), options.window, write)
+    popularity.start_count_sums(job, _counts(job, options, POPULAR_TOPIC), options.window, write)
 
 
 def totals(job: StreamJob, options: Namespace) -> Totals:
     """The last level alone: keep the total of the sums per location."""
-    return popularity.start_totals(job, _topic(job, options, TOP_TOPIC), job.path("totals"))
+    return popularity.start_totals(job, _counts(job, options, TOP_TOPIC), job.path("totals"))
 
 
 def rolling_csv(job: StreamJob, options: Namespace) -> None:
@@ -175,7 +175,7 @@ def latest_pickups(job: StreamJob, options: Namespace) -> None:
 
 def merge_counts(job: StreamJob, options: Namespace) -> None:
     """Merge the counts of several senders into one table, taking each offset once."""
-    popular = _topic(job, options, POPULAR_TOPIC)
+    popular = _counts(job, options, POPULAR_TOPIC)
     merging.start_count_merge(job, popular, _output(job), job.path("quarantine"))
 
 
@@ -188,42 +188,40 @@ def merge_files(job: StreamJob, options: Namespace) -> None:
 def add_commands(add_parser: AddParser) -> None:
     def command(name: str, start: Start, window: str | None = None) -> ArgumentParser:
         parser = _job_command(add_parser, name, start)
-        parser.add_argument("--topics", required=True, metavar="ADDRESS", help=ADDRESS_HELP)
+        parser.add_argument("--topics", metavar="ADDRESS", help=ADDRESS_HELP)
+        parser.add_argument("--recorded", metavar="FOLDER", help="read the topics of these tables")
         if window:
             _add_window(parser, window)
         return parser
 
-    def on_trips(name: str, start: Start, window: str | None = None) -> ArgumentParser:
-        parser = command(name, start, window)
-        parser.add_argument("--recorded", metavar="FOLDER", help="read trips from these tables")
-        return parser
-
-    add_csv_paths(command("feed", feed))
-    _add_cascade(on_trips("popularity", lenient_cascade, "3m"), "20m")
-    parser = on_trips("strict-popularity", strict_cascade, "10m")
+    parser = _job_command(add_parser, "feed", feed)
+    add_csv_paths(parser)
+    parser.add_argument("--topics", required=True, metavar="ADDRESS", help=ADDRESS_HELP)
+    _add_cascade(command("popularity", lenient_cascade, "3m"), "20m")
+    parser = command("strict-popularity", strict_cascade, "10m")
     _add_cascade(parser, "60m")
     parser.add_argument("--quarantine", metavar="FOLDER", help="without it, a fault fails the job")
-    on_trips("counts", counts, "3m")
+    command("counts", counts, "3m")
     command("sums", sums, "20m")
     command("totals", totals)
-    on_trips("rolling-csv", rolling_csv, "10m").add_argument("--writers", type=int, default=4)
-    on_trips("busiest", busiest, "30m")
-    on_trips("sliding", sliding, "10m").add_argument("--windows", type=int, default=6)
-    on_trips("surges", surges, "30m")
-    on_trips("event-counts", event_counts, "10m").set_defaults(clock="arrival")
-    parser = on_trips("feed-totals", feed_totals)
+    command("rolling-csv", rolling_csv, "10m").add_argument("--writers", type=int, default=4)
+    command("busiest", busiest, "30m")
+    command("sliding", sliding, "10m").add_argument("--windows", type=int, default=6)
+    command("surges", surges, "30m")
+    command("event-counts", event_counts, "10m").set_defaults(clock="arrival")
+    parser = command("feed-totals", feed_totals)
     for name in (f.name for f in FEEDS):
         parser.add_argument(f"--{name}-offset", type=int, metavar="N", help="default: the earliest")
-    on_trips("health", health, "1h")
-    on_trips("shares", shares, "1h")
-    on_trips("districts", districts, "20m").add_argument("--tables", required=True, metavar="FOLDER")
-    on_trips("takings", takings, "1h")
-    on_trips("sessions", sessions, "30m")
-    on_trips("heavy-pairs", heavy_pairs)
-    on_trips("distinct", distinct)
-    on_trips("archive", archive)
-    on_trips("pickup-hours", pickup_hours)
-    on_trips("latest-pickups", latest_pickups)
+    command("health", health, "1h")
+    command("shares", shares, "1h")
+    command("districts", districts, "20m").add_argument("--tables", required=True, metavar="FOLDER")
+    command("takings", takings, "1h")
+    command("sessions", sessions, "30m")
+    command("heavy-pairs", heavy_pairs)
+    command("distinct", distinct)
+    command("archive", archive)
+    command("pickup-hours", pickup_hours)
+    command("latest-pickups", latest_pickups)
     command("merge-counts", merge_counts)
     parser = _job_command(add_parser, "merge-files", merge_files)
     parser.add_argument("--tables", required=True, metavar="FOLDER")
@@ -273,6 +271,8 @@ def _run(start: Start, spark: SparkSession, options: Namespace) -> None:
 
 
 def _topic(job: StreamJob, options: Namespace, name: str) -> Topic:
+    if options.topics is None:
+        raise SystemExit(f"say with --topics where the topic {name} is")
     topic = open_topic(job.spark, options.topics, name)
     topic.create()
     return topic
@@ -284,5 +284,11 @@ def _trips(job: StreamJob, options: Namespace) -> TripTopics:
     return {f: _topic(job, options, f.topic) for f in FEEDS}
 
 
+def _counts(job: StreamJob, options: Namespace, name: str) -> Topic:
+    if options.recorded:
+        return TripTables(job.spark, options.recorded).count_topic()
+    return _topic(job, options, name)
+
+
 def _output(job: StreamJob) -> str:
     return job.path("output")

@@ -1,6 +1,7 @@
 """Offer topics and results to SQL users as named tables of one database.
 
-All tables are external, so dropping and declaring them again never touches their data.
+All tables are external, so dropping and declaring them again never touches their data. Spark
+lists a folder when a table is first read; ``REFRESH TABLE`` shows what has been added since.
 """
 
 from __future__ import annotations
@@ -49,6 +50,7 @@ class Catalog:
         records = f"(SELECT {', '.join(topic.record_sql)} FROM {source})"
         self.spark.sql(f"CREATE VIEW {view} AS {decode_sql(records, schema, policy)}")
         self._report(view)
+        self.spark.catalog.refreshTable(source)
 
     def declare_feeds(self, topics: Mapping[Feed, Topic], policy: Policy = Policy.LENIENT) -> None:
         for feed, topic in topics.items():

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from curbpulse.session import build_session
-from tests.tables import odd_tables, write_tables
+from curbpulse.sources.tables import TripTables
+from tests.tables import odd_tables, tables_of, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -30,3 +31,9 @@ def spark(tmp_path_factory):
 def odd_dir(tmp_path_factory):
     """The smallest sample tables with odd rows added."""
     return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture
+def add_rows(spark, tmp_path):
+    """A function that adds rows to this test's tables, by table name, and returns the tables."""
+    return lambda **rows: TripTables(spark, write_tables(tmp_path / "tables", tables_of(**rows)))

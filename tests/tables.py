@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import csv
+import gzip
 import json
 import os
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -126,6 +128,19 @@ def record(payload: str | None, minutes: float = 0, microseconds: int = 0) -> di
     return {"arrived_at": arrival, "payload": payload}
 
 
+def offsets(*records: dict, first: int = 0) -> list[dict]:
+    return numbered(records, "msg_offset", first)
+
+
+def write_csv(path: Path, header: Sequence[str], rows: Iterable[dict]) -> str:
+    """Write raw rows as a gzip CSV file, and return its folder."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with gzip.open(path, "wt", encoding="utf-8", newline="") as file:
+        lines = ([row.get(name.lower()) for name in header] for row in rows)
+        csv.writer(file).writerows([header, *lines])
+    return str(path.parent)
+
+
 def delivery(content: str, name: str = "a.csv", minutes: int = 0, feed: str = "fhv") -> dict:
     arrival = NIGHT + timedelta(minutes=minutes)
     return {"file_name": name, "feed": feed, "delivered_at": arrival, "content": content}
