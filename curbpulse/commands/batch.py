@@ -18,14 +18,14 @@ from curbpulse.commands.options import (
     csv_paths,
 )
 from curbpulse.jobs import hourly_counts
-from curbpulse.jobs.publishing import publish_files
+from curbpulse.jobs.publishing import publish_files, republish_lost
 from curbpulse.jobs.replay import replay_rows
 from curbpulse.jobs.trip_archive import load_trips, trip_archive
 from curbpulse.operators.messages import Policy
 from curbpulse.plans.listing import all_queries
 from curbpulse.sources.catalog import Catalog
 from curbpulse.sources.tables import TripTables
-from curbpulse.sources.topics import open_trip_topics
+from curbpulse.sources.topics import open_trip_topics, read_feeds
 from curbpulse.storage import new_folder
 from curbpulse.streaming.archiving import record_archive
 from curbpulse.streaming.cascade import declare_tables
@@ -42,6 +42,13 @@ def publish(spark: SparkSession, options: Namespace) -> None:
         publish_files(spark, feed, path, options.topics, quarantine)
 
 
+def republish(spark: SparkSession, options: Namespace) -> None:
+    """Publish those raw rows that should be on the topics but are not."""
+    topics = open_trip_topics(spark, options.topics)
+    feeds = TripTables(spark, options.tables).raw_feeds()
+    republish_lost(feeds, read_feeds(topics), options.since, topics)
+
+
 def replay(spark: SparkSession, options: Namespace) -> None:
     """Compute the topics that publishing one row per second and feed would give."""
     replay_rows(spark, TripTables(spark, options.tables).raw_feeds(), options.output, options.start)
@@ -102,6 +109,11 @@ def add_commands(add_parser: AddParser) -> None:
     faults.add_argument("--quarantine", metavar="FOLDER", help="where rejected rows go")
     faults.add_argument("--strict", action="store_true", help="fail on a rejected row")
 
+    parser = command("republish", republish)
+    parser.add_argument("--tables", required=True, metavar="FOLDER", help=TABLES_HELP)
+    parser.add_argument("--topics", required=True, metavar="ADDRESS", help=ADDRESS_HELP)
+    parser.add_argument("--since", required=True, type=datetime.fromisoformat, metavar="TIME")
+
     parser = _from_tables(command("replay", replay))
     parser.add_argument("--start", required=True, type=datetime.fromisoformat, metavar="TIME")
 

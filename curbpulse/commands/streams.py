@@ -97,6 +97,12 @@ def busiest(job: StreamJob, options: Namespace) -> None:
     popularity.start_busiest_location(job, _trips(job, options), options.window, _output(job))
 
 
+def leaders(job: StreamJob, options: Namespace) -> None:
+    """List the busiest few locations of each window, with their share."""
+    trips = _trips(job, options)
+    popularity.start_top_locations(job, trips, options.window, options.places, _output(job))
+
+
 def sliding(job: StreamJob, options: Namespace) -> None:
     """After each window, report every location's pickups over the last few windows."""
     trips = _trips(job, options)
@@ -206,6 +212,7 @@ def add_commands(add_parser: AddParser) -> None:
     command("totals", totals)
     command("rolling-csv", rolling_csv, "10m").add_argument("--writers", type=int, default=4)
     command("busiest", busiest, "30m")
+    command("leaders", leaders, "1h").add_argument("--places", type=int, default=10)
     command("sliding", sliding, "10m").add_argument("--windows", type=int, default=6)
     command("surges", surges, "30m")
     command("event-counts", event_counts, "10m").set_defaults(clock="arrival")

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from curbpulse.feeds import Feed
 from curbpulse.operators import trips
+from curbpulse.operators.combine import union_all
 from curbpulse.operators.messages import trip_payload
+from curbpulse.reports.delivery import receipts
 from curbpulse.sinks.segments import new_label, write_segment
 from curbpulse.sources.topics import Topic, open_topic
 from curbpulse.sources.trip_csv import read_trip_csv
+from curbpulse.storage import stored
 
 logger = logging.getLogger(__name__)
 
@@ -53,3 +58,21 @@ def publish_files(
     topic = open_topic(spark, address, feed.topic)
     topic.create()
     return publish_rows(read_trip_csv(spark, path, feed), feed, topic, quarantine, new_label())
+
+
+def republish_lost(
+    feeds: Mapping[Feed, DataFrame],
+    records: DataFrame,
+    retained_from: datetime,
+    topics: Mapping[Feed, Topic],
+) -> None:
+    """Append to ``topics`` the accepted rows that should be among the ``records`` but are not.
+
+    If the records are those of the same topics, a second run finds nothing left to send.
+    """
+    typed = union_all(trips.typed_trips(rows, feed, "row_no") for feed, rows in feeds.items())
+    lost = stored(receipts(typed, records, retained_from).where("status = 'lost'"))
+    for feed, rows in feeds.items():
+        resent = rows.join(lost.where(f"feed = '{feed.name}'"), "row_no", "left_semi")
+        topics[feed].create()
+        topics[feed].append(trips.check_rows(resent, feed).select(trip_payload(feed)), new_label())

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbpulse.functions.times import is_weekend
@@ -29,10 +29,14 @@ _EFFECTS = (
 _LOG_SECONDS_WITHOUT_DATA = 6.5
 
 
+def is_timed() -> Column:
+    """Whether a typed trip has a believable duration."""
+    return duration_seconds().between(1, MAX_SECONDS)
+
+
 def timed_trips(trips: DataFrame) -> DataFrame:
     """The typed trips with a believable duration, as ``seconds``."""
-    seconds = duration_seconds()
-    return trips.where(seconds.between(1, MAX_SECONDS)).withColumn("seconds", seconds)
+    return trips.where(is_timed()).withColumn("seconds", duration_seconds())
 
 
 @dataclass(frozen=True)

@@ -9,13 +9,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbpulse.functions.csv_values import or_empty
-from curbpulse.models.duration import timed_trips
+from curbpulse.functions.csv_values import number, or_empty
+from curbpulse.models.duration import is_timed
+from curbpulse.operators.trips import duration_seconds
+from curbpulse.storage import stored
 
 STANDARD_RATE = "1"
+# What a receipt adds to the fare and the tip.
+CHARGES = (
+    "extra",
+    "mta_tax",
+    "tolls_amount",
+    "ehail_fee",
+    "improvement_surcharge",
+    "congestion_surcharge",
+)
 
 # Below this share of independent variance, miles and minutes are one regressor up to float error.
 _COLLINEAR = 1e-12
+_HALF_A_CENT = 0.005
 
 
 def fit_tariffs(trips: DataFrame, min_trips: int = 30) -> DataFrame:
@@ -24,10 +36,7 @@ def fit_tariffs(trips: DataFrame, min_trips: int = 30) -> DataFrame:
     Takes typed green trips with ``vendorid`` and ``ratecodeid``, and uses the paid ones at the
     standard rate. The fit is null if a vendor has too few trips, or it is not unique.
     """
-    fare, miles, minutes = F.col("fare_amount"), F.col("trip_distance"), F.col("seconds") / 60
-    metered = timed_trips(trips).where(
-        (F.col("ratecodeid") == STANDARD_RATE) & (fare > 0) & (miles > 0)
-    )
+    fare, miles, minutes = F.col("fare_amount"), F.col("trip_distance"), duration_seconds() / 60
     var_miles, var_minutes, joint = F.var_pop(miles), F.var_pop(minutes), F.covar_pop(miles, minutes)
     with_miles, with_minutes = F.covar_pop(fare, miles), F.covar_pop(fare, minutes)
 
@@ -37,10 +46,46 @@ def fit_tariffs(trips: DataFrame, min_trips: int = 30) -> DataFrame:
     per_mile = (with_miles * var_minutes - with_minutes * joint) / divisor
     per_minute = (with_minutes * var_miles - with_miles * joint) / divisor
     unexplained = F.var_pop(fare) - per_mile * with_miles - per_minute * with_minutes
-    return metered.groupBy(F.expr(or_empty("vendorid")).alias("vendor_id")).agg(
+    by_vendor = _with_vendor(trips).where("is_metered").groupBy("vendor_id")
+    return by_vendor.agg(
         F.count("*").alias("trip_count"),
         (F.avg(fare) - per_mile * F.avg(miles) - per_minute * F.avg(minutes)).alias("base_fare"),
         per_mile.alias("per_mile"),
         per_minute.alias("per_minute"),
         F.when(unexplained < 0, 0.0).otherwise(F.sqrt(unexplained)).alias("rmse"),
     )
+
+
+def audit_fares(trips: DataFrame, factor: float = 2.0) -> DataFrame:
+    """The trips that cost over ``factor`` times their vendor's tariff, or whose total is off.
+
+    Takes the trips of ``fit_tariffs`` with ``total_amount`` and the ``CHARGES`` as text. Only the
+    trips that a tariff was fitted to have a ``tariff_fare``; a charge that is no number counts as 0.
+    """
+    by_tariff = F.expr("base_fare + per_mile * trip_distance + per_minute * seconds / 60")
+    parts = ["fare_amount", "tip_amount", *(f"zeroifnull({number(c)})" for c in CHARGES)]
+    return (
+        _with_vendor(trips)
+        .withColumn("seconds", duration_seconds())
+        .join(stored(fit_tariffs(trips)), "vendor_id", "left")
+        .select(
+            "row_no",
+            "vendor_id",
+            "fare_amount",
+            F.when(F.col("is_metered"), by_tariff).alias("tariff_fare"),
+            F.expr(f"{number('total_amount')} - ({' + '.join(parts)}) AS unexplained_amount"),
+        )
+        .selectExpr(
+            "*",
+            f"(fare_amount > {factor} * tariff_fare) IS TRUE AS is_inflated",
+            f"(abs(unexplained_amount) < {_HALF_A_CENT}) IS NOT TRUE AS total_is_off",
+        )
+        .where("is_inflated OR total_is_off")
+    )
+
+
+def _with_vendor(trips: DataFrame) -> DataFrame:
+    """Add the ``vendor_id``, and ``is_metered`` for paid trips at the standard rate."""
+    is_paid = F.expr(f"ratecodeid = '{STANDARD_RATE}' AND fare_amount > 0 AND trip_distance > 0")
+    vendor = F.expr(or_empty("vendorid"))
+    return trips.withColumns({"vendor_id": vendor, "is_metered": is_paid & is_timed()})

@@ -37,7 +37,9 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def join_skewed(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_skewed(
+    rows: DataFrame, per_key: DataFrame, key: str | list[str], how: str = "inner"
+) -> DataFrame:
     """Join rows whose keys may be hot with an aggregate that has one row per key.
 
     Adaptive execution splits a hot key's partition only if both sides come straight out of a

@@ -1,4 +1,4 @@
-"""Running totals and exact quantiles over groups that are too large for one task.
+"""Running aggregates and exact quantiles over groups that are too large for one task.
 
 A plain window function sorts a whole group in one task. Here a group is cut into blocks along its
 order: each block is sorted on its own, and only one total per block meets the rest of the group.
@@ -7,7 +7,7 @@ The column that gives the order must not be null.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,31 +17,43 @@ from curbpulse.operators.combine import join_null_safe, union_all
 GROUP_SIZE = "group_size"
 
 
-def running_total(
-    rows: DataFrame, keys: Sequence[str], order: str, value: Column, block_bits: Sequence[int]
+def aggregate_before(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    value: Column,
+    combine: Callable[[Column], Column],
+    block_bits: Sequence[int],
 ) -> DataFrame:
-    """Add ``running_total``: the sum of ``value`` over the group's rows up to and with this one.
+    """Add ``before``: the sum or extreme of ``value`` over the group's earlier rows, if any.
 
     ``order`` is an integer column, unique within a group. A block spans ``2 ** block_bits[0]`` of
     its values; further entries cut the block totals into blocks in the same way.
     """
     if not block_bits:
-        return rows.withColumn("running_total", _cumulative(value, keys, order))
-    block = f"{order}_block"
-    blocked = rows.withColumn(block, F.shiftright(order, block_bits[0]))
-    totals = blocked.groupBy(*keys, block).agg(F.sum(value).alias("block_total"))
-    # Each block gets a row without an order, which sorts first and brings the earlier blocks' sum.
-    carried = running_total(totals, keys, block, F.col("block_total"), block_bits[1:]).select(
-        *keys, block, (F.col("running_total") - F.col("block_total")).alias("addend")
-    )
+        earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return rows.withColumn("before", combine(value).over(earlier))
+    block, operand = f"{order}_block", F.col("operand")
+    blocked = rows.withColumns({block: F.shiftright(order, block_bits[0]), "operand": value})
+    totals = blocked.groupBy(*keys, block).agg(combine(operand).alias("operand"))
+    # Each block gets a row without an order, which sorts first and stands for all earlier blocks.
+    carried = aggregate_before(totals, keys, block, operand, combine, block_bits[1:])
+    seeded = union_all([blocked, carried.select(*keys, block, F.col("before").alias("operand"))])
     return (
-        union_all([blocked.withColumn("addend", value), carried])
-        .withColumn("running_total", _cumulative(F.col("addend"), [block, *keys], order))
+        aggregate_before(seeded, [block, *keys], order, operand, combine, ())
         .where(F.col(order).isNotNull())
-        .drop(block, "addend")
+        .drop(block, "operand")
     )
 
 
+def running_total(
+    rows: DataFrame, keys: Sequence[str], order: str, value: Column, block_bits: Sequence[int]
+) -> DataFrame:
+    """Add ``running_total``: the sum of ``value`` over the group's rows up to and with this one."""
+    summed = aggregate_before(rows, keys, order, value, F.sum, block_bits)
+    return summed.withColumn("running_total", F.zeroifnull("before") + value).drop("before")
+
+
 def values_at(
     counts: DataFrame,
     keys: Sequence[str],

@@ -70,13 +70,13 @@ def trip_columns(feed: Feed) -> set[str]:
     return {"dolocationid", *(field.column for field in feed.fields)}
 
 
-def typed_trips(rows: DataFrame, feed: Feed, *keep: str) -> DataFrame:
-    """The accepted raw rows with the same typed columns for every feed, plus those in ``keep``."""
+def base_code(feed: Feed) -> str:
+    """SQL for the valid code of a raw row's dispatch base; null in a feed without bases."""
+    return csv_values.base_code(_value_or_null(feed, "dispatch_num", "STRING"))
 
-    def value(name: str, sql_type: str) -> str:
-        field = feed.field(name)
-        return _value(field) if field else f"CAST(NULL AS {sql_type})"
 
+def typed_trips(rows: DataFrame, feed: Feed, *keep: str) -> DataFrame:
+    """The accepted raw rows with the same typed columns for every feed, plus those in ``keep``."""
     return accepted_rows(check_rows(rows, feed), feed).selectExpr(
         f"'{feed.name}' AS feed",
         "date(valid_pickup_datetime) AS pickup_date",
@@ -84,8 +84,8 @@ def typed_trips(rows: DataFrame, feed: Feed, *keep: str) -> DataFrame:
         "valid_dropoff_datetime AS dropoff_datetime",
         "valid_pickup_location_id AS pickup_location_id",
         f"{csv_values.integer('dolocationid')} AS dropoff_location_id",
-        f"{csv_values.base_code(value('dispatch_num', 'STRING'))} AS base_code",
-        *(f"{value(name, sql_type)} AS {name}" for name, sql_type in _METER_FIELDS.items()),
+        f"{base_code(feed)} AS base_code",
+        *(f"{_value_or_null(feed, name, kind)} AS {name}" for name, kind in _METER_FIELDS.items()),
         *keep,
     )
 
@@ -99,6 +99,11 @@ def _value(field: Field) -> str:
     return csv_values.convert(field) if field.kind is Kind.TEXT else f"valid_{field.name}"
 
 
+def _value_or_null(feed: Feed, name: str, sql_type: str) -> str:
+    field = feed.field(name)
+    return _value(field) if field else f"CAST(NULL AS {sql_type})"
+
+
 def _first_fault(feed: Feed) -> str:
     cases = [
         f"WHEN {_value(field)} IS NULL "

@@ -13,7 +13,7 @@ from curbpulse.models.forecast import forecast_week
 from curbpulse.models.holdout import is_test_row
 from curbpulse.models.imputation import LocationModel, trips_with_clues
 from curbpulse.models.location_kinds import cluster_locations
-from curbpulse.models.tariff import fit_tariffs
+from curbpulse.models.tariff import CHARGES, audit_fares, fit_tariffs
 from curbpulse.models.tipping import TippingModel, card_trips
 from curbpulse.sources.tables import TripTables
 
@@ -35,6 +35,12 @@ def fit_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_tariffs(TripTables(spark, data_dir).feed_trips(GREEN, "vendorid", "ratecodeid"))
 
 
+def audit_green_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the taxi trips that cost over twice their vendor's tariff, or whose total is off."""
+    raw_columns = ("vendorid", "ratecodeid", "total_amount", *CHARGES)
+    return audit_fares(TripTables(spark, data_dir).feed_trips(GREEN, *raw_columns))
+
+
 def impute_pickup_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guess the pickup location of the for-hire trips that lack one, and of the test trips."""
     trips = trips_with_clues(TripTables(spark, data_dir).raw_rows(FHV))

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from curbpulse.feeds import FHV, GREEN
 from curbpulse.functions.times import HOUR, MINUTE
+from curbpulse.jobs.publishing import republish_lost
 from curbpulse.jobs.quarantine import dead_letter_records
 from curbpulse.operators.messages import TRIP_SCHEMA, decode
 from curbpulse.reports import delivery
 from curbpulse.sinks.segments import new_label
 from curbpulse.sources.tables import TripTables
+from curbpulse.sources.topics import open_trip_topics, read_feeds
 from curbpulse.storage import new_folder
 from curbpulse.streaming import monitoring
 from curbpulse.streaming.job import replay
 
+_RETAINED_FROM = datetime(2024, 2, 26)
+
 
 def decode_trips_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode both trip topics into one typed feed; a bad field is null, a bad record is dropped."""
@@ -48,6 +54,31 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.outages(TripTables(spark, data_dir).trip_records())
 
 
+def arrival_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the records that come out of order by over 0, 1, 5, 15 or 30 minutes."""
+    allowances = [minutes * MINUTE for minutes in (0, 1, 5, 15, 30)]
+    return delivery.disorder(TripTables(spark, data_dir).trip_records(), allowances)
+
+
+def trip_delivery_receipts(
+    spark: SparkSession, data_dir: str, retained_from: datetime = _RETAINED_FROM
+) -> DataFrame:
+    """Say for each trip of the CSV files at which offset it was delivered, or that it was lost."""
+    tables = TripTables(spark, data_dir)
+    return delivery.receipts(tables.trips(), tables.trip_records(), retained_from)
+
+
+def republish_lost_trips(
+    spark: SparkSession, data_dir: str, retained_from: datetime = _RETAINED_FROM
+) -> DataFrame:
+    """Publish the trips that never reached their topic once more, and list these messages."""
+    tables = TripTables(spark, data_dir)
+    topics = open_trip_topics(spark, new_folder(spark, "republished"))
+    republish_lost(tables.raw_feeds(), tables.trip_records(), retained_from, topics)
+    schema = delivery.IDENTITY_SCHEMA
+    return decode(read_feeds(topics), schema).select("feed", *schema)
+
+
 def reconcile_files_with_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the trips of the CSV files that the topics lack, and those they hold too often."""
     tables = TripTables(spark, data_dir)

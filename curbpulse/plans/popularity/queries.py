@@ -108,6 +108,14 @@ def stream_busiest_location_30m(spark: SparkSession, data_dir: str) -> DataFrame
     return winners.read()
 
 
+def stream_top_locations_1h(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a leaderboard: the ten busiest locations of every hour, as the feeds come in."""
+    topics = TripTables(spark, data_dir).trip_topics()
+    with replay(spark) as job:
+        leaders = popularity.start_top_locations(job, topics, HOUR, 10, job.path("leaders"))
+    return leaders.read()
+
+
 def stream_sliding_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each location's pickups over the last hour, every ten minutes."""
     topics = TripTables(spark, data_dir).trip_topics()

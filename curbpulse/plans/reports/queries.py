@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from curbpulse.feeds import FHV, GREEN
-from curbpulse.reports import bases, demand, fares, flows
+from curbpulse.reports import bases, corrections, demand, fares, flows
 from curbpulse.sinks.segments import Segments, new_label
 from curbpulse.sources.tables import TripTables
 from curbpulse.storage import new_folder
@@ -19,6 +19,11 @@ def location_popularity_ranking(spark: SparkSession, data_dir: str) -> DataFrame
     return demand.popularity_ranking(tables.trips(), tables.zones())
 
 
+def corrected_pickup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How popular is each location without repeated rows, and with the unlocated trips?"""
+    return corrections.corrected_counts(TripTables(spark, data_dir).raw_feeds())
+
+
 def popularity_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups per location, district and city, by day and overall, as one dashboard table."""
     tables = TripTables(spark, data_dir)
@@ -42,6 +47,11 @@ def weekly_rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.rank_movers(TripTables(spark, data_dir).trips())
 
 
+def local_demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which hours did something local, not a busy day in the city, fill a location?"""
+    return demand.local_spikes(TripTables(spark, data_dir).trips())
+
+
 def location_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's busiest 60 minutes, wherever they start; fixed windows split such peaks."""
     return demand.peak_spans(TripTables(spark, data_dir).trips())

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from curbpulse.feeds import FEEDS
 from curbpulse.jobs import hourly_counts
-from curbpulse.operators.combine import union_feeds
 from curbpulse.operators.messages import TRIP_SCHEMA, decode
 from curbpulse.sources.tables import TripTables
-from curbpulse.sources.topics import RecordedTopic
+from curbpulse.sources.topics import RecordedTopic, read_feeds
 from curbpulse.storage import new_folder
 from curbpulse.streaming import merging
 from curbpulse.streaming.archiving import start_archiving
@@ -25,8 +24,8 @@ def stream_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     with replay(spark) as job:
         clean = {feed: RecordedTopic(spark, job.path(f"clean-{feed.topic}")) for feed in FEEDS}
         start_distinct_trips(job, TripTables(spark, data_dir).trip_topics(), clean)
-    records = union_feeds({feed: topic.read() for feed, topic in clean.items()})
-    return decode(records, TRIP_SCHEMA).select("feed", "payload", *TRIP_SCHEMA, "msg_offset")
+    trips = decode(read_feeds(clean), TRIP_SCHEMA)
+    return trips.select("feed", "payload", *TRIP_SCHEMA, "msg_offset")
 
 
 def stream_archive_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,19 +6,24 @@ The reports take the records of the trip topics with their ``feed``.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbpulse.functions import json_values
-from curbpulse.functions.times import MILLISECOND, SECOND, elapsed, slot_of
-from curbpulse.operators.combine import union_all
+from curbpulse.functions.times import MILLISECOND, SECOND, elapsed, slot_of, time_literal
+from curbpulse.operators.combine import join_skewed, union_all
 from curbpulse.operators.messages import POPULAR_SCHEMA, TRIP_SCHEMA, decode
-from curbpulse.operators.ordered import GROUP_SIZE, percentile_position, values_at
+from curbpulse.operators.ordered import GROUP_SIZE, aggregate_before, percentile_position, values_at
 from curbpulse.storage import stored
 
+# Trips have no id, so those of one feed that agree in these fields count as alike.
+IDENTITY_SCHEMA = {**TRIP_SCHEMA, "dropoff_datetime": json_values.iso_time}
+
+_ALIKE = ["feed", *IDENTITY_SCHEMA]
 _LAG_BLOCK_BITS = 16
+_OFFSET_BLOCK_BITS = (15, 15)
 
 
 def emission_delays(count_records: DataFrame) -> DataFrame:
@@ -93,24 +98,63 @@ def outages(
     )
 
 
+def disorder(records: DataFrame, allowances: Sequence[timedelta]) -> DataFrame:
+    """Per feed and allowed lateness, the records that trail one with a lower offset by more.
+
+    These are the records that a watermark of that lateness could drop.
+    """
+    arrival = F.col("arrived_at")
+    distinct = records.select("feed", "msg_offset", arrival).distinct()
+    ordered = aggregate_before(distinct, ["feed"], "msg_offset", arrival, F.max, _OFFSET_BLOCK_BITS)
+    choices = [
+        F.struct(
+            F.lit(allowance // SECOND).alias("lateness_seconds"),
+            F.count_if(F.col("before") - arrival > F.lit(allowance)).alias("late_count"),
+        )
+        for allowance in allowances
+    ]
+    return (
+        ordered.groupBy("feed")
+        .agg(F.count("*").alias("record_count"), F.array(*choices).alias("choices"))
+        .select("feed", F.inline("choices"), "record_count")
+        .withColumn("late_share", F.col("late_count") / F.col("record_count"))
+    )
+
+
+def receipts(file_trips: DataFrame, records: DataFrame, retained_from: datetime) -> DataFrame:
+    """For each typed trip of the files: its ``status``, and where and when it first arrived.
+
+    A trip is ``delivered`` if its topic holds an alike one. If not, it is ``lost``, or merely
+    ``expired`` if it ended before the time from which the topics keep their records.
+    """
+    first = [F.min(column).alias(column) for column in ("msg_offset", "arrived_at")]
+    sent = decode(records, IDENTITY_SCHEMA).groupBy(*_ALIKE).agg(*first)
+    status = (
+        F.when(F.col("arrived_at").isNotNull(), "delivered")
+        .when(F.col("dropoff_datetime") < time_literal(retained_from), "expired")
+        .otherwise("lost")
+    )
+    return join_skewed(file_trips, sent, _ALIKE, "left").select(
+        "feed", "row_no", status.alias("status"), "msg_offset", "arrived_at"
+    )
+
+
 def reconcile(file_trips: DataFrame, records: DataFrame) -> DataFrame:
     """Per feed and pickup date, the typed trips of the files matched with those of the topics.
 
-    Trips have no id, so equal ones are counted on both sides and the counts are compared. A union
-    does that in one shuffle, where a join would multiply the copies.
+    Alike trips are counted on both sides and the counts are compared. A union does that in one
+    shuffle, where a join would multiply the copies.
     """
-    schema = {**TRIP_SCHEMA, "dropoff_datetime": json_values.iso_time}
-    alike = ["feed", *schema]
-    topic_trips = decode(records, schema).select(*alike, "msg_offset").dropna().distinct()
+    topic_trips = decode(records, IDENTITY_SCHEMA).select(*_ALIKE, "msg_offset").dropna().distinct()
     sides = [
-        file_trips.select(*alike, F.lit(True).alias("in_file")),
-        topic_trips.select(*alike, F.lit(False).alias("in_file")),
+        file_trips.select(*_ALIKE, F.lit(True).alias("in_file")),
+        topic_trips.select(*_ALIKE, F.lit(False).alias("in_file")),
     ]
     files, topic = F.col("files"), F.col("topic")
     matched = F.least(files, topic)
     return (
         union_all(sides)
-        .groupBy(*alike)
+        .groupBy(*_ALIKE)
         .agg(F.count_if("in_file").alias("files"), F.count_if(~F.col("in_file")).alias("topic"))
         .groupBy("feed", F.col("pickup_datetime").cast("date").alias("pickup_date"))
         .agg(

@@ -12,7 +12,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbpulse.feeds import FEEDS
-from curbpulse.functions.times import DAY_HOURS, HOUR, SECOND, WEEK_HOURS, slot_of, slot_start
+from curbpulse.functions.times import (
+    DAY_HOURS,
+    HOUR,
+    SECOND,
+    WEEK_HOURS,
+    is_weekend,
+    slot_of,
+    slot_start,
+    start_of_hour,
+)
 from curbpulse.operators.ranking import with_share_and_rank
 from curbpulse.operators.windows import LOCATION
 from curbpulse.storage import stored
@@ -135,6 +144,32 @@ def rank_movers(trips: DataFrame) -> DataFrame:
     )
 
 
+def local_spikes(trips: DataFrame, min_score: float = 4.0) -> DataFrame:
+    """The hours in which a location was far busier than its own habit and the city's day explain.
+
+    Hours of one *kind* share the time of day, and are all on weekends or all not. A location is
+    expected to hold the same share of the city's pickups in all hours of a kind. The ``score`` is
+    the root of the Poisson deviance, which reads like standard deviations.
+    """
+    start, count, expected = F.col("hour_start"), F.col("pickup_count"), F.col("expected_count")
+    kind = [is_weekend(start), F.hour(start)]
+    hour = start_of_hour(F.col("pickup_datetime")).alias("hour_start")
+    counts = stored(trips.groupBy(LOCATION, hour).agg(F.count("*").alias("pickup_count")))
+    city = (
+        counts.groupBy(start)
+        .agg(F.sum(count).alias("pickup_count"))
+        .select(start, (count / F.sum(count).over(Window.partitionBy(*kind))).alias("weight"))
+    )
+    in_kind = F.sum(count).over(Window.partitionBy(LOCATION, *kind))
+    deviance = 2 * (count * F.log(count / expected) - count + expected)
+    return (
+        counts.join(city, "hour_start")
+        .select(*counts.columns, (in_kind * F.col("weight")).alias("expected_count"))
+        .where((count > expected) & (deviance >= min_score**2))
+        .withColumn("score", F.sqrt(deviance))
+    )
+
+
 def peak_spans(trips: DataFrame, span: timedelta = timedelta(hours=1)) -> DataFrame:
     """Each location's busiest ``span`` that starts at one of its pickups; the earliest on a tie.
 

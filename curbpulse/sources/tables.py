@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from curbpulse.feeds import FEEDS, Feed
-from curbpulse.operators.combine import union_all, union_feeds
+from curbpulse.operators.combine import union_all
 from curbpulse.operators.trips import typed_trips
 from curbpulse.sources.pace import Pace
-from curbpulse.sources.topics import RecordedTopic, Topic
+from curbpulse.sources.topics import RecordedTopic, Topic, read_feeds
 
 DELIVERY_SCHEMA = """
     delivery_id BIGINT, file_name STRING, feed STRING, delivered_at TIMESTAMP_NTZ, content STRING"""
@@ -52,7 +52,7 @@ class TripTables:
 
     def trip_records(self) -> DataFrame:
         """The records of both trip topics, with their ``feed``."""
-        return union_feeds({feed: topic.read() for feed, topic in self.trip_topics().items()})
+        return read_feeds(self.trip_topics())
 
     def count_topic(self) -> Topic:
         """Window counts that other installations sent."""

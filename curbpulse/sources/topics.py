@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbpulse.feeds import FEEDS, Feed
+from curbpulse.operators.combine import union_feeds
 from curbpulse.sinks.segments import write_segment
 from curbpulse.sources.pace import Pace
 from curbpulse.storage import SharedPath
@@ -174,3 +176,13 @@ def open_topic(spark: SparkSession, address: str, name: str) -> Topic:
 
 def open_trip_topics(spark: SparkSession, address: str) -> dict[Feed, Topic]:
     return {feed: open_topic(spark, address, feed.topic) for feed in FEEDS}
+
+
+def read_feeds(topics: Mapping[Feed, Topic]) -> DataFrame:
+    """The records that the feeds' topics hold now, with their ``feed``."""
+    return union_feeds({feed: topic.read() for feed, topic in topics.items()})
+
+
+def stream_feeds(topics: Mapping[Feed, Topic], pace: Pace) -> DataFrame:
+    """``read_feeds`` as a stream."""
+    return union_feeds({feed: topic.read_stream(pace) for feed, topic in topics.items()})

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbpulse.feeds import Feed
-from curbpulse.operators.combine import union_feeds
 from curbpulse.sinks.tables import PartitionedTable
-from curbpulse.sources.topics import Topic
+from curbpulse.sources.topics import Topic, stream_feeds
 from curbpulse.streaming.job import StreamJob
 
 RECORD_ARCHIVE_SCHEMA = """
@@ -27,7 +26,7 @@ def start_archiving(job: StreamJob, topics: Mapping[Feed, Topic], path: str) ->
     for topic in topics.values():
         topic.require_offsets()
     archive = record_archive(job.spark, path)
-    records = union_feeds({feed: topic.read_stream(job.pace) for feed, topic in topics.items()})
+    records = stream_feeds(topics, job.pace)
     dated = records.withColumn("arrival_date", F.col("arrived_at").cast("date"))
     job.start("archive", dated, lambda batch, _: _add_new_records(archive, batch))
     return archive

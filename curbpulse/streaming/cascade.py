@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from curbpulse.feeds import POPULAR_TOPIC, TOP_TOPIC
-from curbpulse.operators.combine import union_feeds
 from curbpulse.operators.messages import (
     POPULAR_SCHEMA,
     TOP_SCHEMA,
@@ -19,7 +18,7 @@ from curbpulse.operators.messages import (
     faulty_records,
 )
 from curbpulse.sources.catalog import Catalog, table_name
-from curbpulse.sources.topics import Topic, open_topic
+from curbpulse.sources.topics import Topic, open_topic, stream_feeds
 from curbpulse.streaming import popularity
 from curbpulse.streaming.job import StreamJob
 from curbpulse.streaming.popularity import Totals, TripTopics, to_topic
@@ -66,7 +65,7 @@ def start_strict_cascade(
     Other records go to the ``quarantine`` folder. Without one, the first of them fails the job.
     """
     if quarantine is not None:
-        records = union_feeds({feed: topic.read_stream(job.pace) for feed, topic in topics.items()})
+        records = stream_feeds(topics, job.pace)
         job.append_to("quarantine", faulty_records(records, TRIP_SCHEMA), quarantine)
     policy = Policy.STRICT if quarantine is None else Policy.SCREENED
     _start_levels(job, topics, address, catalog, lengths, policy)

@@ -125,10 +125,10 @@ class StreamJob:
         ticks = self._saved(stage) / "ticks"
         if self.wall_clock:
             clock = WallClock(self.spark, length)
+        elif self.input_complete and (derived or self.pace.is_limited):
+            clock = ArrivalClock(ticks, None)
         elif derived:
             clock = ArrivalClock(ticks, timedelta(0))
-        elif self.input_complete and self.pace.is_limited:
-            clock = ArrivalClock(ticks, None)
         else:
             clock = ArrivalClock(ticks, self.lateness + lag)
             if self.input_complete:

@@ -32,6 +32,9 @@ from curbpulse.streaming.job import BatchWriter, StreamJob
 TripTopics = Mapping[Feed, Topic]
 
 TOTALS_SCHEMA = "pickup_location_id INT, total_pickup_count BIGINT"
+TOP_LOCATIONS_SCHEMA = """
+    window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, place INT, pickup_location_id INT,
+    pickup_count BIGINT, share DOUBLE"""
 FEED_TOTALS_SCHEMA = "feed STRING, pickup_location_id INT, start_offset BIGINT, pickup_count BIGINT"
 
 
@@ -122,6 +125,22 @@ def start_busiest_location(
     return job.append_to("busiest", ranking.busiest_location(trips, length), folder)
 
 
+def start_top_locations(
+    job: StreamJob, topics: TripTopics, length: timedelta, places: int, folder: str
+) -> Segments:
+    """List each window's first ``places`` locations once the window has closed.
+
+    Streams cannot rank, but all counts of a window close in the same micro-batch, which can.
+    """
+    output = Segments(job.spark, folder, TOP_LOCATIONS_SCHEMA)
+
+    def rank(counts: DataFrame, label: str) -> None:
+        output.append(ranking.top_locations(counts, places), label)
+
+    start_pickup_counts(job, topics, length, rank)
+    return output
+
+
 def start_sliding_counts(
     job: StreamJob, topics: TripTopics, step: timedelta, steps: int, folder: str
 ) -> Segments:

@@ -171,6 +171,9 @@ def _odd_fhv_rows() -> list[dict]:
         {},
         *[fhv_row()] * 1500,
         fhv_row(sr_flag=None),
+        fhv_row(pickup_datetime="2024-03-10 01:50:00", dropoff_datetime="2024-03-10 02:00:00"),
+        *[fhv_row(pickup_datetime="2024-02-21 18:05:00", pulocationid="9")] * 60,
+        fhv_row(pulocationid="", dispatching_base_num="N1"),
         *(fhv_row(pickup_datetime=time) for time in _ODD_TIMES),
         *(fhv_row(dropoff_datetime=time) for time in _ODD_TIMES),
         *(fhv_row(pulocationid=text) for text in _ODD_INTEGERS),
@@ -188,6 +191,8 @@ def _odd_green_rows() -> list[dict]:
     return [
         {},
         *[green_row(vendorid="same trip")] * 40,
+        green_row(fare_amount="100", total_amount="102"),
+        green_row(total_amount="12.5", extra=".5", mta_tax="x"),
         green_row(vendorid=None, payment_type=None),
         *(green_row(lpep_pickup_datetime=time) for time in _ODD_TIMES),
         *(green_row(pulocationid=text) for text in _ODD_INTEGERS),

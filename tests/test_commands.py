@@ -12,7 +12,7 @@ from curbpulse.feeds import FHV, GREEN
 from curbpulse.plans.listing import all_queries
 from curbpulse.streaming.job import StreamJob
 from tests.brute_force import verify
-from tests.tables import fhv_row, green_row, write_csv
+from tests.tables import fhv_row, green_row, numbered, write_csv
 
 
 @pytest.fixture
@@ -37,6 +37,18 @@ def test_files_become_totals_per_location(run, tmp_path, clock):
     assert "|4      |" in shown
 
 
+def test_lost_rows_are_republished_once(run, add_rows, tmp_path):
+    rows, topics = [fhv_row(), fhv_row(pulocationid="9")], f"--topics {tmp_path}/topics"
+    fhv = write_csv(tmp_path / "fhv/a.csv.gz", FHV.header, rows[:1])
+    green = write_csv(tmp_path / "green/a.csv.gz", GREEN.header, [])
+    run(f"publish --fhv {fhv} --green {green} {topics} --strict")
+    tables = add_rows(fhv_tripdata=numbered(rows))
+    for _ in range(2):
+        run(f"republish --tables {tables.folder} {topics} --since 2024-03-01")
+    listed = "SELECT sort_array(collect_list(pickup_location_id)) AS ids FROM fhv_trips"
+    assert "|[7, 9]|" in run(f"sql {topics} '{listed}'")
+
+
 def test_a_ready_made_query_is_listed_and_written(spark, run, odd_dir, tmp_path):
     assert [line.split(":")[0] for line in run("queries")] == list(all_queries())
     run(f"query top_destinations --tables {odd_dir} --output {tmp_path}/out")
@@ -56,8 +68,10 @@ def test_a_batch_job_writes_to_its_output(run, odd_dir, tmp_path, command, writt
     assert list((tmp_path / written).rglob("part-*"))
 
 
-ON_TRIPS = """strict-popularity counts rolling-csv busiest sliding surges event-counts feed-totals
-    health shares takings sessions heavy-pairs distinct archive pickup-hours latest-pickups""".split()
+ON_TRIPS = """
+    strict-popularity counts rolling-csv busiest leaders sliding surges event-counts feed-totals
+    health shares takings sessions heavy-pairs distinct archive pickup-hours latest-pickups
+""".split()
 
 
 @pytest.mark.parametrize(
