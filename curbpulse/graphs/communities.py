@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbpulse.operators.combine import union_all
-from curbpulse.storage import stored
+from curbpulse.storage import stored, stored_with
 
 
 def find_communities(links: DataFrame, seeds: DataFrame, tolerance: float = 0.001) -> DataFrame:
@@ -57,19 +57,18 @@ class _Split:
             F.col("source").alias("node"), "community", "weight"
         )
         own = members.select("node", "community", F.lit(0).alias("weight"))
-        self.ties = stored(
+        self.ties, sums = stored_with(
             union_all([reached, own])
             .groupBy("node", F.col("community").alias("other"))
             .agg(F.sum("weight").alias("weight"))
             .join(members.join(volumes, "community"), "node")
-            .join(volumes.toDF("other", "other_volume"), "other")
+            .join(volumes.toDF("other", "other_volume"), "other"),
+            total=F.sum("weight"),
+            within=F.expr("sum(IF(other = community, weight, 0))"),
+            expected=F.expr("sum(IF(other = community, double(degree) * volume, 0))"),
         )
-        inside = self.ties.where(F.col("other") == F.col("community"))
-        total, within, expected = inside.agg(
-            F.sum("degree"), F.sum("weight"), F.sum(F.col("degree").cast("double") * F.col("volume"))
-        ).first()
-        self.total = float(total or 1)
-        self.modularity = (within or 0) / self.total - (expected or 0) / self.total**2
+        self.total = total = float(sums["total"] or 1)
+        self.modularity = (sums["within"] or 0) / total - (sums["expected"] or 0) / total**2
 
     def improved(self, tolerance: float) -> _Split | None:
         """A split that is better by more than ``tolerance``, unless no single change is."""

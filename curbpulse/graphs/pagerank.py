@@ -1,16 +1,23 @@
-"""PageRank of a weighted, directed graph (Brin and Page, 1998)."""
+"""PageRank of a weighted, directed graph (Brin and Page, 1998).
+
+Every step is a pass over the links. To need fewer of them, the search goes on after each few steps
+from the mix of their scores that leaves the least to change: reduced rank extrapolation (Sidi, 2008).
+"""
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbpulse.operators.combine import union_all
 from curbpulse.storage import stored, stored_with
 
-_STEPS_PER_TABLE = 8
+_STEPS = range(1, 8)
+_CHANGES = [f"(score_{step} - score_{step - 1})" for step in _STEPS]
+_LAST_SCORE = f"score_{_STEPS[-1]}"
 
 
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -21,27 +28,30 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     ``tolerance`` of the total score, which is 1.
     """
     links = stored(links)
-    nodes, figures = stored_with(_nodes(links), count=F.count("*"))
-    count = figures["count"]
-    if count == 0:
+    nodes = stored(_nodes(links))
+    if nodes.isEmpty():
         return nodes.withColumn("score", F.lit(0.0))
 
     moves = stored(_moves(links, nodes, damping))
-    scores = nodes.select("node", F.lit(1 / count).alias("score"))
-    change = F.col("score") - F.col("previous")
-    jump, moved = (1 - damping) / count, math.inf
-    while moved >= tolerance:
-        for _ in range(_STEPS_PER_TABLE):
-            scores = _step(moves, scores, jump)
+    scores = nodes.selectExpr("node", f"{1 / (1 - damping)}D AS score_0")
+    moved, is_helping = math.inf, True
+    while True:
+        for step in _STEPS:
+            scores = _step(moves, scores, step)
         scores, figures = stored_with(
-            scores, total=F.sum("score"), moved=F.sum(F.abs(change)), leaked=-F.sum(change)
+            scores,
+            total=F.sum(_LAST_SCORE),
+            moved=F.expr(f"sum(abs({_CHANGES[-1]}))"),
+            gram=F.expr(f"array({', '.join(f'sum({a} * {b})' for a in _CHANGES for b in _CHANGES)})"),
         )
-        # Dead ends leak score. Scores are proportional to the jump, so rescaling is exact, and
-        # adding the leak to the jump keeps the total at 1 from here on.
-        jump = (jump + figures["leaked"] / count) / figures["total"]
-        scores = scores.select("node", (F.col("score") / figures["total"]).alias("score"))
+        if figures["moved"] < tolerance * figures["total"]:
+            share = (F.col(_LAST_SCORE) / figures["total"]).alias("score")
+            return nodes.join(scores.select("node", share), "node")
+        # Plain steps are sure to shrink the change by this much, so the search always ends.
+        is_helping = is_helping and figures["moved"] <= moved * damping ** len(_STEPS)
         moved = figures["moved"]
-    return nodes.join(scores, "node")
+        start = _best_mix(figures["gram"]) if is_helping else _LAST_SCORE
+        scores = scores.selectExpr("node", f"{start} AS score_0")
 
 
 def _nodes(links: DataFrame) -> DataFrame:
@@ -58,17 +68,23 @@ def _moves(links: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     followed = links.join(nodes, F.col("source") == F.col("node")).select(
         "node", "target", (damping * F.col("weight") / F.col("out_weight")).alias("chance")
     )
-    # An empty move from each node to itself keeps it in the result and carries its last score.
+    # An empty move from each node to itself keeps it in the result and carries its earlier scores.
     return union_all([followed, nodes.selectExpr("node", "node AS target", "0D AS chance")])
 
 
-def _step(moves: DataFrame, scores: DataFrame, jump: float) -> DataFrame:
-    return (
-        moves.join(scores, "node")
-        .groupBy("target")
-        .agg(
-            (jump + F.expr("sum(chance * score)")).alias("score"),
-            F.expr("max(score) FILTER (WHERE node = target) AS previous"),
-        )
-        .withColumnRenamed("target", "node")
-    )
+def _step(moves: DataFrame, scores: DataFrame, step: int) -> DataFrame:
+    """Add the step's scores. Jumps bring all nodes the same, so any amount will do until the end."""
+    kept = [f"max(IF(node = target, score_{n}, NULL)) AS score_{n}" for n in range(step)]
+    added = f"1 + sum(chance * score_{step - 1}) AS score_{step}"
+    by_target = moves.join(scores, "node").groupBy("target")
+    return by_target.agg(*map(F.expr, [*kept, added])).withColumnRenamed("target", "node")
+
+
+def _best_mix(gram: list[float]) -> str:
+    """SQL for the weighted mean of the steps' scores whose mean change is shortest."""
+    products = np.reshape(gram, (len(_STEPS), -1))
+    scale = 1 / np.sqrt(np.diag(products))
+    # The changes are nearly parallel; the ridge keeps the system solvable when they are exactly so.
+    cosines = products * np.outer(scale, scale) + 1e-14 * np.eye(len(_STEPS))
+    weights = scale * np.linalg.solve(cosines, scale)
+    return " + ".join(f"{w}D * score_{n}" for n, w in zip(_STEPS, weights / weights.sum(), strict=True))

@@ -15,6 +15,7 @@ from curbpulse.operators.windows import LOCATION
 from curbpulse.storage import stored
 
 _ROW_BLOCK_BITS = 18
+_SALTS = 2048
 
 
 def field_profile(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -41,8 +42,8 @@ def repeated_rows(feeds: Mapping[Feed, DataFrame], block_bits: int = _ROW_BLOCK_
     within blocks of ``2 ** block_bits`` row numbers, so no task has to sort all of them.
     """
     same, blocked = ["feed", "fields"], ["feed", "fields", "block"]
-    suspects = stored(union_feeds({feed: _suspects(rows, feed) for feed, rows in feeds.items()}))
-    rows = suspects.withColumn("block", F.shiftright("row_no", block_bits))
+    suspects = {feed: _suspects(rows, feed, 2**block_bits) for feed, rows in feeds.items()}
+    rows = stored(union_feeds(suspects)).withColumn("block", F.shiftright("row_no", block_bits))
     copies, size = Window.partitionBy(*same).orderBy("block"), F.col("block_size")
     blocks = (
         rows.groupBy(*blocked)
@@ -97,11 +98,19 @@ def _flaws(rows: DataFrame, feed: Feed) -> DataFrame:
     return counts.unpivot("count", columns, "column_name", "flaw")
 
 
-def _suspects(rows: DataFrame, feed: Feed) -> DataFrame:
-    """``row_no`` and ``fields`` of the rows that share their hash with another one."""
+def _suspects(rows: DataFrame, feed: Feed, hot_size: int) -> DataFrame:
+    """``row_no`` and ``fields`` of the rows that share their hash with another one.
+
+    The rows of the hottest hashes are sure to match, so they take a salt for their key instead and
+    are spread over many tasks. Any other hash has a small share of the rows, or at most ``hot_size``.
+    """
     texts = ", ".join(map(csv_values.or_empty, feed.columns))
-    hashed = rows.selectExpr("*", f"xxhash64({texts}) AS hash")
-    shared = stored(hashed.groupBy("hash").count().where("count > 1").select("hash"))
-    return hashed.join(shared, "hash", "left_semi").selectExpr(
-        "row_no", f"to_json(array({texts})) AS fields"
+    hashed, key = rows.selectExpr("*", f"xxhash64({texts}) AS key"), F.col("key")
+    shared = stored(hashed.groupBy(key).count().where("count > 1"))
+    hot = shared.where(F.col("count") > hot_size).orderBy(F.desc("count")).take(_SALTS)
+    salt = F.pmod(F.xxhash64("row_no"), F.lit(_SALTS))
+    return (
+        hashed.withColumn("key", F.when(key.isin([row.key for row in hot]), salt).otherwise(key))
+        .join(shared.select(key).union(rows.sparkSession.range(_SALTS)), "key", "left_semi")
+        .selectExpr("row_no", f"to_json(array({texts})) AS fields")
     )

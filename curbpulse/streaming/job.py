@@ -37,6 +37,8 @@ _EVERY_STAGE = {
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows costs a further lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _MOUNTED_CHECKPOINTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (

@@ -3,10 +3,17 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
+from curbpulse.operators.combine import join_skewed
 from curbpulse.plans.listing import all_queries
+from curbpulse.reports import row_quality
+from curbpulse.sources.tables import TripTables
+from tests.tables import fhv_row, numbered
 
 # Reports that are a single plan, and only count, sum or sketch the rows that they scan.
 AGGREGATING = [
@@ -56,3 +63,34 @@ def test_scans_read_only_the_needed_columns_and_skip_unlocated_rows(plan_of):
 
 def test_a_payload_is_parsed_once_for_all_fields(plan_of):
     assert plan_of("scan_count_topic").count("from_json") == 1
+
+
+@pytest.fixture
+def shuffling(spark):
+    """A session that treats small tables like large ones: no broadcasts, tiny partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    return session
+
+
+def largest_partition(rows) -> int:
+    return max(Counter(rows.select(F.spark_partition_id(), "*").toArrow()[0].to_pylist()).values())
+
+
+def test_a_skewed_join_splits_the_hot_key(shuffling):
+    shuffling.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    rows = shuffling.range(0, 40_000, 1, 8).selectExpr("id", "IF(id % 4 = 0, id, -1) AS key")
+    sizes, hot_rows = rows.groupBy("key").count(), 30_000
+    assert largest_partition(rows.join(sizes, "key")) >= hot_rows
+    assert largest_partition(join_skewed(rows, sizes, "key")) <= hot_rows / 3
+
+
+def test_a_flood_of_copies_is_spread_without_adaptive_help(shuffling, add_rows):
+    shuffling.conf.set("spark.sql.adaptive.enabled", "false")
+    folder = add_rows(fhv_tripdata=numbered([fhv_row()] * 8000)).folder
+    with patch.object(row_quality, "stored", wraps=row_quality.stored) as stored:
+        copies = row_quality.repeated_rows(TripTables(shuffling, folder).raw_feeds(), block_bits=6)
+    assert copies.count() == 7999
+    assert largest_partition(stored.call_args.args[0]) < 2000
+    assert largest_partition(copies) < 2000
