@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 from datetime import date, datetime
@@ -16,6 +15,7 @@ from curbpulse.commands.options import (
     add_command,
     add_csv_paths,
     csv_paths,
+    summary,
 )
 from curbpulse.jobs import hourly_counts
 from curbpulse.jobs.publishing import publish_files, republish_lost
@@ -77,10 +77,7 @@ def sql(spark: SparkSession, options: Namespace) -> None:
     They are declared as fhv_trips, green_trips, popular_pickup_location and top_pickup_location.
     """
     catalog = Catalog(spark, options.database, new_folder(spark, "database"))
-    topics = open_trip_topics(spark, options.topics)
-    for topic in topics.values():
-        topic.create()
-    declare_tables(catalog, topics, options.topics, options.policy)
+    declare_tables(catalog, open_trip_topics(spark, options.topics), options.topics, options.policy)
     spark.catalog.setCurrentDatabase(options.database)
     _deliver(spark.sql(options.statement), options)
 
@@ -90,12 +87,6 @@ def query(spark: SparkSession, options: Namespace) -> None:
     _deliver(all_queries()[options.name](spark, options.tables), options)
 
 
-def list_queries(spark: SparkSession, options: Namespace) -> None:
-    """List the ready-made queries."""
-    for name, function in all_queries().items():
-        print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
-
-
 def add_commands(add_parser: AddParser) -> None:
     def command(name: str, run: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
         parser = add_command(add_parser, name, run)
@@ -141,8 +132,7 @@ def add_commands(add_parser: AddParser) -> None:
     parser = _with_result(command("query", query))
     parser.add_argument("name", choices=list(all_queries()), metavar="NAME")
     parser.add_argument("--tables", required=True, metavar="FOLDER", help=TABLES_HELP)
-
-    command("queries", list_queries)
+    parser.epilog = "\n".join(f"{name}: {summary(job)}" for name, job in all_queries().items())
 
 
 def _from_tables(parser: ArgumentParser) -> ArgumentParser:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 import re
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable
 from datetime import timedelta
 
@@ -22,10 +22,18 @@ TABLES_HELP = "folder of the Parquet tables"
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 
+def summary(job: Callable[..., object]) -> str:
+    return inspect.getdoc(job).splitlines()[0]
+
+
 def add_command(add_parser: AddParser, name: str, job: Callable[..., object]) -> ArgumentParser:
     """A sub-command that is described by its job's docstring."""
-    description = inspect.getdoc(job)
-    return add_parser(name, help=description.splitlines()[0], description=description)
+    return add_parser(
+        name,
+        help=summary(job),
+        description=inspect.getdoc(job),
+        formatter_class=RawDescriptionHelpFormatter,
+    )
 
 
 def add_csv_paths(parser: ArgumentParser) -> None:

@@ -30,6 +30,7 @@ from curbpulse.streaming.distinct import start_distinct_trips
 from curbpulse.streaming.job import StreamJob
 from curbpulse.streaming.popularity import Totals, TripTopics, to_topic
 from curbpulse.streaming.publishing import start_publishing
+from curbpulse.streaming.sql import start_statement
 
 # Starts a command's stages. Totals that it returns are printed when the job ends.
 Start = Callable[[StreamJob, Namespace], Totals | None]
@@ -50,7 +51,7 @@ def lenient_cascade(job: StreamJob, options: Namespace) -> Totals:
     return cascade.start_lenient_cascade(
         job,
         _trips(job, options),
-        options.topics,
+        _address(options),
         Catalog(job.spark, options.database, job.path("database")),
         job.path("totals"),
         cascade.Lengths(options.window, options.sum_window),
@@ -62,7 +63,7 @@ def strict_cascade(job: StreamJob, options: Namespace) -> None:
     cascade.start_strict_cascade(
         job,
         _trips(job, options),
-        options.topics,
+        _address(options),
         Catalog(job.spark, options.database, job.path("database")),
         options.quarantine,
         cascade.Lengths(options.window, options.sum_window),
@@ -86,6 +87,15 @@ def totals(job: StreamJob, options: Namespace) -> Totals:
     return popularity.start_totals(job, _counts(job, options, TOP_TOPIC), job.path("totals"))
 
 
+def insert(job: StreamJob, options: Namespace) -> None:
+    """Insert the rows of a SELECT on the topics into a topic, as they come.
+
+    Each table has a column "clock". Group by window(clock, ...) with the length of --window.
+    """
+    write, trips = to_topic(_topic(job, options, options.into)), _trips(job, options)
+    start_statement(job, trips, _address(options), options.statement, options.window, write)
+
+
 def rolling_csv(job: StreamJob, options: Namespace) -> None:
     """Write the pickups per window and location to rolling CSV files."""
     files = RollingCounts(job.spark, _output(job), options.writers)
@@ -210,6 +220,9 @@ def add_commands(add_parser: AddParser) -> None:
     command("counts", counts, "3m")
     command("sums", sums, "20m")
     command("totals", totals)
+    parser = command("insert", insert, "10m")
+    parser.add_argument("into", metavar="TOPIC")
+    parser.add_argument("statement")
     command("rolling-csv", rolling_csv, "10m").add_argument("--writers", type=int, default=4)
     command("busiest", busiest, "30m")
     command("leaders", leaders, "1h").add_argument("--places", type=int, default=10)
@@ -277,18 +290,20 @@ def _run(start: Start, spark: SparkSession, options: Namespace) -> None:
         print_csv(printed.read())
 
 
-def _topic(job: StreamJob, options: Namespace, name: str) -> Topic:
+def _address(options: Namespace) -> str:
     if options.topics is None:
-        raise SystemExit(f"say with --topics where the topic {name} is")
-    topic = open_topic(job.spark, options.topics, name)
-    topic.create()
-    return topic
+        raise SystemExit("say with --topics where the topics are")
+    return options.topics
+
+
+def _topic(job: StreamJob, options: Namespace, name: str) -> Topic:
+    return open_topic(job.spark, _address(options), name)
 
 
 def _trips(job: StreamJob, options: Namespace) -> TripTopics:
     if options.recorded:
         return TripTables(job.spark, options.recorded).trip_topics()
-    return {f: _topic(job, options, f.topic) for f in FEEDS}
+    return open_trip_topics(job.spark, _address(options))
 
 
 def _counts(job: StreamJob, options: Namespace, name: str) -> Topic:

@@ -42,7 +42,7 @@ def elapsed(start: Column, end: Column, unit: timedelta) -> Column:
 
 
 def slot_of(time: Column, length: timedelta, origin: datetime = EPOCH) -> Column:
-    """Cut time into slots of ``length``, slot 0 starting at ``origin``, and find that of ``time``."""
+    """The number of the slot of ``length`` that holds ``time``; slot 0 starts at ``origin``."""
     return elapsed(time_literal(origin), time, length)
 
 

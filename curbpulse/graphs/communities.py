@@ -38,7 +38,10 @@ def find_communities(links: DataFrame, seeds: DataFrame, tolerance: float = 0.00
 
     names = split.members.groupBy("community").agg(F.min("node").alias("name"))
     return split.members.join(names, "community").select(
-        "node", "degree", F.col("name").alias("community"), F.lit(split.modularity).alias("modularity")
+        "node",
+        "degree",
+        F.col("name").alias("community"),
+        F.lit(split.modularity).alias("modularity"),
     )
 
 
@@ -121,7 +124,8 @@ def _independent(changes: DataFrame) -> DataFrame:
     """The changes that are the best one for both of the communities they touch."""
     change = F.struct("gain", *(column for column in changes.columns if column != "gain"))
     return (
-        changes.select(F.explode(F.array("community", "other")).alias("side"), change.alias("change"))
+        changes.withColumn("change", change)
+        .withColumn("side", F.explode(F.array("community", "other")))
         .groupBy("side")
         .agg(F.max("change").alias("change"))
         .groupBy("change")

@@ -1,7 +1,8 @@
 """PageRank of a weighted, directed graph (Brin and Page, 1998).
 
 Every step is a pass over the links. To need fewer of them, the search goes on after each few steps
-from the mix of their scores that leaves the least to change: reduced rank extrapolation (Sidi, 2008).
+from the mix of their scores that leaves the least to change. This is reduced rank extrapolation
+(Sidi, 2008).
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from curbpulse.storage import stored, stored_with
 
 _STEPS = range(1, 8)
 _CHANGES = [f"(score_{step} - score_{step - 1})" for step in _STEPS]
+_INNER_PRODUCTS = ", ".join(f"sum({left} * {right})" for left in _CHANGES for right in _CHANGES)
 _LAST_SCORE = f"score_{_STEPS[-1]}"
 
 
@@ -42,7 +44,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
             scores,
             total=F.sum(_LAST_SCORE),
             moved=F.expr(f"sum(abs({_CHANGES[-1]}))"),
-            gram=F.expr(f"array({', '.join(f'sum({a} * {b})' for a in _CHANGES for b in _CHANGES)})"),
+            gram=F.expr(f"array({_INNER_PRODUCTS})"),
         )
         if figures["moved"] < tolerance * figures["total"]:
             share = (F.col(_LAST_SCORE) / figures["total"]).alias("score")
@@ -73,7 +75,7 @@ def _moves(links: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
 
 
 def _step(moves: DataFrame, scores: DataFrame, step: int) -> DataFrame:
-    """Add the step's scores. Jumps bring all nodes the same, so any amount will do until the end."""
+    """Add the step's scores. Jumps bring every node the same; scaling at the end says how much."""
     kept = [f"max(IF(node = target, score_{n}, NULL)) AS score_{n}" for n in range(step)]
     added = f"1 + sum(chance * score_{step - 1}) AS score_{step}"
     by_target = moves.join(scores, "node").groupBy("target")
@@ -87,4 +89,5 @@ def _best_mix(gram: list[float]) -> str:
     # The changes are nearly parallel; the ridge keeps the system solvable when they are exactly so.
     cosines = products * np.outer(scale, scale) + 1e-14 * np.eye(len(_STEPS))
     weights = scale * np.linalg.solve(cosines, scale)
-    return " + ".join(f"{w}D * score_{n}" for n, w in zip(_STEPS, weights / weights.sum(), strict=True))
+    shares = zip(_STEPS, weights / weights.sum(), strict=True)
+    return " + ".join(f"{share}D * score_{step}" for step, share in shares)

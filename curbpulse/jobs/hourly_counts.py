@@ -44,7 +44,8 @@ def backfill(
     if last < first:
         raise ValueError(f"the range ends on {last}, before it starts on {first}")
     trips = union_all(
-        typed_trips(_picked_up_within(rows, feed, first, last), feed) for feed, rows in feeds.items()
+        typed_trips(_picked_up_within(rows, feed, first, last), feed)
+        for feed, rows in feeds.items()
     )
     counts = stored(_count_hours(trips, "file"))
     table.replace_partitions(counts)

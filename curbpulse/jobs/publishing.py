@@ -54,9 +54,8 @@ def publish_rows(
 def publish_files(
     spark: SparkSession, feed: Feed, path: str, address: str, quarantine: str | None
 ) -> PublishCounts:
-    """Publish the CSV files at ``path`` to the feed's topic at ``address``, creating it if needed."""
+    """Publish the CSV files at ``path`` to the feed's topic at ``address``, created if missing."""
     topic = open_topic(spark, address, feed.topic)
-    topic.create()
     return publish_rows(read_trip_csv(spark, path, feed), feed, topic, quarantine, new_label())
 
 
@@ -74,5 +73,4 @@ def republish_lost(
     lost = stored(receipts(typed, records, retained_from).where("status = 'lost'"))
     for feed, rows in feeds.items():
         resent = rows.join(lost.where(f"feed = '{feed.name}'"), "row_no", "left_semi")
-        topics[feed].create()
         topics[feed].append(trips.check_rows(resent, feed).select(trip_payload(feed)), new_label())

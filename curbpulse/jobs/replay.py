@@ -57,17 +57,13 @@ def replay_rows(
     quarantine_rows(feeds, f"{folder}/quarantine", _LABEL)
     published = []
     for feed, rows in feeds.items():
-        topic = RecordedTopic(spark, f"{folder}/{feed.topic}")
-        _fill(topic, paced_records(rows, feed, start))
+        topic = RecordedTopic(spark, f"{folder}/{feed.topic}").create()
+        topic.append(paced_records(rows, feed, start), _LABEL)
         published.append(decode(topic.read(), LOCATION_SCHEMA))
 
     popular, top = (open_topic(spark, folder, name) for name in (POPULAR_TOPIC, TOP_TOPIC))
-    _fill(popular, encode(windows.count_pickups(windows.timed(union_all(published)), count_length)))
+    counts = windows.count_pickups(windows.timed(union_all(published)), count_length)
+    popular.append(encode(counts), _LABEL)
     emitted = windows.timed(decode(popular.read(), POPULAR_SCHEMA), "window_end")
-    _fill(top, encode(windows.sum_counts(emitted, sum_length)))
+    top.append(encode(windows.sum_counts(emitted, sum_length)), _LABEL)
     return top
-
-
-def _fill(topic: Topic, records: DataFrame) -> None:
-    topic.create()
-    topic.append(records, _LABEL)

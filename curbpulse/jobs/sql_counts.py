@@ -11,7 +11,8 @@ from curbpulse.sources.catalog import Catalog, table_name
 from curbpulse.sources.topics import Topic
 
 COUNT_TABLE_SCHEMA = """
-    window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, pickup_location_id INT, pickup_count BIGINT"""
+    window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ,
+    pickup_location_id INT, pickup_count BIGINT"""
 
 
 def fill_count_table(

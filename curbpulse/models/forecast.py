@@ -1,6 +1,6 @@
 """Forecast a week of hourly pickups for every location.
 
-Most locations are too quiet for their own hourly history to be more than noise. So a forecast starts
+Most locations are too quiet for their hourly history to be more than noise. So a forecast starts
 as the location's level times the city's weekly pattern, and then moves towards the location's own
 pattern, from coarse to fine, as far as its counts give evidence for it.
 """

@@ -37,7 +37,8 @@ def fit_tariffs(trips: DataFrame, min_trips: int = 30) -> DataFrame:
     standard rate. The fit is null if a vendor has too few trips, or it is not unique.
     """
     fare, miles, minutes = F.col("fare_amount"), F.col("trip_distance"), duration_seconds() / 60
-    var_miles, var_minutes, joint = F.var_pop(miles), F.var_pop(minutes), F.covar_pop(miles, minutes)
+    var_miles, var_minutes = F.var_pop(miles), F.var_pop(minutes)
+    joint = F.covar_pop(miles, minutes)
     with_miles, with_minutes = F.covar_pop(fare, miles), F.covar_pop(fare, minutes)
 
     determinant = var_miles * var_minutes - joint * joint
@@ -60,7 +61,7 @@ def audit_fares(trips: DataFrame, factor: float = 2.0) -> DataFrame:
     """The trips that cost over ``factor`` times their vendor's tariff, or whose total is off.
 
     Takes the trips of ``fit_tariffs`` with ``total_amount`` and the ``CHARGES`` as text. Only the
-    trips that a tariff was fitted to have a ``tariff_fare``; a charge that is no number counts as 0.
+    trips that a tariff was fitted to have a ``tariff_fare``. An invalid charge counts as 0.
     """
     by_tariff = F.expr("base_fare + per_mile * trip_distance + per_minute * seconds / 60")
     parts = ["fare_amount", "tip_amount", *(f"zeroifnull({number(c)})" for c in CHARGES)]

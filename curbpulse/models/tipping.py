@@ -46,7 +46,8 @@ class TippingModel:
             if tips in (0, count):
                 return cls(math.log((tips + 1) / (count - tips + 1)))
             penalty = _PRIOR_PRECISION / count
-            fitted = LogisticRegression(regParam=penalty, standardization=False, tol=1e-4).fit(examples)
+            regression = LogisticRegression(regParam=penalty, standardization=False, tol=1e-4)
+            fitted = regression.fit(examples)
         return cls(fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
 
     def predict(self, trips: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ TOP_SCHEMA: Schema = {**COUNT_SCHEMA, **_BOUNDS}
 # How window bounds are written.
 SQL_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-# The keys of each topic's messages in the order in which they are written. Such messages read fastest.
+# The keys of each topic's messages in the order in which they are written, which reads fastest.
 _LAYOUTS = [*([field.name for field in feed.fields] for feed in FEEDS), POPULAR_SCHEMA, TOP_SCHEMA]
 _FAULTS = {"pickup_location_id": "bad_location", "pickup_datetime": "bad_time"}
 _READERS = {
@@ -49,7 +49,8 @@ class Policy(Enum):
 
     LENIENT = "is_message"
     SCREENED = "fault IS NULL"
-    STRICT = "IF(fault IS NULL, true, raise_error(concat_ws(': ', 'faulty record', fault, payload)))"
+    STRICT = """IF(
+        fault IS NULL, true, raise_error(concat_ws(': ', 'faulty record', fault, payload)))"""
 
 
 def feed_schema(feed: Feed, *names: str) -> Schema:

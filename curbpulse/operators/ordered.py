@@ -31,7 +31,8 @@ def aggregate_before(
     its values; further entries cut the block totals into blocks in the same way.
     """
     if not block_bits:
-        earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        in_order = Window.partitionBy(*keys).orderBy(order)
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         return rows.withColumn("before", combine(value).over(earlier))
     block, operand = f"{order}_block", F.col("operand")
     blocked = rows.withColumns({block: F.shiftright(order, block_bits[0]), "operand": value})

@@ -107,7 +107,7 @@ def _value_or_null(feed: Feed, name: str, sql_type: str) -> str:
 def _first_fault(feed: Feed) -> str:
     cases = [
         f"WHEN {_value(field)} IS NULL "
-        f"THEN struct('{field.name}' AS bad_field, {csv_values.or_empty(field.column)} AS raw_value)"
+        f"THEN struct('{field.name}' AS bad_field, coalesce({field.column}, '') AS raw_value)"
         for field in feed.checked_fields
     ]
     return f"CASE {' '.join(cases)} END"

@@ -1,8 +1,8 @@
 """Time windows that work alike on tables and on streams.
 
-The operators take *timed* rows, which carry a ``clock`` instant. ``timed`` makes them from a table;
-a stream's clock also mixes in empty ticks, which close windows and are never counted. Windows
-include their start, exclude their end, and are aligned to midnight if their length divides a day.
+The operators take *timed* rows, which carry a ``clock`` instant: from ``timed`` for a table, from
+the job's clock for a stream. Windows include their start, exclude their end, and are aligned to
+midnight if their length divides a day.
 """
 
 from __future__ import annotations
@@ -16,28 +16,18 @@ from pyspark.sql import functions as F
 from curbpulse.functions.times import from_instant, interval_text, to_instant
 
 CLOCK = "clock"
-IS_RECORD = "is_record"
 LOCATION = "pickup_location_id"
 
 
-def at_instant(rows: DataFrame, instant: Column) -> DataFrame:
-    return rows.withColumns({CLOCK: instant, IS_RECORD: F.lit(True)})
-
-
 def timed(rows: DataFrame, time: str = "arrived_at") -> DataFrame:
     """Let a zone-less time column decide each row's window."""
-    return at_instant(rows, to_instant(F.col(time)))
+    return rows.withColumn(CLOCK, to_instant(F.col(time)))
 
 
 def tumble(rows: DataFrame, length: timedelta, keys: Sequence[str], *measures: Column) -> DataFrame:
     """One row per tumbling ``window`` and key with records: ``record_count`` and the measures."""
-    # Ticks are filtered out by an aggregate. A filter on a plain column would be pushed below the
-    # watermark, which then would never see them.
-    return (
-        rows.groupBy(F.window(CLOCK, interval_text(length)), *keys)
-        .agg(F.count(IS_RECORD).alias("record_count"), *measures)
-        .where(F.col("record_count") > 0)
-    )
+    window = F.window(CLOCK, interval_text(length))
+    return rows.groupBy(window, *keys).agg(F.count("*").alias("record_count"), *measures)
 
 
 def bounds() -> list[Column]:
@@ -63,9 +53,10 @@ def total_counts(counts: DataFrame) -> DataFrame:
 
 
 def compare_clocks(counts: DataFrame, length: timedelta) -> DataFrame:
-    """Sum counts by the end of their window, as the cascade does, and by its start, side by side."""
+    """Sum counts by the end of their window, as the cascade does, and also by its start."""
     count, edge = F.col("pickup_count"), F.col("edge")
-    edges = counts.unpivot([LOCATION, "pickup_count"], ["window_start", "window_end"], "edge", "time")
+    ends = ["window_start", "window_end"]
+    edges = counts.unpivot([LOCATION, "pickup_count"], ends, "edge", "time")
     sums = tumble(
         timed(edges, "time"),
         length,

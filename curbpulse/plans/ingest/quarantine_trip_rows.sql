@@ -2,7 +2,8 @@ WITH faulty AS (
     SELECT feed, row_no,
         list_filter([
             CASE WHEN valid_pickup_datetime IS NULL THEN ['pickup_datetime', pickup_datetime] END,
-            CASE WHEN valid_dropoff_datetime IS NULL THEN ['dropoff_datetime', dropoff_datetime] END,
+            CASE WHEN valid_dropoff_datetime IS NULL
+                THEN ['dropoff_datetime', dropoff_datetime] END,
             CASE WHEN valid_pulocationid IS NULL THEN ['pickup_location_id', pulocationid] END,
             CASE WHEN feed = 'green' AND valid_passenger_count IS NULL
                 THEN ['passenger_count', passenger_count] END,

@@ -14,6 +14,7 @@ from curbpulse.operators.deliveries import check_headers
 from curbpulse.operators.messages import TOP_SCHEMA, decode
 from curbpulse.reports import row_quality
 from curbpulse.sinks.segments import new_label
+from curbpulse.sources.pace import Pace
 from curbpulse.sources.tables import TripTables
 from curbpulse.sources.topics import open_trip_topics
 from curbpulse.storage import new_folder
@@ -21,10 +22,12 @@ from curbpulse.streaming.job import replay
 from curbpulse.streaming.publishing import delivery_audit, start_publishing
 
 
-def stream_publish_both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish both feeds side by side, and show that every row is accounted for."""
+def stream_publish_both_feeds(
+    spark: SparkSession, data_dir: str, pace: Pace = Pace(max_files=4096)
+) -> DataFrame:
+    """Publish both feeds side by side at a limited pace, and account for every row."""
     tables = TripTables(spark, data_dir)
-    with replay(spark) as job:
+    with replay(spark, pace=pace) as job:
         streams = {feed: tables.raw_row_stream(feed, job.pace) for feed in FEEDS}
         topics = open_trip_topics(spark, job.path("topics"))
         ledger = start_publishing(job, streams, topics, job.path("quarantine"), job.path("ledger"))

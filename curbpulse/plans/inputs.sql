@@ -4,7 +4,9 @@ raw_rows AS (
     SELECT 'fhv' AS feed, * FROM fhv_tripdata
     UNION ALL BY NAME
     SELECT 'green' AS feed,
-        * RENAME (lpep_pickup_datetime AS pickup_datetime, lpep_dropoff_datetime AS dropoff_datetime)
+        * RENAME (
+            lpep_pickup_datetime AS pickup_datetime, lpep_dropoff_datetime AS dropoff_datetime
+        )
     FROM green_tripdata
 )
 
@@ -63,7 +65,7 @@ typed_trips AS (
 -- The records of all three topics with their top-level keys and values, last first.
 split_records AS (
     SELECT *,
-        CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END AS is_message,
+        if(json_valid(payload), json_type(payload) = 'OBJECT', false) AS is_message,
         CASE WHEN is_message THEN list_reverse(json_keys(payload)) END AS names,
         CASE WHEN is_message THEN list_reverse(json_extract(payload, '$.*')) END AS members
     FROM (
@@ -105,7 +107,9 @@ typed_records AS (
             COLUMNS('^json_window_(start|end)$'),
             '^"([0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3])(:[0-5][0-9]){2}([.][0-9]{1,3})?)"$', 1
         ) AS TIMESTAMP) AS "sent_\1",
-        nullif(upper(regexp_extract(json_dispatch_num, '^" *([A-Za-z][0-9]+) *"$', 1)), '') AS base_code
+        nullif(upper(regexp_extract(
+            json_dispatch_num, '^" *([A-Za-z][0-9]+) *"$', 1
+        )), '') AS base_code
     FROM keyed_records
 )
 
@@ -113,7 +117,8 @@ trip_records AS (
     SELECT *,
         CASE
             WHEN NOT is_message THEN 'not_object'
-            WHEN json_pickup_location_id <> 'null' AND pickup_location_id IS NULL THEN 'bad_location'
+            WHEN json_pickup_location_id <> 'null' AND pickup_location_id IS NULL
+                THEN 'bad_location'
             WHEN json_pickup_datetime <> 'null' AND pickup_datetime IS NULL THEN 'bad_time'
         END AS fault
     FROM typed_records

@@ -2,7 +2,7 @@ WITH receipts AS (
     SELECT row_no, coalesce(vendorid, '') AS vendor_id,
         valid_fare_amount AS fare, valid_trip_distance AS miles,
         date_diff('second', valid_pickup_datetime, valid_dropoff_datetime) / 60 AS minutes,
-        ratecodeid = '1' AND fare > 0 AND miles > 0 AND minutes > 0 AND minutes <= 180 AS is_metered,
+        ratecodeid = '1' AND least(fare, miles, minutes) > 0 AND minutes <= 180 AS is_metered,
         list_transform(
             [total_amount, extra, mta_tax, tolls_amount, ehail_fee, improvement_surcharge,
                 congestion_surcharge],

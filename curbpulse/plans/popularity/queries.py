@@ -78,7 +78,9 @@ def stream_cascade_10m_60m_strict(spark: SparkSession, data_dir: str) -> DataFra
     topics = TripTables(spark, data_dir).trip_topics()
     with replay(spark) as job:
         catalog = Catalog(spark, "strict_trips", job.path("database"))
-        cascade.start_strict_cascade(job, topics, job.path("topics"), catalog, job.path("quarantine"))
+        cascade.start_strict_cascade(
+            job, topics, job.path("topics"), catalog, job.path("quarantine")
+        )
     return catalog.read(cascade.TOP_TABLE).select(*TOP_SCHEMA)
 
 

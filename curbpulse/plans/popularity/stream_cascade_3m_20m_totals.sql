@@ -4,7 +4,8 @@ WITH placed AS (
         time_bucket(INTERVAL 20 MINUTE, short_start + INTERVAL 3 MINUTE) AS long_start
     FROM trip_messages
 )
-SELECT 'popular' AS stage, short_start AS window_start, short_start + INTERVAL 3 MINUTE AS window_end,
+SELECT 'popular' AS stage,
+    short_start AS window_start, short_start + INTERVAL 3 MINUTE AS window_end,
     pickup_location_id, count(*) AS pickup_count
 FROM placed GROUP BY ALL
 UNION ALL

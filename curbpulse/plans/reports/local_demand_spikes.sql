@@ -13,6 +13,6 @@ compared AS (
     FROM hours
 )
 SELECT *,
-    sqrt(abs(2 * (pickup_count * (ln(pickup_count / expected_count) - 1) + expected_count))) AS score
+    sqrt(2 * abs(pickup_count * (ln(pickup_count / expected_count) - 1) + expected_count)) AS score
 FROM compared
 WHERE pickup_count > expected_count AND score >= 4

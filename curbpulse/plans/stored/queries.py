@@ -22,7 +22,7 @@ from curbpulse.streaming.job import replay
 def stream_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the feeds to clean topics without redelivered and resent messages."""
     with replay(spark) as job:
-        clean = {feed: RecordedTopic(spark, job.path(f"clean-{feed.topic}")) for feed in FEEDS}
+        clean = {f: RecordedTopic(spark, job.path(f"clean-{f.topic}")).create() for f in FEEDS}
         start_distinct_trips(job, TripTables(spark, data_dir).trip_topics(), clean)
     trips = decode(read_feeds(clean), TRIP_SCHEMA)
     return trips.select("feed", "payload", *TRIP_SCHEMA, "msg_offset")

@@ -26,7 +26,8 @@ def corrected_counts(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
         F.expr(f"sum(IF({LOCATION} IS NULL, 0, trips)) AS located"),
         F.expr(f"sum(IF({LOCATION} IS NULL, trips, 0)) AS unlocated"),
     )
-    stray_rate = F.expr("try_divide(sum(IF(located = 0, unlocated, 0)), sum(located)) AS stray_rate")
+    strays = F.expr("sum(IF(located = 0, unlocated, 0))")
+    stray_rate = F.try_divide(strays, F.sum("located")).alias("stray_rate")
     return (
         cells.where(F.col(LOCATION).isNotNull())
         .join(bases, ["feed", "base"])

@@ -82,12 +82,13 @@ def outages(
     arrival, resumed, silent = F.col("arrived_at"), F.col("resumed_at"), F.col("silent_from")
     order = Window.partitionBy("feed").orderBy(resumed)
     burst_end = resumed + F.lit(burst)
+    burst_slots = F.sequence(slot_of(resumed, burst), slot_of(burst_end, burst))
     gaps = stored(
         records.groupBy("feed", slot_of(arrival, silence))
         .agg(F.min(arrival).alias("resumed_at"), F.max(arrival).alias("last"))
         .select("feed", F.lag("last").over(order).alias("silent_from"), resumed)
         .where(resumed - silent > F.lit(silence))
-        .withColumn("slot", F.explode(F.sequence(slot_of(resumed, burst), slot_of(burst_end, burst))))
+        .withColumn("slot", F.explode(burst_slots))
     )
     return (
         records.withColumn("slot", slot_of(arrival, burst))

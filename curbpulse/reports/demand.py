@@ -61,7 +61,7 @@ def subtotals(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def weekly_profile(trips: DataFrame) -> DataFrame:
-    """Each location's ``share`` of pickups by weekday and hour, and its ``lift`` over the city's."""
+    """Each location's ``share`` of pickups by weekday and hour, and its ``lift`` over the city."""
     slot = ["weekday", "hour_of_day"]
     counts = trips.groupBy(
         LOCATION,
@@ -110,6 +110,7 @@ def hourly_counts(trips: DataFrame, origin: datetime, first: int, last: int) ->
 def hourly_series(trips: DataFrame, start: datetime, hours: int) -> DataFrame:
     """Each location's pickups per hour, without gaps, with the trailing day and the week before."""
     order = Window.partitionBy(LOCATION).orderBy("hour")
+    last_day = order.rowsBetween(1 - DAY_HOURS, 0)
     return (
         hourly_counts(trips, start, -WEEK_HOURS, hours - 1)
         .select(
@@ -117,7 +118,7 @@ def hourly_series(trips: DataFrame, start: datetime, hours: int) -> DataFrame:
             "hour",
             slot_start(F.col("hour"), HOUR, start).alias("hour_start"),
             "pickup_count",
-            F.sum("pickup_count").over(order.rowsBetween(1 - DAY_HOURS, 0)).alias("trailing_day_count"),
+            F.sum("pickup_count").over(last_day).alias("trailing_day_count"),
             F.lag("pickup_count", WEEK_HOURS).over(order).alias("week_before_count"),
         )
         .where(F.col("hour") >= 0)

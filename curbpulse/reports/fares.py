@@ -40,7 +40,8 @@ def fares_by_location(trips: DataFrame) -> DataFrame:
         F.sum("fares").alias("fare_total"),
         (F.sum("card_tips") / F.sum("card_fares")).alias("card_tip_rate"),
     )
-    return totals.join(values_at(rates, [LOCATION], "fare_per_mile", block, middle), LOCATION).select(
+    medians = values_at(rates, [LOCATION], "fare_per_mile", block, middle)
+    return totals.join(medians, LOCATION).select(
         LOCATION,
         F.col(GROUP_SIZE).alias("trip_count"),
         "fare_total",

@@ -59,7 +59,7 @@ def peak_in_progress(trips: DataFrame) -> DataFrame:
     seconds = (
         _trip_ends(trips)
         .groupBy("feed", slot_of(F.col("time"), SECOND).alias("second"))
-        .agg(F.count_if("is_pickup").alias("pickups"), F.count_if(~F.col("is_pickup")).alias("ends"))
+        .agg(F.expr("count_if(is_pickup) AS pickups"), F.expr("count_if(NOT is_pickup) AS ends"))
     )
     change = F.col("pickups") - F.col("ends")
     best = F.max_by(second, F.struct("running_total", (-second).alias("earliness")))
@@ -94,7 +94,7 @@ def flow_rank(trips: DataFrame) -> DataFrame:
 
 
 def service_areas(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Sets of locations that mostly exchange trips with each other, found by mending the districts."""
+    """Sets of locations that mostly exchange trips with each other, starting from the districts."""
     districts = zones.select(F.col("location_id").alias("node"), F.col("district").alias("seed"))
     areas = find_communities(routes(trips).toDF("source", "target", "weight"), districts)
     return areas.toDF("location_id", "trip_count", "community_id", "modularity")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbpulse.feeds import Feed
@@ -102,7 +102,7 @@ def _suspects(rows: DataFrame, feed: Feed, hot_size: int) -> DataFrame:
     """``row_no`` and ``fields`` of the rows that share their hash with another one.
 
     The rows of the hottest hashes are sure to match, so they take a salt for their key instead and
-    are spread over many tasks. Any other hash has a small share of the rows, or at most ``hot_size``.
+    are spread over many tasks. Any other hash has a tiny share of the rows, or up to ``hot_size``.
     """
     texts = ", ".join(map(csv_values.or_empty, feed.columns))
     hashed, key = rows.selectExpr("*", f"xxhash64({texts}) AS key"), F.col("key")

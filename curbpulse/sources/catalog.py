@@ -43,7 +43,7 @@ class Catalog:
     def declare_topic(
         self, name: str, topic: Topic, schema: Schema, policy: Policy = Policy.LENIENT
     ) -> None:
-        """Declare ``name`` as the topic's decoded messages, and ``<name>_records`` as its source."""
+        """Declare ``name`` as the topic's decoded messages, read from ``<name>_records``."""
         view, source = self.full_name(name), self.full_name(f"{name}_records")
         self.spark.sql(f"DROP VIEW IF EXISTS {view}")
         self._declare(source, topic.source_schema, topic.source_format, topic.source_options())

@@ -40,7 +40,7 @@ class TripTables:
         return self._stream(f"{feed.name}_tripdata", raw_schema(feed), pace)
 
     def feed_trips(self, feed: Feed, *keep: str) -> DataFrame:
-        """A feed's accepted rows as typed trips, with ``row_no`` and the raw columns in ``keep``."""
+        """A feed's accepted rows as typed trips, with ``row_no`` and the raw columns ``keep``."""
         return typed_trips(self.raw_rows(feed), feed, "row_no", *keep)
 
     def trips(self) -> DataFrame:

@@ -10,7 +10,7 @@ import json
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import ClassVar
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,10 +44,6 @@ class Topic(ABC):
     def source_options(self) -> dict[str, str]:
         """The options that point the data source at this topic."""
 
-    @abstractmethod
-    def create(self) -> None:
-        """Create the topic if it is missing. An existing one keeps its records."""
-
     @abstractmethod
     def append(self, records: DataFrame, label: str) -> None:
         """Add one batch of records. ``label`` is the same whenever that batch is repeated."""
@@ -83,10 +79,10 @@ class FileTopic(Topic):
         path = SharedPath(self.spark, self.path).absolute()
         return {"path": path.uri, "recursiveFileLookup": "true"}
 
-    def create(self) -> None:
-        folder = SharedPath(self.spark, self.path)
-        if not folder.exists():
-            folder.make_folder()
+    def create(self) -> Self:
+        """Create the topic if it is missing. An existing one keeps its records."""
+        SharedPath(self.spark, self.path).make_folder()
+        return self
 
     def append(self, records: DataFrame, label: str) -> None:
         write_segment(records.select(*self.stored_columns), self.path, label, self.source_format)
@@ -125,7 +121,8 @@ class RecordedTopic(FileTopic):
 class KafkaTopic(Topic):
     """A topic on a Kafka cluster. Needs Spark's Kafka connector, which delivers at least once.
 
-    The high bits of ``msg_offset`` hold the partition, which makes it unique in the whole topic.
+    The broker creates it on first use. The high bits of ``msg_offset`` hold the partition, which
+    makes it unique in the whole topic.
     """
 
     servers: str
@@ -156,9 +153,6 @@ class KafkaTopic(Topic):
             "topic": self.name,
         }
 
-    def create(self) -> None:
-        """Left to the broker, which creates a topic on first use unless told not to."""
-
     def append(self, records: DataFrame, label: str) -> None:
         messages = records.select(F.col("payload").alias("value"))
         messages.write.format("kafka").options(**self.sink_options()).save()
@@ -168,10 +162,13 @@ class KafkaTopic(Topic):
 
 
 def open_topic(spark: SparkSession, address: str, name: str) -> Topic:
-    """The named topic at an address: ``kafka://host:port``, or a folder of JSON-lines topics."""
+    """The named topic, created if it is missing.
+
+    The address is ``kafka://host:port``, or a folder of JSON-lines topics.
+    """
     if address.startswith(KAFKA_SCHEME):
         return KafkaTopic(spark, address.removeprefix(KAFKA_SCHEME), name)
-    return JsonLinesTopic(spark, f"{address.rstrip('/')}/{name}")
+    return JsonLinesTopic(spark, f"{address.rstrip('/')}/{name}").create()
 
 
 def open_trip_topics(spark: SparkSession, address: str) -> dict[Feed, Topic]:

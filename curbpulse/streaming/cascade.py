@@ -23,6 +23,7 @@ from curbpulse.streaming import popularity
 from curbpulse.streaming.job import StreamJob
 from curbpulse.streaming.popularity import Totals, TripTopics, to_topic
 
+DERIVED_SCHEMAS = {POPULAR_TOPIC: POPULAR_SCHEMA, TOP_TOPIC: TOP_SCHEMA}
 POPULAR_TABLE = table_name(POPULAR_TOPIC)
 TOP_TABLE = table_name(TOP_TOPIC)
 
@@ -72,12 +73,10 @@ def start_strict_cascade(
 
 
 def declare_tables(catalog: Catalog, topics: TripTopics, address: str, policy: Policy) -> None:
-    """Declare afresh the trip topics, read under ``policy``, and the derived ones at ``address``."""
+    """Declare the trip topics, read under ``policy``, and the derived ones at ``address``."""
     catalog.declare_feeds(topics, policy)
-    for name, schema in {POPULAR_TOPIC: POPULAR_SCHEMA, TOP_TOPIC: TOP_SCHEMA}.items():
-        topic = open_topic(catalog.spark, address, name)
-        topic.create()
-        catalog.declare_topic(table_name(name), topic, schema)
+    for name, schema in DERIVED_SCHEMAS.items():
+        catalog.declare_topic(table_name(name), open_topic(catalog.spark, address, name), schema)
 
 
 def _start_levels(

@@ -1,7 +1,7 @@
 """Clocks decide which window a streamed row falls in, and when that window is finished.
 
 Spark closes a window when the watermark passes it, and the watermark only moves with rows. So each
-clock mixes rows of its own into the stream, *ticks*, which the window operators do not count.
+clock sends rows of its own past the watermark, *ticks*, and removes them right behind it.
 """
 
 from __future__ import annotations
@@ -9,17 +9,16 @@ from __future__ import annotations
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from curbpulse.functions.times import interval_text
 from curbpulse.operators.combine import union_all
-from curbpulse.operators.windows import CLOCK, at_instant, timed
+from curbpulse.operators.windows import CLOCK, timed
 from curbpulse.storage import SharedPath
 
 _END_OF_TIME = "+10001-01-01T00:00:00Z"
@@ -56,12 +55,12 @@ class ArrivalClock(Clock):
 
     def stamp(self, streams: Iterable[DataFrame], time: str = "arrived_at") -> DataFrame:
         lines = self._ticks.spark.readStream.text(self._ticks.uri)
-        ticks = lines.select(F.col("value").cast("timestamp").alias(CLOCK))
+        ticks = _as_ticks(lines, F.col("value").cast("timestamp"))
         feeds = [timed(stream, time) for stream in streams]
         if self._lateness is None:
-            return union_all([ticks.withWatermark(CLOCK, "0 seconds"), *feeds])
+            return _without_ticks([ticks.withWatermark(CLOCK, "0 seconds"), *feeds])
         delay = interval_text(self._lateness)
-        return union_all(union_all([feed, ticks]).withWatermark(CLOCK, delay) for feed in feeds)
+        return _without_ticks(union_all([f, ticks]).withWatermark(CLOCK, delay) for f in feeds)
 
     def announce_end(self) -> None:
         """Close all windows after the next micro-batch. Any later row would be late."""
@@ -76,7 +75,6 @@ class ArrivalClock(Clock):
         self.catch_up(query)
 
 
-@dataclass(frozen=True)
 class WallClock(Clock):
     """Windows follow the real time of the micro-batch that reads a row, so no row is ever late.
 
@@ -84,22 +82,22 @@ class WallClock(Clock):
     between micro-batches well below the window ``length``.
     """
 
-    spark: SparkSession
-    length: timedelta
+    def __init__(self, spark: SparkSession, length: timedelta) -> None:
+        beats = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+        self._ticks = _as_ticks(beats, F.now())
+        self._length = length
 
     def stamp(self, streams: Iterable[DataFrame], time: str = "arrived_at") -> DataFrame:
-        beats = self.spark.readStream.format("rate-micro-batch")
-        ticks = beats.load(rowsPerBatch=1, numPartitions=1).select(F.now().alias(CLOCK))
-        rows = at_instant(union_all(streams), F.now())
-        return union_all([rows, ticks]).withWatermark(CLOCK, "0 seconds")
+        rows = union_all(streams).withColumn(CLOCK, F.now())
+        return _without_ticks([union_all([rows, self._ticks]).withWatermark(CLOCK, "0 seconds")])
 
     def catch_up(self, query: StreamingQuery) -> None:
         self._next_idle_time(query)
 
     def close_windows(self, query: StreamingQuery) -> None:
         idle = self._next_idle_time(query)
-        window_end = idle + (datetime.fromtimestamp(0, UTC) - idle) % self.length
-        _await_batch(query, lambda b: datetime.fromisoformat(b.eventTime["watermark"]) >= window_end)
+        end = idle + (datetime.fromtimestamp(0, UTC) - idle) % self._length
+        _await_batch(query, lambda b: datetime.fromisoformat(b.eventTime["watermark"]) >= end)
 
     @staticmethod
     def _next_idle_time(query: StreamingQuery) -> datetime:
@@ -116,6 +114,16 @@ class WallClock(Clock):
         return datetime.fromisoformat(_await_batch(query, is_idle).timestamp)
 
 
+def _as_ticks(rows: DataFrame, instant: Column) -> DataFrame:
+    return rows.select(instant.alias(CLOCK), F.lit(True).alias("is_tick"))
+
+
+def _without_ticks(streams: Iterable[DataFrame]) -> DataFrame:
+    # Spark would push a plain filter in front of the watermark, which then would never see a tick.
+    # It moves no filter that depends on the partition, nor any later filter past such a one.
+    return union_all(streams).where("is_tick IS NULL OR spark_partition_id() < 0").drop("is_tick")
+
+
 def _await_batch(
     query: StreamingQuery, is_wanted: Callable[[StreamingQueryProgress], bool]
 ) -> StreamingQueryProgress:

@@ -38,7 +38,6 @@ def start_distinct_trips(
     ]
     for feed, topic in topics.items():
         clean = clean_topics[feed]
-        clean.create()
         unseen = first_occurrences(topic.read_stream(job.pace), ["payload"], *first_copy)
         stage = f"distinct-{feed.name}"
         job.start(stage, decode(unseen, {}), clean.append, mode="update", large_state=True)

@@ -6,7 +6,7 @@ table is the state, so no watermark is needed and nothing is ever dropped as lat
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -64,7 +64,9 @@ def start_pickup_hours(
     return table
 
 
-def start_count_merge(job: StreamJob, counts: Topic, path: str, quarantine: str) -> PartitionedTable:
+def start_count_merge(
+    job: StreamJob, counts: Topic, path: str, quarantine: str
+) -> PartitionedTable:
     """Add up the counts of several senders by window and location, taking each offset once.
 
     Records without both window bounds and a count go to the ``quarantine`` folder.

@@ -13,7 +13,7 @@ from curbpulse.functions import csv_values
 from curbpulse.functions.times import interval_text
 from curbpulse.operators.combine import with_feed
 from curbpulse.operators.messages import LOCATION_SCHEMA, decode, examine, feed_schema
-from curbpulse.operators.windows import CLOCK, IS_RECORD, LOCATION, bounds, tumble
+from curbpulse.operators.windows import CLOCK, LOCATION, bounds, tumble
 from curbpulse.sinks.segments import Segments
 from curbpulse.sinks.snapshots import Snapshots
 from curbpulse.sources.topics import Topic
@@ -78,7 +78,9 @@ def start_topic_health(
     return job.append_to("health", health, folder, large_state=True)
 
 
-def start_feed_shares(job: StreamJob, topics: TripTopics, length: timedelta, folder: str) -> Segments:
+def start_feed_shares(
+    job: StreamJob, topics: TripTopics, length: timedelta, folder: str
+) -> Segments:
     """Per window and location: each feed's pickups, and the street taxis' share of them."""
     streams = trip_streams(job, topics, LOCATION_SCHEMA)
     trips = job.clock("shares", length).stamp(with_feed(s, feed) for feed, s in streams.items())
@@ -101,7 +103,8 @@ def start_district_counts(
     Trips are counted per location first. So only counts are joined with the zones, and distinct
     locations need no distinct aggregate, which streams lack.
     """
-    trips = job.clock("districts", length).stamp(trip_streams(job, topics, LOCATION_SCHEMA).values())
+    streams = trip_streams(job, topics, LOCATION_SCHEMA).values()
+    trips = job.clock("districts", length).stamp(streams)
     districts = (
         tumble(trips, length, [LOCATION])
         .join(zones, F.col(LOCATION) == F.col("location_id"), "left")
@@ -129,9 +132,8 @@ def start_base_sessions(job: StreamJob, fhv: Topic, max_pause: timedelta, folder
         .agg(
             F.min("arrived_at").alias("first_arrived_at"),
             F.max("arrived_at").alias("last_arrived_at"),
-            F.count(IS_RECORD).alias("trip_count"),
+            F.count("*").alias("trip_count"),
         )
-        .where(F.col("trip_count") > 0)
         .drop("session_window")
     )
     return job.append_to("sessions", sessions, folder, large_state=True)

@@ -1,4 +1,4 @@
-"""Live pickup counts per location: the stages of the cascade, and other views of the same counts."""
+"""Live pickup counts per location: the stages of the cascade, and other views of these counts."""
 
 from __future__ import annotations
 
@@ -40,7 +40,6 @@ FEED_TOTALS_SCHEMA = "feed STRING, pickup_location_id INT, start_offset BIGINT,
 
 def to_topic(topic: Topic) -> BatchWriter:
     """A writer that appends each row to the topic as one JSON message."""
-    topic.create()
     return lambda rows, label: topic.append(encode(rows), label)
 
 
@@ -58,7 +57,7 @@ def start_pickup_counts(
     write: BatchWriter,
     policy: Policy = Policy.LENIENT,
 ) -> None:
-    """Count the feeds' trips per window and location; write each count once, as its window closes."""
+    """Count the feeds' trips per window and location; write each count as its window closes."""
     schema = LOCATION_SCHEMA if policy is Policy.LENIENT else TRIP_SCHEMA
     trips = job.clock("counts", length).stamp(trip_streams(job, topics, schema, policy).values())
     job.start("counts", windows.count_pickups(trips, length), write)
@@ -71,7 +70,9 @@ def start_count_sums(job: StreamJob, counts: Topic, length: timedelta, write: Ba
     job.start("sums", windows.sum_counts(timed, length), write)
 
 
-def start_emitted_sums(job: StreamJob, counts: Topic, length: timedelta, write: BatchWriter) -> None:
+def start_emitted_sums(
+    job: StreamJob, counts: Topic, length: timedelta, write: BatchWriter
+) -> None:
     """Sum the counts that this job writes to a topic, per location and window of their emission.
 
     A count is emitted when its own window ends, so [12:50, 13:00) belongs to the hour from 13:00.
@@ -159,7 +160,7 @@ def start_surge_alerts(
     factor: int = 3,
     min_pickups: int = 3,
 ) -> Segments:
-    """Alert on windows with ``factor`` times a location's mean over the ``history`` windows before."""
+    """Alert on windows with ``factor`` times a location's mean in the last ``history`` windows."""
     streams = trip_streams(job, topics, LOCATION_SCHEMA).values()
     trips = job.clock("surges", length).stamp(s.where(F.col(LOCATION).isNotNull()) for s in streams)
     count = F.col("pickup_count")
@@ -194,7 +195,7 @@ def start_event_time_counts(
 
 
 def earliest_retained_offsets(records: DataFrame, retention: timedelta) -> dict[str, int]:
-    """Per feed, the smallest offset that arrived at most ``retention`` before the latest arrival."""
+    """Per feed, the smallest offset that arrived at most ``retention`` before its last arrival."""
     latest = records.groupBy("feed").agg(F.max("arrived_at").cast("string")).collect()
     is_retained = F.lit(False)
     for feed, last_arrival in latest:

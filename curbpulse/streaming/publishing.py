@@ -32,7 +32,6 @@ def start_publishing(
     """
     ledger = Segments(job.spark, ledger_folder, LEDGER_SCHEMA)
     for feed, rows in streams.items():
-        topics[feed].create()
         write = _publisher(feed, topics[feed], f"{quarantine}/{feed.name}", ledger)
         job.start(f"publish-{feed.name}", rows, write)
     return ledger

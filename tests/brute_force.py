@@ -65,7 +65,9 @@ def page_rank(weights: np.ndarray, damping: float = 0.85) -> np.ndarray:
     return np.linalg.solve(np.eye(count) - damping * moves.T, np.full(count, (1 - damping) / count))
 
 
-def assert_good_split(links: np.ndarray, labels: np.ndarray, claimed: float, seeds: np.ndarray) -> None:
+def assert_good_split(
+    links: np.ndarray, labels: np.ndarray, claimed: float, seeds: np.ndarray
+) -> None:
     """The modularity is as claimed, beats the seeds', and no single move or merge adds much."""
     total, degrees = links.sum(), links.sum(axis=1)
     surplus = (links - np.outer(degrees, degrees) / total) / total
@@ -94,10 +96,11 @@ def check_trip_file_headers(result: pa.Table, data_dir: str) -> None:
 
 @check
 def read_trip_files(result: pa.Table, data_dir: str) -> None:
+    fields = (LOCATION, "pickup_datetime", "dropoff_datetime")
     assert bag(result) == bag(
-        (file["delivery_id"], file["feed"], t[LOCATION], t["pickup_datetime"], t["dropoff_datetime"])
+        (file["delivery_id"], file["feed"], *(trip[field] for field in fields))
         for file, _, trips in _deliveries(data_dir)
-        for t in trips or []
+        for trip in trips or []
     )
 
 
@@ -139,7 +142,8 @@ def approx_distinct_bases(result: pa.Table, data_dir: str) -> None:
     sql = """
         SELECT pickup_location_id, pickup_date, count(*) AS trip_count,
             count(DISTINCT base_code) AS bases
-        FROM typed_trips WHERE base_code NOTNULL GROUP BY pickup_location_id, ROLLUP (pickup_date)"""
+        FROM typed_trips WHERE base_code NOTNULL
+        GROUP BY pickup_location_id, ROLLUP (pickup_date)"""
     rows = _beside(result, sql, data_dir, [LOCATION, "pickup_date", "trip_count"])
     assert ((rows.base_estimate - rows.bases).abs() <= 0.05 * rows.bases).all()
 
@@ -147,13 +151,15 @@ def approx_distinct_bases(result: pa.Table, data_dir: str) -> None:
 @check
 def approx_duration_quantiles(result: pa.Table, data_dir: str) -> None:
     sql = """
-        SELECT feed, pickup_location_id, count(*) AS trip_count, list_sort(list(duration)) AS seconds
+        SELECT feed, pickup_location_id, count(*) AS trip_count,
+            list_sort(list(duration)) AS seconds
         FROM typed_trips WHERE duration > 0 GROUP BY ALL"""
     for row in _beside(result, sql, data_dir, ["feed", LOCATION, "trip_count"]).itertuples():
         for percent in (50, 90, 95):
             low = max(1, (percent - 1) * row.trip_count // 100)
             high = math.ceil((percent + 1) * row.trip_count / 100)
-            assert row.seconds[low - 1] <= getattr(row, f"p{percent}_seconds") <= row.seconds[high - 1]
+            estimate = getattr(row, f"p{percent}_seconds")
+            assert row.seconds[low - 1] <= estimate <= row.seconds[high - 1]
 
 
 @check
@@ -214,7 +220,8 @@ def fit_fare_model(result: pa.Table, data_dir: str) -> None:
         prices, _, rank, _ = np.linalg.lstsq(trips[:, :3], trips[:, 3])
         rmse = np.sqrt(np.mean((trips[:, :3] @ prices - trips[:, 3]) ** 2))
         expected = [*prices, rmse] if rank == 3 and len(trips) >= 30 else [np.nan] * 4
-        assert_allclose([row.base_fare, row.per_mile, row.per_minute, row.rmse], expected, atol=1e-6)
+        fitted = [row.base_fare, row.per_mile, row.per_minute, row.rmse]
+        assert_allclose(fitted, expected, atol=1e-6)
 
 
 @check
@@ -226,8 +233,11 @@ def forecast_hourly_pickups(result: pa.Table, data_dir: str) -> None:
             FROM typed_trips GROUP BY ALL
         )
         SELECT pickup_location_id, hour_start, coalesce(trips, 0) AS actual_count
-        FROM (SELECT DISTINCT pickup_location_id FROM seen WHERE hour_start < '2024-02-26')
-        CROSS JOIN range(TIMESTAMP '2024-02-26', '2024-03-04', INTERVAL 1 HOUR) AS hours (hour_start)
+        FROM (
+            SELECT pickup_location_id,
+                unnest(range(DATE '2024-02-26', DATE '2024-03-04', INTERVAL 1 HOUR)) AS hour_start
+            FROM (SELECT DISTINCT pickup_location_id FROM seen WHERE hour_start < '2024-02-26')
+        )
         LEFT JOIN seen USING (pickup_location_id, hour_start)"""
     rows = _beside(result, sql, data_dir, [LOCATION, "hour_start", "actual_count"])
     assert rows.forecast.between(0, np.inf, inclusive="left").all()

@@ -245,7 +245,7 @@ def _odd_count_records() -> list[dict]:
 
 def _odd_deliveries() -> list[dict]:
     backwards = [",".join(line.split(",")[::-1]) for line in (FHV_HEADER, FHV_LINE)]
-    quoted = [",".join(f'"{field}"' for field in line.split(",")) for line in (FHV_HEADER, FHV_LINE)]
+    quoted = ['"' + line.replace(",", '","') + '"' for line in (FHV_HEADER, FHV_LINE)]
     awkward = FHV_LINE.replace("B1", '"a,""b""\r\nc"')
     contents = [
         "",

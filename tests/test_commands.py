@@ -9,7 +9,10 @@ import pytest
 
 from curbpulse.commands.main import main
 from curbpulse.feeds import FHV, GREEN
+from curbpulse.functions.times import HOUR
+from curbpulse.operators.messages import POPULAR_SCHEMA, decode
 from curbpulse.plans.listing import all_queries
+from curbpulse.sources.topics import open_topic
 from curbpulse.streaming.job import StreamJob
 from tests.brute_force import verify
 from tests.tables import fhv_row, green_row, numbered, write_csv
@@ -49,8 +52,30 @@ def test_lost_rows_are_republished_once(run, add_rows, tmp_path):
     assert "|[7, 9]|" in run(f"sql {topics} '{listed}'")
 
 
-def test_a_ready_made_query_is_listed_and_written(spark, run, odd_dir, tmp_path):
-    assert [line.split(":")[0] for line in run("queries")] == list(all_queries())
+@pytest.mark.parametrize("clock", ["arrival", "wall"])
+def test_a_streaming_statement_closes_its_windows_despite_a_filter(spark, run, tmp_path, clock):
+    fhv = write_csv(tmp_path / "fhv/a.csv.gz", FHV.header, [fhv_row(), fhv_row(pulocationid="9")])
+    green = write_csv(tmp_path / "green/a.csv.gz", GREEN.header, [green_row()])
+    run(f"publish --fhv {fhv} --green {green} --topics {tmp_path} --strict")
+    statement = """
+        SELECT window.start AS window_start, count(*) AS pickup_count
+        FROM (TABLE fhv_trips UNION ALL TABLE green_trips)
+        WHERE pickup_location_id = 7 GROUP BY window(clock, '1 second')"""
+    job = f"--job {tmp_path}/job --interval 0s --clock {clock} --window 1s --until closed"
+    run(f'insert --topics {tmp_path} {job} sevens "{statement}"')
+    counts = decode(open_topic(spark, str(tmp_path), "sevens").read(), POPULAR_SCHEMA).collect()
+    assert sum(row.pickup_count for row in counts) == 2
+    assert all(abs(row.arrived_at - row.window_start) < HOUR for row in counts)
+
+
+def test_the_help_lists_every_ready_made_query(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    listed = {line.split(":")[0] for line in capsys.readouterr().out.splitlines()}
+    assert listed >= set(all_queries())
+
+
+def test_a_ready_made_query_is_written(spark, run, odd_dir, tmp_path):
     run(f"query top_destinations --tables {odd_dir} --output {tmp_path}/out")
     verify("top_destinations", spark.read.parquet(f"{tmp_path}/out").toArrow(), odd_dir)
 
@@ -92,7 +117,9 @@ def test_a_streaming_command_starts_its_stages(run, odd_dir, tmp_path, monkeypat
     assert start.called and all(call.args[1].isStreaming for call in start.call_args_list)
 
 
-@pytest.mark.parametrize("line", ["publish --topics t --strict", "counts --topics t --job j --window 3"])
+@pytest.mark.parametrize(
+    "line", ["publish --topics t --strict", "counts --topics t --job j --window 3"]
+)
 def test_incomplete_arguments_are_refused(run, line):
     with pytest.raises(SystemExit):
         run(line)

@@ -70,13 +70,15 @@ def test_predicted_durations_beat_the_median(spark, data_dir, trips):
 def test_tip_probabilities_rank_riders_and_are_calibrated(spark, data_dir):
     rows = queries.predict_card_tipping(spark, data_dir).toArrow().to_pandas()
     tippers, others = rows.tipped.sum(), (~rows.tipped).sum()
-    area_under_curve = (rows.tip_probability.rank()[rows.tipped].mean() - (tippers + 1) / 2) / others
+    mean_rank = rows.tip_probability.rank()[rows.tipped].mean()
+    area_under_curve = (mean_rank - (tippers + 1) / 2) / others
     assert area_under_curve >= 0.63
     assert abs(rows.tip_probability.mean() - rows.tipped.mean()) <= 0.05
 
 
 def test_test_trips_get_an_answer_even_without_training_trips(spark, add_rows):
-    folder = add_rows(fhv_tripdata=numbered([fhv_row()]), green_tripdata=numbered([green_row()])).folder
+    fhv, green = numbered([fhv_row()]), numbered([green_row()])
+    folder = add_rows(fhv_tripdata=fhv, green_tripdata=green).folder
     assert queries.impute_pickup_locations(spark, folder).collect() == [(0, 7, None)]
     assert queries.predict_card_tipping(spark, folder).collect() == [(0, True, 0.5)]
     assert queries.predict_trip_duration(spark, folder).where("predicted_seconds > 0").count() == 2

@@ -37,7 +37,8 @@ def test_a_window_includes_its_start_and_excludes_its_end(spark):
 
 
 def test_a_count_is_summed_in_the_window_in_which_it_ends(spark):
-    counts = windows.count_pickups(pickups(spark, (at(17), 7), (at(19), 7), (at(58), 7)), 3 * MINUTE)
+    trips = pickups(spark, (at(17), 7), (at(19), 7), (at(58), 7))
+    counts = windows.count_pickups(trips, 3 * MINUTE)
     assert bag(windows.sum_counts(windows.timed(counts, "window_end"), 20 * MINUTE)) == bag(
         [(7, 1, at(0), at(20)), (7, 1, at(20), at(40)), (7, 1, at(60), at(80))]
     )

@@ -48,7 +48,8 @@ def test_rows_are_published_skipped_or_quarantined_whatever_the_column_order(spa
             "affiliated_num": "",
         }
     ]
-    bad = read_folder(spark, tmp_path / "bad").select("pulocationid", "bad_field", "bad_field_count")
+    columns = ("pulocationid", "bad_field", "bad_field_count")
+    bad = read_folder(spark, tmp_path / "bad").select(*columns)
     assert bag(bad) == bag([(" ", "dropoff_datetime", 2)])
 
 
@@ -64,7 +65,8 @@ def test_a_green_message_has_typed_fields_in_order(spark, tmp_path):
 
 
 def test_strict_mode_fails_on_a_rejected_row_and_publishes_nothing(spark, tmp_path):
-    files = write_csv(tmp_path / "in/a.csv.gz", FHV.header, [fhv_row(), fhv_row(pulocationid="7.0")])
+    rows = [fhv_row(), fhv_row(pulocationid="7.0")]
+    files = write_csv(tmp_path / "in/a.csv.gz", FHV.header, rows)
     with pytest.raises(PySparkException, match="rejected fhv row.*7.0"):
         publish_files(spark, FHV, files, str(tmp_path), quarantine=None)
     assert messages(spark, tmp_path, FHV) == []
@@ -112,7 +114,8 @@ def test_unusable_deliveries_and_rejected_records_are_set_aside(spark, add_rows,
     assert screen_deliveries(deliveries, str(tmp_path), "a").count() == 1
     unusable = read_folder(spark, tmp_path / "unusable").select("delivery_id", "reason")
     assert bag(unusable) == bag([(3, "header lacks PUlocationID"), (6, "unknown feed")])
-    rejected = read_folder(spark, tmp_path / "rejected").select("delivery_id", "record_no", "record")
+    columns = ("delivery_id", "record_no", "record")
+    rejected = read_folder(spark, tmp_path / "rejected").select(*columns)
     assert bag(rejected) == bag([(0, 2, FHV_HEADER)])
 
 

@@ -42,6 +42,14 @@ def forget_last_commits(jobs: Path) -> None:
             (commits / name).unlink(missing_ok=True)
 
 
+def pause(job: StreamJob) -> None:
+    """Let the job write what it can. On the wall clock, that means waiting for its windows."""
+    if job.wall_clock:
+        job.finish()
+    else:
+        job.catch_up()
+
+
 def run_in(jobs: Path, ending, spark, names, data_dir):
     @contextmanager
     def resumable(session, **settings):
@@ -60,7 +68,7 @@ def restarted(request, spark, tmp_path_factory):
     names = selected_names(request)
     data, jobs = tmp_path_factory.mktemp("growing"), tmp_path_factory.mktemp("jobs")
     first, second = halves(odd_tables())
-    before = run_in(jobs, StreamJob.catch_up, spark, names, write_tables(data, first))
+    before = run_in(jobs, pause, spark, names, write_tables(data, first))
     forget_last_commits(jobs)
     after = run_in(jobs, StreamJob.finish, spark, names, write_tables(data, second))
     return before, after, str(data)

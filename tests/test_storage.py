@@ -118,7 +118,8 @@ def test_loading_again_doubles_no_trip(spark, add_rows, tmp_path):
     archive = trip_archive(spark, str(tmp_path / "archive"))
     for _ in range(2):
         load_trips(archive, tables.raw_feeds())
-    assert bag(archive.read().select("feed", "row_no")) == bag([("fhv", 0), ("fhv", 3), ("green", 0)])
+    loaded = archive.read().select("feed", "row_no")
+    assert bag(loaded) == bag([("fhv", 0), ("fhv", 3), ("green", 0)])
 
 
 def test_a_load_that_loses_rows_fails(spark, add_rows, tmp_path):

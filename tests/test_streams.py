@@ -41,7 +41,8 @@ def job(spark, tmp_path):
 
 
 def test_a_window_waits_for_the_slower_feed(job, add_rows):
-    written = start_counts(job, add_rows(fhv_messages=trips_at(0, 2000), green_messages=trips_at(1)))
+    tables = add_rows(fhv_messages=trips_at(0, 2000), green_messages=trips_at(1))
+    written = start_counts(job, tables)
     job.catch_up()
     assert written() == []
     add_rows(green_messages=trips_at(2, 3, first=10))
@@ -116,7 +117,9 @@ def test_a_wild_pickup_time_is_set_aside_and_makes_no_other_trip_late(job, add_r
     topics = add_rows(fhv_messages=wild, green_messages=wild).trip_topics()
     counts = open_topic(job.spark, job.path("topics"), "counts")
     write = popularity.to_topic(counts)
-    set_aside = popularity.start_event_time_counts(job, topics, 10 * MINUTE, write, job.path("late"))
+    set_aside = popularity.start_event_time_counts(
+        job, topics, 10 * MINUTE, write, job.path("late")
+    )
     job.catch_up()
     add_rows(fhv_messages=trips_at(110, 111, first=10))
     job.finish()
