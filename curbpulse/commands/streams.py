@@ -198,7 +198,7 @@ def merge_counts(job: StreamJob, options: Namespace) -> None:
 def merge_files(job: StreamJob, options: Namespace) -> None:
     """Keep a table of the trips in each delivered file's newest version."""
     deliveries = TripTables(job.spark, options.tables).delivery_stream(job.pace)
-    merging.start_file_merge(job, deliveries, _output(job), job.path("quarantine"))
+    merging.start_file_merge(job, deliveries, _output(job), job.path("quarantine"), options.buckets)
 
 
 def add_commands(add_parser: AddParser) -> None:
@@ -244,6 +244,7 @@ def add_commands(add_parser: AddParser) -> None:
     command("latest-pickups", latest_pickups)
     command("merge-counts", merge_counts)
     parser = _job_command(add_parser, "merge-files", merge_files)
+    parser.add_argument("--buckets", type=int, default=16, help="about one per GB of trips")
     parser.add_argument("--tables", required=True, metavar="FOLDER")
 
 
@@ -251,7 +252,7 @@ def _job_command(add_parser: AddParser, name: str, start: Start) -> ArgumentPars
     parser = add_command(add_parser, name, start)
     parser.set_defaults(run=partial(_run, start), clock="wall", lateness=duration("30m"))
     parser.add_argument("--job", required=True, metavar="FOLDER", help="for progress and output")
-    parser.add_argument("--interval", type=duration, default="10s", help="between micro-batches")
+    parser.add_argument("--interval", type=duration, help="between micro-batches; 10s in service")
     parser.add_argument("--max-files", type=int, metavar="N", help="per micro-batch and source")
     parser.add_argument("--max-records", type=int, metavar="N", help="the same for Kafka topics")
     parser.add_argument(
@@ -277,10 +278,13 @@ def _add_cascade(parser: ArgumentParser, length: str) -> None:
 
 
 def _run(start: Start, spark: SparkSession, options: Namespace) -> None:
+    interval = options.interval
+    if interval is None:
+        interval = duration("10s" if options.until == "stopped" else "0s")
     with StreamJob(
         spark,
         options.job,
-        pace=Pace(options.interval, options.max_files, options.max_records),
+        pace=Pace(interval, options.max_files, options.max_records),
         wall_clock=options.clock == "wall",
         lateness=options.lateness,
     ) as job:

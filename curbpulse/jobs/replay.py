@@ -24,7 +24,7 @@ from curbpulse.operators.messages import (
     encode,
     trip_payload,
 )
-from curbpulse.operators.ordered import running_total
+from curbpulse.operators.ordered import merge_earlier
 from curbpulse.sources.topics import RecordedTopic, Topic, open_topic
 
 _LABEL = "replay"
@@ -33,9 +33,9 @@ _LABEL = "replay"
 def paced_records(rows: DataFrame, feed: Feed, start: datetime) -> DataFrame:
     """The accepted rows as topic records in ``row_no`` order, one per second from ``start``."""
     accepted = trips.accepted_rows(trips.check_rows(rows, feed), feed)
-    numbered = running_total(accepted, [], "row_no", F.lit(1), block_bits=(13, 13))
-    offset = F.col("running_total") - 1
-    return numbered.select(
+    ones = accepted.withColumn("msg_offset", F.lit(1))
+    offset = F.zeroifnull("msg_offset")
+    return merge_earlier(ones, [], "row_no", {"msg_offset": F.sum}).select(
         offset.alias("msg_offset"),
         F.timestamp_add("SECOND", offset, time_literal(start)).alias("arrived_at"),
         trip_payload(feed),

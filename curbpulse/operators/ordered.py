@@ -9,50 +9,46 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from curbpulse.operators.combine import join_null_safe, union_all
 
 GROUP_SIZE = "group_size"
+# Levels of blocks that cover all 64 bits: no task sorts over 2 ** 17 rows, however sparse the ids.
+ANY_BIGINT = (14, 17, 17)
 
+# Columns, and for each the aggregate that combines two of its values: a sum or an extreme.
+Merges = Mapping[str, Callable[[str], Column]]
 
-def aggregate_before(
+
+def merged(rows: DataFrame, keys: Sequence[str], merges: Merges) -> DataFrame:
+    """One row per key, with the merged columns."""
+    return rows.groupBy(*keys).agg(*(merge(name).alias(name) for name, merge in merges.items()))
+
+
+def merge_earlier(
     rows: DataFrame,
     keys: Sequence[str],
     order: str,
-    value: Column,
-    combine: Callable[[Column], Column],
-    block_bits: Sequence[int],
+    merges: Merges,
+    block_bits: Sequence[int] = ANY_BIGINT,
 ) -> DataFrame:
-    """Add ``before``: the sum or extreme of ``value`` over the group's earlier rows, if any.
+    """Replace each column of ``merges`` by its aggregate over the group's earlier rows, or null.
 
     ``order`` is an integer column, unique within a group. A block spans ``2 ** block_bits[0]`` of
     its values; further entries cut the block totals into blocks in the same way.
     """
     if not block_bits:
-        in_order = Window.partitionBy(*keys).orderBy(order)
-        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-        return rows.withColumn("before", combine(value).over(earlier))
-    block, operand = f"{order}_block", F.col("operand")
-    blocked = rows.withColumns({block: F.shiftright(order, block_bits[0]), "operand": value})
-    totals = blocked.groupBy(*keys, block).agg(combine(operand).alias("operand"))
+        earlier = _up_to(-1, keys, order)
+        return rows.withColumns({name: merge(name).over(earlier) for name, merge in merges.items()})
+    block = f"{order}_block"
+    blocked = rows.withColumn(block, F.shiftright(order, block_bits[0]))
+    totals = merged(blocked, [*keys, block], merges)
     # Each block gets a row without an order, which sorts first and stands for all earlier blocks.
-    carried = aggregate_before(totals, keys, block, operand, combine, block_bits[1:])
-    seeded = union_all([blocked, carried.select(*keys, block, F.col("before").alias("operand"))])
-    return (
-        aggregate_before(seeded, [block, *keys], order, operand, combine, ())
-        .where(F.col(order).isNotNull())
-        .drop(block, "operand")
-    )
-
-
-def running_total(
-    rows: DataFrame, keys: Sequence[str], order: str, value: Column, block_bits: Sequence[int]
-) -> DataFrame:
-    """Add ``running_total``: the sum of ``value`` over the group's rows up to and with this one."""
-    summed = aggregate_before(rows, keys, order, value, F.sum, block_bits)
-    return summed.withColumn("running_total", F.zeroifnull("before") + value).drop("before")
+    seeded = union_all([blocked, merge_earlier(totals, keys, block, merges, block_bits[1:])])
+    within_blocks = merge_earlier(seeded, [block, *keys], order, merges, ())
+    return within_blocks.where(F.col(order).isNotNull()).drop(block)
 
 
 def values_at(
@@ -74,7 +70,7 @@ def values_at(
     wanted = (
         blocked.groupBy(*keys, "block")
         .agg(F.sum("count").alias("block_size"))
-        .withColumn("before_block", _cumulative(size, keys, "block") - size)
+        .withColumn("before_block", F.sum(size).over(_up_to(0, keys, "block")) - size)
         .withColumn(GROUP_SIZE, F.sum(size).over(Window.partitionBy(*keys)))
         .where(F.array_contains(F.array(*holds), True))
     )
@@ -82,9 +78,10 @@ def values_at(
         F.min(F.when(F.col("last_position") >= position, F.col(value))).alias(name)
         for name, position in positions.items()
     ]
+    in_block = F.sum("count").over(_up_to(0, [*keys, "block"], value))
     return (
         join_null_safe(blocked, wanted, [*keys, "block"])
-        .withColumn("last_position", before + _cumulative(F.col("count"), [*keys, "block"], value))
+        .withColumn("last_position", before + in_block)
         .groupBy(*keys, GROUP_SIZE)
         .agg(*picks)
     )
@@ -95,6 +92,5 @@ def percentile_position(percent: int) -> Column:
     return F.expr(f"({GROUP_SIZE} * {percent} + 99) DIV 100")
 
 
-def _cumulative(value: Column, keys: Sequence[str], order: str) -> Column:
-    frame = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return F.sum(value).over(frame)
+def _up_to(last: int, keys: Sequence[str], order: str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, last)

@@ -15,7 +15,7 @@ from curbpulse.functions import json_values
 from curbpulse.functions.times import MILLISECOND, SECOND, elapsed, slot_of, time_literal
 from curbpulse.operators.combine import join_skewed, union_all
 from curbpulse.operators.messages import POPULAR_SCHEMA, TRIP_SCHEMA, decode
-from curbpulse.operators.ordered import GROUP_SIZE, aggregate_before, percentile_position, values_at
+from curbpulse.operators.ordered import GROUP_SIZE, merge_earlier, percentile_position, values_at
 from curbpulse.storage import stored
 
 # Trips have no id, so those of one feed that agree in these fields count as alike.
@@ -23,7 +23,6 @@ IDENTITY_SCHEMA = {**TRIP_SCHEMA, "dropoff_datetime": json_values.iso_time}
 
 _ALIKE = ["feed", *IDENTITY_SCHEMA]
 _LAG_BLOCK_BITS = 16
-_OFFSET_BLOCK_BITS = (15, 15)
 
 
 def emission_delays(count_records: DataFrame) -> DataFrame:
@@ -105,8 +104,8 @@ def disorder(records: DataFrame, allowances: Sequence[timedelta]) -> DataFrame:
     These are the records that a watermark of that lateness could drop.
     """
     arrival = F.col("arrived_at")
-    distinct = records.select("feed", "msg_offset", arrival).distinct()
-    ordered = aggregate_before(distinct, ["feed"], "msg_offset", arrival, F.max, _OFFSET_BLOCK_BITS)
+    distinct = records.select("feed", "msg_offset", arrival, arrival.alias("before")).distinct()
+    ordered = merge_earlier(distinct, ["feed"], "msg_offset", {"before": F.max})
     choices = [
         F.struct(
             F.lit(allowance // SECOND).alias("lateness_seconds"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from curbpulse.functions.times import SECOND, slot_of, slot_start, start_of_hour
 from curbpulse.graphs.communities import find_communities
 from curbpulse.graphs.pagerank import page_rank
-from curbpulse.operators.ordered import running_total
+from curbpulse.operators.ordered import merge_earlier
 from curbpulse.operators.trips import duration_seconds
 from curbpulse.operators.windows import LOCATION
 
@@ -55,19 +55,21 @@ def peak_in_progress(trips: DataFrame) -> DataFrame:
 
     The number under way is the running total of pickups minus drop-offs, second by second.
     """
-    second = F.col("second")
+    second, change = F.col("second"), F.col("pickups") - F.col("ends")
+    # Block totals and seconds need the same two counts, so they share one scan and shuffle.
     seconds = (
         _trip_ends(trips)
         .groupBy("feed", slot_of(F.col("time"), SECOND).alias("second"))
         .agg(F.expr("count_if(is_pickup) AS pickups"), F.expr("count_if(NOT is_pickup) AS ends"))
+        .withColumn("before", change)
     )
-    change = F.col("pickups") - F.col("ends")
-    best = F.max_by(second, F.struct("running_total", (-second).alias("earliness")))
+    under_way = F.zeroifnull("before") + change
+    best = F.max_by(second, F.struct(under_way.alias("count"), (-second).alias("earliness")))
     return (
-        running_total(seconds, ["feed"], "second", change, block_bits=(15,))
-        .where(F.col("pickups") > 0)
+        merge_earlier(seconds, ["feed"], "second", {"before": F.sum}, block_bits=(15,))
+        .where("pickups > 0")
         .groupBy("feed", start_of_hour(slot_start(second, SECOND)).alias("hour_start"))
-        .agg(F.max("running_total").alias("peak_count"), slot_start(best, SECOND).alias("peak_at"))
+        .agg(F.max(under_way).alias("peak_count"), slot_start(best, SECOND).alias("peak_at"))
     )
 
 

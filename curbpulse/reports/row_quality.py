@@ -5,16 +5,17 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbpulse.feeds import Feed
 from curbpulse.functions import csv_values
 from curbpulse.operators.combine import union_all, union_feeds
+from curbpulse.operators.ordered import merge_earlier
 from curbpulse.operators.windows import LOCATION
 from curbpulse.storage import stored
 
-_ROW_BLOCK_BITS = 18
+_HOT_SIZE = 1000
 _SALTS = 2048
 
 
@@ -35,30 +36,17 @@ def field_profile(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     )
 
 
-def repeated_rows(feeds: Mapping[Feed, DataFrame], block_bits: int = _ROW_BLOCK_BITS) -> DataFrame:
+def repeated_rows(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     """Each raw row that repeats an earlier one, with that first row and its number as a copy.
 
-    Rows are compared field by field, null being the empty string. The copies of a row are numbered
-    within blocks of ``2 ** block_bits`` row numbers, so no task has to sort all of them.
+    Rows are compared field by field, null being the empty string.
     """
-    same, blocked = ["feed", "fields"], ["feed", "fields", "block"]
-    suspects = {feed: _suspects(rows, feed, 2**block_bits) for feed, rows in feeds.items()}
-    rows = stored(union_feeds(suspects)).withColumn("block", F.shiftright("row_no", block_bits))
-    copies, size = Window.partitionBy(*same).orderBy("block"), F.col("block_size")
-    blocks = (
-        rows.groupBy(*blocked)
-        .agg(F.count("*").alias("block_size"), F.min("row_no").alias("first_in_block"))
-        .select(
-            *blocked,
-            F.min("first_in_block").over(copies).alias("first_row_no"),
-            (F.sum(size).over(copies) - size).alias("earlier"),
-        )
-    )
-    in_block = F.row_number().over(Window.partitionBy(*blocked).orderBy("row_no"))
+    suspects = stored(union_feeds({feed: _suspects(rows, feed) for feed, rows in feeds.items()}))
+    rows = suspects.selectExpr("*", "row_no AS first_row_no", "1 AS earlier")
     return (
-        rows.join(blocks.hint("merge"), blocked)
-        .select("feed", "row_no", "first_row_no", (F.col("earlier") + in_block).alias("copy_no"))
-        .where(F.col("copy_no") > 1)
+        merge_earlier(rows, ["feed", "fields"], "row_no", {"first_row_no": F.min, "earlier": F.sum})
+        .where("earlier > 0")
+        .selectExpr("feed", "row_no", "first_row_no", "earlier + 1 AS copy_no")
     )
 
 
@@ -98,16 +86,16 @@ def _flaws(rows: DataFrame, feed: Feed) -> DataFrame:
     return counts.unpivot("count", columns, "column_name", "flaw")
 
 
-def _suspects(rows: DataFrame, feed: Feed, hot_size: int) -> DataFrame:
+def _suspects(rows: DataFrame, feed: Feed) -> DataFrame:
     """``row_no`` and ``fields`` of the rows that share their hash with another one.
 
     The rows of the hottest hashes are sure to match, so they take a salt for their key instead and
-    are spread over many tasks. Any other hash has a tiny share of the rows, or up to ``hot_size``.
+    are spread over many tasks. Any other hash has few rows, or a tiny share of them all.
     """
     texts = ", ".join(map(csv_values.or_empty, feed.columns))
     hashed, key = rows.selectExpr("*", f"xxhash64({texts}) AS key"), F.col("key")
     shared = stored(hashed.groupBy(key).count().where("count > 1"))
-    hot = shared.where(F.col("count") > hot_size).orderBy(F.desc("count")).take(_SALTS)
+    hot = shared.where(F.col("count") > _HOT_SIZE).orderBy(F.desc("count")).take(_SALTS)
     salt = F.pmod(F.xxhash64("row_no"), F.lit(_SALTS))
     return (
         hashed.withColumn("key", F.when(key.isin([row.key for row in hot]), salt).otherwise(key))

@@ -2,42 +2,50 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbpulse.feeds import Feed
+from curbpulse.operators.combine import union_all
 from curbpulse.operators.messages import decode
 from curbpulse.sources.topics import Topic
-from curbpulse.streaming.job import StreamJob
+from curbpulse.streaming.job import BatchWriter, StreamJob
 
 
-def first_occurrences(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
-    """One row per key, in the micro-batch that first sees it. Run it in ``update`` mode.
+def start_first_occurrences(
+    job: StreamJob, stage: str, rows: DataFrame, key: Column, write: BatchWriter
+) -> None:
+    """Start a stage that writes one row per key, in the micro-batch that first sees the key.
 
-    A stream's ``dropDuplicates`` sends every copy of a key to the same task. An aggregate combines
-    the copies before the shuffle, so a flood of one record costs one row per input task.
+    A stream's ``dropDuplicates`` sends every copy of a key to the same task. Aggregates combine the
+    copies before the shuffle, so a flood of one record costs one row per input task. Only the keys
+    enter the state; the rows go around it and meet their key's verdict within the micro-batch.
     """
-    return (
+    verdicts = (
         rows.withColumn("batch_time", F.now())
-        .groupBy(*keys)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"), *measures)
-        .where("is_new")
-        .drop("is_new")
+        .groupBy(key.alias("key"))
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
+    keyed = rows.select(key.alias("key"), F.struct("*").alias("row"))
+
+    def write_new(batch: DataFrame, label: str) -> None:
+        judged = batch.groupBy("key").agg(F.expr("any(is_new) AS keep"), F.expr("min(row) AS row"))
+        write(judged.where("keep").select("row.*"), label)
+
+    job.start(stage, union_all([verdicts, keyed]), write_new, mode="update", large_state=True)
 
 
 def start_distinct_trips(
     job: StreamJob, topics: Mapping[Feed, Topic], clean_topics: Mapping[Feed, Topic]
 ) -> None:
     """Copy each feed's messages to its clean topic, each distinct payload text once."""
-    first_copy = [
-        F.min("msg_offset").alias("msg_offset"),
-        F.min_by("arrived_at", "msg_offset").alias("arrived_at"),
-    ]
+    digest = F.unhex(F.sha2("payload", 256))
     for feed, topic in topics.items():
-        clean = clean_topics[feed]
-        unseen = first_occurrences(topic.read_stream(job.pace), ["payload"], *first_copy)
-        stage = f"distinct-{feed.name}"
-        job.start(stage, decode(unseen, {}), clean.append, mode="update", large_state=True)
+        records, write = topic.read_stream(job.pace), _messages_to(clean_topics[feed])
+        start_first_occurrences(job, f"distinct-{feed.name}", records, digest, write)
+
+
+def _messages_to(topic: Topic) -> BatchWriter:
+    return lambda records, label: topic.append(decode(records, {}), label)

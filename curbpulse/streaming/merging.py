@@ -6,10 +6,9 @@ table is the state, so no watermark is needed and nothing is ever dropped as lat
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbpulse.functions.times import start_of_hour
@@ -17,17 +16,16 @@ from curbpulse.jobs.quarantine import screen_deliveries
 from curbpulse.operators.combine import union_all, union_feeds
 from curbpulse.operators.deliveries import DELIVERY_COLUMNS, usable_deliveries
 from curbpulse.operators.messages import POPULAR_SCHEMA, TRIP_SCHEMA, examine
+from curbpulse.operators.ordered import Merges, merged
 from curbpulse.operators.windows import LOCATION
 from curbpulse.sinks.segments import write_segment
 from curbpulse.sinks.tables import PartitionedTable, hash_bucket
 from curbpulse.sources.topics import Topic
 from curbpulse.storage import cached
-from curbpulse.streaming.distinct import first_occurrences
+from curbpulse.streaming.distinct import start_first_occurrences
 from curbpulse.streaming.job import StreamJob
 from curbpulse.streaming.popularity import TripTopics, trip_streams
 
-Merges = Mapping[str, Callable[[str], Column]]
-
 PICKUP_HOURS_SCHEMA = """
     pickup_hour TIMESTAMP_NTZ, pickup_location_id INT, pickup_count BIGINT, late_count BIGINT,
     last_arrived_at TIMESTAMP_NTZ, pickup_date DATE"""
@@ -76,29 +74,24 @@ def start_count_merge(
     reason = F.when(~F.col("is_message"), "not_object")
     for needed in ("window_start", "window_end", "pickup_count"):
         reason = reason.when(F.col(needed).isNull(), f"no_{needed}")
-    records = examine(counts.read_stream(job.pace), POPULAR_SCHEMA).select(
-        "msg_offset",
-        "arrived_at",
-        *POPULAR_SCHEMA,
-        reason.alias("reason"),
-        F.when(reason.isNotNull(), F.col("payload")).alias("payload"),
-    )
     merges = {"pickup_count": F.sum, "message_count": F.sum, "last_offset": F.max}
 
-    def merge(batch: DataFrame, label: str) -> None:
-        unusable = batch.where(F.col("reason").isNotNull()).drop(*POPULAR_SCHEMA)
-        increments = batch.where(F.col("reason").isNull()).select(
+    def merge(records: DataFrame, label: str) -> None:
+        only_if_unusable = {"reason": reason, "payload": F.nvl2(reason, "payload", F.lit(None))}
+        examined = examine(records, POPULAR_SCHEMA).withColumns(only_if_unusable)
+        unusable = examined.where("reason IS NOT NULL").select(*records.columns, "reason")
+        increments = examined.where("reason IS NULL").select(
             *POPULAR_SCHEMA,
             F.lit(1).alias("message_count"),
             F.col("msg_offset").alias("last_offset"),
             F.col("window_start").cast("date").alias("window_date"),
         )
-        with cached(batch):
+        with cached(examined):
             write_segment(unusable, quarantine, label)
             _accumulate(table, increments, merges, label)
 
-    unseen = first_occurrences(records, records.columns)
-    job.start("count-merge", unseen, merge, mode="update", large_state=True)
+    stream = counts.read_stream(job.pace)
+    start_first_occurrences(job, "count-merge", stream, F.col("msg_offset"), merge)
     return table
 
 
@@ -126,11 +119,12 @@ def start_file_merge(
 ) -> PartitionedTable:
     """Keep the trips of each file name's newest usable delivery; ``file_trips`` reads them.
 
-    A delivery rewrites the bucket of its file name, so choose ``buckets`` by the table's size. Each
-    file also has a row for its header, record 0, which remembers the version of a file without
-    trips. Unusable deliveries and rejected records go to the ``quarantine`` folder.
+    A delivery rewrites the bucket of its file name, so choose ``buckets`` by the table's size; the
+    first start fixes them. Each file also has a row for its header, record 0, which remembers the
+    version of a file without trips. Unusable deliveries and rejected records go to ``quarantine``.
     """
     table = PartitionedTable(job.spark, path, FILE_TRIPS_SCHEMA, ["bucket"])
+    bucket = hash_bucket(job.remember("file-merge", "buckets", buckets), "file_name")
 
     def keep_newest(stored: DataFrame, new: DataFrame) -> DataFrame:
         rows = union_all([stored, new])
@@ -142,7 +136,7 @@ def start_file_merge(
     def merge(batch: DataFrame, label: str) -> None:
         headers = usable_deliveries(batch).select(*DELIVERY_COLUMNS, F.lit(0).alias("record_no"))
         rows = union_all([screen_deliveries(batch, quarantine, label), headers])
-        table.merge(rows.select("*", hash_bucket(buckets, "file_name")), keep_newest, label)
+        table.merge(rows.select("*", bucket), keep_newest, label)
 
     job.start("file-merge", deliveries, merge)
     return table
@@ -157,7 +151,7 @@ def _accumulate(table: PartitionedTable, increments: DataFrame, merges: Merges,
     """Fold rows into the table. Columns in ``merges`` are aggregated; the others are the key."""
     keys = [column for column in table.schema.names if column not in merges]
 
-    def fold(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*(merge(c).alias(c) for c, merge in merges.items()))
+    def fold(*parts: DataFrame) -> DataFrame:
+        return merged(union_all(parts), keys, merges)
 
-    table.merge(fold(increments), lambda stored, new: fold(union_all([stored, new])), label)
+    table.merge(fold(increments), fold, label)

@@ -23,6 +23,8 @@ from curbpulse.streaming.popularity import TripTopics, trip_streams
 HEAVY_PAIRS_SCHEMA = """
     base_code STRING, pickup_location_id INT, estimated_count BIGINT, total_count BIGINT"""
 
+# The input tasks' sketches are merged in this many tasks first, and not all in one.
+_SKETCH_SHARDS = 64
 _TAKINGS = {
     "passengers": "passenger_count",
     "miles": "trip_distance",
@@ -142,31 +144,41 @@ def start_base_sessions(job: StreamJob, fhv: Topic, max_pause: timedelta, folder
 def start_heavy_pairs(job: StreamJob, fhv: Topic, folder: str, share: float = 0.002) -> Snapshots:
     """Track the pairs of base and location that hold at least ``share`` of all trips.
 
-    Every such pair is reported and none below half that share. The whole state is one
-    frequent-items sketch, sized so that counts are off by at most a quarter of ``share``.
+    Every such pair is reported and none below half that share. The whole state is a fixed number of
+    frequent-items sketches, sized so that counts are off by at most a quarter of ``share``.
     """
-    # Such a sketch errs by at most 3.5 / slots of all items, and fills three slots in four.
-    tracked = math.ceil(3.5 / (share / 4) * 0.75)
-    reported = math.ceil(2 / share)
-    trips = _dispatched_trips(job, fhv).where(F.col(LOCATION).isNotNull())
-    pairs = trips.select(F.concat_ws(" ", "base_code", LOCATION).alias("pair"))
-    summary = pairs.agg(
-        F.expr(f"approx_top_k(pair, {reported}, {tracked})").alias("heaviest"),
-        F.count("*").alias("total_count"),
-    )
-    parts = F.split("item", " ")
-    heavy = (
-        summary.select(F.inline("heaviest"), "total_count")
-        .where(F.col("count") >= F.col("total_count") * (0.75 * share))
+    # A sketch errs by at most 3.5 / slots of its items, omits none that has over twice as many, and
+    # fills three slots in four.
+    tracked = math.ceil(2 * 3.5 / (share / 4) * 0.75)
+    sketches = (
+        _dispatched_trips(job, fhv)
+        .where(F.col(LOCATION).isNotNull())
         .select(
-            parts[0].alias("base_code"),
-            parts[1].cast("int").alias(LOCATION),
-            F.col("count").alias("estimated_count"),
-            "total_count",
+            F.concat_ws(" ", "base_code", LOCATION).alias("pair"),
+            (F.spark_partition_id() % _SKETCH_SHARDS).alias("shard"),
         )
+        .groupBy("shard")
+        .agg(F.expr(f"approx_top_k(pair, {tracked}, {tracked}) AS pairs"), F.expr("count(*) AS n"))
     )
     snapshots = Snapshots(job.spark, folder, HEAVY_PAIRS_SCHEMA)
-    job.start("heavy-pairs", heavy, snapshots.replace, mode="complete")
+
+    def report(shards: DataFrame, label: str) -> None:
+        heavy = (
+            shards.selectExpr("pairs", "sum(n) OVER () AS total_count")
+            .selectExpr("inline(pairs)", "total_count")
+            .groupBy("item", "total_count")
+            .agg(F.sum("count").alias("estimated_count"))
+            .where(F.col("estimated_count") >= F.col("total_count") * (0.75 * share))
+            .selectExpr(
+                "split_part(item, ' ', 1) AS base_code",
+                f"int(split_part(item, ' ', 2)) AS {LOCATION}",
+                "estimated_count",
+                "total_count",
+            )
+        )
+        snapshots.replace(heavy, label)
+
+    job.start("heavy-pairs", sketches, report, mode="complete")
     return snapshots
 
 

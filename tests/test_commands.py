@@ -31,7 +31,7 @@ def run(spark, capsys):
 def test_files_become_totals_per_location(run, tmp_path, clock):
     fhv = write_csv(tmp_path / "fhv/a.csv.gz", FHV.header, [fhv_row(), fhv_row(pulocationid="9")])
     green = write_csv(tmp_path / "green/a.csv.gz", GREEN.header, [green_row()] * 2)
-    topics, job = f"--topics {tmp_path}/topics", f"--interval 0s --job {tmp_path}/job"
+    topics, job = f"--topics {tmp_path}/topics", f"--job {tmp_path}/job"
     run(f"publish --fhv {fhv} {topics} --strict")
     run(f"feed --green {green} {topics} {job}-feed --until caught-up")
     windows = f"--clock {clock} --window 1s --sum-window 2s"
@@ -61,7 +61,7 @@ def test_a_streaming_statement_closes_its_windows_despite_a_filter(spark, run, t
         SELECT window.start AS window_start, count(*) AS pickup_count
         FROM (TABLE fhv_trips UNION ALL TABLE green_trips)
         WHERE pickup_location_id = 7 GROUP BY window(clock, '1 second')"""
-    job = f"--job {tmp_path}/job --interval 0s --clock {clock} --window 1s --until closed"
+    job = f"--job {tmp_path}/job --clock {clock} --window 1s --until closed"
     run(f'insert --topics {tmp_path} {job} sevens "{statement}"')
     counts = decode(open_topic(spark, str(tmp_path), "sevens").read(), POPULAR_SCHEMA).collect()
     assert sum(row.pickup_count for row in counts) == 2

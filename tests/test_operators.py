@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
 from datetime import timedelta
 
 import pyarrow as pa
@@ -12,12 +11,10 @@ from pyspark.sql import functions as F
 
 from curbpulse.functions.times import MINUTE
 from curbpulse.operators import ranking, windows
-from curbpulse.operators.ordered import percentile_position, running_total, values_at
+from curbpulse.operators.ordered import ANY_BIGINT, merge_earlier, percentile_position, values_at
 from curbpulse.reports.row_quality import repeated_rows
-from curbpulse.sources.tables import TripTables
-from tests.brute_force import verify
 from tests.support import bag
-from tests.tables import NIGHT
+from tests.tables import NIGHT, fhv_row
 
 
 def at(minutes: float, microseconds: int = 0):
@@ -55,15 +52,18 @@ def test_ties_go_to_the_smallest_id_and_null_loses_them(spark, locations, winner
         assert bag(result.select("pickup_location_id")) == bag([(winner,)])
 
 
-@pytest.mark.parametrize("block_bits", [(), (3,), (2, 2)])
-def test_running_totals_do_not_depend_on_the_blocks(spark, block_bits):
-    chance, totals, rows = random.Random(1), Counter(), []
+@pytest.mark.parametrize(
+    ("block_bits", "gap"), [((), 1), ((3,), 1), ((2, 2), 1), (ANY_BIGINT, 3**29)]
+)
+def test_running_totals_do_not_depend_on_the_blocks(spark, block_bits, gap):
+    chance, totals, given, expected = random.Random(1), {}, [], []
     for place in sorted(chance.sample(range(-300, 300), 200)):
         key, value = chance.choice(["hot", "hot", "cold", None]), chance.randint(-5, 5)
-        totals[key] += value
-        rows.append((key, place, value, totals[key]))
-    given = spark.createDataFrame([row[:3] for row in rows], "key STRING, place LONG, value LONG")
-    assert bag(running_total(given, ["key"], "place", F.col("value"), block_bits)) == bag(rows)
+        given.append((key, place * gap, value))
+        expected.append((key, place * gap, totals.get(key)))
+        totals[key] = totals.get(key, 0) + value
+    rows = spark.createDataFrame(given, "key STRING, place LONG, value LONG")
+    assert bag(merge_earlier(rows, ["key"], "place", {"value": F.sum}, block_bits)) == bag(expected)
 
 
 def test_exact_percentiles_with_one_value_in_most_rows(spark):
@@ -75,6 +75,9 @@ def test_exact_percentiles_with_one_value_in_most_rows(spark):
     assert bag(found) == bag([(1000, *(values[at - 1] for at in (10, 200, 500, 950, 1000)))])
 
 
-def test_copies_are_numbered_across_blocks(spark, odd_dir):
-    result = repeated_rows(TripTables(spark, odd_dir).raw_feeds(), block_bits=4)
-    verify("find_repeated_trip_rows", result.toArrow(), odd_dir)
+def test_copies_are_numbered_across_blocks(add_rows):
+    places = [-(2**63), -1, 0, *(2**bits for bits in range(63))]
+    tables = add_rows(fhv_tripdata=[fhv_row(row_no=place) for place in places])
+    assert bag(repeated_rows(tables.raw_feeds())) == bag(
+        ("fhv", place, places[0], number) for number, place in enumerate(places[1:], 2)
+    )

@@ -13,7 +13,7 @@ from curbpulse.operators.combine import join_skewed
 from curbpulse.plans.listing import all_queries
 from curbpulse.reports import row_quality
 from curbpulse.sources.tables import TripTables
-from tests.tables import fhv_row, numbered
+from tests.tables import fhv_row
 
 # Reports that are a single plan, and only count, sum or sketch the rows that they scan.
 AGGREGATING = [
@@ -61,6 +61,17 @@ def test_scans_read_only_the_needed_columns_and_skip_unlocated_rows(plan_of):
     assert len(re.findall(r"PushedFilters: \[IsNotNull\(pulocationid\)", plan)) == 2
 
 
+@pytest.mark.parametrize(
+    "name", ["arrival_lag_percentiles", "peak_trips_in_progress", "weekly_demand_profile"]
+)
+def test_counts_that_are_used_twice_come_from_one_scan_per_feed(spark, odd_dir, capsys, name):
+    result = all_queries()[name](spark, odd_dir)
+    result.collect()
+    result.explain()
+    final_plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan") == 2
+
+
 def test_a_payload_is_parsed_once_for_all_fields(plan_of):
     assert plan_of("scan_count_topic").count("from_json") == 1
 
@@ -88,9 +99,9 @@ def test_a_skewed_join_splits_the_hot_key(shuffling):
 
 def test_a_flood_of_copies_is_spread_without_adaptive_help(shuffling, add_rows):
     shuffling.conf.set("spark.sql.adaptive.enabled", "false")
-    folder = add_rows(fhv_tripdata=numbered([fhv_row()] * 8000)).folder
+    folder = add_rows(fhv_tripdata=[fhv_row(row_no=number << 10) for number in range(8000)]).folder
     with patch.object(row_quality, "stored", wraps=row_quality.stored) as stored:
-        copies = row_quality.repeated_rows(TripTables(shuffling, folder).raw_feeds(), block_bits=6)
+        copies = row_quality.repeated_rows(TripTables(shuffling, folder).raw_feeds())
     assert copies.count() == 7999
     assert largest_partition(stored.call_args.args[0]) < 2000
     assert largest_partition(copies) < 2000
