@@ -19,10 +19,12 @@ from curbpulse.commands.options import (
 )
 from curbpulse.jobs import hourly_counts
 from curbpulse.jobs.publishing import publish_files, republish_lost
+from curbpulse.jobs.quarantine import dead_letter_records, quarantine_rows, screen_deliveries
 from curbpulse.jobs.replay import replay_rows
 from curbpulse.jobs.trip_archive import load_trips, trip_archive
 from curbpulse.operators.messages import Policy
 from curbpulse.plans.listing import all_queries
+from curbpulse.sinks.segments import new_label
 from curbpulse.sources.catalog import Catalog
 from curbpulse.sources.tables import TripTables
 from curbpulse.sources.topics import open_trip_topics, read_feeds
@@ -38,8 +40,8 @@ def publish(spark: SparkSession, options: Namespace) -> None:
     strict mode, fail the job.
     """
     for feed, path in csv_paths(options).items():
-        quarantine = None if options.strict else f"{options.quarantine}/{feed.name}"
-        publish_files(spark, feed, path, options.topics, quarantine)
+        rejected = None if options.strict else f"{options.quarantine}/{feed.name}"
+        publish_files(spark, feed, path, options.topics, rejected)
 
 
 def republish(spark: SparkSession, options: Namespace) -> None:
@@ -59,6 +61,20 @@ def load(spark: SparkSession, options: Namespace) -> None:
     load_trips(trip_archive(spark, options.output), TripTables(spark, options.tables).raw_feeds())
 
 
+def quarantine(spark: SparkSession, options: Namespace) -> None:
+    """Set aside the rows, topic records and delivered files that the other jobs cannot use."""
+    tables, label = TripTables(spark, options.tables), new_label()
+    quarantine_rows(tables.raw_feeds(), f"{options.output}/rows", label)
+    dead_letter_records(tables.trip_records(), f"{options.output}/records", label)
+    screen_deliveries(tables.deliveries(), f"{options.output}/deliveries", label)
+
+
+def count_hours(spark: SparkSession, options: Namespace) -> None:
+    """Fill the hourly count table from the recorded topics."""
+    table = hourly_counts.hourly_count_table(spark, options.output)
+    hourly_counts.store_topic_counts(table, TripTables(spark, options.tables).trip_records())
+
+
 def backfill(spark: SparkSession, options: Namespace) -> None:
     """Replace a range of dates in the hourly count table by counts of the raw rows."""
     table = hourly_counts.hourly_count_table(spark, options.output)
@@ -109,6 +125,8 @@ def add_commands(add_parser: AddParser) -> None:
     parser.add_argument("--start", required=True, type=datetime.fromisoformat, metavar="TIME")
 
     _from_tables(command("load-trips", load))
+    _from_tables(command("quarantine", quarantine))
+    _from_tables(command("count-hours", count_hours))
 
     parser = _from_tables(command("backfill", backfill))
     for end in ("--first", "--last"):
@@ -142,7 +160,7 @@ def _from_tables(parser: ArgumentParser) -> ArgumentParser:
 
 
 def _with_result(parser: ArgumentParser) -> ArgumentParser:
-    parser.add_argument("--output", metavar="FOLDER", help="write the result as new Parquet table")
+    parser.add_argument("--output", metavar="FOLDER", help="write the result to a new folder")
     parser.add_argument("--show", type=int, default=20, metavar="N", help="or else print N rows")
     return parser
 

@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from curbpulse.storage import Draft, SharedPath
 
+_MAX_EMPTY_PARQUET_BYTES = 4096
+
 
 def new_label() -> str:
     """A label for a batch that is never repeated."""
@@ -22,13 +24,18 @@ def new_label() -> str:
 
 
 def write_segment(
-    rows: DataFrame, folder: str, label: str, file_format: str = "parquet", **options: object
+    rows: DataFrame,
+    folder: str,
+    label: str,
+    file_format: str = "parquet",
+    keep_empty: bool = False,
+    **options: object,
 ) -> Draft:
-    """Add ``rows`` to ``folder`` unless it has a segment of that label, or they fill no bytes."""
+    """Add ``rows`` to ``folder``, unless it has a segment of that label or there are none."""
     draft = Draft(SharedPath(rows.sparkSession, folder))
     # A repeated batch is written too: a stateful stream must run each batch to commit its state.
     rows.write.format(file_format).options(**options).save(draft.path.uri)
-    if draft.path.size() > 0:
+    if keep_empty or _has_rows(draft.path, file_format, rows.schema):
         draft.publish(label)
     else:
         draft.discard()
@@ -49,3 +56,10 @@ class Segments:
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
+
+
+def _has_rows(written: SharedPath, file_format: str, schema: StructType) -> bool:
+    size = written.size()
+    if file_format != "parquet" or size > _MAX_EMPTY_PARQUET_BYTES:
+        return size > 0
+    return not written.spark.read.schema(schema).parquet(written.uri).isEmpty()

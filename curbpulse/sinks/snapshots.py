@@ -23,7 +23,7 @@ class Snapshots:
         self._previous: Draft | None = None
 
     def replace(self, rows: DataFrame, label: str) -> None:
-        snapshot = write_segment(rows, self.folder.uri, label, self.file_format)
+        snapshot = write_segment(rows, self.folder.uri, label, self.file_format, keep_empty=True)
         if self._previous is not None:
             self._previous.discard()
         self._previous = snapshot

@@ -113,7 +113,8 @@ class PartitionedTable:
         return name.isin(["/".join(str(row[c]) for c in self.partition_by) for row in partitions])
 
     def _rewrite(self, rows: DataFrame, label: str) -> Draft:
-        update = write_segment(rows.select(*self.schema.names), self._staging.uri, label)
+        content = rows.select(*self.schema.names)
+        update = write_segment(content, self._staging.uri, label, keep_empty=True)
         self.recover()
         return update
 

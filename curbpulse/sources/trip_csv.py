@@ -15,7 +15,13 @@ from curbpulse.sources.pace import Pace
 
 DIALECT = {"header": "true", "sep": ",", "quote": '"', "escape": '"'}
 
-_READ_OPTIONS = {**DIALECT, "multiLine": "true", "enforceSchema": "false"}
+_READ_OPTIONS = {
+    **DIALECT,
+    "multiLine": "true",
+    "enforceSchema": "false",
+    # By default this is NUL, which would then vanish from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 
 def read_trip_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:

@@ -53,10 +53,21 @@ class LateRowsError(RuntimeError):
 
 @dataclass
 class _Stage:
+    name: str
     query: StreamingQuery
     clock: Clock | None
     checked_batch: int = -1
 
+    def drain(self, close_windows: bool) -> None:
+        if self.clock is None:
+            self.query.processAllAvailable()
+        elif close_windows:
+            self.clock.close_windows(self.query)
+        else:
+            self.clock.catch_up(self.query)
+        if self.clock is not None and self.new_late_rows():
+            raise LateRowsError(f"{self.name} got rows for closed windows; allow more lateness")
+
     def new_late_rows(self) -> int:
         """The rows, or partial counts, dropped as late since the last call."""
         batches = [b for b in self.query.recentProgress if b.batchId > self.checked_batch]
@@ -163,7 +174,7 @@ class StreamJob:
             .foreachBatch(lambda batch, number: write(batch, f"{writer}-{number:010d}"))
         )
         with defaults(self.spark, self._defaults(large_state)):
-            self._stages[stage] = _Stage(stream.start(), self._clocks.get(stage))
+            self._stages[stage] = _Stage(stage, stream.start(), self._clocks.get(stage))
 
     def append_to(
         self, stage: str, rows: DataFrame, folder: str, *, large_state: bool = False
@@ -175,11 +186,14 @@ class StreamJob:
 
     def catch_up(self) -> None:
         """Process all input that exists now. Windows that could still get rows stay open."""
-        self._drain(lambda clock, query: clock.catch_up(query))
+        for stage in self._stages.values():
+            stage.drain(close_windows=False)
 
     def finish(self) -> None:
-        """Process all input and close every window, for feeds that have ended."""
-        self._drain(lambda clock, query: clock.close_windows(query))
+        """Process all input, close every window and stop, for feeds that have ended."""
+        for stage in self._stages.values():
+            stage.drain(close_windows=True)
+            stage.query.stop()
 
     def serve(self, check_every: timedelta = timedelta(seconds=10)) -> None:
         """Run until a stage is stopped; raise its error if it failed."""
@@ -196,15 +210,6 @@ class StreamJob:
         for stage in self._stages.values():
             stage.query.stop()
 
-    def _drain(self, wait: Callable[[Clock, StreamingQuery], None]) -> None:
-        for name, stage in self._stages.items():
-            if stage.clock is None:
-                stage.query.processAllAvailable()
-                continue
-            wait(stage.clock, stage.query)
-            if stage.new_late_rows():
-                raise LateRowsError(f"{name} got rows for closed windows; allow more lateness")
-
     def _saved(self, stage: str) -> SharedPath:
         return self.folder / "progress" / stage
 

@@ -85,6 +85,8 @@ def test_a_ready_made_query_is_written(spark, run, odd_dir, tmp_path):
     [
         ("replay --start 2024-04-01", "top-pickup-location"),
         ("load-trips", "feed=fhv/pickup_date=2024-03-10"),
+        ("quarantine", "deliveries/unusable"),
+        ("count-hours", "pickup_date=2024-03-10"),
         ("backfill --first 2024-03-10 --last 2024-03-10", "pickup_date=2024-03-10"),
     ],
 )

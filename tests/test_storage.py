@@ -56,6 +56,13 @@ def test_a_segment_appears_whole_and_once(spark, tmp_path):
     assert segments.read().count() == 16
 
 
+def test_an_idle_stream_leaves_no_empty_segments(spark, tmp_path):
+    segments = Segments(spark, str(tmp_path), "id BIGINT")
+    segments.append(spark.range(0), "idle")
+    segments.append(spark.range(1), "busy")
+    assert [path.name for path in tmp_path.iterdir()] == ["busy"]
+
+
 def test_a_run_removes_only_its_own_snapshots(spark, tmp_path):
     Snapshots(spark, str(tmp_path), "id BIGINT").replace(spark.range(1), "1")
     snapshots = Snapshots(spark, str(tmp_path), "id BIGINT")
