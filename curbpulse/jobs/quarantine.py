@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbpulse.feeds import Feed
-from curbpulse.operators import deliveries as delivery_operators
 from curbpulse.operators import trips
 from curbpulse.operators.combine import union_feeds
+from curbpulse.operators.deliveries import delivered_trips, rejected_records, unusable_deliveries
 from curbpulse.operators.messages import TRIP_SCHEMA, faulty_records
+from curbpulse.session import side_by_side
 from curbpulse.sinks.segments import Segments
 
 
@@ -33,9 +34,12 @@ def dead_letter_records(records: DataFrame, folder: str, label: str) -> Segments
 
 def screen_deliveries(deliveries: DataFrame, folder: str, label: str) -> DataFrame:
     """Store ``unusable`` deliveries and ``rejected`` records; return the trips of the rest."""
-    _store(delivery_operators.unusable_deliveries(deliveries), f"{folder}/unusable", label)
-    _store(delivery_operators.rejected_records(deliveries), f"{folder}/rejected", label)
-    return delivery_operators.delivered_trips(deliveries)
+    side_by_side(
+        deliveries.sparkSession,
+        lambda: _store(unusable_deliveries(deliveries), f"{folder}/unusable", label),
+        lambda: _store(rejected_records(deliveries), f"{folder}/rejected", label),
+    )
+    return delivered_trips(deliveries)
 
 
 def _store(rows: DataFrame, folder: str, label: str) -> Segments:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,6 @@ from curbpulse.feeds import POPULAR_TOPIC, TOP_TOPIC, Feed
 from curbpulse.functions.times import time_literal
 from curbpulse.jobs.quarantine import quarantine_rows
 from curbpulse.operators import trips, windows
-from curbpulse.operators.combine import union_all
 from curbpulse.operators.messages import (
     LOCATION_SCHEMA,
     POPULAR_SCHEMA,
@@ -25,7 +25,8 @@ from curbpulse.operators.messages import (
     trip_payload,
 )
 from curbpulse.operators.ordered import merge_earlier
-from curbpulse.sources.topics import RecordedTopic, Topic, open_topic
+from curbpulse.session import side_by_side
+from curbpulse.sources.topics import RecordedTopic, Topic, open_topic, read_feeds
 
 _LABEL = "replay"
 
@@ -54,15 +55,17 @@ def replay_rows(
 
     A topic that an earlier attempt completed in that folder stays as it is.
     """
-    quarantine_rows(feeds, f"{folder}/quarantine", _LABEL)
-    published = []
-    for feed, rows in feeds.items():
-        topic = RecordedTopic(spark, f"{folder}/{feed.topic}").create()
-        topic.append(paced_records(rows, feed, start), _LABEL)
-        published.append(decode(topic.read(), LOCATION_SCHEMA))
+    topics = {feed: RecordedTopic(spark, f"{folder}/{feed.topic}").create() for feed in feeds}
+
+    def publish(feed: Feed) -> None:
+        topics[feed].append(paced_records(feeds[feed], feed, start), _LABEL)
+
+    set_aside = partial(quarantine_rows, feeds, f"{folder}/quarantine", _LABEL)
+    side_by_side(spark, set_aside, *(partial(publish, feed) for feed in feeds))
 
     popular, top = (open_topic(spark, folder, name) for name in (POPULAR_TOPIC, TOP_TOPIC))
-    counts = windows.count_pickups(windows.timed(union_all(published)), count_length)
+    published = windows.timed(decode(read_feeds(topics), LOCATION_SCHEMA))
+    counts = windows.count_pickups(published, count_length)
     popular.append(encode(counts), _LABEL)
     emitted = windows.timed(decode(popular.read(), POPULAR_SCHEMA), "window_end")
     top.append(encode(windows.sum_counts(emitted, sum_length)), _LABEL)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from curbpulse.operators.combine import join_null_safe, union_all
+from curbpulse.storage import stored
 
 GROUP_SIZE = "group_size"
 # Levels of blocks that cover all 64 bits: no task sorts over 2 ** 17 rows, however sparse the ids.
@@ -45,6 +46,9 @@ def merge_earlier(
     block = f"{order}_block"
     blocked = rows.withColumn(block, F.shiftright(order, block_bits[0]))
     totals = merged(blocked, [*keys, block], merges)
+    if block_bits[1:]:
+        # Every level reads its input twice, which would double the plan each time.
+        totals = stored(totals)
     # Each block gets a row without an order, which sorts first and stands for all earlier blocks.
     seeded = union_all([blocked, merge_earlier(totals, keys, block, merges, block_bits[1:])])
     within_blocks = merge_earlier(seeded, [block, *keys], order, merges, ())

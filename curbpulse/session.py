@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _STARTUP_SETTINGS = {
@@ -40,3 +42,10 @@ def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent Spark actions at once, so that one fills the cores that another leaves."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        for run in [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]:
+            run.result()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curbpulse.operators.combine import join_null_safe
+from curbpulse.operators.combine import union_all
 from curbpulse.sinks.segments import new_label, write_segment
 from curbpulse.storage import Draft, SharedPath, cached
 
@@ -80,7 +80,9 @@ class PartitionedTable:
         """Insert ``changes``, replacing the stored rows with the same keys. Null is a key too."""
 
         def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return join_null_safe(stored, new, keys, "left_anti").unionByName(new)
+            both = union_all([stored.withColumn("age", F.lit(1)), new.withColumn("age", F.lit(0))])
+            newest = F.min_by(F.struct(*self.schema.names), "age").alias("newest")
+            return both.groupBy(*keys).agg(newest).select("newest.*")
 
         self.merge(changes, replace, label)
 
