@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbpulse.functions.csv_values import number, or_empty
+from curbpulse.functions.once import computed_once
 from curbpulse.models.duration import is_timed
 from curbpulse.operators.trips import duration_seconds
 from curbpulse.storage import stored
@@ -65,16 +66,18 @@ def audit_fares(trips: DataFrame, factor: float = 2.0) -> DataFrame:
     """
     by_tariff = F.expr("base_fare + per_mile * trip_distance + per_minute * seconds / 60")
     parts = ["fare_amount", "tip_amount", *(f"zeroifnull({number(c)})" for c in CHARGES)]
+    unexplained = f"{number('total_amount')} - ({' + '.join(parts)})"
     return (
         _with_vendor(trips)
         .withColumn("seconds", duration_seconds())
+        .selectExpr("*", computed_once({"unexplained_amount": unexplained}))
         .join(stored(fit_tariffs(trips)), "vendor_id", "left")
         .select(
             "row_no",
             "vendor_id",
             "fare_amount",
             F.when(F.col("is_metered"), by_tariff).alias("tariff_fare"),
-            F.expr(f"{number('total_amount')} - ({' + '.join(parts)}) AS unexplained_amount"),
+            "unexplained_amount",
         )
         .selectExpr(
             "*",

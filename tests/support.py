@@ -24,6 +24,7 @@ QUERY_NAME = "tests.queryName"
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
+        database.execute("SET enable_progress_bar = false")
         for table in TABLES:
             path = Path(data_dir) / f"{table}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
