@@ -1,4 +1,4 @@
-"""Spark sessions for the jobs. The library works in any session; these settings only save time."""
+"""Open and use Spark sessions. The library works in any session; these settings only save time."""
 
 from __future__ import annotations
 

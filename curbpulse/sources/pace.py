@@ -19,7 +19,9 @@ class Pace:
         return self.max_files is not None or self.max_records is not None
 
     def file_options(self) -> dict[str, str]:
-        return {} if self.max_files is None else {"maxFilesPerTrigger": str(self.max_files)}
+        limit = {} if self.max_files is None else {"maxFilesPerTrigger": str(self.max_files)}
+        # By default Spark silently skips a file that is a week older than the newest it has read.
+        return {**limit, "maxFileAge": "36500d"}
 
     def broker_options(self) -> dict[str, str]:
         return {} if self.max_records is None else {"maxOffsetsPerTrigger": str(self.max_records)}

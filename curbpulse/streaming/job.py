@@ -31,6 +31,8 @@ _STREAMING = "org.apache.spark.sql.execution.streaming"
 _EVERY_STAGE = {
     # Merging sessions before the shuffle keeps a hot key's rows out of a single task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # A stage that waits for input would otherwise list its folders a hundred times per second.
+    "spark.sql.streaming.pollingDelay": "50ms",
     # With a class loader of its own, each query would compile and warm up its code from scratch.
     "spark.sql.artifact.isolation.enabled": "false",
 }

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
@@ -93,6 +94,18 @@ def test_the_pace_limits_each_micro_batch(spark, tmp_path):
     assert bag(ledger.read()) == bag([("fhv", 2, 0, 0, 2)] * 3)
 
 
+def test_a_file_that_lands_with_an_old_date_is_published_too(spark, tmp_path):
+    files = write_csv(tmp_path / "in/new.csv.gz", FHV.header, [fhv_row()])
+    write_csv(backlog := tmp_path / "backlog.csv.gz", FHV.header, [fhv_row()])
+    os.utime(backlog, (1e9, 1e9))
+    with StreamJob(spark, str(tmp_path / "job")) as job:
+        start_feeds(job, {FHV: files})
+        job.catch_up()
+        backlog.rename(tmp_path / "in/old.csv.gz")
+        job.catch_up()
+    assert len(messages(spark, job.path("topics"), FHV)) == 2
+
+
 def test_one_failing_feed_fails_the_job_and_stops_the_other(spark, tmp_path):
     folders = {
         FHV: write_csv(tmp_path / "fhv/a.csv.gz", FHV.header, [fhv_row()]),
