@@ -62,4 +62,5 @@ def _has_rows(written: SharedPath, file_format: str, schema: StructType) -> bool
     size = written.size()
     if file_format != "parquet" or size > _MAX_EMPTY_PARQUET_BYTES:
         return size > 0
-    return not written.spark.read.schema(schema).parquet(written.uri).isEmpty()
+    files = [file.uri for file in written.children()]
+    return not written.spark.read.schema(schema).parquet(*files).isEmpty()
