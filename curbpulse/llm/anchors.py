@@ -60,7 +60,7 @@ def near_links(fingerprints: DataFrame, max_distance: int, tile_size: int = 1024
 
 
 def copies_at_anchors(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """One row per ``fingerprint`` and ``anchor`` in reach of one of its halves, with ``is_home``."""
+    """One row per ``fingerprint`` and ``anchor`` in reach of either half, with ``is_home``."""
     halves = fingerprints.selectExpr(
         "fingerprint",
         f"""posexplode(array(

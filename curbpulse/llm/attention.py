@@ -104,7 +104,9 @@ class AttentionNetwork:
         inputs = np.full(len(targets) + (len(counts) + 1) * context + stride, PADDING, np.int32)
         input_starts = target_starts + np.arange(len(counts)) * context
         inputs[input_starts + context - 1] = BEGINNING
-        places = zip(offsets_of(texts.lengths), texts.lengths, target_starts, input_starts + context)
+        places = zip(
+            offsets_of(texts.lengths), texts.lengths, target_starts, input_starts + context
+        )
         for start, length, target_start, input_start in places:
             targets[target_start:][:length] = texts.classes[start:][:length]
             inputs[input_start:][:length] = texts.symbols[start:][:length]
@@ -143,7 +145,7 @@ class AttentionNetwork:
         return gradient
 
     def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The activations of a batch. The last holds, by class and place, the odds of that class."""
+        """The activations of a batch. The last holds the odds of each class at each place."""
         width, weight = self.shape.width, self._matrices(self.weights)
         symbols, n_windows = inputs.ravel(), inputs.shape[1]
 

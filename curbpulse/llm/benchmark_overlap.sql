@@ -9,7 +9,8 @@ sizes AS (SELECT DISTINCT least(n_words, 10) AS size FROM texts WHERE is_item AN
 starts AS (
     SELECT *, list(word) OVER (
         PARTITION BY row_no ORDER BY start ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
-    FROM (SELECT row_no, id, is_item, n_words, unnest(words) AS word, unnest(range(n_words)) AS start
+    FROM (SELECT row_no, id, is_item, n_words,
+                 unnest(words) AS word, unnest(range(n_words)) AS start
           FROM texts)
 ),
 windows AS MATERIALIZED (

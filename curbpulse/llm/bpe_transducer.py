@@ -34,7 +34,7 @@ _CACHED_WORD_LENGTH = 32
 
 
 class BpeTransducer:
-    """Encodes and decodes with one ``tokenizer.json`` file. Ids are passed as native int32 bytes."""
+    """Encodes and decodes with one ``tokenizer.json`` file. Ids are passed as int32 bytes."""
 
     def __init__(self, path: str) -> None:
         settings = json.loads(Path(path).read_text("utf-8"))

@@ -130,7 +130,7 @@ def _bloom_filter(items: DataFrame) -> np.ndarray:
 
 
 def _extended(stretches: DataFrame) -> DataFrame:
-    """One row per window around a fingerprint: its text as ``window``, and its words' ``places``."""
+    """One row per window around a fingerprint: its text as ``window``, and its ``places``."""
     return (
         stretches.withColumn("words", F.split("words", " +"))
         .withColumn("shift", F.expr("explode(sequence(0, size(words) - window_words))"))

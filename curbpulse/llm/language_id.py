@@ -1,8 +1,8 @@
 """Identify the language of texts by their words, backing off to character n-grams.
 
-This is the HeLI method (Jauhiainen et al., 2016). A word that any language knows costs each language
-its negative log frequency there. An unseen word costs the mean of its longest n-grams of which any
-is known, down to single letters. The language with the lowest sum wins.
+This is the HeLI method (Jauhiainen et al., 2016). A word that any language knows costs each
+language its negative log frequency there. An unseen word costs the mean of its longest n-grams of
+which any is known, down to single letters. The language with the lowest sum wins.
 """
 
 from __future__ import annotations
@@ -139,7 +139,7 @@ def _grams_case(size: int) -> str:
 
 
 def _as_model(known: pd.DataFrame, max_gram: int, penalty: float) -> LanguageModel:
-    """A feature that only other languages know costs ``penalty``. A last row is for unknown ones."""
+    """A feature that only other languages know costs ``penalty``. Unknown ones get row -1."""
     word_totals = known[known["size"] == _WHOLE_WORD].groupby("lang")["total"].max()
     languages = sorted(set(known["lang"]), key=lambda lang: (-word_totals.get(lang, 0), lang))
     tables = {}

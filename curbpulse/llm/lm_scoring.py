@@ -65,7 +65,9 @@ class Subwords:
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
         ranks = self._ranks
-        return tiktoken.Encoding("words", pat_str=_WORD_PART, mergeable_ranks=ranks, special_tokens={})
+        return tiktoken.Encoding(
+            "words", pat_str=_WORD_PART, mergeable_ranks=ranks, special_tokens={}
+        )
 
 
 @dataclass(frozen=True)
@@ -98,7 +100,9 @@ def tokenize(docs: DataFrame, subwords: Subwords) -> DataFrame:
     def encode(texts: pa.Array) -> dict[str, pa.Array]:
         return {"subword_ids": shared.value.encode(texts)}
 
-    return stored(map_texts(docs, encode, "subword_ids BINARY", block_bytes=BLOCK_BYTES).drop("text"))
+    return stored(
+        map_texts(docs, encode, "subword_ids BINARY", block_bytes=BLOCK_BYTES).drop("text")
+    )
 
 
 def train_model(
@@ -116,7 +120,9 @@ def train_model(
     """
     ship_library(tokenized.sparkSession)
     texts = tokenized.select("subword_ids")
-    counts = _summed_vectors(texts, partial(_count_ids, size=len(subwords.tokens)), len(subwords.tokens))
+    counts = _summed_vectors(
+        texts, partial(_count_ids, size=len(subwords.tokens)), len(subwords.tokens)
+    )
     model = _untrained(subwords, counts, shape)
     n_shards = rounds * max(1, math.ceil(counts.sum() / shard_tokens / rounds))
     sharded = texts.withColumn("shard", F.pmod(F.xxhash64("subword_ids"), n_shards))
@@ -134,7 +140,7 @@ def train_model(
 def score_texts(tokenized: DataFrame, model: ScoringModel) -> DataFrame:
     """Replace ``subword_ids`` by ``score``, the log10 probability of the whole text and its end.
 
-    Each row is scored on its own, repeated or not. All columns but an earlier ``score`` pass through.
+    Each row is scored on its own, repeated or not. Other columns but ``score`` pass through.
     """
     shared = tokenized.sparkSession.sparkContext.broadcast(model)
 
@@ -161,7 +167,7 @@ def _untrained(subwords: Subwords, counts: np.ndarray, shape: NetworkShape) -> S
 
 
 def _summed_vectors(rows: DataFrame, vectors_of, size: int) -> np.ndarray:
-    """The sum of the integer vectors that a function makes of batches. Only it reaches the driver."""
+    """Sum the integer vectors that a function makes of batches. Only the sum is collected."""
 
     def task_sum(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum((v for batch in batches for v in vectors_of(batch)), np.zeros(size, np.int64))

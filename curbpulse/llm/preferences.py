@@ -35,7 +35,7 @@ def format_preferences(
     template: ChatTemplate = ChatTemplate(),
     turns_per_part: int = 1024,
 ) -> DataFrame:
-    """One row per conversation and ``part``, from rows of ``conv_id``, ``turn``, ``role``, ``text``.
+    """One row per conversation and ``part``, from ``conv_id``, ``turn``, ``role``, ``text``.
 
     - ``prompt`` holds the turns before the first number at which the two sides differ, and
       ``chosen`` and ``rejected`` hold the rest; ``n_prompt_turns`` and its like count them.
@@ -48,8 +48,8 @@ def format_preferences(
 
     Rows without ``conv_id`` belong to no conversation. A null turn comes last, a null role is
     ``unknown``, and a null text is empty. Repeated rows count once, and different rows of one turn
-    are ordered by role and text. If one side lacks a conversation, its completion and the prompt are
-    empty. Markers inside a role or text are broken up by a space. Other columns are ignored.
+    are ordered by role and text. If one side lacks a conversation, its completion and the prompt
+    are empty. Markers inside a role or text are broken up by a space. Other columns are ignored.
     """
     turns = union_all(
         _turns(rows, side, turns_per_part) for side, rows in zip(SIDES, (chosen, rejected))
@@ -85,7 +85,7 @@ def _turns(rows: DataFrame, side: str, turns_per_part: int) -> DataFrame:
 
 
 def _forks(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    """For each part, its conversation's ``fork`` (null if the sides are equal) and ``is_usable``."""
+    """Per part, its conversation's ``fork`` (null if the sides are equal) and ``is_usable``."""
     reply = F.when(F.col("role") == template.trained_role, F.col("turn"))
     messages = turns.groupBy(*_PART, "turn", "role", F.sha2("text", 256)).agg(
         F.collect_set("side").alias("sides")

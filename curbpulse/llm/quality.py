@@ -117,7 +117,9 @@ def _judged_lines(text: Column, rules: QualityRules) -> Column:
     def judge(by_text: Column) -> Column:
         def judge_line(line: Column, index: Column) -> Column:
             def with_size(n_words: Column) -> Column:
-                is_repeat = (n_words > 0) & line["text"].eqNullSafe(F.get(by_text, index - 1)["text"])
+                is_repeat = (n_words > 0) & line["text"].eqNullSafe(
+                    F.get(by_text, index - 1)["text"]
+                )
                 return F.struct(
                     line["number"].alias("number"),
                     line["text"].alias("text"),

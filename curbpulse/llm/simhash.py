@@ -69,7 +69,9 @@ def _with_first_of_group(rows: DataFrame, order: str, max_distance: int) -> Data
     """Add ``first``, the group's least ``order``. Equal fingerprints are searched only once."""
     rows = stored(rows)
     distinct = stored(rows.groupBy("fingerprint").agg(F.min(order).alias("first")))
-    links = stored(near_links(distinct.select("fingerprint").repartition("fingerprint"), max_distance))
+    links = stored(
+        near_links(distinct.select("fingerprint").repartition("fingerprint"), max_distance)
+    )
     members = connected_components(links).withColumnRenamed("node", "fingerprint")
     labelled = distinct.join(members, "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint")

@@ -31,7 +31,7 @@ from curbpulse.llm.suffix_sample import (
 )
 from curbpulse.llm.texts import ship_library
 from curbpulse.operators.combine import join_skewed
-from curbpulse.storage import stored, stored_with
+from curbpulse.storage import stored_with
 
 _RESULT_SCHEMA = """
     doc_id BIGINT, n_bytes BIGINT, removed ARRAY<STRUCT<start INT, end INT>>, kept_bytes BINARY"""
@@ -58,7 +58,9 @@ def remove_repeated_spans(
     sample, texts = SuffixSample(window_bytes, gram_bytes), _in_order(docs)
     first_copies = texts.groupBy(F.sha2("text", 256)).agg(F.min(F.struct(*DOCUMENT)).alias("first"))
     wanted, figures = stored_with(
-        first_copies.select("first.*").join(_shared_grams(texts, sample, bucket_size), DOCUMENT, "left"),
+        first_copies.select("first.*").join(
+            _shared_grams(texts, sample, bucket_size), DOCUMENT, "left"
+        ),
         suffixes=F.sum("suffixes"),
     )
     buckets = (figures["suffixes"] or 0) // bucket_size + 1
@@ -89,7 +91,7 @@ def _in_order(docs: DataFrame) -> DataFrame:
 
 
 def _shared_grams(texts: DataFrame, sample: SuffixSample, crowd: int) -> DataFrame:
-    """Each document's ``repeated`` and ``crowded`` grams, and at most how many ``suffixes`` they give."""
+    """Each document's ``repeated`` and ``crowded`` grams, and a bound on their ``suffixes``."""
     grams = texts.mapInArrow(sample.gram_counts, GRAM_SCHEMA)
     totals = grams.groupBy("gram").agg(F.sum("count").alias("total")).where("total > 1")
     is_crowded = F.col("total") > crowd

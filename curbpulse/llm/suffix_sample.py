@@ -150,7 +150,9 @@ class SuffixSample:
 
     def _suffixes(self, batch: pa.RecordBatch, data: np.ndarray, owners: _Owners) -> np.ndarray:
         """Records of a header, the ``gram``, and the ``text`` and ``lead`` padded with zeros."""
-        content = [("gram", "i8"), ("text", "u1", (self.window,)), ("lead", "u1", (self._lead_width,))]
+        content = [
+            ("gram", "i8"), ("text", "u1", (self.window,)), ("lead", "u1", (self._lead_width,))
+        ]
         suffixes = np.zeros(len(owners.row), _HEADER.descr + content)
         for name in DOCUMENT:
             suffixes[name] = batch[name].to_numpy()[owners.row]
@@ -164,7 +166,9 @@ class SuffixSample:
         suffixes["lead"] = lead * _below(suffixes["lead_size"], lead)
         return suffixes
 
-    def _later_windows(self, headers: np.ndarray, leads: np.ndarray, common: np.ndarray) -> np.ndarray:
+    def _later_windows(
+        self, headers: np.ndarray, leads: np.ndarray, common: np.ndarray
+    ) -> np.ndarray:
         """For sorted suffixes, the spans of their windows that an earlier suffix owns too.
 
         Windows that start ``back`` bytes before their suffixes are equal if the suffixes share the

@@ -59,7 +59,9 @@ def judge_pages(
     located = with_fields(located, _address(F.col("url"))).drop("url")
     ruled = with_fields(located.drop("html"), _longest_rule(rules))
     own_seeds = _seeds_from_pages(ruled, suspect_words)
-    all_seeds = union_all([own_seeds] if seeds is None else [own_seeds, seeds.select("host", *_KINDS)])
+    all_seeds = union_all(
+        [own_seeds] if seeds is None else [own_seeds, seeds.select("host", *_KINDS)]
+    )
     scores = propagate(host_links(located), all_seeds, damping, tolerance)
 
     is_distrusted = F.col("distrust") - F.col("trust") > threshold
@@ -140,7 +142,9 @@ def _longest_rule(rules: Sequence[UrlRule]) -> Column:
     cases = F.when(F.col("host") == "", outcome(None, None))
     for verdict, host, path in sorted(rules, key=lambda rule: -len(rule.host + rule.path)):
         is_within = (F.col("host") == host) | F.col("host").endswith(f".{host}")
-        cases = cases.when(is_within & F.col("path").startswith(path), outcome(host + path, verdict))
+        cases = cases.when(
+            is_within & F.col("path").startswith(path), outcome(host + path, verdict)
+        )
     return cases.otherwise(outcome(None, None))
 
 

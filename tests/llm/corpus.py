@@ -20,7 +20,9 @@ SCHEMAS = {
     "documents": {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string()},
     "benchmark": {"item_id": pa.int64(), "text": pa.string()},
     "pages": {"page_id": pa.int64(), "url": pa.string(), "html": pa.string()},
-    "conversations": {"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()},
+    "conversations": {
+        "conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()
+    },
 }
 _SYLLABLES = "ba ke lo mi nu ra se ti vo zu é ß ñ 語".split()
 
@@ -57,7 +59,9 @@ def odd_documents() -> list[tuple]:
 
 def table_of(name: str, rows: Iterable[tuple]) -> pa.Table:
     """Rows that are too short end in nulls."""
-    return pa.Table.from_pylist([dict(zip(SCHEMAS[name], r)) for r in rows], pa.schema(SCHEMAS[name]))
+    return pa.Table.from_pylist(
+        [dict(zip(SCHEMAS[name], r)) for r in rows], pa.schema(SCHEMAS[name])
+    )
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple], name: str = "documents") -> DataFrame:

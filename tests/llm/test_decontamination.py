@@ -33,7 +33,9 @@ def brute_force(text: str | None, items: list[tuple], window: int) -> tuple:
 def test_the_query_matches_its_sql(spark, tmp_path):
     words = corpus.prose(1, 30).split()
     items = [(2, " ".join(words)), (10, " ".join(words[5:])), (None, corpus.prose(909, 12))]
-    items += [(100, "two, wörds"), (100, "one"), (101, None), (102, "?!"), (103, corpus.prose(906, 15))]
+    items += [
+        (100, "two, wörds"), (100, "one"), (101, None), (102, "?!"), (103, corpus.prose(906, 15))
+    ]
     rows = [(1000 + n, "Start -- " + ",\n".join(words[7 : 7 + n])) for n in (9, 10, 11, 23)]
     folder = corpus.write_folder(
         tmp_path,

@@ -73,7 +73,9 @@ def test_the_model_prefers_held_out_prose_and_ignores_partitioning(spark, subwor
     rows = corpus.sample_rows("documents", "doc_id", "text")
     held_out = " ".join(text for _, text in rows[:20])
     shuffled = "".join(random.Random(0).sample(held_out, len(held_out)))
-    unseen = corpus.with_clashes(corpus.frame(spark, enumerate([held_out, shuffled])), "score", "shard")
+    unseen = corpus.with_clashes(
+        corpus.frame(spark, enumerate([held_out, shuffled])), "score", "shard"
+    )
     unseen = lm_scoring.tokenize(unseen, subwords)
     training = lm_scoring.tokenize(corpus.frame(spark, rows[20:]), subwords)
 

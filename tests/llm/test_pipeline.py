@@ -54,7 +54,9 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert kept == [[1, 4, 5, 6, 7, 8], [1, 6, 7, 8], [1, 7, 8], [1, 7, 8]]
 
     decode = Tokenizer.from_file(queries.tokenizer_file()).decode
-    assert {r.doc_id: decode(r.token_ids) for r in corpus_pipeline.run(spark, folder).collect()} == {
+    assert {
+        r.doc_id: decode(r.token_ids) for r in corpus_pipeline.run(spark, folder).collect()
+    } == {
         1: texts[4],
         7: corpus.prose(7) + " password=[REDACTED] and so on.",
         8: texts[8],
@@ -87,6 +89,8 @@ def test_plans_use_python_and_shuffles_only_where_needed(spark):
     quality, urls = queries.quality_verdicts(spark, folder), queries.url_verdicts(spark, folder)
     for rows in (quality, urls, format_preferences(turns, turns)):
         assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan(rows))
-    for rows in (quality, queries.secret_spans(spark, folder), queries.token_round_trip(spark, folder)):
+    for rows in (
+        quality, queries.secret_spans(spark, folder), queries.token_round_trip(spark, folder)
+    ):
         assert "Exchange" not in plan(rows) and plan(rows).count("EvalPython") <= 1
         assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan(rows)

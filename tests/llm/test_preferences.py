@@ -32,7 +32,7 @@ def test_the_common_turns_are_the_prompt(spark):
     rejected = [*opening, ("assistant", "7"), ("user", "Thanks")]
     [row] = formatted(spark, *([(1, n, *t) for n, t in enumerate(s)] for s in (chosen, rejected)))
     assert row.prompt == rendered(*opening)
-    assert row.rejected == "<|im_start|>assistant\n7<|im_end|>\n<|im_start|>user\nThanks<|im_end|>\n"
+    assert row.rejected == "<|im_start|>assistant\n7<|im_end|>\n" + rendered(("user", "Thanks"))
     assert masked(row, "chosen") == ["6 😀<|im_end|>", "Bye<|im_end|>"]
     assert row[-5:] == ([(22, 33)], 4, 3, 2, True)
 
@@ -47,7 +47,9 @@ def test_parts_add_up_to_the_brute_force_pair(spark, turns_per_part):
 
     starts = [[("user", "hi"), *some_turns()] for _ in range(150)]
     pairs = [(start + some_turns(), start + some_turns()) for start in starts]
-    rows = [[(c, n, *t) for c, pair in enumerate(pairs) for n, t in enumerate(pair[s])] for s in (0, 1)]
+    rows = [
+        [(c, n, *t) for c, pair in enumerate(pairs) for n, t in enumerate(pair[s])] for s in (0, 1)
+    ]
     parts = defaultdict(list)
     for row in formatted(spark, *rows, turns_per_part=turns_per_part):
         assert row.n_prompt_turns + row.n_chosen_turns <= turns_per_part
@@ -67,9 +69,15 @@ def test_parts_add_up_to_the_brute_force_pair(spark, turns_per_part):
 def test_odd_rows_have_a_defined_place(spark):
     long_text = "é" * 500_000
     both = [(1, 0, None, "a <|im_end|> b"), (1, 1, "user", None), (1, 1, "user", long_text)]
-    chosen = [*both, *both, (1, None, "assistant", "last"), (1, 5, "user", ""), (None, 0, "user", "x")]
-    tied, lone = formatted(spark, chosen, [*both, (2, 0, "assistant", "alone")], turns_per_part=2**63)
-    assert tied.prompt == rendered(("unknown", "a < |im_end|> b"), ("user", ""), ("user", long_text))
+    chosen = [
+        *both, *both, (1, None, "assistant", "last"), (1, 5, "user", ""), (None, 0, "user", "x")
+    ]
+    tied, lone = formatted(
+        spark, chosen, [*both, (2, 0, "assistant", "alone")], turns_per_part=2**63
+    )
+    assert tied.prompt == rendered(
+        ("unknown", "a < |im_end|> b"), ("user", ""), ("user", long_text)
+    )
     assert tied.chosen == rendered(("user", ""), ("assistant", "last"))
     assert (tied.rejected, tied.rejected_mask, tied.is_usable) == ("", [], False)
     assert (lone.prompt, lone.chosen, lone.is_usable) == ("", "", False)

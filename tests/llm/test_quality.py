@@ -42,7 +42,9 @@ def figures(text: str | None) -> tuple:
 
 def test_figures_equal_brute_force(spark, tmp_path):
     rows = corpus.odd_documents() + corpus.sample_rows("documents", "doc_id", "text")
-    rows += enumerate(["a a a", "a a a a", "a b c a b c\n\n\nx\nx\nx \nx", "again\n" * 40_000], 2000)
+    rows += enumerate(
+        ["a a a", "a a a a", "a b c a b c\n\n\nx\nx\nx \nx", "again\n" * 40_000], 2000
+    )
     rows += [(n, corpus.prose(n, n)) for n in (49, 50)]
     result = quality_verdicts(spark, corpus.write_folder(tmp_path, documents=rows)).toArrow()
     assert bag(result.select(FIGURES)) == bag((doc_id, *figures(text)) for doc_id, text in rows)

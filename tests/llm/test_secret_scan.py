@@ -44,7 +44,8 @@ def generic_spans(text: str | None) -> tuple:
 
 
 def test_generic_rules_equal_a_regex_engine(spark, tmp_path):
-    pieces = "token|Secret|API_KEY|apikey|passwd|toKen|toKen|=|=|:| |'|\"|AKIA|ABCDEFG1234567|abcdef01|é|😀|\n"
+    pieces = "token|Secret|API_KEY|apikey|passwd|"
+    pieces += "toKen|toKen|=|=|:| |'|\"|AKIA|ABCDEFG1234567|abcdef01|é|😀|\n"
     chance = random.Random(0)
     rows = [(n, "".join(chance.choices(pieces.split("|"), k=80))) for n in range(600)]
     rows += [(600, "token=secret='" + "z" * 20), (601, "é" + "ab" * 600_000)]
@@ -76,7 +77,9 @@ def test_redaction_hides_secrets_and_nothing_else(spark):
     assert bag(find_secrets(redacted).selectExpr("size(secrets)")) == {(0,): len(texts)}
 
 
-@pytest.mark.parametrize("pattern", ["(a|b)*abb", "a{2,4}b?", "(?i:aB)+c", "[^ab]a*[b-c]{2,}", "c[^c]*c"])
+@pytest.mark.parametrize(
+    "pattern", ["(a|b)*abb", "a{2,4}b?", "(?i:aB)+c", "[^ab]a*[b-c]{2,}", "c[^c]*c"]
+)
 def test_one_pass_finds_every_start(pattern):
     data = bytes(random.Random(0).choices(b"abc", [20, 20, 1], k=5000))
     automaton = compile_patterns(["never", pattern], find_starts=True)

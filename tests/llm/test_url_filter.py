@@ -55,8 +55,12 @@ def test_distrust_flows_back_to_linkers_unless_trust_outweighs_it(spark):
     }
     rows = [(n, f"http://{host}/", linking_to(*web[host])) for n, host in enumerate(web)]
     pages = corpus.with_clashes(corpus.frame(spark, rows, "pages"), "host", "rule", "trust")
-    rules = [UrlRule("allow", "good.test"), UrlRule("block", "bad1.test"), UrlRule("block", "bad2.test")]
-    seeds = spark.createDataFrame([("listed.test", None, 1)], "host STRING, trust INT, distrust INT")
+    rules = [
+        UrlRule("allow", "good.test"), UrlRule("block", "bad1.test"), UrlRule("block", "bad2.test")
+    ]
+    seeds = spark.createDataFrame(
+        [("listed.test", None, 1)], "host STRING, trust INT, distrust INT"
+    )
     judged = {row.host: row for row in judge_pages(pages, rules, seeds).collect()}
     blocked = {host.removesuffix(".test") for host, row in judged.items() if row.verdict == "block"}
     assert blocked == {"bad1", "bad2", "farm", "feeder", "listed"}
@@ -68,7 +72,9 @@ def test_scores_solve_the_page_rank_equations(spark):
     links = {tuple(chance.sample(hosts, 2)) for _ in range(60)} | {(n, 0) for n in range(1, 12)}
     seeds = [(str(n), float(n < 3), float(n % 10 == 0)) for n in hosts]
     scores = propagate(
-        spark.createDataFrame([tuple(map(str, link)) for link in links], "source STRING, target STRING"),
+        spark.createDataFrame(
+            [tuple(map(str, link)) for link in links], "source STRING, target STRING"
+        ),
         spark.createDataFrame(seeds, "host STRING, trust DOUBLE, distrust DOUBLE"),
         damping=0.4,
     )
@@ -86,5 +92,7 @@ def test_scores_solve_the_page_rank_equations(spark):
 def test_only_links_to_other_hosts_are_edges(spark):
     html = """<A HREF=//Two.test><a href='/local'><a href = 'http://three.test?x'>
               <a href="http://one.test/self"><a data-href="http://no.test"><img src="//no.test">"""
-    pages = spark.createDataFrame([("one.test", html), ("", html), ("x", None)], "host STRING, html STRING")
+    pages = spark.createDataFrame(
+        [("one.test", html), ("", html), ("x", None)], "host STRING, html STRING"
+    )
     assert bag(host_links(pages)) == bag([("one.test", "two.test"), ("one.test", "three.test")])
