@@ -44,7 +44,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``token_ids``, their number, and digests of them and of their decoded text."""
+    """Each document's ``token_ids``, their number, and digests of ids and decoded text."""
     encoded = encode_texts(docs.select("doc_id", "text"), tokenizer_file(), round_trip=True)
     return encoded.select("doc_id", *token_digests(), "token_ids")
 
