@@ -68,3 +68,8 @@ def to_instant(time: Column) -> Column:
 def from_instant(instant: Column) -> Column:
     """The inverse of ``to_instant``."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), time_literal(EPOCH))
+
+
+def utc_time(instant: str) -> str:
+    """``from_instant`` as SQL."""
+    return f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ '1970-01-01')"

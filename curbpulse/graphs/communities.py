@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbpulse.operators.combine import union_all
-from curbpulse.storage import stored, stored_with
+from curbpulse.storage import Scratch, stored
 
 
 def find_communities(links: DataFrame, seeds: DataFrame, tolerance: float = 0.001) -> DataFrame:
@@ -34,6 +34,7 @@ def find_communities(links: DataFrame, seeds: DataFrame, tolerance: float = 0.00
 
     split = _Split(edges, seeded.join(names, "seed"))
     while better := split.improved(tolerance):
+        split.discard()
         split = better
 
     names = split.members.groupBy("community").agg(F.min("node").alias("name"))
@@ -54,13 +55,14 @@ class _Split:
 
     def __init__(self, edges: DataFrame, members: DataFrame) -> None:
         self.edges = edges
-        self.members = members = stored(members.select("node", "degree", "community"))
+        self._tables = member_table, tie_table = Scratch(), Scratch()
+        self.members = members = member_table.store(members.select("node", "degree", "community"))
         volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
         reached = edges.join(members, F.col("target") == F.col("node")).select(
             F.col("source").alias("node"), "community", "weight"
         )
         own = members.select("node", "community", F.lit(0).alias("weight"))
-        self.ties, sums = stored_with(
+        self.ties, sums = tie_table.store_with(
             union_all([reached, own])
             .groupBy("node", F.col("community").alias("other"))
             .agg(F.sum("weight").alias("weight"))
@@ -79,8 +81,13 @@ class _Split:
             split = _Split(self.edges, members)
             if split.modularity > self.modularity + tolerance:
                 return split
+            split.discard()
         return None
 
+    def discard(self) -> None:
+        for table in self._tables:
+            table.clear()
+
     def _proposals(self, tolerance: float) -> Iterator[DataFrame]:
         moves = self._best_moves()
         if _total_gain(moves) > tolerance:

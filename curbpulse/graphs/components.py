@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbpulse.operators.combine import join_skewed
-from curbpulse.storage import stored
+from curbpulse.storage import Scratch
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,8 +21,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.where(F.col("source") != F.col("target")).select(
         F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low")
     )
+    latest = Scratch()
     while True:
-        edges = stored(_small_star(_large_star(edges.select("high", "low"))))
+        edges = latest.store(_small_star(_large_star(edges.select("high", "low"))))
         if edges.where("moved").isEmpty():
             return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 

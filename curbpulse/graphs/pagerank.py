@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbpulse.operators.combine import union_all
-from curbpulse.storage import stored, stored_with
+from curbpulse.storage import Scratch, stored
 
 _STEPS = range(1, 8)
 _CHANGES = [f"(score_{step} - score_{step - 1})" for step in _STEPS]
@@ -36,11 +36,11 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
 
     moves = stored(_moves(links, nodes, damping))
     scores = nodes.selectExpr("node", f"{1 / (1 - damping)}D AS score_0")
-    moved, is_helping = math.inf, True
+    latest, moved, is_helping = Scratch(), math.inf, True
     while True:
         for step in _STEPS:
             scores = _step(moves, scores, step)
-        scores, figures = stored_with(
+        scores, figures = latest.store_with(
             scores,
             total=F.sum(_LAST_SCORE),
             moved=F.expr(f"sum(abs({_CHANGES[-1]}))"),

@@ -10,13 +10,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbpulse.storage import Draft, SharedPath
 
-_MAX_EMPTY_PARQUET_BYTES = 4096
-
 
 def new_label() -> str:
     """A label for a batch that is never repeated."""
@@ -32,16 +31,27 @@ def write_segment(
     **options: object,
 ) -> Draft:
     """Add ``rows`` to ``folder``, unless it has a segment of that label or there are none."""
-    draft = Draft(SharedPath(rows.sparkSession, folder))
-    # A repeated batch is written too: a stateful stream must run each batch to commit its state.
-    rows.write.format(file_format).options(**options).save(draft.path.uri)
-    if keep_empty or _has_rows(draft.path, file_format, rows.schema):
+    draft, has_rows = write_draft(rows, folder, file_format, **options)
+    if has_rows or keep_empty:
         draft.publish(label)
     else:
         draft.discard()
     return draft
 
 
+def write_draft(
+    rows: DataFrame, folder: str, file_format: str, **options: object
+) -> tuple[Draft, bool]:
+    """The rows in a draft of ``folder``, and whether there were any.
+
+    A repeated batch is written too: a stateful stream must run each batch to commit its state.
+    """
+    draft, written = Draft(SharedPath(rows.sparkSession, folder)), Observation()
+    counted = rows.observe(written, F.count("*").alias("rows"))
+    counted.write.format(file_format).options(**options).save(draft.path.uri)
+    return draft, written.get["rows"] > 0
+
+
 class Segments:
     """A folder of Parquet segments, created if it is missing."""
 
@@ -54,13 +64,8 @@ class Segments:
     def append(self, rows: DataFrame, label: str) -> None:
         write_segment(rows, self.path, label)
 
+    def has(self, label: str) -> bool:
+        return (SharedPath(self.spark, self.path) / label).exists()
+
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
-
-
-def _has_rows(written: SharedPath, file_format: str, schema: StructType) -> bool:
-    size = written.size()
-    if file_format != "parquet" or size > _MAX_EMPTY_PARQUET_BYTES:
-        return size > 0
-    files = [file.uri for file in written.children()]
-    return not written.spark.read.schema(schema).parquet(*files).isEmpty()

@@ -45,9 +45,9 @@ class SharedPath:
     def make_folder(self) -> None:
         self.file_system.mkdirs(self.hadoop_path)
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files under this folder."""
-        return self.file_system.getContentSummary(self.hadoop_path).getLength()
+    def has_match(self) -> bool:
+        """Whether anything fits this path as a glob."""
+        return bool(self.file_system.globStatus(self.hadoop_path))
 
     def children(self) -> list[SharedPath]:
         """The folder's entries, without the hidden ones that Spark's readers skip too."""
@@ -64,26 +64,40 @@ class SharedPath:
         finally:
             stream.close()
 
+    def first_bytes(self, count: int) -> bytes:
+        """The start of this file, unpacked if its name ends like that of a compressed one."""
+        codecs = getattr(self.spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec = codecs(self.spark._jsc.hadoopConfiguration()).getCodec(self.hadoop_path)
+        stream = self.file_system.open(self.hadoop_path)
+        try:
+            stream = stream if codec is None else codec.createInputStream(stream)
+            return bytes(stream.readNBytes(count))
+        finally:
+            stream.close()
+
     def add_text(self, name: str, text: str) -> None:
+        self.add_bytes(name, text.encode())
+
+    def add_bytes(self, name: str, content: bytes) -> None:
         """Put a small file into this folder in one step; an existing file of that name stays."""
         draft = Draft(self)
         stream = self.file_system.create(draft.path.hadoop_path)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         draft.publish(name)
 
 
 class Draft:
-    """A hidden entry of a folder, under a fresh name, that one rename makes visible.
+    """An entry of a folder under a fresh name, by default hidden until one rename shows it.
 
     Drafts are the only paths that this library deletes, each through the object that made it.
     """
 
-    def __init__(self, folder: SharedPath) -> None:
+    def __init__(self, folder: SharedPath, prefix: str = "_draft") -> None:
         self._folder = folder
-        self.path = folder / f"_draft-{uuid.uuid4().hex}"
+        self.path = folder / f"{prefix}-{uuid.uuid4().hex}"
 
     def publish(self, name: str) -> None:
         """Give the draft its final name, or discard it if an earlier attempt got there first."""
@@ -117,23 +131,43 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a table in the shared folder: for reuse, or to end a loop step.
+    """Compute ``rows`` once, into a table in the shared folder, for reuse.
 
     Unlike a checkpoint, a table has a measured size. A join broadcasts it only below
     ``spark.sql.autoBroadcastJoinThreshold``; above that, both sides are shuffled and adaptive
     execution splits the partitions of hot keys.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Scratch().store(rows)
 
 
-def stored_with(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def stored_with(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``stored``, and the values of some aggregates over the rows, taken while they are written."""
-    observation = Observation()
-    named = [figure.alias(name) for name, figure in figures.items()]
-    return stored(rows.observe(observation, *named)), observation.get
+    return Scratch().store_with(rows, **figures)
+
+
+class Scratch:
+    """Room for one stored table, such as a loop's latest step. The next one removes it."""
+
+    def __init__(self) -> None:
+        self._table: Draft | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
+        table = Draft(SharedPath(spark, shared_folder(spark)) / "curbpulse", "table")
+        rows.write.parquet(table.path.uri)
+        self.clear()
+        self._table = table
+        return spark.read.schema(rows.schema).parquet(table.path.uri)
+
+    def store_with(self, rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        observation = Observation()
+        named = [figure.alias(name) for name, figure in figures.items()]
+        return self.store(rows.observe(observation, *named)), observation.get
+
+    def clear(self) -> None:
+        if self._table is not None:
+            self._table.discard()
+            self._table = None
 
 
 @contextmanager
