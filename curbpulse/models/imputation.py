@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from curbpulse.feeds import FHV
 from curbpulse.functions import csv_values
+from curbpulse.operators.combine import join_salted
 from curbpulse.operators.trips import IS_UNLOCATED, check_rows
 from curbpulse.operators.windows import LOCATION
 from curbpulse.storage import stored
 
-# The empty clue fits every trip, so there is always a guess.
+_FIELDS = ("base_code", "affiliate_code", "dropoff_location_id", "part_of_day")
 _CLUES = (
-    (),
     ("base_code",),
     ("affiliate_code",),
     ("base_code", "part_of_day"),
@@ -50,32 +50,46 @@ def trips_with_clues(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LocationModel:
+    """The guess of each clue, and the ``commonest`` location for trips with no known clue."""
+
     guesses: DataFrame
+    commonest: int | None
 
     @classmethod
     def fit(cls, located: DataFrame) -> LocationModel:
         """Learn from ``trips_with_clues`` that have a location."""
         count = F.col("count")
+        counts = stored(located.groupBy(LOCATION, *_FIELDS).count())
         guesses = (
-            located.select(LOCATION, _clues())
+            counts.select(LOCATION, count, _clues())
             .groupBy("clue", LOCATION)
-            .count()
+            .agg(F.sum(count).alias("count"))
             .groupBy("clue")
             .agg(
                 F.min(F.struct((-count).alias("rank"), LOCATION))[LOCATION].alias("guess"),
                 (F.max(count) / (F.sum(count) + _DOUBT)).alias("reliability"),
             )
         )
-        return cls(stored(guesses))
+        totals = counts.groupBy(LOCATION).agg(F.sum(count).alias("count"))
+        commonest = totals.orderBy(count.desc(), LOCATION).first()
+        return cls(stored(guesses), commonest and commonest[LOCATION])
 
     def predict(self, trips: DataFrame) -> DataFrame:
-        """Each trip's ``row_no``, its ``actual_location_id`` and the ``predicted_location_id``."""
-        best = F.max(F.struct("reliability", "guess"))["guess"]
-        return (
-            trips.select("row_no", F.col(LOCATION).alias("actual_location_id"), _clues())
-            .join(self.guesses, "clue", "left")
-            .groupBy("row_no", "actual_location_id")
-            .agg(best.alias("predicted_location_id"))
+        """Each trip's ``row_no``, its ``actual_location_id`` and the ``predicted_location_id``.
+
+        Trips that agree in all fields are one *case*, which is judged once.
+        """
+        trips = stored(trips.select("row_no", LOCATION, F.struct(*_FIELDS).alias("case")))
+        cases = trips.select("case").distinct().select("case", "case.*").select("case", _clues())
+        verdicts = (
+            join_salted(cases, self.guesses, ["clue"], spread_by="case")
+            .groupBy("case")
+            .agg(F.max(F.struct("reliability", "guess"))["guess"].alias("guess"))
+        )
+        return join_salted(trips, verdicts, ["case"], spread_by="row_no", how="left").select(
+            "row_no",
+            F.col(LOCATION).alias("actual_location_id"),
+            F.coalesce("guess", F.lit(self.commonest).cast("int")).alias("predicted_location_id"),
         )
 
 

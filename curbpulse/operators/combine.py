@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbpulse.feeds import Feed
 
+_SALTS = 2048
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, repeats kept. A column that a part lacks is null in its rows."""
@@ -46,3 +48,24 @@ def join_skewed(
     shuffle. An aggregate by the same key would not, so it is rebalanced first.
     """
     return rows.join(per_key.hint("rebalance"), key, how)
+
+
+def salt(*columns: Column | str) -> Column:
+    """A ``salt`` that cuts a hot key's rows into many parts by columns in which they differ.
+
+    It is a hash and no random number, so a task that is run again deals its rows out the same way.
+    """
+    return F.pmod(F.xxhash64(*columns), F.lit(_SALTS)).alias("salt")
+
+
+def join_salted(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """``join_skewed`` without adaptive help, which overlooks hot keys whose rows compress well.
+
+    Each row of ``per_key`` is copied to just those salts that its key's rows have. That takes a
+    second, narrow pass over the rows.
+    """
+    salted = rows.select("*", salt(spread_by))
+    copies = salted.select(*keys, "salt").distinct().join(per_key, list(keys))
+    return salted.join(copies, [*keys, "salt"], how).drop("salt")

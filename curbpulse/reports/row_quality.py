@@ -5,19 +5,16 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbpulse.feeds import Feed
 from curbpulse.functions import csv_values
-from curbpulse.operators.combine import union_all, union_feeds
+from curbpulse.operators.combine import salt, union_all, union_feeds
 from curbpulse.operators.ordered import merge_earlier
 from curbpulse.operators.windows import LOCATION
 from curbpulse.storage import stored
 
-_HOT_SIZE = 1000
-_SALTS = 2048
-
 
 def field_profile(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     """Per converted field: its blank, valid and invalid values, and the commonest invalid one."""
@@ -89,16 +86,15 @@ def _flaws(rows: DataFrame, feed: Feed) -> DataFrame:
 def _suspects(rows: DataFrame, feed: Feed) -> DataFrame:
     """``row_no`` and ``fields`` of the rows that share their hash with another one.
 
-    The rows of the hottest hashes are sure to match, so they take a salt for their key instead and
-    are spread over many tasks. Any other hash has few rows, or a tiny share of them all.
+    Every hash is counted and joined in salted parts, so a flood of copies spreads over many tasks.
     """
     texts = ", ".join(map(csv_values.or_empty, feed.columns))
-    hashed, key = rows.selectExpr("*", f"xxhash64({texts}) AS key"), F.col("key")
-    shared = stored(hashed.groupBy(key).count().where("count > 1"))
-    hot = shared.where(F.col("count") > _HOT_SIZE).orderBy(F.desc("count")).take(_SALTS)
-    salt = F.pmod(F.xxhash64("row_no"), F.lit(_SALTS))
-    return (
-        hashed.withColumn("key", F.when(key.isin([row.key for row in hot]), salt).otherwise(key))
-        .join(shared.select(key).union(rows.sparkSession.range(_SALTS)), "key", "left_semi")
-        .selectExpr("row_no", f"to_json(array({texts})) AS fields")
+    hashed = rows.select("*", F.expr(f"xxhash64({texts}) AS key"), salt("row_no"))
+    shared = (
+        hashed.groupBy("key", "salt")
+        .count()
+        .withColumn("count", F.sum("count").over(Window.partitionBy("key")))
+        .where("count > 1")
     )
+    suspects = hashed.join(stored(shared), ["key", "salt"], "left_semi")
+    return suspects.selectExpr("row_no", f"to_json(array({texts})) AS fields")
