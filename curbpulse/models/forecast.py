@@ -9,41 +9,47 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbpulse.functions.times import HOUR, WEEK_HOURS, is_weekend, slot_start
+from curbpulse.functions.times import DAY_HOURS, HOUR, WEEK_HOURS, is_weekend, slot_of, slot_start
+from curbpulse.operators.combine import union_all
 from curbpulse.operators.windows import LOCATION
-from curbpulse.reports.demand import hourly_counts
 from curbpulse.storage import stored
 
 # Each refinement: the hours that it pools, and the number of trips at which it is half trusted.
 _CITY_REFINEMENTS = (
+    ((), 0.0),
     (("is_weekend", "hour_of_day"), 2.0),
     (("day",), 20.0),
     (("hour_start",), 30.0),
 )
 _LOCATION_REFINEMENTS = (
+    ((), 0.0),
     (("part_of_day",), 10.0),
     (("hour_of_day",), 20.0),
     (("is_weekend", "hour_of_day"), 60.0),
     (("hour_start",), 300.0),
 )
+_COVERED_SHARE = 0.1
 
 
-def forecast_week(trips: DataFrame, cut: datetime, history_weeks: int = 2) -> DataFrame:
-    """``forecast`` and ``actual_count`` for the 168 hours from ``cut``, learned from earlier trips.
+def forecast_week(trips: DataFrame, cut: datetime) -> DataFrame:
+    """``forecast`` and ``actual_count`` for the 168 hours from ``cut``, from all earlier trips.
 
     Covers the locations that have a trip at any time before the cut.
     """
-    hour, count, start = F.col("hour"), F.col("pickup_count"), F.col("hour_start")
+    hour, count, start = F.col("hour"), F.col("count"), F.col("hour_start")
+    hours = trips.withColumn("hour", slot_of(F.col("pickup_datetime"), HOUR, cut))
+    counts = stored(hours.where(hour < WEEK_HOURS).groupBy(LOCATION, hour).count())
+    known = counts.where(hour < 0).select(LOCATION).distinct()
+    every_hour = known.withColumn("hour", F.explode(F.sequence(F.lit(-WEEK_HOURS), F.lit(-1))))
     week = stored(
-        hourly_counts(trips, cut, -history_weeks * WEEK_HOURS, WEEK_HOURS - 1)
-        .where(F.col("first_hour") < 0)
-        .groupBy(LOCATION, slot_start(F.pmod(hour, WEEK_HOURS), HOUR, cut).alias("hour_start"))
+        union_all([every_hour, counts.join(known, LOCATION)])
+        .groupBy(LOCATION, _same_hour_ahead(cut))
         .agg(
-            F.sum(F.when(hour < 0, count)).alias("seen"),
-            F.sum(F.when(hour >= 0, count)).alias("actual_count"),
+            F.zeroifnull(F.sum(F.when(hour < 0, count))).alias("seen"),
+            F.zeroifnull(F.sum(F.when(hour >= 0, count))).alias("actual_count"),
         )
     )
     calendar = {
@@ -54,24 +60,44 @@ def forecast_week(trips: DataFrame, cut: datetime, history_weeks: int = 2) -> Da
     }
 
     # The city has 168 rows, and so has each location.
-    city = week.groupBy(start).agg(F.sum("seen").alias("seen")).withColumns(calendar)
-    city = city.withColumn("expected", F.avg("seen").over(Window.partitionBy()))
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("seen", "exposure")]
+    city = union_all([week, _exposure(counts.where(hour < 0), cut)]).groupBy(start).agg(*sums)
+    city = city.withColumns({**calendar, "forecast": F.lit(1.0)})
     for keys, prior in _CITY_REFINEMENTS:
         city = _refine(city, keys, prior)
 
-    place = Window.partitionBy(LOCATION)
-    level = F.try_divide(F.sum("seen").over(place), F.sum("expected").over(place))
-    fitted = week.join(city.drop("seen"), "hour_start").withColumn(
-        "expected", F.col("expected") * F.coalesce(level, F.lit(0.0))
-    )
+    fitted = week.join(city.drop("seen"), "hour_start")
     for keys, prior in _LOCATION_REFINEMENTS:
         fitted = _refine(fitted, (LOCATION, *keys), prior)
-    forecast = (F.col("expected") / history_weeks).alias("forecast")
-    return fitted.select(LOCATION, start, "actual_count", forecast)
+    return fitted.select(LOCATION, start, "actual_count", "forecast")
+
+
+def _exposure(history: DataFrame, cut: datetime) -> DataFrame:
+    """How far the history covers each of its hours, as ``exposure`` by the hour ahead like it.
+
+    A day with a fair share of the usual trips is covered in full. One with only stray trips, such
+    as those with a wrong date, counts as the part of a usual day that they make up.
+    """
+    count, day = F.col("count"), slot_start(F.col("hour"), HOUR, cut).cast("date").alias("day")
+    days = history.groupBy(day).agg(F.sum(count).cast("double").alias("count"))
+    # The size of the day that the average trip falls on, which stray days hardly change.
+    usual = days.agg(F.sum(count * count) / F.sum(count)).first()[0] or 1.0
+    first = slot_of(F.col("day").cast("timestamp_ntz"), HOUR, cut)
+    exposure = F.when(count >= _COVERED_SHARE * usual, 1.0).otherwise(count / usual)
+    return (
+        days.withColumn("hour", F.explode(F.sequence(first, first + DAY_HOURS - 1)))
+        .where("hour < 0")
+        .select(_same_hour_ahead(cut), exposure.alias("exposure"))
+    )
+
+
+def _same_hour_ahead(cut: datetime) -> Column:
+    return slot_start(F.pmod("hour", WEEK_HOURS), HOUR, cut).alias("hour_start")
 
 
 def _refine(hours: DataFrame, keys: tuple[str, ...], prior: float) -> DataFrame:
     """Scale each pool of hours by its ratio of seen to expected trips, shrunk towards 1."""
-    pool = Window.partitionBy(*keys)
-    ratio = (F.sum("seen").over(pool) + prior) / (F.sum("expected").over(pool) + prior)
-    return hours.withColumn("expected", F.col("expected") * ratio)
+    pool, forecast = Window.partitionBy(*keys), F.col("forecast")
+    expected = F.sum(forecast * F.col("exposure")).over(pool)
+    ratio = F.try_divide(F.sum("seen").over(pool) + prior, expected + prior)
+    return hours.withColumn("forecast", forecast * F.zeroifnull(ratio))

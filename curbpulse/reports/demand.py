@@ -100,10 +100,10 @@ def hourly_counts(trips: DataFrame, origin: datetime, first: int, last: int) ->
     return (
         trips.groupBy(LOCATION, slot)
         .count()
-        .withColumns({"covered": covered, "first_hour": F.first("slot").over(order)})
+        .withColumn("covered", covered)
         .withColumn("hour", F.explode("covered"))
         .where(hour.between(first, last))
-        .select(LOCATION, "hour", count.alias("pickup_count"), "first_hour")
+        .select(LOCATION, "hour", count.alias("pickup_count"))
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -30,9 +30,11 @@ def trips(data_dir):
     return query_inputs("FROM typed_trips", data_dir)
 
 
-def test_the_forecast_beats_last_week_and_the_mean(spark, data_dir, trips):
-    rows = queries.forecast_hourly_pickups(spark, data_dir, CUT).toArrow().to_pandas()
-    history = trips[trips.pickup_datetime.between(CUT - 2 * WEEK, CUT, inclusive="left")]
+@pytest.mark.parametrize("days_earlier", [0, 4, 7, 9.5])
+def test_the_forecast_beats_last_week_and_the_mean(spark, data_dir, trips, days_earlier):
+    cut = CUT - timedelta(days_earlier)
+    rows = queries.forecast_hourly_pickups(spark, data_dir, cut).toArrow().to_pandas()
+    history = trips[trips.pickup_datetime.between(cut - 2 * WEEK, cut, inclusive="left")]
     counts = history.groupby([LOCATION, history.pickup_datetime.dt.floor("h")]).size()
     week_before = pd.MultiIndex.from_arrays([rows[LOCATION], rows.hour_start - WEEK])
     last_week = counts.reindex(week_before, fill_value=0)
@@ -44,6 +46,17 @@ def test_the_forecast_beats_last_week_and_the_mean(spark, data_dir, trips):
     assert error(rows.forecast) < 0.9 * min(error(last_week), error(mean))
 
 
+def test_the_forecast_learns_from_every_week_but_counts_no_stray_one(spark, add_rows):
+    def hourly(location: int, hours: range) -> list[dict]:
+        times = (str(CUT - timedelta(hours=hour + 1)) for hour in hours)
+        return [fhv_row(pickup_datetime=time, pulocationid=str(location)) for time in times]
+
+    rows = hourly(1, range(4 * 168)) + hourly(2, range(3 * 168, 4 * 168))
+    folder = add_rows(fhv_tripdata=numbered(rows + hourly(1, range(10**4, 10**5, 10**4)))).folder
+    totals = queries.forecast_hourly_pickups(spark, folder).groupBy(LOCATION).sum("forecast")
+    assert dict(totals.collect()) == pytest.approx({1: 168, 2: 168 / 4}, rel=0.03)
+
+
 def test_the_forecast_owes_nothing_to_later_trips(spark, odd_dir):
     trips = TripTables(spark, odd_dir).trips()
     with_future, without = (
