@@ -20,6 +20,11 @@ _PARSER_OPTIONS = """map(
     'columnNameOfCorruptRecord', 'malformed',
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false')"""
+# Safely below the 1,000 digits and 1,000 levels of nesting at which the parser gives up.
+_PARSER_LIMIT = 900
+_NUMBER = r"\A-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
+# A string, what may be a number, a bracket, or a run of anything else.
+_PIECE = r'(?s)"(?:[^"\\]++|\\.)*+"?|[-+.\deE]++|[\[\]{}]|[^-+.\deE"\[\]{}]++'
 
 
 def frame(payload: str, keys: Collection[str], layouts: Iterable[Iterable[str]]) -> str:
@@ -36,7 +41,9 @@ def frame(payload: str, keys: Collection[str], layouts: Iterable[Iterable[str]])
     members = ", ".join([*(f"` {key}` STRING" for key in keys), "marker INT"])
     schema = f"parts ARRAY<STRUCT<{members}>>, malformed STRING"
     spaced = f"""replace(coalesce({payload}, ''), '"', '" ')"""
-    framed = f"""concat('{{"parts":[', {spaced}, ',{{"marker":1}}]}}')"""
+    opening = f"""IF(octet_length({payload}) > {_PARSER_LIMIT},
+        {_within_limits(spaced)}, concat('{{"parts":[', {spaced}))"""
+    framed = f"""concat({opening}, ',{{"marker":1}}]}}')"""
     parsed = f"from_json({framed}, '{schema}', {_PARSER_OPTIONS})"
     plain = "|".join(", ?".join(f'"{key}": ?{_PLAIN_VALUE}' for key in keys) for keys in layouts)
     return rf"IF({payload} RLIKE r'\A\{{(?:{plain})\}}\z', NULL, {parsed})"
@@ -90,6 +97,33 @@ def sql_time(token: str) -> str:
     return _time(token, " ")
 
 
+def _within_limits(spaced: str) -> str:
+    """The opening of a frame, for a payload that may hold more than the parser takes.
+
+    An overlong number is written as the double that it rounds to. A value that lies too deep is
+    replaced by ``[]`` and moved in front of the payload, where the parser still checks it.
+    """
+
+    def state(depth: str, text: str, around: str = "s.around", moved: str = "s.moved") -> str:
+        return f"struct({depth} AS depth, {text} AS text, {around} AS around, {moved} AS moved)"
+
+    opens, closes = "piece IN ('[', '{')", "piece IN (']', '}')"
+    depth = f"s.depth + int({opens}) - int({closes})"
+    shortened = f"""IF(octet_length(piece) > {_PARSER_LIMIT} AND piece RLIKE r'{_NUMBER}',
+        replace(string(double(piece)), 'Infinity', '1e999'), piece)"""
+    resumed = "get(s.around, 0) || '[]'", "slice(s.around, 2, size(s.around))"
+    return f"""aggregate(
+        regexp_extract_all({spaced}, r'{_PIECE}', 0),
+        {state("0", "''", "CAST(array() AS ARRAY<STRING>)", "'0'")},
+        (s, piece) -> CASE
+            WHEN {opens} AND s.depth % {_PARSER_LIMIT} = {_PARSER_LIMIT - 1}
+                THEN {state(depth, "piece", "array(s.text) || s.around")}
+            WHEN {closes} AND s.depth % {_PARSER_LIMIT} = 0 AND s.depth > 0
+                THEN {state(depth, *resumed, "s.moved || ',' || s.text || piece")}
+            ELSE {state(depth, f"s.text || {shortened}")} END,
+        s -> concat('{{"moved":[', s.moved, '],"parts":[', s.text))"""
+
+
 def _unquoted(token: str, sql_type: str) -> str:
     return f"""IF(startswith({token}, '"'), NULL, try_cast({token} AS {sql_type}))"""
 

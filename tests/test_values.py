@@ -160,6 +160,21 @@ def test_messages_are_read_like_the_json_module(spark):
         assert (row["fault"] is not None) == (message is None or is_faulty), row
 
 
+def test_numbers_and_nesting_beyond_the_parsers_limits_are_read_too(spark):
+    deep, mixed = "[" * 5000 + "]" * 5000, '[{"a]\\"":' * 700 + "1" + "},2]" * 700
+    fares = {"9" * 1200: None, f"2.5{'0' * 1200}": 2.5, f"-0.{'0' * 1199}3e1200": -3.0}
+    fares |= {deep: None, mixed: None, f'"{deep}{"1" * 1200}"': None}
+    broken = [
+        "0" + "9" * 1200, deep[1:], deep[:-1], deep.replace("[]", "[,]"), mixed.replace("1}", "1]")
+    ]
+    texts = {
+        v: f'{{"x": {v}, "fare_amount": {v}, "pickup_location_id": 7}}' for v in [*fares, *broken]
+    }
+    schema = {key: JSON_FIELDS[key][0] for key in ("fare_amount", "pickup_location_id")}
+    rows = decode(payloads(spark, list(texts.values())), schema).collect()
+    assert set(map(tuple, rows)) == {(texts[value], fare, 7) for value, fare in fares.items()}
+
+
 def test_policies_differ_only_on_faulty_records(spark):
     sound = ["{}", trip_message(), trip_message(pickup_datetime=None, dropoff_datetime="x")]
     records = payloads(spark, [*sound, trip_message(pickup_location_id="7"), "hello"])
