@@ -17,7 +17,7 @@ from curbpulse.operators.combine import union_all
 from curbpulse.operators.messages import TRIP_SCHEMA, decode
 from curbpulse.operators.trips import typed_trips
 from curbpulse.sinks.tables import PartitionedTable
-from curbpulse.storage import stored
+from curbpulse.storage import SharedPath, stored
 
 HOURLY_COUNTS_SCHEMA = """
     pickup_hour TIMESTAMP_NTZ, pickup_location_id INT, pickup_count BIGINT, source STRING,
@@ -29,9 +29,13 @@ def hourly_count_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 
 def store_topic_counts(table: PartitionedTable, records: DataFrame) -> None:
-    """Store the counts of the trip messages that have a pickup time."""
+    """Store the counts of the trip messages that have a pickup time, but for backfilled dates."""
     trips = decode(records, TRIP_SCHEMA).where(F.col("pickup_datetime").isNotNull())
-    table.replace_partitions(_count_hours(trips, "topic"))
+    counts = _count_hours(trips, "topic")
+    for note in _backfills(table).children():
+        first, last = map(date.fromisoformat, note.read_text().split())
+        counts = counts.where(~F.col("pickup_date").between(first, last))
+    table.replace_partitions(counts)
 
 
 def backfill(
@@ -48,12 +52,18 @@ def backfill(
         for feed, rows in feeds.items()
     )
     counts = stored(_count_hours(trips, "file"))
+    _backfills(table).add_text(f"{first}-to-{last}", f"{first} {last}")
     table.replace_partitions(counts)
     filled = {row.pickup_date for row in counts.select("pickup_date").distinct().collect()}
     for day in {first + timedelta(days) for days in range((last - first).days + 1)} - filled:
         table.empty_partition(pickup_date=day)
 
 
+def _backfills(table: PartitionedTable) -> SharedPath:
+    """Notes of the backfilled ranges. The rows cannot tell: a date may have ended up empty."""
+    return SharedPath(table.spark, table.path) / "_backfills"
+
+
 def _picked_up_within(rows: DataFrame, feed: Feed, first: date, last: date) -> DataFrame:
     # Valid times sort as text, and a filter on the text reaches the scan.
     text = F.col(feed.field("pickup_datetime").column)

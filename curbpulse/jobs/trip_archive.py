@@ -31,29 +31,33 @@ def trip_archive(spark: SparkSession, path: str) -> PartitionedTable:
 
 
 def load_trips(archive: PartitionedTable, feeds: Mapping[Feed, DataFrame]) -> None:
-    """Load the feeds' accepted rows, replacing what the archive holds for their pickup dates."""
-    archive.replace_partitions(
+    """Add the feeds' accepted rows, in place of any stored ones of the same feed and ``row_no``.
+
+    All other stored rows stay, and a date is rewritten only if one of its rows is replaced. So a
+    late trip costs one small file. A load that was cut short is completed by running it again.
+    """
+    keys = union_feeds({feed: rows.select("row_no") for feed, rows in feeds.items()})
+    in_range = F.col("row_no").between(*keys.agg(F.min("row_no"), F.max("row_no")).first())
+    archive.remove(keys, among=in_range)
+    n_others = archive.read().count()
+    archive.append(
         union_all(trips.typed_trips(rows, feed, "row_no") for feed, rows in feeds.items())
     )
-    check_load(archive, feeds)
-
-
-def check_load(archive: PartitionedTable, feeds: Mapping[Feed, DataFrame]) -> None:
-    """Fail unless every raw row was skipped, was rejected, or is stored under its pickup date."""
-    pickup_date = F.col("valid_pickup_datetime").cast("date").alias("pickup_date")
-    outcomes = union_feeds(
-        {f: trips.check_rows(rows, f).select(pickup_date, "outcome") for f, rows in feeds.items()}
-    )
-    expected = outcomes.groupBy(*archive.partition_by).agg(*trips.outcome_counts())
-    stored = archive.read().groupBy(*archive.partition_by).agg(F.count("*").alias("rows_stored"))
-    loaded = F.when(F.col("rows_accepted") > 0, F.col("rows_stored"))
-    sums = [F.sum(f"rows_{name}").alias(name) for name in ("read", "skipped", "rejected")]
-    per_feed = (
-        expected.join(stored, archive.partition_by, "left")
-        .groupBy("feed")
-        .agg(*sums, F.coalesce(F.sum(loaded), F.lit(0)).alias("loaded"))
-    )
-    for balance in per_feed.collect():
+    n_loaded = _check_balance(archive.read().where(in_range).join(keys, keys.columns), feeds)
+    if (n_stored := archive.read().count()) != n_others + n_loaded:
+        raise UnbalancedLoadError(f"{n_stored} rows are stored, not {n_others} + {n_loaded}")
+
+
+def _check_balance(loaded: DataFrame, feeds: Mapping[Feed, DataFrame]) -> int:
+    """Fail unless every raw row was skipped, rejected or loaded; return how many were loaded."""
+    outcomes = [
+        union_feeds({f: trips.check_rows(rows, f).select("outcome") for f, rows in feeds.items()}),
+        loaded.select("feed", F.lit("loaded").alias("outcome")),
+    ]
+    per_feed = union_all(outcomes).groupBy("feed").pivot("outcome", [*trips.OUTCOMES, "loaded"])
+    balances = per_feed.count().fillna(0).collect()
+    for balance in balances:
         logger.info("trip archive: %s", balance.asDict())
-        if balance.read != balance.loaded + balance.skipped + balance.rejected:
+        if balance.loaded != balance.accepted:
             raise UnbalancedLoadError(str(balance.asDict()))
+    return sum(balance.loaded for balance in balances)

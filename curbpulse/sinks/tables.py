@@ -50,6 +50,28 @@ class PartitionedTable:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
+    def revise(self, partitions: Sequence[Row], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the listed partitions by a function of their rows, which must leave each some."""
+        self.recover()
+        if partitions:
+            self._rewrite(change(self.read().where(self.within(partitions))), new_label()).discard()
+
+    def remove(self, keys: DataFrame, among: Column | str = "true") -> None:
+        """Remove the rows that equal one of ``keys`` in its columns.
+
+        ``among`` is a condition that they all meet, so that the search can skip other files.
+        """
+
+        def sizes(rows: DataFrame) -> set[Row]:
+            return set(rows.groupBy(*self.partition_by).count().collect())
+
+        self.recover()
+        if found := sizes(self.read().where(among).join(keys, keys.columns, "left_semi")):
+            emptied = found & sizes(self.read().where(self.within(list(found))))
+            self.revise(list(found - emptied), lambda rows: rows.join(keys, keys.columns, "anti"))
+            for partition in emptied:
+                self.empty_partition(**partition.asDict())
+
     def empty_partition(self, **values: object) -> None:
         """Replace the rows of one partition by none."""
         folder = SharedPath(self.spark, self.path)
@@ -61,10 +83,11 @@ class PartitionedTable:
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], label: str
-    ) -> None:
+    ) -> bool:
         """Replace the partitions that ``changes`` touch by ``combine(stored rows, changes)``.
 
         Repeating the latest ``label`` changes nothing, so a micro-batch is merged exactly once.
+        Returns whether there were any changes.
         """
         with cached(changes):
             touched = changes.select(*self.partition_by).distinct().collect()
@@ -75,8 +98,9 @@ class PartitionedTable:
                 if self._last_update is not None:
                     self._last_update.discard()
                 self._last_update = update
+        return bool(touched)
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str], label: str) -> None:
+    def upsert(self, changes: DataFrame, keys: Sequence[str], label: str) -> bool:
         """Insert ``changes``, replacing the stored rows with the same keys. Null is a key too."""
 
         def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -84,7 +108,7 @@ class PartitionedTable:
             newest = F.min_by(F.struct(*self.schema.names), "age").alias("newest")
             return both.groupBy(*keys).agg(newest).select("newest.*")
 
-        self.merge(changes, replace, label)
+        return self.merge(changes, replace, label)
 
     def compact(self, target_bytes: int = 128 * 1024 * 1024) -> int:
         """Rewrite the partitions whose files are mostly small, and return how many there were."""
@@ -98,8 +122,7 @@ class PartitionedTable:
             .where((F.col("files") > 1) & (F.col("mean_bytes") < target_bytes / 16))
             .collect()
         )
-        if fragmented:
-            self._rewrite(self.read().where(self.within(fragmented)), new_label()).discard()
+        self.revise(fragmented, lambda rows: rows)
         return len(fragmented)
 
     def recover(self) -> None:
