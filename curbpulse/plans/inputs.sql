@@ -132,3 +132,78 @@ trip_messages AS (
 sent_counts AS (
     SELECT * FROM typed_records WHERE feed = 'counts' AND is_message
 )
+
+distinct_messages AS MATERIALIZED (
+    SELECT *, row_number() OVER (
+        PARTITION BY feed, pickup_location_id, pickup_datetime, dropoff_datetime ORDER BY msg_offset
+    ) AS copy
+    FROM (
+        SELECT DISTINCT feed, pickup_location_id, pickup_datetime, dropoff_datetime,
+            msg_offset, arrived_at
+        FROM trip_messages
+    )
+)
+
+-- The k-th of alike trips takes the k-th of their messages.
+with_sound_message AS (
+    SELECT trip.* EXCLUDE (copy), msg_offset AS sound_offset, msg_offset
+    FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY feed, pickup_location_id, pickup_datetime, dropoff_datetime ORDER BY row_no
+        ) AS copy
+        FROM typed_trips
+    ) AS trip
+    LEFT JOIN distinct_messages
+        USING (feed, pickup_location_id, pickup_datetime, dropoff_datetime, copy)
+)
+
+or_bad_location AS (
+    SELECT trip.* EXCLUDE (copy) REPLACE (coalesce(trip.msg_offset, sent.msg_offset) AS msg_offset)
+    FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY feed, pickup_datetime, dropoff_datetime, msg_offset ORDER BY row_no
+        ) AS copy
+        FROM with_sound_message
+    ) AS trip
+    LEFT JOIN (FROM distinct_messages WHERE pickup_location_id IS NULL) AS sent
+        USING (feed, pickup_datetime, dropoff_datetime, copy)
+)
+
+or_bad_pickup AS (
+    SELECT trip.* EXCLUDE (copy) REPLACE (coalesce(trip.msg_offset, sent.msg_offset) AS msg_offset)
+    FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY feed, pickup_location_id, dropoff_datetime, msg_offset ORDER BY row_no
+        ) AS copy
+        FROM or_bad_location
+    ) AS trip
+    LEFT JOIN (FROM distinct_messages WHERE pickup_datetime IS NULL) AS sent
+        USING (feed, pickup_location_id, dropoff_datetime, copy)
+)
+
+or_bad_dropoff AS (
+    SELECT trip.* EXCLUDE (copy) REPLACE (coalesce(trip.msg_offset, sent.msg_offset) AS msg_offset)
+    FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY feed, pickup_location_id, pickup_datetime, msg_offset ORDER BY row_no
+        ) AS copy
+        FROM or_bad_pickup
+    ) AS trip
+    LEFT JOIN (FROM distinct_messages WHERE dropoff_datetime IS NULL) AS sent
+        USING (feed, pickup_location_id, pickup_datetime, copy)
+)
+
+receipts AS (
+    SELECT trip.*, arrived_at,
+        CASE
+            WHEN sound_offset IS NOT NULL THEN 'delivered'
+            WHEN trip.msg_offset IS NOT NULL THEN 'damaged'
+            WHEN trip.dropoff_datetime < '2024-02-26' THEN 'expired'
+            WHEN trip.dropoff_datetime <= last_arrival THEN 'lost'
+            ELSE 'pending'
+        END AS status
+    FROM or_bad_dropoff AS trip
+    LEFT JOIN distinct_messages USING (feed, msg_offset)
+    LEFT JOIN (SELECT feed, max(arrived_at) AS last_arrival FROM trip_records GROUP BY feed)
+        USING (feed)
+)

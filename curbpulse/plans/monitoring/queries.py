@@ -63,7 +63,7 @@ def arrival_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_delivery_receipts(
     spark: SparkSession, data_dir: str, retained_from: datetime = _RETAINED_FROM
 ) -> DataFrame:
-    """Say for each trip of the CSV files at which offset it was delivered, or that it was lost."""
+    """Say for each trip of the CSV files at which offset it was delivered, or why it was not."""
     tables = TripTables(spark, data_dir)
     return delivery.receipts(tables.trips(), tables.trip_records(), retained_from)
 

@@ -1,4 +1,3 @@
 SELECT feed, pickup_location_id, pickup_datetime, dropoff_datetime
-FROM typed_trips
-ANTI JOIN trip_messages USING (feed, pickup_location_id, pickup_datetime, dropoff_datetime)
-WHERE dropoff_datetime >= '2024-02-26'
+FROM receipts
+WHERE status = 'lost'

@@ -1,15 +1 @@
-WITH firsts AS (
-    SELECT feed, pickup_location_id, pickup_datetime, dropoff_datetime,
-        min(msg_offset) AS msg_offset, min(arrived_at) AS arrived_at
-    FROM trip_messages
-    GROUP BY ALL
-)
-SELECT feed, row_no,
-    CASE
-        WHEN msg_offset IS NOT NULL THEN 'delivered'
-        WHEN dropoff_datetime >= '2024-02-26' THEN 'lost'
-        ELSE 'expired'
-    END AS status,
-    msg_offset, arrived_at
-FROM typed_trips
-LEFT JOIN firsts USING (feed, pickup_location_id, pickup_datetime, dropoff_datetime)
+SELECT feed, row_no, status, msg_offset, arrived_at FROM receipts

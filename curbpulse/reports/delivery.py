@@ -13,9 +13,15 @@ from pyspark.sql import functions as F
 
 from curbpulse.functions import json_values
 from curbpulse.functions.times import MILLISECOND, SECOND, elapsed, slot_of, time_literal
-from curbpulse.operators.combine import join_skewed, union_all
-from curbpulse.operators.messages import POPULAR_SCHEMA, TRIP_SCHEMA, decode
-from curbpulse.operators.ordered import GROUP_SIZE, merge_earlier, percentile_position, values_at
+from curbpulse.operators.combine import join_salted, union_all
+from curbpulse.operators.messages import POPULAR_SCHEMA, TRIP_SCHEMA, decode, examine
+from curbpulse.operators.ordered import (
+    GROUP_SIZE,
+    merge_earlier,
+    merged,
+    percentile_position,
+    values_at,
+)
 from curbpulse.storage import stored
 
 # Trips have no id, so those of one feed that agree in these fields count as alike.
@@ -122,20 +128,37 @@ def disorder(records: DataFrame, allowances: Sequence[timedelta]) -> DataFrame:
 
 
 def receipts(file_trips: DataFrame, records: DataFrame, retained_from: datetime) -> DataFrame:
-    """For each typed trip of the files: its ``status``, and where and when it first arrived.
+    """For each typed trip of the files: its ``status``, and its own message's offset and arrival.
 
-    A trip is ``delivered`` if its topic holds an alike one. If not, it is ``lost``, or merely
-    ``expired`` if it ended before the time from which the topics keep their records.
+    - ``delivered``: the topic holds an alike message. No message serves two trips.
+    - ``damaged``: it holds one that is alike but for one unreadable field. Its pickup is counted.
+    - ``expired``: the trip ended before the time from which the topics keep their records.
+    - ``pending``: nothing has arrived on its topic since the trip ended, so it is not due yet.
+    - ``lost``: all others. A message with several unreadable fields vouches for no trip.
     """
-    first = [F.min(column).alias(column) for column in ("msg_offset", "arrived_at")]
-    sent = decode(records, IDENTITY_SCHEMA).groupBy(*_ALIKE).agg(*first)
-    status = (
-        F.when(F.col("arrived_at").isNotNull(), "delivered")
-        .when(F.col("dropoff_datetime") < time_literal(retained_from), "expired")
-        .otherwise("lost")
-    )
-    return join_skewed(file_trips, sent, _ALIKE, "left").select(
-        "feed", "row_no", status.alias("status"), "msg_offset", "arrived_at"
+    # A redelivered record is the same message. In a topic without offsets, no two records are.
+    place = F.coalesce("msg_offset", F.monotonically_increasing_id()).alias("place")
+    examined = examine(records, IDENTITY_SCHEMA).select(*_ALIKE, "msg_offset", "arrived_at", place)
+    messages = stored(examined).distinct()
+    waiting, answered = stored(file_trips.select(*_ALIKE, "row_no")), []
+    for unreadable in (None, *IDENTITY_SCHEMA):
+        keys = [key for key in _ALIKE if key != unreadable]
+        fitting, candidates = messages.dropna(subset=keys), waiting
+        if unreadable:
+            fitting = fitting.where(F.col(unreadable).isNull())
+            candidates = join_salted(waiting, fitting.select(keys).distinct(), keys, "row_no")
+        pairs = stored(_pair_in_order(candidates, fitting, keys))
+        answered.append(pairs.withColumn("status", F.lit("damaged" if unreadable else "delivered")))
+        waiting = stored(waiting.join(pairs, ["feed", "row_no"], "left_anti"))
+
+    end = F.col("dropoff_datetime")
+    status = F.when(end < time_literal(retained_from), "expired")
+    for feed, last in messages.groupBy("feed").agg(F.max("arrived_at").cast("string")).collect():
+        is_due = end <= F.lit(last).cast("timestamp_ntz")
+        status = status.when((F.col("feed") == feed) & is_due, "lost")
+    unanswered = waiting.withColumn("status", status.otherwise("pending"))
+    return union_all([*answered, unanswered]).select(
+        "feed", "row_no", "status", "msg_offset", "arrived_at"
     )
 
 
@@ -167,5 +190,18 @@ def reconcile(file_trips: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def _pair_in_order(trips: DataFrame, messages: DataFrame, keys: list[str]) -> DataFrame:
+    """Give the k-th trip of each key its k-th message. The number k spreads a flood of copies."""
+    sides = [
+        trips.selectExpr(*keys, "row_no", "row_no AS place", "true AS is_trip"),
+        messages.selectExpr(*keys, "msg_offset", "arrived_at", "place", "false AS is_trip"),
+    ]
+    ones = union_all(sides).withColumn("copy", F.lit(1))
+    numbered = merge_earlier(ones, [*keys, "is_trip"], "place", {"copy": F.sum})
+    ends = dict.fromkeys(("row_no", "msg_offset", "arrived_at"), F.max)
+    pairs = merged(numbered, [*keys, "copy"], ends).dropna(subset=["row_no", "arrived_at"])
+    return pairs.select("feed", *ends)
+
+
 def _arrival_date() -> Column:
     return F.col("arrived_at").cast("date").alias("arrival_date")
