@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from curbpulse.feeds import FHV, GREEN
-from curbpulse.reports import bases, corrections, demand, fares, flows
+from curbpulse.reports import bases, corrections, demand, dispatch, fares, flows
 from curbpulse.sinks.segments import Segments, new_label
 from curbpulse.sources.tables import TripTables
 from curbpulse.storage import new_folder
@@ -115,3 +115,20 @@ def base_affiliation_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the bases that share cars, directly or through others, and count their trips."""
     trips = TripTables(spark, data_dir).feed_trips(FHV, "affiliated_base_number")
     return bases.affiliation_groups(trips)
+
+
+def travel_time_matrix(spark: SparkSession, data_dir: str, min_trips: int = 3) -> DataFrame:
+    """Find the fastest travel time between all locations, also where nobody rides directly."""
+    return dispatch.travel_times(TripTables(spark, data_dir).trips(), min_trips)
+
+
+def wait_for_next_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how long after a drop-off the next pickup at that location comes, by hour of day."""
+    return dispatch.waits_for_pickup(TripTables(spark, data_dir).trips())
+
+
+def pool_shareable_trips(
+    spark: SparkSession, data_dir: str, limit: timedelta = timedelta(minutes=5)
+) -> DataFrame:
+    """Pair the trips on one route that start within five minutes and could have shared a car."""
+    return dispatch.shareable_pairs(TripTables(spark, data_dir).trips(), limit)
