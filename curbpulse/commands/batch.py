@@ -15,9 +15,11 @@ from curbpulse.commands.options import (
     add_command,
     add_csv_paths,
     csv_paths,
+    duration,
     summary,
 )
-from curbpulse.jobs import hourly_counts
+from curbpulse.jobs import count_history, hourly_counts
+from curbpulse.jobs.flow_release import release_flows
 from curbpulse.jobs.publishing import publish_files, republish_lost
 from curbpulse.jobs.quarantine import dead_letter_records, quarantine_rows, screen_deliveries
 from curbpulse.jobs.replay import replay_rows
@@ -31,6 +33,7 @@ from curbpulse.sources.topics import open_trip_topics, read_feeds
 from curbpulse.storage import new_folder
 from curbpulse.streaming.archiving import record_archive
 from curbpulse.streaming.cascade import declare_tables
+from curbpulse.streaming.merging import FileTrips
 
 
 def publish(spark: SparkSession, options: Namespace) -> None:
@@ -87,6 +90,31 @@ def compact(spark: SparkSession, options: Namespace) -> None:
     record_archive(spark, options.archive).compact()
 
 
+def compact_files(spark: SparkSession, options: Namespace) -> None:
+    """Remove the replaced trips from the output of merge-files while that job is stopped."""
+    FileTrips(spark, options.table).compact()
+
+
+def count_windows(spark: SparkSession, options: Namespace) -> None:
+    """Fill the count history from the recorded topics."""
+    records = TripTables(spark, options.tables).trip_records()
+    count_history.store_counts(
+        count_history.open_history(spark, options.output), records, options.window
+    )
+
+
+def age(spark: SparkSession, options: Namespace) -> None:
+    """Merge the older windows of the count history into hours, and the oldest into days."""
+    history = count_history.open_history(spark, options.history)
+    count_history.age(history, options.days_before, options.hours_before)
+
+
+def release(spark: SparkSession, options: Namespace) -> None:
+    """Export trip counts between places, coarsened so that no group is small."""
+    tables = TripTables(spark, options.tables)
+    release_flows(tables.trips(), tables.zones(), options.output, options.min_trips)
+
+
 def sql(spark: SparkSession, options: Namespace) -> None:
     """Run a SQL statement on the topics.
 
@@ -133,6 +161,20 @@ def add_commands(add_parser: AddParser) -> None:
         parser.add_argument(end, required=True, type=date.fromisoformat, metavar="DATE")
 
     command("compact", compact).add_argument("archive", metavar="FOLDER")
+    command("compact-files", compact_files).add_argument("table", metavar="FOLDER")
+
+    parser = _from_tables(command("count-windows", count_windows))
+    parser.add_argument("--window", type=duration, default="10m", help="default: %(default)s")
+
+    parser = command("age", age)
+    parser.add_argument("history", metavar="FOLDER")
+    parser.add_argument("--days-before", required=True, type=date.fromisoformat, metavar="DATE")
+    parser.add_argument(
+        "--hours-before", required=True, type=datetime.fromisoformat, metavar="HOUR"
+    )
+
+    parser = _from_tables(command("release", release))
+    parser.add_argument("--min-trips", type=int, default=5, metavar="N", help="per released group")
 
     parser = _with_result(command("sql", sql))
     parser.add_argument("statement")

@@ -6,7 +6,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from curbpulse.commands.options import (
     ADDRESS_HELP,
@@ -19,23 +19,28 @@ from curbpulse.commands.options import (
 )
 from curbpulse.feeds import FEEDS, FHV, GREEN, POPULAR_TOPIC, TOP_TOPIC
 from curbpulse.sinks.csv_files import RollingCounts
-from curbpulse.sources.catalog import Catalog
+from curbpulse.sources.catalog import Catalog, table_name
 from curbpulse.sources.pace import Pace
 from curbpulse.sources.tables import TripTables
 from curbpulse.sources.topics import Topic, open_topic, open_trip_topics
-from curbpulse.sources.trip_csv import stream_trip_csv
+from curbpulse.sources.trip_csv import stream_deliveries, stream_trip_csv
 from curbpulse.streaming import cascade, merging, monitoring, popularity
 from curbpulse.streaming.archiving import start_archiving
 from curbpulse.streaming.distinct import start_distinct_trips
 from curbpulse.streaming.job import StreamJob
 from curbpulse.streaming.popularity import Totals, TripTopics, to_topic
-from curbpulse.streaming.publishing import start_publishing
-from curbpulse.streaming.sql import start_statement
+from curbpulse.streaming.publishing import start_delivery_publishing, start_publishing
+from curbpulse.streaming.sql import LiveSql
 
 # Starts a command's stages. Totals that it returns are printed when the job ends.
 Start = Callable[[StreamJob, Namespace], Totals | None]
 
-_ENDINGS = {"stopped": StreamJob.serve, "caught-up": StreamJob.catch_up, "closed": StreamJob.finish}
+# An ending returns true to have the job started again, which drops old days from its listings.
+_ENDINGS = {
+    "stopped": partial(StreamJob.serve, for_at_most=duration("1d")),
+    "caught-up": StreamJob.catch_up,
+    "closed": StreamJob.finish,
+}
 
 
 def feed(job: StreamJob, options: Namespace) -> None:
@@ -46,6 +51,13 @@ def feed(job: StreamJob, options: Namespace) -> None:
     start_publishing(job, streams, topics, job.path("quarantine"), job.path("ledger"))
 
 
+def feed_deliveries(job: StreamJob, options: Namespace) -> None:
+    """Publish small operators' CSV files as they land, and set unusable ones aside."""
+    deliveries = stream_deliveries(job.spark, csv_paths(options), job.pace)
+    topics = open_trip_topics(job.spark, options.topics)
+    start_delivery_publishing(job, deliveries, topics, job.path("quarantine"))
+
+
 def lenient_cascade(job: StreamJob, options: Namespace) -> Totals:
     """Count pickups, sum the counts and keep totals per location; no record can stop it."""
     return cascade.start_lenient_cascade(
@@ -92,8 +104,20 @@ def insert(job: StreamJob, options: Namespace) -> None:
 
     Each table has a column "clock". Group by window(clock, ...) with the length of --window.
     """
-    write, trips = to_topic(_topic(job, options, options.into)), _trips(job, options)
-    start_statement(job, trips, _address(options), options.statement, options.window, write)
+    topic = _topic(job, options, options.into)
+    _session(job, options).insert("sql", topic, options.statement, options.window)
+
+
+def watch(job: StreamJob, options: Namespace) -> None:
+    """Show the current rows of a SELECT on the topics after every micro-batch.
+
+    Name what it groups by with --key, and the length of any windows with --window.
+    """
+
+    def show(rows: DataFrame) -> None:
+        rows.show(options.show, truncate=False)
+
+    _session(job, options).watch("view", options.statement, options.key, options.window, show)
 
 
 def rolling_csv(job: StreamJob, options: Namespace) -> None:
@@ -198,7 +222,7 @@ def merge_counts(job: StreamJob, options: Namespace) -> None:
 def merge_files(job: StreamJob, options: Namespace) -> None:
     """Keep a table of the trips in each delivered file's newest version."""
     deliveries = TripTables(job.spark, options.tables).delivery_stream(job.pace)
-    merging.start_file_merge(job, deliveries, _output(job), job.path("quarantine"), options.buckets)
+    merging.start_file_merge(job, deliveries, _output(job), job.path("quarantine"))
 
 
 def add_commands(add_parser: AddParser) -> None:
@@ -210,9 +234,10 @@ def add_commands(add_parser: AddParser) -> None:
             _add_window(parser, window)
         return parser
 
-    parser = _job_command(add_parser, "feed", feed)
-    add_csv_paths(parser)
-    parser.add_argument("--topics", required=True, metavar="ADDRESS", help=ADDRESS_HELP)
+    for name, start in (("feed", feed), ("feed-deliveries", feed_deliveries)):
+        parser = _job_command(add_parser, name, start)
+        add_csv_paths(parser)
+        parser.add_argument("--topics", required=True, metavar="ADDRESS", help=ADDRESS_HELP)
     _add_cascade(command("popularity", lenient_cascade, "3m"), "20m")
     parser = command("strict-popularity", strict_cascade, "10m")
     _add_cascade(parser, "60m")
@@ -222,7 +247,12 @@ def add_commands(add_parser: AddParser) -> None:
     command("totals", totals)
     parser = command("insert", insert, "10m")
     parser.add_argument("into", metavar="TOPIC")
-    parser.add_argument("statement")
+    _add_statement(parser)
+    parser = command("watch", watch)
+    _add_window(parser, None)
+    _add_statement(parser)
+    parser.add_argument("--key", action="append", default=[], help="a column; may be repeated")
+    parser.add_argument("--show", type=int, default=20, metavar="N", help="the rows to print")
     command("rolling-csv", rolling_csv, "10m").add_argument("--writers", type=int, default=4)
     command("busiest", busiest, "30m")
     command("leaders", leaders, "1h").add_argument("--places", type=int, default=10)
@@ -244,7 +274,6 @@ def add_commands(add_parser: AddParser) -> None:
     command("latest-pickups", latest_pickups)
     command("merge-counts", merge_counts)
     parser = _job_command(add_parser, "merge-files", merge_files)
-    parser.add_argument("--buckets", type=int, default=16, help="about one per GB of trips")
     parser.add_argument("--tables", required=True, metavar="FOLDER")
 
 
@@ -254,7 +283,7 @@ def _job_command(add_parser: AddParser, name: str, start: Start) -> ArgumentPars
     parser.add_argument("--job", required=True, metavar="FOLDER", help="for progress and output")
     parser.add_argument("--interval", type=duration, help="between micro-batches; 10s in service")
     parser.add_argument("--max-files", type=int, metavar="N", help="per micro-batch and source")
-    parser.add_argument("--max-records", type=int, metavar="N", help="the same for Kafka topics")
+    parser.add_argument("--max-records", type=int, metavar="N", help="for feed and Kafka topics")
     parser.add_argument(
         "--until",
         choices=list(_ENDINGS),
@@ -264,7 +293,7 @@ def _job_command(add_parser: AddParser, name: str, start: Start) -> ArgumentPars
     return parser
 
 
-def _add_window(parser: ArgumentParser, length: str) -> None:
+def _add_window(parser: ArgumentParser, length: str | None) -> None:
     parser.add_argument("--window", type=duration, default=length, help="default: %(default)s")
     parser.add_argument(
         "--clock", choices=["wall", "arrival"], help="the time of reading, or the record's own"
@@ -272,6 +301,12 @@ def _add_window(parser: ArgumentParser, length: str) -> None:
     parser.add_argument("--lateness", type=duration, help="how far arrivals may be out of order")
 
 
+def _add_statement(parser: ArgumentParser) -> None:
+    parser.add_argument("statement")
+    parser.add_argument("--strict", action="store_true", help="fail on a faulty trip record")
+    parser.add_argument("--quarantine", metavar="FOLDER", help="set such records aside instead")
+
+
 def _add_cascade(parser: ArgumentParser, length: str) -> None:
     parser.add_argument("--sum-window", type=duration, default=length, help="default: %(default)s")
     parser.add_argument("--database", default="trips", help="where the topics are declared")
@@ -281,19 +316,30 @@ def _run(start: Start, spark: SparkSession, options: Namespace) -> None:
     interval = options.interval
     if interval is None:
         interval = duration("10s" if options.until == "stopped" else "0s")
-    with StreamJob(
-        spark,
-        options.job,
-        pace=Pace(interval, options.max_files, options.max_records),
-        wall_clock=options.clock == "wall",
-        lateness=options.lateness,
-    ) as job:
-        printed = start(job, options)
-        _ENDINGS[options.until](job)
+    goes_on = True
+    while goes_on:
+        with StreamJob(
+            spark,
+            options.job,
+            pace=Pace(interval, options.max_files, options.max_records),
+            wall_clock=options.clock == "wall",
+            lateness=options.lateness,
+            input_complete=options.until == "closed",
+        ) as job:
+            printed = start(job, options)
+            goes_on = _ENDINGS[options.until](job)
     if printed is not None:
         print_csv(printed.read())
 
 
+def _session(job: StreamJob, options: Namespace) -> LiveSql:
+    session, strict = LiveSql(job), options.strict or options.quarantine is not None
+    session.declare_feeds(_trips(job, options), strict=strict, quarantine=options.quarantine)
+    for name, schema in cascade.DERIVED_SCHEMAS.items():
+        session.declare(table_name(name), _topic(job, options, name), schema)
+    return session
+
+
 def _address(options: Namespace) -> str:
     if options.topics is None:
         raise SystemExit("say with --topics where the topics are")

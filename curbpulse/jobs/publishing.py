@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from curbpulse.feeds import Feed
 from curbpulse.operators import trips
@@ -16,8 +18,8 @@ from curbpulse.operators.messages import trip_payload
 from curbpulse.reports.delivery import receipts
 from curbpulse.sinks.segments import new_label, write_segment
 from curbpulse.sources.topics import Topic, open_topic
-from curbpulse.sources.trip_csv import read_trip_csv
-from curbpulse.storage import stored
+from curbpulse.sources.trip_csv import list_files, read_trip_csv
+from curbpulse.storage import cached, stored
 
 logger = logging.getLogger(__name__)
 
@@ -32,6 +34,32 @@ class PublishCounts:
     rows_published: int = 0
 
 
+@contextmanager
+def screened_messages(
+    rows: DataFrame, feed: Feed, quarantine: str, label: str
+) -> Iterator[tuple[DataFrame, PublishCounts]]:
+    """Quarantine the rejected rows, and offer the ``payload`` of the accepted ones for the block.
+
+    The rows are read and checked once. A ``row_no`` goes along with its message.
+    """
+    outcomes = trips.check_rows(rows, feed).select(
+        *({"row_no"} & set(rows.columns)),
+        "outcome",
+        F.when(F.col("outcome") == "accepted", trip_payload(feed)).alias("payload"),
+        F.when(
+            F.col("outcome") == "rejected", trips.rejection(rows.columns, feed)
+        ).alias("rejected"),
+    )
+    with cached(outcomes):
+        tally = Observation()
+        observed = outcomes.observe(tally, *trips.outcome_counts())
+        write_segment(
+            observed.where("outcome = 'rejected'").select("rejected.*"), quarantine, label
+        )
+        messages = outcomes.where("outcome = 'accepted'").drop("outcome", "rejected")
+        yield messages, PublishCounts(*tally.get.values())
+
+
 def publish_rows(
     rows: DataFrame, feed: Feed, topic: Topic, quarantine: str | None, label: str
 ) -> PublishCounts:
@@ -39,14 +67,16 @@ def publish_rows(
 
     Without a quarantine the job is strict: a rejected row fails it, and a file topic gets nothing.
     """
-    checked = trips.check_rows(rows, feed)
-    outcomes = Observation()
-    observed = checked.observe(outcomes, *trips.outcome_counts())
-    accepted = trips.accepted_rows(observed, feed, strict=quarantine is None)
-    topic.append(accepted.select(trip_payload(feed)), label)
-    counts = PublishCounts(*outcomes.get.values())
-    if counts.rows_rejected:
-        write_segment(trips.rejected_rows(checked, feed), quarantine, label)
+    if quarantine is None:
+        tally = Observation()
+        checked = trips.check_rows(rows, feed).observe(tally, *trips.outcome_counts())
+        topic.append(
+            trips.accepted_rows(checked, feed, strict=True).select(trip_payload(feed)), label
+        )
+        counts = PublishCounts(*tally.get.values())
+    else:
+        with screened_messages(rows, feed, quarantine, label) as (messages, counts):
+            topic.append(messages, label)
     logger.info("%s: %s", feed.topic, counts)
     return counts
 
@@ -54,9 +84,14 @@ def publish_rows(
 def publish_files(
     spark: SparkSession, feed: Feed, path: str, address: str, quarantine: str | None
 ) -> PublishCounts:
-    """Publish the CSV files at ``path`` to the feed's topic at ``address``, created if missing."""
-    topic = open_topic(spark, address, feed.topic)
-    return publish_rows(read_trip_csv(spark, path, feed), feed, topic, quarantine, new_label())
+    """Publish the CSV files at ``path`` to the feed's topic at ``address``, created if missing.
+
+    The batch is named after the files, so publishing the same ones again adds nothing to a folder
+    topic. For a folder that goes on getting files, use the streaming publisher.
+    """
+    topic, files = open_topic(spark, address, feed.topic), list_files(spark, path)
+    label = files.selectExpr("concat_ws('-', 'files', hex(bit_xor(xxhash64(*))))").first()[0]
+    return publish_rows(read_trip_csv(files, feed).drop("row_no"), feed, topic, quarantine, label)
 
 
 def republish_lost(
@@ -67,7 +102,8 @@ def republish_lost(
 ) -> None:
     """Append to ``topics`` the accepted rows that should be among the ``records`` but are not.
 
-    If the records are those of the same topics, a second run finds nothing left to send.
+    Trips whose message is damaged or not yet due are left alone. If the records are those of the
+    same topics, a second run finds nothing left to send.
     """
     typed = union_all(trips.typed_trips(rows, feed, "row_no") for feed, rows in feeds.items())
     lost = stored(receipts(typed, records, retained_from).where("status = 'lost'"))

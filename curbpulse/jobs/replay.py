@@ -15,15 +15,9 @@ from pyspark.sql import functions as F
 
 from curbpulse.feeds import POPULAR_TOPIC, TOP_TOPIC, Feed
 from curbpulse.functions.times import time_literal
-from curbpulse.jobs.quarantine import quarantine_rows
-from curbpulse.operators import trips, windows
-from curbpulse.operators.messages import (
-    LOCATION_SCHEMA,
-    POPULAR_SCHEMA,
-    decode,
-    encode,
-    trip_payload,
-)
+from curbpulse.jobs.publishing import screened_messages
+from curbpulse.operators import windows
+from curbpulse.operators.messages import LOCATION_SCHEMA, POPULAR_SCHEMA, decode, encode
 from curbpulse.operators.ordered import merge_earlier
 from curbpulse.session import side_by_side
 from curbpulse.sources.topics import RecordedTopic, Topic, open_topic, read_feeds
@@ -31,15 +25,13 @@ from curbpulse.sources.topics import RecordedTopic, Topic, open_topic, read_feed
 _LABEL = "replay"
 
 
-def paced_records(rows: DataFrame, feed: Feed, start: datetime) -> DataFrame:
-    """The accepted rows as topic records in ``row_no`` order, one per second from ``start``."""
-    accepted = trips.accepted_rows(trips.check_rows(rows, feed), feed)
-    ones = accepted.withColumn("msg_offset", F.lit(1))
-    offset = F.zeroifnull("msg_offset")
+def paced_records(messages: DataFrame, start: datetime) -> DataFrame:
+    """The messages as topic records in ``row_no`` order, one per second from ``start``."""
+    ones, offset = messages.withColumn("msg_offset", F.lit(1)), F.zeroifnull("msg_offset")
     return merge_earlier(ones, [], "row_no", {"msg_offset": F.sum}).select(
         offset.alias("msg_offset"),
         F.timestamp_add("SECOND", offset, time_literal(start)).alias("arrived_at"),
-        trip_payload(feed),
+        "payload",
     )
 
 
@@ -58,10 +50,11 @@ def replay_rows(
     topics = {feed: RecordedTopic(spark, f"{folder}/{feed.topic}").create() for feed in feeds}
 
     def publish(feed: Feed) -> None:
-        topics[feed].append(paced_records(feeds[feed], feed, start), _LABEL)
+        quarantine = f"{folder}/quarantine/{feed.name}"
+        with screened_messages(feeds[feed], feed, quarantine, _LABEL) as (messages, _):
+            topics[feed].append(paced_records(messages, start), _LABEL)
 
-    set_aside = partial(quarantine_rows, feeds, f"{folder}/quarantine", _LABEL)
-    side_by_side(spark, set_aside, *(partial(publish, feed) for feed in feeds))
+    side_by_side(spark, *(partial(publish, feed) for feed in feeds))
 
     popular, top = (open_topic(spark, folder, name) for name in (POPULAR_TOPIC, TOP_TOPIC))
     published = windows.timed(decode(read_feeds(topics), LOCATION_SCHEMA))

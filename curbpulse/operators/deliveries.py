@@ -48,7 +48,7 @@ def unusable_deliveries(deliveries: DataFrame) -> DataFrame:
 def delivered_trips(deliveries: DataFrame) -> DataFrame:
     """The accepted records of all usable deliveries as typed trips, with their delivery."""
     return union_all(
-        typed_trips(_raw_rows(deliveries, feed), feed, *DELIVERY_COLUMNS, "record_no")
+        typed_trips(delivered_rows(deliveries, feed), feed, *DELIVERY_COLUMNS, "record_no")
         for feed in FEEDS
     )
 
@@ -57,14 +57,14 @@ def rejected_records(deliveries: DataFrame) -> DataFrame:
     """The rejected records of all usable deliveries as text, with their delivery and fault."""
     place = [*DELIVERY_COLUMNS, "feed", "record_no", "record"]
     return union_all(
-        rejected_rows(check_rows(_raw_rows(deliveries, feed), feed), feed).selectExpr(
+        rejected_rows(check_rows(delivered_rows(deliveries, feed), feed), feed).selectExpr(
             *place, "bad_field", "raw_value", "bad_field_count"
         )
         for feed in FEEDS
     )
 
 
-def _raw_rows(deliveries: DataFrame, feed: Feed) -> DataFrame:
+def delivered_rows(deliveries: DataFrame, feed: Feed) -> DataFrame:
     """A raw row per record of the feed's usable deliveries. A repeated name's last field wins."""
     names = {name.lower(): name for name in feed.header if name.lower() in trip_columns(feed)}
     places = {

@@ -6,6 +6,8 @@ message needs converts, and *rejected* if not.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,13 +43,16 @@ def accepted_rows(checked: DataFrame, feed: Feed, strict: bool = False) -> DataF
 
 def rejected_rows(checked: DataFrame, feed: Feed) -> DataFrame:
     """The rejected rows of ``check_rows``, whole, with the first field at fault and its text."""
-    converted = [_value(field) for field in feed.checked_fields]
-    faults = " + ".join(f"int({column} IS NULL)" for column in converted)
-    return (
-        checked.where(f"NOT {IS_UNLOCATED} AND outcome = 'rejected'")
-        .selectExpr("*", f"inline(array({_first_fault(feed)}))", f"{faults} AS bad_field_count")
-        .drop("outcome", *converted)
-    )
+    columns = checked.drop("outcome", *map(_value, feed.checked_fields)).columns
+    rejected = checked.where(f"NOT {IS_UNLOCATED} AND outcome = 'rejected'")
+    return rejected.select(F.inline(F.array(rejection(columns, feed))))
+
+
+def rejection(columns: Sequence[str], feed: Feed) -> Column:
+    """A checked row's own columns, ``bad_field``, ``raw_value`` and ``bad_field_count``."""
+    faults = " + ".join(f"int({_value(field)} IS NULL)" for field in feed.checked_fields)
+    first = [F.expr(_first_fault(feed))[name].alias(name) for name in ("bad_field", "raw_value")]
+    return F.struct(*columns, *first, F.expr(faults).alias("bad_field_count"))
 
 
 def outcome_counts() -> list[Column]:

@@ -13,7 +13,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbpulse.functions.times import from_instant, interval_text, to_instant
+from curbpulse.functions.times import MICROSECOND, from_instant, interval_text, to_instant
 
 CLOCK = "clock"
 LOCATION = "pickup_location_id"
@@ -30,6 +30,12 @@ def tumble(rows: DataFrame, length: timedelta, keys: Sequence[str], *measures: C
     return rows.groupBy(window, *keys).agg(F.count("*").alias("record_count"), *measures)
 
 
+def tumbling_end(length: timedelta) -> Column:
+    """When the tumbling window of a timed row ends, in microseconds since 1970."""
+    time, size = F.unix_micros(CLOCK), length // MICROSECOND
+    return time - F.pmod(time, F.lit(size)) + size
+
+
 def bounds() -> list[Column]:
     """The ``window`` column as zone-less ``window_start`` and ``window_end``."""
     return [from_instant(F.col("window")[end]).alias(f"window_{end}") for end in ("start", "end")]

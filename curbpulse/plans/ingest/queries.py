@@ -2,38 +2,83 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+import math
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from curbpulse.feeds import FEEDS
+from curbpulse.feeds import FEEDS, Feed
+from curbpulse.functions import json_values
 from curbpulse.jobs.quarantine import quarantine_rows, screen_deliveries
 from curbpulse.jobs.replay import replay_rows
 from curbpulse.jobs.trip_archive import load_trips, trip_archive
+from curbpulse.operators.combine import union_feeds
 from curbpulse.operators.deliveries import check_headers
-from curbpulse.operators.messages import TOP_SCHEMA, decode
+from curbpulse.operators.messages import (
+    LOCATION_SCHEMA,
+    TOP_SCHEMA,
+    TRIP_SCHEMA,
+    decode,
+    feed_schema,
+)
 from curbpulse.reports import row_quality
-from curbpulse.sinks.segments import new_label
+from curbpulse.sinks.segments import Segments, new_label
 from curbpulse.sources.pace import Pace
 from curbpulse.sources.tables import TripTables
-from curbpulse.sources.topics import open_trip_topics
+from curbpulse.sources.topics import Topic, open_trip_topics
+from curbpulse.sources.trip_csv import Intake
 from curbpulse.storage import new_folder
-from curbpulse.streaming.job import replay
-from curbpulse.streaming.publishing import delivery_audit, start_publishing
+from curbpulse.streaming.job import StreamJob, replay
+from curbpulse.streaming.publishing import (
+    delivery_audit,
+    start_delivery_publishing,
+    start_publishing,
+)
 
 
 def stream_publish_both_feeds(
-    spark: SparkSession, data_dir: str, pace: Pace = Pace(max_files=4096)
+    spark: SparkSession, data_dir: str, pace: Pace = Pace(max_records=250_000)
 ) -> DataFrame:
     """Publish both feeds side by side at a limited pace, and account for every row."""
-    tables = TripTables(spark, data_dir)
     with replay(spark, pace=pace) as job:
-        streams = {feed: tables.raw_row_stream(feed, job.pace) for feed in FEEDS}
-        topics = open_trip_topics(spark, job.path("topics"))
-        ledger = start_publishing(job, streams, topics, job.path("quarantine"), job.path("ledger"))
+        ledger, topics = _start_feeds(job, TripTables(spark, data_dir))
     return delivery_audit(ledger.read(), topics)
 
 
+def stream_paced_replay(
+    spark: SparkSession, data_dir: str, batches: int = 5, interval: timedelta = timedelta(0)
+) -> DataFrame:
+    """Replay each feed in file order as five equal batches, and show what each batch carried."""
+    tables = TripTables(spark, data_dir)
+    accepted = dict(tables.trips().groupBy("feed").count().collect())
+    sizes = {feed: math.ceil(accepted.get(feed.name, 1) / batches) for feed in FEEDS}
+    with replay(spark, pace=Pace(interval)) as job:
+        _, topics = _start_feeds(job, tables, sizes)
+    sent = union_feeds({feed: topic.read_batches() for feed, topic in topics.items()})
+    batch_no = F.substring_index("label", "-", -1).cast("bigint").alias("batch_no")
+    return (
+        decode(sent, TRIP_SCHEMA)
+        .groupBy("feed", batch_no, "pickup_location_id")
+        .agg(
+            F.count("*").alias("message_count"),
+            F.min("pickup_datetime").alias("first_pickup"),
+            F.max("pickup_datetime").alias("last_pickup"),
+        )
+    )
+
+
+def stream_publish_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish delivered files as they land, each by its own header, and list the messages."""
+    with replay(spark) as job:
+        topics = open_trip_topics(spark, job.path("topics"))
+        deliveries = TripTables(spark, data_dir).delivery_stream(job.pace)
+        start_delivery_publishing(job, deliveries, topics, job.path("quarantine"))
+    times = dict.fromkeys(("pickup_datetime", "dropoff_datetime"), json_values.text)
+    schemas = {feed: LOCATION_SCHEMA | times | feed_schema(feed) | times for feed in FEEDS}
+    return union_feeds({f: decode(topics[f].read(), s).select(*s) for f, s in schemas.items()})
+
+
 def replay_files_to_popularity(
     spark: SparkSession, data_dir: str, start: datetime = datetime(2024, 4, 1)
 ) -> DataFrame:
@@ -89,3 +134,12 @@ def read_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return screen_deliveries(deliveries, new_folder(spark, "quarantine"), new_label()).select(
         "delivery_id", "feed", "pickup_location_id", "pickup_datetime", "dropoff_datetime"
     )
+
+
+def _start_feeds(
+    job: StreamJob, tables: TripTables, batch_sizes: dict[Feed, int] | None = None
+) -> tuple[Segments, dict[Feed, Topic]]:
+    intakes = {feed: Intake(tables.raw_row_stream(feed, job.pace.in_files())) for feed in FEEDS}
+    topics = open_trip_topics(job.spark, job.path("topics"))
+    folders = job.path("quarantine"), job.path("ledger")
+    return start_publishing(job, intakes, topics, *folders, batch_sizes), topics

@@ -28,6 +28,18 @@ from curbpulse.storage import new_folder
 from curbpulse.streaming import cascade, popularity
 from curbpulse.streaming.job import replay
 from curbpulse.streaming.popularity import to_topic
+from curbpulse.streaming.sql import LiveSql
+
+_COUNT_WINDOWS = """
+    SELECT window.start AS window_start, window.end AS window_end, pickup_location_id,
+        count(*) AS pickup_count
+    FROM (TABLE fhv_trips UNION ALL TABLE green_trips)
+    GROUP BY window(clock, '10 minutes'), pickup_location_id"""
+_SUM_WINDOWS = """
+    SELECT pickup_location_id, sum(pickup_count) AS total_pickup_count, count(*) AS window_count,
+        max(window_end) AS last_window_end
+    FROM popular_pickup_location
+    GROUP BY pickup_location_id"""
 
 
 def stream_popular_pickups_3m(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,6 +183,18 @@ def stream_counts_from_start_offset(
     return totals.read()
 
 
+def stream_sql_live_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert 10-minute counts into a topic with SQL, and watch their totals per location change."""
+    with replay(spark) as job:
+        popular, session = open_topic(spark, job.path("topics"), POPULAR_TOPIC), LiveSql(job)
+        topics = TripTables(spark, data_dir).trip_topics()
+        session.declare_feeds(topics, strict=True, quarantine=job.path("quarantine"))
+        session.declare(cascade.POPULAR_TABLE, popular, POPULAR_SCHEMA)
+        session.insert("counts", popular, _COUNT_WINDOWS, window=10 * MINUTE)
+        view = session.watch("totals", _SUM_WINDOWS, keys=[LOCATION])
+    return view()
+
+
 def catalog_counts_1m(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer the feeds as tables to SQL users, and fill a table of per-minute counts from them."""
     catalog = Catalog(spark, "trips", new_folder(spark, "database"))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbpulse.feeds import FEEDS
-from curbpulse.jobs import hourly_counts
+from curbpulse.functions.times import MINUTE
+from curbpulse.jobs import count_history, hourly_counts
+from curbpulse.jobs.flow_release import release_flows
 from curbpulse.operators.messages import TRIP_SCHEMA, decode
 from curbpulse.sources.tables import TripTables
 from curbpulse.sources.topics import RecordedTopic, read_feeds
@@ -18,6 +21,11 @@ from curbpulse.streaming.archiving import start_archiving
 from curbpulse.streaming.distinct import start_distinct_trips
 from curbpulse.streaming.job import replay
 
+_AGEING_CUTS = (
+    (date(2024, 2, 28), datetime(2024, 3, 1, 16)),
+    (date(2024, 3, 1), datetime(2024, 3, 3, 16)),
+)
+
 
 def stream_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the feeds to clean topics without redelivered and resent messages."""
@@ -67,7 +75,7 @@ def stream_merge_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
         deliveries = TripTables(spark, data_dir).delivery_stream(job.pace)
         table = merging.start_file_merge(job, deliveries, job.path("trips"), job.path("quarantine"))
     return (
-        merging.file_trips(table)
+        table.read()
         .groupBy("file_name", "pickup_location_id", "delivery_id")
         .agg(F.count("*").alias("pickup_count"))
     )
@@ -85,3 +93,20 @@ def backfill_hourly_counts(
     hourly_counts.store_topic_counts(table, tables.trip_records())
     hourly_counts.backfill(table, tables.raw_feeds(), first, last)
     return table.read().drop("pickup_date")
+
+
+def age_count_history(
+    spark: SparkSession, data_dir: str, cuts: Sequence[tuple[date, datetime]] = _AGEING_CUTS
+) -> DataFrame:
+    """Store 10-minute counts, then twice merge older ones into hours and the oldest into days."""
+    history = count_history.open_history(spark, new_folder(spark, "count-history"))
+    count_history.store_counts(history, TripTables(spark, data_dir).trip_records(), 10 * MINUTE)
+    for days_before, hours_before in cuts:
+        count_history.age(history, days_before, hours_before)
+    return history.read().drop("window_date")
+
+
+def release_trip_flows(spark: SparkSession, data_dir: str, min_trips: int = 5) -> DataFrame:
+    """Export trip counts between places, coarsened until every group has at least five trips."""
+    tables = TripTables(spark, data_dir)
+    return release_flows(tables.trips(), tables.zones(), new_folder(spark, "release"), min_trips)

@@ -1,27 +1,43 @@
-"""How fast a stream takes in new data."""
+"""How fast a stream takes in new data, and how far back it looks for it."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from datetime import timedelta
+from dataclasses import dataclass, replace
+from datetime import date, timedelta
 
 
 @dataclass(frozen=True)
 class Pace:
-    """One micro-batch per ``interval``, of at most so many files, or records from a broker."""
+    """One micro-batch per ``interval``, of at most so many files or records.
+
+    A reader that has all of a folder topic's days before ``unread_since`` does not list them again.
+    """
 
     interval: timedelta = timedelta(0)
     max_files: int | None = None
     max_records: int | None = None
+    unread_since: date | None = None
+
+    def __post_init__(self) -> None:
+        if any(limit is not None and limit < 1 for limit in (self.max_files, self.max_records)):
+            raise ValueError("a micro-batch must be allowed at least one file and one record")
 
     @property
     def is_limited(self) -> bool:
         return self.max_files is not None or self.max_records is not None
 
+    def in_files(self) -> Pace:
+        """The pace for the source of a job that keeps the limit on records by itself."""
+        return replace(self, max_records=None)
+
     def file_options(self) -> dict[str, str]:
+        if self.max_records is not None:
+            raise ValueError("files are taken whole: limit the files, or pace their publisher")
         limit = {} if self.max_files is None else {"maxFilesPerTrigger": str(self.max_files)}
         # By default Spark silently skips a file that is a week older than the newest it has read.
         return {**limit, "maxFileAge": "36500d"}
 
     def broker_options(self) -> dict[str, str]:
+        if self.max_files is not None:
+            raise ValueError("a broker has no files: limit the records")
         return {} if self.max_records is None else {"maxOffsetsPerTrigger": str(self.max_records)}

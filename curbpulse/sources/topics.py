@@ -9,31 +9,39 @@ from __future__ import annotations
 import json
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from datetime import UTC, date, datetime
 from typing import ClassVar, Self
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbpulse.feeds import FEEDS, Feed
+from curbpulse.functions.times import utc_time
 from curbpulse.operators.combine import union_feeds
-from curbpulse.sinks.segments import write_segment
+from curbpulse.sinks.segments import write_draft
 from curbpulse.sources.pace import Pace
 from curbpulse.storage import SharedPath
 
 KAFKA_SCHEME = "kafka://"
 RECORD_SCHEMA = "msg_offset BIGINT, arrived_at TIMESTAMP_NTZ, payload STRING"
+# A folder topic keeps the batches of each UTC day in a sub-folder such as ``@20240226``.
+_DAY_MARK = "@"
 
-
-def _in_utc(instant: str) -> str:
-    return f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ '1970-01-01')"
+# One offset for all partitions, or one for each.
+StartOffset = int | Mapping[int, int] | None
 
 
 @dataclass(frozen=True)
 class Topic(ABC):
-    """A Spark data source, and the SQL expressions that turn its rows into records."""
+    """A Spark data source, and the SQL expressions that turn its rows into records.
+
+    ``settings`` are for a broker's client, such as ``group.id``. Files need no client.
+    """
 
     spark: SparkSession
+    settings: Mapping[str, str] = field(default_factory=dict, kw_only=True, hash=False)
 
     source_format: ClassVar[str]
     source_schema: ClassVar[str | None]
@@ -49,7 +57,7 @@ class Topic(ABC):
         """Add one batch of records. ``label`` is the same whenever that batch is repeated."""
 
     @abstractmethod
-    def read_stream(self, pace: Pace = Pace(), start_offset: int | None = None) -> DataFrame:
+    def read_stream(self, pace: Pace = Pace(), start_offset: StartOffset = None) -> DataFrame:
         """The records from ``start_offset`` on, or from the earliest, as they come."""
 
     def read(self) -> DataFrame:
@@ -62,7 +70,7 @@ class Topic(ABC):
             raise ValueError("this job needs offsets; give it a recorded or a Kafka topic")
 
     def _load(self, reader, options: dict[str, str]) -> DataFrame:
-        reader = reader.options(**self.source_options(), **options)
+        reader = reader.options(**(self.source_options() | options))
         rows = reader.load(format=self.source_format, schema=self.source_schema)
         return rows.selectExpr(*self.record_sql)
 
@@ -85,14 +93,30 @@ class FileTopic(Topic):
         return self
 
     def append(self, records: DataFrame, label: str) -> None:
-        write_segment(records.select(*self.stored_columns), self.path, label, self.source_format)
-
-    def read_stream(self, pace: Pace = Pace(), start_offset: int | None = None) -> DataFrame:
-        records = self._load(self.spark.readStream, pace.file_options())
+        folder, rows = SharedPath(self.spark, self.path), records.select(*self.stored_columns)
+        draft, has_rows = write_draft(rows, self.path, self.source_format)
+        if has_rows and not (folder / f"{_DAY_MARK}*" / label).has_match():
+            day = f"{_DAY_MARK}{datetime.now(UTC):%Y%m%d}"
+            (folder / day).make_folder()
+            draft.publish(f"{day}/{label}")
+        else:
+            draft.discard()
+
+    def read_batches(self) -> DataFrame:
+        """``read``, with the ``label`` of the batch that each record came in."""
+        label = F.element_at(F.split("_metadata.file_path", "/"), -2)
+        return self.read().withColumn("label", label)
+
+    def read_stream(self, pace: Pace = Pace(), start_offset: StartOffset = None) -> DataFrame:
+        options = pace.file_options()
+        if pace.unread_since and (SharedPath(self.spark, self.path) / f"{_DAY_MARK}*").has_match():
+            options["path"] = f"{self.source_options()['path']}/{_entries_since(pace.unread_since)}"
+        records = self._load(self.spark.readStream, options)
         if start_offset is None:
             return records
         self.require_offsets()
-        return records.where(F.col("msg_offset") >= start_offset)
+        first = start_offset if isinstance(start_offset, int) else start_offset[0]
+        return records.where(F.col("msg_offset") >= first)
 
 
 class JsonLinesTopic(FileTopic):
@@ -104,7 +128,7 @@ class JsonLinesTopic(FileTopic):
     has_offsets = False
     record_sql = (
         "CAST(NULL AS BIGINT) AS msg_offset",
-        f"{_in_utc('_metadata.file_modification_time')} AS arrived_at",
+        f"{utc_time('_metadata.file_modification_time')} AS arrived_at",
         "value AS payload",
     )
 
@@ -134,40 +158,48 @@ class KafkaTopic(Topic):
     source_schema = None
     record_sql = (
         "shiftleft(CAST(partition AS BIGINT), 48) + offset AS msg_offset",
-        f"{_in_utc('timestamp')} AS arrived_at",
+        f"{utc_time('timestamp')} AS arrived_at",
         "CAST(value AS STRING) AS payload",
     )
 
     def source_options(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.name}
+        return {**self._client_options(), "subscribe": self.name}
 
-    def stream_options(self, pace: Pace, start_offset: int | None) -> dict[str, str]:
-        offsets = {self.name: {str(number): start_offset for number in range(self.partitions)}}
-        start = "earliest" if start_offset is None else json.dumps(offsets)
+    def stream_options(self, pace: Pace, start_offset: StartOffset) -> dict[str, str]:
+        if isinstance(start_offset, int):
+            start_offset = dict.fromkeys(range(self.partitions), start_offset)
+        start = "earliest" if start_offset is None else json.dumps({self.name: dict(start_offset)})
         return {"startingOffsets": start, **pace.broker_options()}
 
     def sink_options(self) -> dict[str, str]:
         return {
-            "kafka.bootstrap.servers": self.servers,
-            "kafka.linger.ms": str(self.linger_ms),
-            "topic": self.name,
+            "kafka.linger.ms": str(self.linger_ms), **self._client_options(), "topic": self.name
         }
 
     def append(self, records: DataFrame, label: str) -> None:
         messages = records.select(F.col("payload").alias("value"))
         messages.write.format("kafka").options(**self.sink_options()).save()
 
-    def read_stream(self, pace: Pace = Pace(), start_offset: int | None = None) -> DataFrame:
+    def read_stream(self, pace: Pace = Pace(), start_offset: StartOffset = None) -> DataFrame:
         return self._load(self.spark.readStream, self.stream_options(pace, start_offset))
 
+    def _client_options(self) -> dict[str, str]:
+        settings = {"bootstrap.servers": self.servers, **self.settings}
+        return {f"kafka.{key}": value for key, value in settings.items()}
+
 
 def open_topic(spark: SparkSession, address: str, name: str) -> Topic:
     """The named topic, created if it is missing.
 
-    The address is ``kafka://host:port``, or a folder of JSON-lines topics.
+    The address is ``kafka://host:port``, or a folder of JSON-lines topics. A broker's address may
+    end in client settings and the number of partitions: ``?group.id=trips&partitions=4``.
     """
     if address.startswith(KAFKA_SCHEME):
-        return KafkaTopic(spark, address.removeprefix(KAFKA_SCHEME), name)
+        servers, _, query = address.removeprefix(KAFKA_SCHEME).partition("?")
+        settings = dict(parse_qsl(query))
+        return KafkaTopic(
+            spark, servers, name, int(settings.pop("partitions", 1)), settings=settings
+        )
     return JsonLinesTopic(spark, f"{address.rstrip('/')}/{name}").create()
 
 
@@ -183,3 +215,13 @@ def read_feeds(topics: Mapping[Feed, Topic]) -> DataFrame:
 def stream_feeds(topics: Mapping[Feed, Topic], pace: Pace) -> DataFrame:
     """``read_feeds`` as a stream."""
     return union_feeds({feed: topic.read_stream(pace) for feed, topic in topics.items()})
+
+
+def _entries_since(day: date) -> str:
+    """A glob for the visible entries of a folder topic, except the days before this one."""
+    digits = f"{day:%Y%m%d}"
+    later = [
+        f"{digits[:at]}[{int(digit) + 1}-9]*" for at, digit in enumerate(digits) if digit < "9"
+    ]
+    days = ",".join(_DAY_MARK + pattern for pattern in [digits, *later])
+    return f"{{[!{_DAY_MARK}_.]*,{days}}}"

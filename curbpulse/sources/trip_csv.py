@@ -1,44 +1,133 @@
-"""Trip CSV files, plain or gzip, read by their header with every field as text.
+"""Trip CSV files, plain or gzip, each read by its own header with every field as text.
 
-Neither gzip nor quoted line breaks can be split, so each file is read by one task: deliver a large
-feed as many files. All files of one read must share a header, in whatever column order; a file with
-another header fails the job instead of being misread.
+Only the first record of each file is looked at beforehand. Files with the same header and line end
+are then read together, once. Neither gzip nor quoted line breaks can be split, so each file is read
+by one task: deliver a large feed as many files.
 """
 
 from __future__ import annotations
 
+import csv
+import io
+import re
+from collections import defaultdict
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
 
 from curbpulse.feeds import Feed
+from curbpulse.functions.times import utc_time
+from curbpulse.operators.combine import union_all, union_feeds
 from curbpulse.sources.pace import Pace
+from curbpulse.sources.tables import raw_schema
+from curbpulse.storage import SharedPath
 
 DIALECT = {"header": "true", "sep": ",", "quote": '"', "escape": '"'}
 
 _READ_OPTIONS = {
     **DIALECT,
     "multiLine": "true",
-    "enforceSchema": "false",
     # By default this is NUL, which would then vanish from quoted fields.
     "charToEscapeQuoteEscaping": '"',
 }
+_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_FIRST_RECORD = re.compile(rb'(?:"[^"]*+"|[^"\n])*+\n')
+_HEADER_READERS = 16
+# The low bits of Spark's increasing ids, which count the rows of one task.
+_ROW_BITS = 33
+
+
+class Intake(NamedTuple):
+    """A stream, and what turns each of its micro-batches into raw rows."""
+
+    stream: DataFrame
+    rows_of: Callable[[DataFrame], DataFrame] = lambda batch: batch
+
+
+class _Layout(NamedTuple):
+    header: tuple[str, ...]
+    line_end: str
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path``, ``modificationTime`` and ``length`` of a file, or those of a folder or glob."""
+    return _with_uri(spark.read.load(path, "binaryFile", _FILE_SCHEMA)).drop("content")
+
+
+def read_trip_csv(files: DataFrame, feed: Feed) -> DataFrame:
+    """The raw rows of listed files. ``row_no`` follows the files' names, then the rows in each.
+
+    An empty file has no rows. A header without a name that the messages need is an error.
+    """
+    spark, listed = files.sparkSession, sorted(files.select("path", "uri").collect())
+    with ThreadPoolExecutor(_HEADER_READERS) as pool:
+        layouts = pool.map(_layout, [SharedPath(spark, file.path) for file in listed])
+    groups = defaultdict(list)
+    for file, layout in zip(listed, layouts):
+        if layout is not None:
+            groups[layout].append(file.path)
+    if not groups:
+        return spark.read.schema(raw_schema(feed)).parquet()
+    rows = union_all(_read_alike(spark, paths, layout, feed) for layout, paths in groups.items())
+    uris = F.split(F.lit(" ".join(file.uri for file in listed)), " ")
+    numbered = spark.range(0, 1, 1, 1).select(F.posexplode(uris).alias("number", "uri"))
+    # With one row per file for certain, Spark leaves the join out if nothing asks for ``row_no``.
+    numbers = numbered.groupBy("uri").agg(F.min("number").cast("bigint").alias("number"))
+    row_no = F.shiftleft("number", _ROW_BITS) + F.col("row_no") % 2**_ROW_BITS
+    return rows.join(numbers, "uri", "left").select(row_no.alias("row_no"), *feed.columns)
+
+
+def stream_trip_csv(spark: SparkSession, path: str, feed: Feed, pace: Pace = Pace()) -> Intake:
+    """The files that land at ``path``, for a publisher."""
+    reader = spark.readStream.options(**pace.in_files().file_options(), recursiveFileLookup=True)
+    files = _with_uri(reader.load(path, "binaryFile", _FILE_SCHEMA)).drop("content")
+    return Intake(files, partial(read_trip_csv, feed=feed))
+
+
+def stream_deliveries(spark: SparkSession, paths: Mapping[Feed, str], pace: Pace) -> DataFrame:
+    """Small files that land in each feed's folder as deliveries: one row per file."""
+    reader = spark.readStream.options(**pace.file_options(), recursiveFileLookup=True)
+    columns = (
+        "xxhash64(_metadata.file_path) AS delivery_id",
+        "_metadata.file_name",
+        f"{utc_time('_metadata.file_modification_time')} AS delivered_at",
+        "value AS content",
+    )
+    files = {feed: reader.text(path, wholetext=True) for feed, path in paths.items()}
+    return union_feeds({feed: rows.selectExpr(*columns) for feed, rows in files.items()})
 
 
-def read_trip_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
-    """The raw rows of a file, folder or glob."""
-    rows = spark.read.options(**_READ_OPTIONS).csv(path)
-    lacking = [field.header_name for field in feed.fields if field.header_name not in rows.columns]
-    if lacking:
-        raise ValueError(f"the {feed.name} header in {path} lacks {', '.join(lacking)}")
-    return _lower_case(rows)
+def _with_uri(files: DataFrame) -> DataFrame:
+    return files.withColumn("uri", F.col("_metadata.file_path"))
 
 
-def stream_trip_csv(spark: SparkSession, path: str, feed: Feed, pace: Pace = Pace()) -> DataFrame:
-    """The raw rows of the files with the feed's standard header that land at ``path``."""
-    schema = StructType([StructField(name, StringType()) for name in feed.header])
-    reader = spark.readStream.schema(schema).options(**_READ_OPTIONS, **pace.file_options())
-    return _lower_case(reader.csv(path, recursiveFileLookup=True))
+def _layout(file: SharedPath) -> _Layout | None:
+    size = 4096
+    while not (
+        record := _FIRST_RECORD.match(start := file.first_bytes(size))
+    ) and len(start) == size:
+        size *= 16
+    text = (record[0] if record else start).decode("utf-8-sig", "replace")
+    if not text:
+        return None
+    header = next(csv.reader(io.StringIO(text, newline="")))
+    return _Layout(tuple(header), "\r\n" if text.endswith("\r\n") else "\n")
 
 
-def _lower_case(rows: DataFrame) -> DataFrame:
-    return rows.toDF(*(name.lower() for name in rows.columns))
+def _read_alike(spark: SparkSession, paths: list[str], layout: _Layout, feed: Feed) -> DataFrame:
+    """With the line end given, the reader leaves line breaks inside quotes as they are."""
+    places = {name: f"field_{place}" for place, name in enumerate(layout.header)}
+    if lacking := [field.header_name for field in feed.fields if field.header_name not in places]:
+        raise ValueError(f"the {feed.name} header in {paths[0]} lacks {', '.join(lacking)}")
+    schema = ", ".join(f"field_{place} STRING" for place in range(len(layout.header)))
+    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    rows = spark.read.options(**_READ_OPTIONS).csv(literal_paths, schema, lineSep=layout.line_end)
+    return _with_uri(rows).selectExpr(
+        "uri",
+        "monotonically_increasing_id() AS row_no",
+        *(f"string({places.get(name, 'NULL')}) AS {name.lower()}" for name in feed.header),
+    )

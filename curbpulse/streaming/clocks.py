@@ -21,7 +21,9 @@ from curbpulse.operators.combine import union_all
 from curbpulse.operators.windows import CLOCK, timed
 from curbpulse.storage import SharedPath
 
-_END_OF_TIME = "+10001-01-01T00:00:00Z"
+# More than lies between any two times of four-digit years; the last tick is further off still.
+UNTIL_THE_END = timedelta(days=10_000 * 366)
+_END_OF_TIME = "+30000-01-01T00:00:00Z"
 _POLL_SECONDS = 0.05
 
 
@@ -45,10 +47,12 @@ class ArrivalClock(Clock):
     """Windows follow a time in the rows, so the same input always gives the same windows.
 
     A window closes when *every* stream is ``lateness`` past it, so a lagging feed loses nothing.
-    With a ``lateness`` of ``None`` rows may come in any order and all windows wait for the end.
+    With a lateness of ``UNTIL_THE_END`` rows may come in any order. ``stamped`` has all rows that
+    went under the watermark, so that the job can keep those that came too late.
     """
 
-    def __init__(self, ticks: SharedPath, lateness: timedelta | None) -> None:
+    def __init__(self, ticks: SharedPath, lateness: timedelta) -> None:
+        self.stamped: list[DataFrame] = []
         self._ticks = ticks
         self._lateness = lateness
         ticks.make_folder()
@@ -56,10 +60,8 @@ class ArrivalClock(Clock):
     def stamp(self, streams: Iterable[DataFrame], time: str = "arrived_at") -> DataFrame:
         lines = self._ticks.spark.readStream.text(self._ticks.uri)
         ticks = _as_ticks(lines, F.col("value").cast("timestamp"))
-        feeds = [timed(stream, time) for stream in streams]
-        if self._lateness is None:
-            return _without_ticks([ticks.withWatermark(CLOCK, "0 seconds"), *feeds])
-        delay = interval_text(self._lateness)
+        feeds, delay = [timed(stream, time) for stream in streams], interval_text(self._lateness)
+        self.stamped += feeds
         return _without_ticks(union_all([f, ticks]).withWatermark(CLOCK, delay) for f in feeds)
 
     def announce_end(self) -> None:
@@ -83,8 +85,7 @@ class WallClock(Clock):
     """
 
     def __init__(self, spark: SparkSession, length: timedelta) -> None:
-        beats = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
-        self._ticks = _as_ticks(beats, F.now())
+        self._ticks = _as_ticks(beats(spark), F.now())
         self._length = length
 
     def stamp(self, streams: Iterable[DataFrame], time: str = "arrived_at") -> DataFrame:
@@ -97,21 +98,26 @@ class WallClock(Clock):
     def close_windows(self, query: StreamingQuery) -> None:
         idle = self._next_idle_time(query)
         end = idle + (datetime.fromtimestamp(0, UTC) - idle) % self._length
-        _await_batch(query, lambda b: datetime.fromisoformat(b.eventTime["watermark"]) >= end)
+        await_batch(query, lambda b: datetime.fromisoformat(b.eventTime["watermark"]) >= end)
 
     @staticmethod
     def _next_idle_time(query: StreamingQuery) -> datetime:
         """When the first micro-batch from now on began that read nothing but its tick."""
         now = datetime.now(UTC)
         # The first micro-batch after a restart may repeat an old one and ignore newer input.
-        first = _await_batch(query, lambda _: True).batchId
+        first = await_batch(query, lambda _: True).batchId
 
         def is_idle(batch: StreamingQueryProgress) -> bool:
             busy_sources = sum(source.startOffset != source.endOffset for source in batch.sources)
             is_new = batch.batchId > first and datetime.fromisoformat(batch.timestamp) > now
             return is_new and busy_sources == 1
 
-        return datetime.fromisoformat(_await_batch(query, is_idle).timestamp)
+        return datetime.fromisoformat(await_batch(query, is_idle).timestamp)
+
+
+def beats(spark: SparkSession) -> DataFrame:
+    """A stream of one row per micro-batch, which keeps a query going without other input."""
+    return spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
 
 
 def _as_ticks(rows: DataFrame, instant: Column) -> DataFrame:
@@ -124,9 +130,10 @@ def _without_ticks(streams: Iterable[DataFrame]) -> DataFrame:
     return union_all(streams).where("is_tick IS NULL OR spark_partition_id() < 0").drop("is_tick")
 
 
-def _await_batch(
+def await_batch(
     query: StreamingQuery, is_wanted: Callable[[StreamingQueryProgress], bool]
 ) -> StreamingQueryProgress:
+    """Wait until the query's latest micro-batch is a wanted one."""
     while query.isActive:
         batch = query.lastProgress
         if batch is not None and is_wanted(batch):

@@ -3,26 +3,33 @@
 from __future__ import annotations
 
 import json
-import logging
+import math
 import time
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from dataclasses import dataclass, replace
+from datetime import UTC, date, datetime, timedelta
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from curbpulse.functions.times import interval_text
+from curbpulse.operators.windows import tumbling_end
 from curbpulse.session import defaults, is_local
 from curbpulse.sinks.segments import Segments
 from curbpulse.sources.pace import Pace
 from curbpulse.storage import SharedPath, new_folder
-from curbpulse.streaming.clocks import ArrivalClock, Clock, WallClock
-
-logger = logging.getLogger(__name__)
+from curbpulse.streaming.clocks import (
+    UNTIL_THE_END,
+    ArrivalClock,
+    Clock,
+    WallClock,
+    await_batch,
+    beats,
+)
+from curbpulse.streaming.late_rows import LateRows
 
 T = TypeVar("T")
 BatchWriter = Callable[[DataFrame, str], object]
@@ -47,47 +54,50 @@ _MOUNTED_CHECKPOINTS = {
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
     )
 }
-
-
-class LateRowsError(RuntimeError):
-    """Rows came after their window had been written, so the output lacks them."""
+_IDLE_SECONDS = 0.05
+# A folder topic names a batch's day just before it shows the batch. This covers the time between
+# the two, and clocks that disagree.
+_SHOWING_DELAY = timedelta(hours=6)
 
 
 @dataclass
 class _Stage:
-    name: str
+    """A running query. It has processed all input that was there at the time ``read_until``."""
+
     query: StreamingQuery
-    clock: Clock | None
-    checked_batch: int = -1
+    catch_up: Callable[[StreamingQuery], object] = StreamingQuery.processAllAvailable
+    close_windows: Callable[[StreamingQuery], object] = StreamingQuery.processAllAvailable
+    read_until: datetime | None = None
+    first_batch: int | None = None
 
     def drain(self, close_windows: bool) -> None:
-        if self.clock is None:
-            self.query.processAllAvailable()
-        elif close_windows:
-            self.clock.close_windows(self.query)
-        else:
-            self.clock.catch_up(self.query)
-        if self.clock is not None and self.new_late_rows():
-            raise LateRowsError(f"{self.name} got rows for closed windows; allow more lateness")
-
-    def new_late_rows(self) -> int:
-        """The rows, or partial counts, dropped as late since the last call."""
-        batches = [b for b in self.query.recentProgress if b.batchId > self.checked_batch]
-        with_input = [batch for batch in batches if batch.numInputRows]
-        self.checked_batch = max((b.batchId for b in with_input), default=self.checked_batch)
-        return sum(s.numRowsDroppedByWatermark for b in with_input for s in b.stateOperators)
+        began = datetime.now(UTC)
+        (self.close_windows if close_windows else self.catch_up)(self.query)
+        self.read_until = began
+
+    def watch(self, pace: Pace) -> None:
+        """A micro-batch leaves nothing behind if it has no limit, or if it finds no file at all."""
+        if (batch := self.query.lastProgress) is None:
+            return
+        # The first micro-batch after a restart may repeat an old one and ignore newer input.
+        self.first_batch = batch.batchId if self.first_batch is None else self.first_batch
+        files = [s for s in batch.sources if s.description.startswith("FileStreamSource")]
+        has_backlog = pace.is_limited and any(s.startOffset != s.endOffset for s in files)
+        if batch.batchId > self.first_batch and not has_backlog:
+            self.read_until = datetime.fromisoformat(batch.timestamp)
 
 
 class StreamJob:
     """Named streaming queries, *stages*, whose progress is saved under one folder.
 
     A job that is started again with the same folder resumes where it stopped. Start a stage after
-    the stages that feed it, then call ``serve``, ``catch_up`` or ``finish``.
+    the stages that feed it, then call ``serve``, ``catch_up`` or ``finish``. Each start leaves the
+    days of folder topics that were read in full out of its listings, so restart a job now and then.
 
     Args:
         pace: how fast the stages take in their sources.
         wall_clock: window by the real time of reading instead of the time in the records.
-        lateness: how far a feed's arrival times may be out of order.
+        lateness: how far a feed's arrival times may be out of order. Later rows are set aside.
         input_complete: the sources will get no more data, so no row is ever late.
     """
 
@@ -103,11 +113,14 @@ class StreamJob:
     ) -> None:
         self.spark = spark
         self.folder = SharedPath(spark, folder)
-        self.pace = pace
+        notes = (self.folder / "unread-since").children()
+        since = date.fromisoformat(notes[-1].read_text()) if notes else None
+        self.pace = replace(pace, unread_since=since)
         self.wall_clock = wall_clock
         self.lateness = lateness
         self.input_complete = input_complete
         self._clocks: dict[str, Clock] = {}
+        self._late_rows: dict[str, LateRows] = {}
         self._stages: dict[str, _Stage] = {}
 
     def __enter__(self) -> StreamJob:
@@ -130,28 +143,46 @@ class StreamJob:
         return json.loads((saved / name).read_text())
 
     def clock(
-        self, stage: str, length: timedelta, *, lag: timedelta = timedelta(0), derived: bool = False
+        self,
+        stage: str,
+        length: timedelta,
+        *,
+        lag: timedelta = timedelta(0),
+        derived: bool = False,
+        window_end: Column | None = None,
+        late_folder: str | None = None,
     ) -> Clock:
         """The clock for a stage with windows of ``length``.
 
         ``lag`` is how far the rows' times may trail their arrival. A ``derived`` stage reads, at
-        full pace, the windows that an earlier stage writes in order.
+        full pace, the windows that an earlier stage writes in order. A row is late once the window
+        that takes it in has been written; give its ``window_end`` if that is no tumbling window of
+        ``length``. Late rows go to ``late_folder``, by default the job's ``late/<stage>``.
         """
-        ticks = self._saved(stage) / "ticks"
         if self.wall_clock:
-            clock = WallClock(self.spark, length)
-        elif self.input_complete and (derived or self.pace.is_limited):
-            clock = ArrivalClock(ticks, None)
-        elif derived:
-            clock = ArrivalClock(ticks, timedelta(0))
-        else:
-            clock = ArrivalClock(ticks, self.lateness + lag)
-            if self.input_complete:
-                # The first micro-batch takes all input, so it can take the end along.
-                clock.announce_end()
+            self._clocks[stage] = WallClock(self.spark, length)
+            return self._clocks[stage]
+        waits_for_end = self.input_complete and (derived or self.pace.is_limited)
+        lateness = timedelta(0) if derived else self.lateness + lag
+        clock = ArrivalClock(
+            self._saved(stage) / "ticks", UNTIL_THE_END if waits_for_end else lateness
+        )
+        if self.input_complete and not waits_for_end:
+            # The first micro-batch takes all input, so it can take the end along.
+            clock.announce_end()
+        checkpoint = self._saved(stage) / "checkpoint"
+        # A first run over complete input closes no window before it has read everything.
+        if not derived and (checkpoint.exists() or not self.input_complete):
+            end = tumbling_end(length) if window_end is None else window_end
+            folder = late_folder or self.path(f"late/{stage}")
+            self._late_rows[stage] = LateRows(clock, end, checkpoint, folder)
         self._clocks[stage] = clock
         return clock
 
+    def late_rows(self, stage: str) -> DataFrame:
+        """The rows that came too late for a live stage on the arrival clock, in this or any run."""
+        return self._late_rows[stage].read()
+
     def start(
         self,
         stage: str,
@@ -166,17 +197,48 @@ class StreamJob:
         A batch that is repeated after a failure has the same label, and later labels sort higher.
         ``large_state`` is for state that grows with the rows; it is kept on disk, not on the heap.
         """
+        if self.pace.unread_since and not (self._saved(stage) / "writer").exists():
+            raise ValueError(f"the new stage {stage} would miss old records; use a new job folder")
         fresh = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-        writer = self.remember(stage, "writer", fresh)
+        writer, late = self.remember(stage, "writer", fresh), self._late_rows.get(stage)
+
+        def write_batch(batch: DataFrame, number: int) -> None:
+            label = f"{writer}-{number:010d}"
+            if late is None:
+                write(batch, label)
+            else:
+                late.split(batch, number, label, write)
+
         stream = (
-            rows.writeStream.queryName(f"{stage}-{writer}")
+            (rows if late is None else late.beside(rows))
+            .writeStream.queryName(f"{stage}-{writer}")
             .outputMode(mode)
             .option("checkpointLocation", (self._saved(stage) / "checkpoint").uri)
             .trigger(processingTime=interval_text(self.pace.interval))
-            .foreachBatch(lambda batch, number: write(batch, f"{writer}-{number:010d}"))
+            .foreachBatch(write_batch)
         )
+        clock = self._clocks.get(stage)
+        waits = (clock.catch_up, clock.close_windows) if clock else ()
         with defaults(self.spark, self._defaults(large_state)):
-            self._stages[stage] = _Stage(stage, stream.start(), self._clocks.get(stage))
+            self._stages[stage] = _Stage(stream.start(), *waits)
+
+    def repeat(self, stage: str, step: Callable[[], bool]) -> None:
+        """Start a stage that takes a step per interval. It is caught up when one finds no work."""
+        idle_at = -math.inf
+
+        def take_step(_beat: DataFrame, _label: str) -> None:
+            nonlocal idle_at
+            began = time.monotonic()
+            if not step():
+                idle_at = began
+                time.sleep(_IDLE_SECONDS)
+
+        def catch_up(query: StreamingQuery) -> None:
+            now = time.monotonic()
+            await_batch(query, lambda _: idle_at > now)
+
+        self.start(stage, beats(self.spark), take_step)
+        self._stages[stage] = _Stage(self.query(stage), catch_up, catch_up)
 
     def append_to(
         self, stage: str, rows: DataFrame, folder: str, *, large_state: bool = False
@@ -190,6 +252,7 @@ class StreamJob:
         """Process all input that exists now. Windows that could still get rows stay open."""
         for stage in self._stages.values():
             stage.drain(close_windows=False)
+        self._note_progress()
 
     def finish(self) -> None:
         """Process all input, close every window and stop, for feeds that have ended."""
@@ -197,21 +260,34 @@ class StreamJob:
             stage.drain(close_windows=True)
             stage.query.stop()
 
-    def serve(self, check_every: timedelta = timedelta(seconds=10)) -> None:
-        """Run until a stage is stopped; raise its error if it failed."""
-        while all(stage.query.isActive for stage in self._stages.values()):
+    def serve(
+        self, check_every: timedelta = timedelta(seconds=10), for_at_most: timedelta = timedelta.max
+    ) -> bool:
+        """Run until a stage ends, and raise its error if it failed. True if the time ran out."""
+        stages, began = self._stages.values(), datetime.now(UTC)
+        while all(stage.query.isActive for stage in stages):
+            if datetime.now(UTC) - began >= for_at_most:
+                return True
             time.sleep(check_every.total_seconds())
-            for name, stage in self._stages.items():
-                if late := stage.new_late_rows():
-                    logger.error("%s dropped %d late rows; allow more lateness", name, late)
-        for stage in self._stages.values():
+            for stage in stages:
+                stage.watch(self.pace)
+            self._note_progress()
+        for stage in stages:
             if error := stage.query.exception():
                 raise error
+        return False
 
     def stop(self) -> None:
         for stage in self._stages.values():
             stage.query.stop()
 
+    def _note_progress(self) -> None:
+        """Save, for the next start, the first day that some stage may not have read in full."""
+        times = [stage.read_until for stage in self._stages.values()]
+        if times and None not in times:
+            day = (min(times) - _SHOWING_DELAY).date().isoformat()
+            (self.folder / "unread-since").add_text(day, day)
+
     def _saved(self, stage: str) -> SharedPath:
         return self.folder / "progress" / stage
 

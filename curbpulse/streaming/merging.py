@@ -8,17 +8,17 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbpulse.functions.times import start_of_hour
 from curbpulse.jobs.quarantine import screen_deliveries
-from curbpulse.operators.combine import union_all, union_feeds
+from curbpulse.operators.combine import union_all
 from curbpulse.operators.deliveries import DELIVERY_COLUMNS, usable_deliveries
 from curbpulse.operators.messages import POPULAR_SCHEMA, TRIP_SCHEMA, examine
 from curbpulse.operators.ordered import Merges, merged
 from curbpulse.operators.windows import LOCATION
-from curbpulse.sinks.segments import write_segment
+from curbpulse.sinks.segments import Segments, write_segment
 from curbpulse.sinks.tables import PartitionedTable, hash_bucket
 from curbpulse.sources.topics import Topic
 from curbpulse.storage import cached
@@ -39,7 +39,9 @@ FILE_TRIPS_SCHEMA = """
     file_name STRING, delivery_id BIGINT, delivered_at TIMESTAMP_NTZ, record_no INT, feed STRING,
     pickup_datetime TIMESTAMP_NTZ, dropoff_datetime TIMESTAMP_NTZ,
     pickup_location_id INT, dropoff_location_id INT, base_code STRING,
-    passenger_count INT, trip_distance DOUBLE, fare_amount DOUBLE, tip_amount DOUBLE, bucket INT"""
+    passenger_count INT, trip_distance DOUBLE, fare_amount DOUBLE, tip_amount DOUBLE,
+    batch STRING"""
+_VERSIONS_SCHEMA = "delivery_id BIGINT, file_name STRING, delivered_at TIMESTAMP_NTZ"
 
 
 def start_pickup_hours(
@@ -48,7 +50,7 @@ def start_pickup_hours(
     """Keep counts per hour of pickup and location, and how many of these trips arrived late."""
     table = PartitionedTable(job.spark, path, PICKUP_HOURS_SCHEMA, ["pickup_date"])
     pickup = F.col("pickup_datetime")
-    trips = union_feeds(trip_streams(job, topics, TRIP_SCHEMA)).where(pickup.isNotNull())
+    trips = union_all(trip_streams(job, topics, TRIP_SCHEMA)).where(pickup.isNotNull())
     increments = trips.select(
         start_of_hour(pickup).alias("pickup_hour"),
         LOCATION,
@@ -109,44 +111,52 @@ def start_latest_pickups(
     def merge(batch: DataFrame, label: str) -> None:
         table.merge(latest(batch), lambda stored, new: latest(union_all([stored, new])), label)
 
-    trips = union_feeds(trip_streams(job, topics, TRIP_SCHEMA))
+    trips = union_all(trip_streams(job, topics, TRIP_SCHEMA))
     job.start("latest-pickups", trips.where(F.col(LOCATION).isNotNull()), merge)
     return table
 
 
-def start_file_merge(
-    job: StreamJob, deliveries: DataFrame, path: str, quarantine: str, buckets: int = 16
-) -> PartitionedTable:
-    """Keep the trips of each file name's newest usable delivery; ``file_trips`` reads them.
+class FileTrips:
+    """The trips of each file name's newest usable delivery, under one folder.
 
-    A delivery rewrites the bucket of its file name, so choose ``buckets`` by the table's size; the
-    first start fixes them. Each file also has a row for its header, record 0, which remembers the
-    version of a file without trips. Unusable deliveries and rejected records go to ``quarantine``.
+    A batch only adds its own trips, and then a row per delivery to the list of versions, which puts
+    them in force. So it costs the same however much is stored, and a file is replaced in one step.
     """
-    table = PartitionedTable(job.spark, path, FILE_TRIPS_SCHEMA, ["bucket"])
-    bucket = hash_bucket(job.remember("file-merge", "buckets", buckets), "file_name")
 
-    def keep_newest(stored: DataFrame, new: DataFrame) -> DataFrame:
-        rows = union_all([stored, new])
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._trips = PartitionedTable(spark, f"{folder}/trips", FILE_TRIPS_SCHEMA, ["batch"])
+        self._versions = Segments(spark, f"{folder}/versions", _VERSIONS_SCHEMA)
+
+    def add(self, deliveries: DataFrame, trips: DataFrame, label: str) -> None:
+        self._trips.replace_partitions(trips.withColumn("batch", F.lit(label)))
+        self._versions.append(deliveries.select(*DELIVERY_COLUMNS), label)
+
+    def read(self) -> DataFrame:
+        return self._trips.read().join(self._newest(), "delivery_id", "left_semi").drop("batch")
+
+    def compact(self) -> None:
+        """Free the space of replaced trips. Call it while the job is stopped."""
+        self._trips.remove(self._versions.read().select("delivery_id").subtract(self._newest()))
+
+    def _newest(self) -> DataFrame:
         newest = F.max_by("delivery_id", F.struct("delivered_at", "delivery_id"))
-        headers = rows.where(F.col("record_no") == 0)
-        winners = headers.groupBy("file_name").agg(newest.alias("delivery_id"))
-        return rows.join(winners, "delivery_id", "left_semi")
+        winners = self._versions.read().groupBy("file_name").agg(newest.alias("delivery_id"))
+        return winners.select("delivery_id")
+
+
+def start_file_merge(
+    job: StreamJob, deliveries: DataFrame, path: str, quarantine: str
+) -> FileTrips:
+    """Load deliveries as they land; unusable ones and rejected records go to ``quarantine``."""
+    table = FileTrips(job.spark, path)
 
     def merge(batch: DataFrame, label: str) -> None:
-        headers = usable_deliveries(batch).select(*DELIVERY_COLUMNS, F.lit(0).alias("record_no"))
-        rows = union_all([screen_deliveries(batch, quarantine, label), headers])
-        table.merge(rows.select("*", bucket), keep_newest, label)
+        table.add(usable_deliveries(batch), screen_deliveries(batch, quarantine, label), label)
 
     job.start("file-merge", deliveries, merge)
     return table
 
 
-def file_trips(table: PartitionedTable) -> DataFrame:
-    """The trips in the table of ``start_file_merge``."""
-    return table.read().where(F.col("record_no") > 0).drop("bucket")
-
-
 def _accumulate(table: PartitionedTable, increments: DataFrame, merges: Merges, label: str) -> None:
     """Fold rows into the table. Columns in ``merges`` are aggregated; the others are the key."""
     keys = [column for column in table.schema.names if column not in merges]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from curbpulse.feeds import FHV, GREEN
 from curbpulse.functions import csv_values
-from curbpulse.functions.times import interval_text
+from curbpulse.functions.times import MICROSECOND, interval_text
 from curbpulse.operators.combine import with_feed
 from curbpulse.operators.messages import LOCATION_SCHEMA, decode, examine, feed_schema
 from curbpulse.operators.windows import CLOCK, LOCATION, bounds, tumble
@@ -85,7 +85,7 @@ def start_feed_shares(
 ) -> Segments:
     """Per window and location: each feed's pickups, and the street taxis' share of them."""
     streams = trip_streams(job, topics, LOCATION_SCHEMA)
-    trips = job.clock("shares", length).stamp(with_feed(s, feed) for feed, s in streams.items())
+    trips = job.clock("shares", length).stamp(streams)
     counts = [F.count_if(F.col("feed") == f.name).alias(f"{f.name}_count") for f in (FHV, GREEN)]
     shares = tumble(trips, length, [LOCATION], *counts).select(
         *bounds(),
@@ -105,7 +105,7 @@ def start_district_counts(
     Trips are counted per location first. So only counts are joined with the zones, and distinct
     locations need no distinct aggregate, which streams lack.
     """
-    streams = trip_streams(job, topics, LOCATION_SCHEMA).values()
+    streams = trip_streams(job, topics, LOCATION_SCHEMA)
     trips = job.clock("districts", length).stamp(streams)
     districts = (
         tumble(trips, length, [LOCATION])
@@ -127,8 +127,12 @@ def start_green_takings(job: StreamJob, green: Topic, length: timedelta, folder:
 
 
 def start_base_sessions(job: StreamJob, fhv: Topic, max_pause: timedelta, folder: str) -> Segments:
-    """Report each stretch in which a base sends trips with no pause longer than ``max_pause``."""
-    trips = job.clock("sessions", max_pause).stamp([_dispatched_trips(job, fhv)])
+    """Report each stretch in which a base sends trips with no pause longer than ``max_pause``.
+
+    A late trip is set aside. Should other trips link it to an open stretch, it may count there too.
+    """
+    end = F.unix_micros(CLOCK) + max_pause // MICROSECOND
+    trips = job.clock("sessions", max_pause, window_end=end).stamp([_dispatched_trips(job, fhv)])
     sessions = (
         trips.groupBy(F.session_window(CLOCK, interval_text(max_pause)), "base_code")
         .agg(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from curbpulse.feeds import Feed
 from curbpulse.operators import ranking, windows
-from curbpulse.operators.combine import union_feeds
+from curbpulse.operators.combine import union_all, union_feeds, with_feed
 from curbpulse.operators.messages import (
     COUNT_SCHEMA,
     LOCATION_SCHEMA,
@@ -26,6 +26,7 @@ from curbpulse.sinks.csv_files import RollingCounts
 from curbpulse.sinks.segments import Segments
 from curbpulse.sinks.snapshots import Snapshots
 from curbpulse.sinks.tables import PartitionedTable, hash_bucket
+from curbpulse.sources.pace import Pace
 from curbpulse.sources.topics import Topic
 from curbpulse.streaming.job import BatchWriter, StreamJob
 
@@ -45,9 +46,10 @@ def to_topic(topic: Topic) -> BatchWriter:
 
 def trip_streams(
     job: StreamJob, topics: TripTopics, schema: Schema, policy: Policy = Policy.LENIENT
-) -> dict[Feed, DataFrame]:
-    """Each feed's decoded messages as a stream."""
-    return {f: decode(topic.read_stream(job.pace), schema, policy) for f, topic in topics.items()}
+) -> list[DataFrame]:
+    """Each feed's decoded messages as a stream, with their ``feed``."""
+    records = (with_feed(topic.read_stream(job.pace), feed) for feed, topic in topics.items())
+    return [decode(stream, schema, policy) for stream in records]
 
 
 def start_pickup_counts(
@@ -59,7 +61,7 @@ def start_pickup_counts(
 ) -> None:
     """Count the feeds' trips per window and location; write each count as its window closes."""
     schema = LOCATION_SCHEMA if policy is Policy.LENIENT else TRIP_SCHEMA
-    trips = job.clock("counts", length).stamp(trip_streams(job, topics, schema, policy).values())
+    trips = job.clock("counts", length).stamp(trip_streams(job, topics, schema, policy))
     job.start("counts", windows.count_pickups(trips, length), write)
 
 
@@ -77,7 +79,7 @@ def start_emitted_sums(
 
     A count is emitted when its own window ends, so [12:50, 13:00) belongs to the hour from 13:00.
     """
-    messages = decode(counts.read_stream(), POPULAR_SCHEMA)
+    messages = decode(counts.read_stream(Pace(unread_since=job.pace.unread_since)), POPULAR_SCHEMA)
     timed = job.clock("sums", length, derived=True).stamp([messages], "window_end")
     job.start("sums", windows.sum_counts(timed, length), write)
 
@@ -93,8 +95,8 @@ class Totals:
         self.csv = Snapshots(spark, f"{folder}/csv", TOTALS_SCHEMA, "csv")
 
     def update(self, changed: DataFrame, label: str) -> None:
-        self._table.upsert(changed.select("*", self._bucket), [LOCATION], label)
-        self.csv.replace(self.read(), label)
+        if self._table.upsert(changed.select("*", self._bucket), [LOCATION], label):
+            self.csv.replace(self.read(), label)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("bucket")
@@ -122,7 +124,7 @@ def start_busiest_location(
     job: StreamJob, topics: TripTopics, length: timedelta, folder: str
 ) -> Segments:
     """Name each window's busiest location once the window has closed."""
-    trips = job.clock("busiest", length).stamp(trip_streams(job, topics, LOCATION_SCHEMA).values())
+    trips = job.clock("busiest", length).stamp(trip_streams(job, topics, LOCATION_SCHEMA))
     return job.append_to("busiest", ranking.busiest_location(trips, length), folder)
 
 
@@ -146,8 +148,8 @@ def start_sliding_counts(
     job: StreamJob, topics: TripTopics, step: timedelta, steps: int, folder: str
 ) -> Segments:
     """After every ``step``, report each location's pickups over the last ``steps`` steps."""
-    streams = trip_streams(job, topics, LOCATION_SCHEMA).values()
-    trips = job.clock("sliding", step * steps).stamp(streams)
+    streams = trip_streams(job, topics, LOCATION_SCHEMA)
+    trips = job.clock("sliding", step * steps, window_end=windows.tumbling_end(step)).stamp(streams)
     return job.append_to("sliding", windows.slide_counts(trips, step, steps), folder)
 
 
@@ -161,7 +163,7 @@ def start_surge_alerts(
     min_pickups: int = 3,
 ) -> Segments:
     """Alert on windows with ``factor`` times a location's mean in the last ``history`` windows."""
-    streams = trip_streams(job, topics, LOCATION_SCHEMA).values()
+    streams = trip_streams(job, topics, LOCATION_SCHEMA)
     trips = job.clock("surges", length).stamp(s.where(F.col(LOCATION).isNotNull()) for s in streams)
     count = F.col("pickup_count")
     alerts = windows.count_with_history(trips, length, history).where(
@@ -182,16 +184,17 @@ def start_event_time_counts(
 
     A trip is on time if it arrives at most ``allowed_lag`` after its pickup, and not before it.
     Only such trips reach the watermark, so one wild pickup time cannot make other trips late.
+    A trip that is read only after its window was written is set aside too.
     """
     if job.wall_clock:
         raise ValueError("windows of pickup time cannot follow the wall clock")
     pickup = F.col("pickup_datetime")
     on_time = F.col("arrived_at").between(pickup, pickup + F.lit(allowed_lag)).eqNullSafe(True)
     streams = trip_streams(job, topics, TRIP_SCHEMA)
-    clock = job.clock("event-counts", length, lag=allowed_lag)
-    trips = clock.stamp([stream.where(on_time) for stream in streams.values()], "pickup_datetime")
+    clock = job.clock("event-counts", length, lag=allowed_lag, late_folder=set_aside)
+    trips = clock.stamp([stream.where(on_time) for stream in streams], "pickup_datetime")
     job.start("event-counts", windows.count_pickups(trips, length), write)
-    return job.append_to("not-on-time", union_feeds(streams).where(~on_time), set_aside)
+    return job.append_to("not-on-time", union_all(streams).where(~on_time), set_aside)
 
 
 def earliest_retained_offsets(records: DataFrame, retention: timedelta) -> dict[str, int]:

@@ -3,40 +3,75 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import asdict, dataclass, fields, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbpulse.feeds import Feed
-from curbpulse.jobs.publishing import publish_rows
+from curbpulse.jobs.publishing import PublishCounts, publish_rows, screened_messages
 from curbpulse.operators.combine import union_all, with_feed
-from curbpulse.sinks.segments import Segments
+from curbpulse.operators.deliveries import delivered_rows, unusable_deliveries
+from curbpulse.session import side_by_side
+from curbpulse.sinks.segments import Segments, write_segment
 from curbpulse.sources.topics import Topic
-from curbpulse.streaming.job import BatchWriter, StreamJob
+from curbpulse.sources.trip_csv import Intake
+from curbpulse.streaming.job import StreamJob
+from curbpulse.streaming.outbox import Outbox
 
-_FIGURES = ("rows_read", "rows_skipped", "rows_rejected", "rows_published")
+_FIGURES = [field.name for field in fields(PublishCounts)]
 LEDGER_SCHEMA = ", ".join(["feed STRING", *(f"{figure} BIGINT" for figure in _FIGURES)])
 
 
 def start_publishing(
     job: StreamJob,
-    streams: Mapping[Feed, DataFrame],
+    intakes: Mapping[Feed, Intake],
     topics: Mapping[Feed, Topic],
     quarantine: str,
     ledger_folder: str,
+    batch_sizes: Mapping[Feed, int] | None = None,
 ) -> Segments:
-    """Publish each feed's stream of raw rows to its topic, and return the ledger.
+    """Publish each feed's raw rows to its topic, and return the ledger.
 
-    Rejected rows go to ``quarantine/<feed>``. The ledger gets a row of counts for each micro-batch
-    once its messages are delivered, so it can be read while the job runs.
+    With a limit on messages, the feed's own in ``batch_sizes`` or else the job's, they go out in
+    the order of ``row_no``, one batch per interval. Rejected rows go to ``quarantine/<feed>`` and
+    use none of the pace. The ledger gets a row of counts for each batch once its messages are
+    delivered, so it can be read while the job runs.
     """
     ledger = Segments(job.spark, ledger_folder, LEDGER_SCHEMA)
-    for feed, rows in streams.items():
-        write = _publisher(feed, topics[feed], f"{quarantine}/{feed.name}", ledger)
-        job.start(f"publish-{feed.name}", rows, write)
+    for feed, intake in intakes.items():
+        publisher = _Publisher(feed, intake, topics[feed], f"{quarantine}/{feed.name}", ledger)
+        if batch_size := (batch_sizes or {}).get(feed, job.pace.max_records):
+            publisher.start_paced(job, batch_size)
+        else:
+            publisher.start(job)
     return ledger
 
 
+def start_delivery_publishing(
+    job: StreamJob, deliveries: DataFrame, topics: Mapping[Feed, Topic], quarantine: str
+) -> None:
+    """Publish the records of delivered files, each file read by its own header.
+
+    Unusable deliveries go to ``quarantine/unusable``, rejected records to ``quarantine/<feed>``.
+    """
+
+    def publish(batch: DataFrame, label: str) -> None:
+        def publish_feed(feed: Feed) -> None:
+            rows = delivered_rows(batch, feed)
+            publish_rows(rows, feed, topics[feed], f"{quarantine}/{feed.name}", label)
+
+        set_aside = partial(
+            write_segment, unusable_deliveries(batch), f"{quarantine}/unusable", label
+        )
+        side_by_side(
+            batch.sparkSession, set_aside, *(partial(publish_feed, feed) for feed in topics)
+        )
+
+    job.start("publish-deliveries", deliveries, publish)
+
+
 def delivery_audit(ledger: DataFrame, topics: Mapping[Feed, Topic]) -> DataFrame:
     """Per feed, the ledger's totals beside the number of messages that its topic holds."""
     held = union_all(
@@ -47,10 +82,43 @@ def delivery_audit(ledger: DataFrame, topics: Mapping[Feed, Topic]) -> DataFrame
     return ledger.unionByName(held, allowMissingColumns=True).groupBy("feed").agg(*sums)
 
 
-def _publisher(feed: Feed, topic: Topic, quarantine: str, ledger: Segments) -> BatchWriter:
-    def publish(rows: DataFrame, label: str) -> None:
-        counts = publish_rows(rows, feed, topic, quarantine, label)
-        figures = [F.lit(getattr(counts, name)).cast("bigint").alias(name) for name in _FIGURES]
-        ledger.append(with_feed(ledger.spark.range(0, 1, 1, 1).select(*figures), feed), label)
+@dataclass(frozen=True)
+class _Publisher:
+    feed: Feed
+    intake: Intake
+    topic: Topic
+    quarantine: str
+    ledger: Segments
+
+    def start(self, job: StreamJob) -> None:
+        def publish(batch: DataFrame, label: str) -> None:
+            rows = self.intake.rows_of(batch).drop("row_no")
+            self._account(publish_rows(rows, self.feed, self.topic, self.quarantine, label), label)
+
+        job.start(f"publish-{self.feed.name}", self.intake.stream, publish)
+
+    def start_paced(self, job: StreamJob, batch_size: int) -> None:
+        outbox = Outbox(job.spark, job.path(f"outbox/{self.feed.name}"), self.ledger.has)
+
+        def take_in(batch: DataFrame, label: str) -> None:
+            rows = self.intake.rows_of(batch)
+            with screened_messages(rows, self.feed, self.quarantine, label) as (messages, counts):
+                outbox.add(messages, label, counts.rows_published, batch_size)
+            if unpublished := counts.rows_read - counts.rows_published:
+                self._account(replace(counts, rows_read=unpublished, rows_published=0), label)
+
+        def send() -> bool:
+            if portion := outbox.next_portion():
+                self.topic.append(portion.messages, portion.label)
+                self._account(PublishCounts(portion.size, 0, 0, portion.size), portion.label)
+            return portion is not None
+
+        job.start(f"publish-{self.feed.name}", self.intake.stream, take_in)
+        job.repeat(f"send-{self.feed.name}", send)
 
-    return publish
+    def _account(self, counts: PublishCounts, label: str) -> None:
+        figures = [
+            F.lit(count).cast("bigint").alias(name) for name, count in asdict(counts).items()
+        ]
+        row = self.ledger.spark.range(0, 1, 1, 1).select(*figures)
+        self.ledger.append(with_feed(row, self.feed), label)

@@ -1,51 +1,115 @@
-"""Run a Spark SQL statement on the topics as a stream.
+"""Run Spark SQL statements on live topics, side by side.
 
-The statement reads the same four tables that the catalog declares. Each also has a ``clock`` column
-under a watermark, so ``GROUP BY window(clock, '10 minutes')`` gives every window as it closes.
+A declared table has its schema's fields, ``arrived_at``, and for statements with windows a
+``clock`` column under a watermark: ``GROUP BY window(clock, '10 minutes')`` gives every window as
+it closes. Results have their instants as zone-less UTC times.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbpulse.functions.times import from_instant
-from curbpulse.operators.messages import TRIP_SCHEMA, Policy, decode
+from curbpulse.operators.messages import TRIP_SCHEMA, Policy, Schema, decode, faulty_records
+from curbpulse.sinks.segments import Segments
+from curbpulse.sinks.tables import PartitionedTable, hash_bucket
 from curbpulse.sources.catalog import table_name
-from curbpulse.sources.topics import open_topic
-from curbpulse.streaming.cascade import DERIVED_SCHEMAS
-from curbpulse.streaming.job import BatchWriter, StreamJob
-from curbpulse.streaming.popularity import TripTopics, trip_streams
-
-
-def start_statement(
-    job: StreamJob,
-    topics: TripTopics,
-    address: str,
-    statement: str,
-    length: timedelta,
-    write: BatchWriter,
-    policy: Policy = Policy.LENIENT,
-) -> None:
-    """Hand the rows of a ``SELECT`` to ``write``, with instants as zone-less UTC times.
-
-    The derived topics are those at ``address``. ``length`` is that of the statement's windows.
-    """
-    streams = {f.topic: rows for f, rows in trip_streams(job, topics, TRIP_SCHEMA, policy).items()}
-    for name, schema in DERIVED_SCHEMAS.items():
-        streams[name] = decode(open_topic(job.spark, address, name).read_stream(job.pace), schema)
-    clock = job.clock("sql", length)
-    try:
-        for name, rows in streams.items():
-            clock.stamp([rows]).createOrReplaceTempView(table_name(name))
-        job.start("sql", _without_zones(job.spark.sql(statement)), write)
-    finally:
-        for name in streams:
-            job.spark.catalog.dropTempView(table_name(name))
-
-
-def _without_zones(rows: DataFrame) -> DataFrame:
-    instants = [name for name, sql_type in rows.dtypes if sql_type == "timestamp"]
-    return rows.withColumns({name: from_instant(F.col(name)) for name in instants})
+from curbpulse.sources.topics import Topic
+from curbpulse.streaming.job import StreamJob
+from curbpulse.streaming.popularity import TripTopics, to_topic
+
+# Gives the current rows of a running statement.
+LiveView = Callable[[], DataFrame]
+
+
+class LiveSql:
+    """Tables on topics, and statements on those tables as stages of a job."""
+
+    def __init__(self, job: StreamJob) -> None:
+        self._job = job
+        self._tables: dict[str, DataFrame] = {}
+
+    def declare(
+        self,
+        name: str,
+        topic: Topic,
+        schema: Schema,
+        strict: bool = False,
+        quarantine: str | None = None,
+        settings: Mapping[str, str] | None = None,
+    ) -> None:
+        """Declare a table, whose reader gets the client ``settings``.
+
+        A faulty record of a ``strict`` table goes to ``quarantine/<name>``, or else fails the job.
+        """
+        topic = replace(topic, settings={**topic.settings, **(settings or {})})
+        records = topic.read_stream(self._job.pace)
+        policy = Policy.STRICT if strict else Policy.LENIENT
+        if strict and quarantine is not None:
+            faulty, policy = faulty_records(records, schema), Policy.SCREENED
+            self._job.append_to(f"quarantine-{name}", faulty, f"{quarantine}/{name}")
+        self._tables[name] = decode(records, schema, policy)
+
+    def declare_feeds(self, topics: TripTopics, **options) -> None:
+        for feed, topic in topics.items():
+            self.declare(table_name(feed.topic), topic, TRIP_SCHEMA, **options)
+
+    def insert(
+        self, stage: str, topic: Topic, statement: str, window: timedelta | None = None
+    ) -> None:
+        """Append each row of a ``SELECT`` to a topic once. ``window`` is its windows' length."""
+        self._job.start(stage, self._select(stage, statement, window), to_topic(topic))
+
+    def watch(
+        self,
+        stage: str,
+        statement: str,
+        keys: Sequence[str] = (),
+        window: timedelta | None = None,
+        on_batch: Callable[[DataFrame], object] = lambda rows: None,
+        buckets: int = 4,
+    ) -> LiveView:
+        """Keep the current rows of a ``SELECT``, and hand them to ``on_batch`` as they change.
+
+        With ``keys``, the columns that it groups by, a changed row replaces its earlier version.
+        Without, rows are only ever added.
+        """
+        job, rows = self._job, self._select(stage, statement, window)
+        if keys:
+            rows = rows.select("*", hash_bucket(buckets, *keys).alias("view_bucket"))
+            table = PartitionedTable(job.spark, job.path(stage), rows.schema, ["view_bucket"])
+        else:
+            table = Segments(job.spark, job.path(stage), rows.schema)
+
+        def view() -> DataFrame:
+            return table.read().drop("view_bucket")
+
+        def update(batch: DataFrame, label: str) -> None:
+            if keys:
+                table.upsert(batch, keys, label)
+            else:
+                table.append(batch, label)
+            on_batch(view())
+
+        job.start(stage, rows, update, mode="update" if keys else "append")
+        return view
+
+    def _select(self, stage: str, statement: str, window: timedelta | None) -> DataFrame:
+        spark, words = self._job.spark, set(re.findall(r"\w+", statement.lower()))
+        used = {name: rows for name, rows in self._tables.items() if name.lower() in words}
+        clock = window and self._job.clock(stage, window)
+        try:
+            for name, rows in used.items():
+                (clock.stamp([rows]) if clock else rows).createOrReplaceTempView(name)
+            rows = spark.sql(statement)
+        finally:
+            for name in used:
+                spark.catalog.dropTempView(name)
+        instants = [name for name, sql_type in rows.dtypes if sql_type == "timestamp"]
+        return rows.withColumns({name: from_instant(F.col(name)) for name in instants})

@@ -6,6 +6,7 @@ A check is named after its query, and takes the result and the folder of tables.
 from __future__ import annotations
 
 import csv
+import heapq
 import io
 import math
 import re
@@ -45,6 +46,8 @@ def check(function: Check) -> Check:
 
 def csv_value(text: str | None, kind: Kind) -> object:
     """A CSV field read by Python's own conversions; ``None`` if it is blank or invalid."""
+    if kind is Kind.TEXT:
+        return text or ""
     try:
         if kind is Kind.TIME:
             time = datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
@@ -65,6 +68,21 @@ def page_rank(weights: np.ndarray, damping: float = 0.85) -> np.ndarray:
     return np.linalg.solve(np.eye(count) - damping * moves.T, np.full(count, (1 - damping) / count))
 
 
+def shortest_paths(costs: dict[tuple, int]) -> Iterator[tuple]:
+    """The source, target, cost and links of every best path, by Dijkstra's search."""
+    for source in {start for start, _ in costs}:
+        queue, reached = [(0, 0, source)], set()
+        while queue:
+            total, links, node = heapq.heappop(queue)
+            if node not in reached:
+                reached.add(node)
+                if links:
+                    yield source, node, total, links
+                for (start, end), cost in costs.items():
+                    if start == node:
+                        heapq.heappush(queue, (total + cost, links + 1, end))
+
+
 def assert_good_split(
     links: np.ndarray, labels: np.ndarray, claimed: float, seeds: np.ndarray
 ) -> None:
@@ -118,6 +136,45 @@ def stream_merge_trip_files(result: pa.Table, data_dir: str) -> None:
     )
 
 
+@check
+def stream_publish_trip_files(result: pa.Table, data_dir: str) -> None:
+    def as_sent(value: object) -> object:
+        return value.isoformat() if isinstance(value, datetime) else value
+
+    fields = f"""{LOCATION} pickup_datetime dropoff_datetime dispatch_num affiliated_num
+        passenger_count vendor_id trip_distance tip_amount fare_amount""".split()
+    assert result.column_names == ["feed", *fields]
+    assert bag(result) == bag(
+        (file["feed"], *(as_sent(trip.get(field)) for field in fields))
+        for file, _, trips in _deliveries(data_dir)
+        for trip in trips or []
+    )
+
+
+@check
+def travel_time_matrix(result: pa.Table, data_dir: str) -> None:
+    sql = """SELECT pickup_location_id, dropoff_location_id, list_sort(list(duration))
+        FROM typed_trips WHERE pickup_location_id <> dropoff_location_id AND duration > 0
+        GROUP BY ALL HAVING count(*) >= 3"""
+    routes = query_inputs(sql, data_dir).itertuples(index=False)
+    legs = {(start, end): seconds[(len(seconds) - 1) // 2] for start, end, seconds in routes}
+    assert bag(result) == bag((*path, legs.get(path[:2])) for path in shortest_paths(legs))
+
+
+@check
+def pool_shareable_trips(result: pa.Table, data_dir: str) -> None:
+    sql = """SELECT feed, pickup_location_id, dropoff_location_id, epoch(pickup_datetime), row_no
+        FROM typed_trips WHERE dropoff_location_id NOTNULL ORDER BY ALL"""
+    alone, pairs = {}, []
+    for feed, start, end, second, row_no in query_inputs(sql, data_dir).itertuples(index=False):
+        earlier, first_row_no = alone.pop((feed, start, end), (-math.inf, None))
+        if second - earlier <= 300:
+            pairs.append((feed, first_row_no, row_no, start, end, second - earlier))
+        else:
+            alone[feed, start, end] = second, row_no
+    assert bag(result) == bag(pairs)
+
+
 @check
 def stream_wall_clock_counts(result: pa.Table, data_dir: str) -> None:
     sql = "SELECT pickup_location_id, count(*) AS pickup_count FROM trip_messages GROUP BY ALL"
@@ -293,7 +350,7 @@ def _deliveries(data_dir: str) -> Iterator[tuple[dict, list[str], list[dict] | N
         header, trips = reader.fieldnames or [], None
         if all(field.header_name in header for field in feed.fields):
             typed = (
-                {f.name: csv_value(row[f.header_name], f.kind) for f in feed.checked_fields}
+                {f.name: csv_value(row[f.header_name], f.kind) for f in feed.fields}
                 for row in reader
             )
             trips = [trip for trip in typed if None not in trip.values()]

@@ -79,6 +79,14 @@ def run_side_by_side(spark: SparkSession, names: Iterable[str], data_dir: str) -
         return {name: pool.submit(run, name) for name in names}
 
 
+def forget_last_commits(jobs: Path) -> None:
+    """Make it look as if each job in the folder had died before saving its last progress."""
+    for commits in jobs.glob("*/progress/*/checkpoint/commits"):
+        last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+        for name in (f"{last}", f".{last}.crc"):
+            (commits / name).unlink(missing_ok=True)
+
+
 def _sorted(table: pa.Table) -> pa.Table:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import shlex
-from unittest.mock import Mock
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
-from curbpulse.commands.main import main
-from curbpulse.feeds import FHV, GREEN
+from curbpulse.commands.main import build_parser, main
+from curbpulse.feeds import FHV, GREEN, POPULAR_TOPIC
 from curbpulse.functions.times import HOUR
 from curbpulse.operators.messages import POPULAR_SCHEMA, decode
 from curbpulse.plans.listing import all_queries
 from curbpulse.sources.topics import open_topic
-from curbpulse.streaming.job import StreamJob
 from tests.brute_force import verify
-from tests.tables import fhv_row, green_row, numbered, write_csv
+from tests.support import selected_names
+from tests.tables import fhv_row, green_row, numbered, offsets, record, trip_message, write_csv
 
 
 @pytest.fixture
@@ -87,6 +88,8 @@ def test_a_ready_made_query_is_written(spark, run, odd_dir, tmp_path):
         ("load-trips", "feed=fhv/pickup_date=2024-03-10"),
         ("quarantine", "deliveries/unusable"),
         ("count-hours", "pickup_date=2024-03-10"),
+        ("count-windows", "window_date=2024-03-10"),
+        ("release", "level=location_hour"),
         ("backfill --first 2024-03-10 --last 2024-03-10", "pickup_date=2024-03-10"),
     ],
 )
@@ -95,28 +98,81 @@ def test_a_batch_job_writes_to_its_output(run, odd_dir, tmp_path, command, writt
     assert list((tmp_path / written).rglob("part-*"))
 
 
-ON_TRIPS = """
-    strict-popularity counts rolling-csv busiest leaders sliding surges event-counts feed-totals
-    health shares takings sessions heavy-pairs distinct archive pickup-hours latest-pickups
-""".split()
-
-
-@pytest.mark.parametrize(
-    "command",
-    [
-        *(f"{name} --topics {{topics}} --recorded {{tables}}" for name in ON_TRIPS),
-        "sums --topics {topics}",
-        "totals --topics {topics}",
-        "districts --topics {topics} --tables {tables}",
-        "merge-counts --topics {topics} --recorded {tables}",
-        "merge-files --tables {tables}",
-    ],
-)
-def test_a_streaming_command_starts_its_stages(run, odd_dir, tmp_path, monkeypatch, command):
-    monkeypatch.setattr(StreamJob, "start", start := Mock())
-    line = command.format(topics=tmp_path / "topics", tables=odd_dir)
-    run(f"{line} --job {tmp_path}/job --until caught-up")
-    assert start.called and all(call.args[1].isStreaming for call in start.call_args_list)
+# Each streaming command, and the query that gives the same rows or the topic that it fills.
+SAME_AS = {
+    "busiest": "stream_busiest_location_30m",
+    "leaders": "stream_top_locations_1h",
+    "sliding": "stream_sliding_popularity",
+    "surges": "stream_surge_alerts",
+    "districts": "stream_district_counts",
+    "sessions": "stream_base_sessions",
+}
+WRITES_TO = {
+    **dict.fromkeys([*SAME_AS, "rolling-csv", "feed-totals", "health", "shares"], "output"),
+    **dict.fromkeys(["takings", "heavy-pairs", "archive", "pickup-hours"], "output"),
+    **dict.fromkeys(["latest-pickups", "merge-counts", "merge-files"], "output"),
+    "strict-popularity": "top-pickup-location",
+    "counts": "popular-pickup-location",
+    "sums": "top-pickup-location",
+    "totals": "totals",
+    "event-counts": "pickups-by-event-time",
+    "distinct": "clean-fhv-trips",
+}
+
+
+@pytest.fixture(scope="module")
+def finished(request, spark, odd_dir, tmp_path_factory):
+    """The folder of each selected command, once it has run to its end."""
+
+    def run_to_end(name: str, folder: Path) -> Path:
+        sources = f"--topics {folder} --recorded {odd_dir}"
+        sources = {
+            "districts": f"{sources} --tables {odd_dir}",
+            "strict-popularity": f"{sources} --quarantine {folder}/bad --database commanded",
+            "merge-files": f"--tables {odd_dir}",
+        }.get(name, sources)
+        options = build_parser().parse_args(
+            f"{name} {sources} --job {folder} --until closed".split()
+        )
+        options.run(spark.newSession(), options)
+        return folder
+
+    with ThreadPoolExecutor(4) as pool:
+        names = selected_names(request)
+        return {
+            name: pool.submit(run_to_end, name, tmp_path_factory.mktemp(name)) for name in names
+        }
+
+
+@pytest.mark.parametrize("name", WRITES_TO)
+def test_a_streaming_command_processes_its_input(spark, odd_dir, finished, name):
+    output = finished[name].result() / WRITES_TO[name]
+    assert any(path.stat().st_size for path in output.rglob("part-*"))
+    if name in SAME_AS:
+        rows = spark.read.parquet(str(output), recursiveFileLookup=True)
+        verify(SAME_AS[name], rows.toArrow(), odd_dir)
+
+
+def test_closing_counts_every_trip_of_unsorted_files(spark, run, add_rows, tmp_path):
+    def land(minutes: int) -> str:
+        trips = offsets(record(trip_message(), minutes))
+        return add_rows(fhv_messages=trips, green_messages=trips).folder
+
+    line = f"counts --recorded {land(0)} --topics {tmp_path} --job {tmp_path}/job --clock arrival"
+    run(f"{line} --until caught-up")
+    for minutes in (900, 500, 100):
+        land(minutes)
+    run(f"{line} --max-files 1 --until closed")
+    counts = decode(open_topic(spark, str(tmp_path), POPULAR_TOPIC).read(), POPULAR_SCHEMA)
+    assert [row.pickup_count for row in counts.collect()] == [2] * 4
+
+
+def test_a_statement_without_a_window_is_shown_while_it_runs(run, add_rows, tmp_path):
+    folder = add_rows(fhv_messages=offsets(*map(record, [trip_message()] * 2 + ["hello"]))).folder
+    statement = "SELECT pickup_location_id AS id, count(*) AS trips FROM fhv_trips GROUP BY id"
+    sources = f"--recorded {folder} --topics {tmp_path} --quarantine {tmp_path}/bad"
+    shown = run(f"watch {sources} --job {tmp_path}/job --until caught-up --key id '{statement}'")
+    assert "|7  |2    |" in shown and list((tmp_path / "bad/fhv_trips").rglob("part-*"))
 
 
 @pytest.mark.parametrize(

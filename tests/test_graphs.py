@@ -12,6 +12,7 @@ import pytest
 from curbpulse.graphs.communities import find_communities
 from curbpulse.graphs.components import connected_components
 from curbpulse.graphs.pagerank import page_rank
+from curbpulse.graphs.shortest_paths import shortest_paths
 from tests import brute_force
 from tests.support import bag
 
@@ -37,6 +38,15 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert bag(components) == bag([*expected, (903, 902)])
 
 
+def test_shortest_paths_along_a_chain_with_shortcuts(spark):
+    chance = random.Random(5)
+    costs = {tuple(chance.sample(range(40), 2)): chance.randint(1, 60) for _ in range(30)}
+    costs |= dict.fromkeys(pairwise(range(40)), 2)
+    links = link_table(spark, [(*pair, cost) for pair, cost in costs.items()])
+    paths = shortest_paths(links.withColumnRenamed("weight", "cost"))
+    assert bag(paths) == bag(brute_force.shortest_paths(costs))
+
+
 def test_page_rank_with_a_cycle_a_loop_and_dead_ends(spark):
     cycle = [(source, target, 1) for source, target in pairwise([*range(11), 0])]
     links = [*cycle, (11, 0, 1), (11, 12, 5), (13, 13, 2), (14, 13, 1), (14, 15, 1000)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from statistics import median
 from unittest.mock import patch
 
 import pytest
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 
 from curbpulse.operators.combine import join_skewed
 from curbpulse.plans.listing import all_queries
-from curbpulse.reports import row_quality
+from curbpulse.reports import delivery, row_quality
 from curbpulse.sources.tables import TripTables
-from tests.tables import fhv_row
+from tests.tables import fhv_row, numbered, record, trip_message
 
 # Reports that are a single plan, and only count, sum or sketch the rows that they scan.
 AGGREGATING = [
@@ -85,8 +86,12 @@ def shuffling(spark):
     return session
 
 
+def partition_sizes(rows) -> list[int]:
+    return list(Counter(rows.select(F.spark_partition_id(), "*").toArrow()[0].to_pylist()).values())
+
+
 def largest_partition(rows) -> int:
-    return max(Counter(rows.select(F.spark_partition_id(), "*").toArrow()[0].to_pylist()).values())
+    return max(partition_sizes(rows))
 
 
 def test_a_skewed_join_splits_the_hot_key(shuffling):
@@ -105,3 +110,23 @@ def test_a_flood_of_copies_is_spread_without_adaptive_help(shuffling, add_rows):
     assert copies.count() == 7999
     assert largest_partition(stored.call_args.args[0]) < 2000
     assert largest_partition(copies) < 2000
+
+
+def test_alike_trips_get_their_guess_in_many_tasks_without_adaptive_help(shuffling, add_rows):
+    shuffling.conf.set("spark.sql.adaptive.enabled", "false")
+    folder = add_rows(fhv_tripdata=numbered([fhv_row()] * 8000)).folder
+    sizes = partition_sizes(all_queries()["impute_pickup_locations"](shuffling, folder))
+    assert len(sizes) == 8 and max(sizes) <= 2 * median(sizes)
+
+
+def test_alike_trips_meet_their_messages_in_many_tasks_without_adaptive_help(shuffling, add_rows):
+    shuffling.conf.set("spark.sql.adaptive.enabled", "false")
+    times = {"pickup_datetime": "2024-03-10 01:50:00", "dropoff_datetime": "2024-03-10 02:00:00"}
+    trips = [fhv_row(row_no=number << 10, **times) for number in range(8000)]
+    sent = [{**record(trip_message()), "msg_offset": number << 10} for number in range(8000)]
+    folder = add_rows(fhv_tripdata=trips, fhv_messages=sent).folder
+    with patch.object(delivery, "merged", wraps=delivery.merged) as pairing:
+        receipts = all_queries()["trip_delivery_receipts"](shuffling, folder)
+    assert receipts.where("row_no = msg_offset").count() == 8000
+    assert largest_partition(pairing.call_args_list[0].args[0]) < 4000
+    assert largest_partition(delivery.merged(*pairing.call_args_list[0].args)) < 2000

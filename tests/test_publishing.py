@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import os
+from operator import itemgetter
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
@@ -12,11 +14,12 @@ from curbpulse.feeds import FHV, GREEN
 from curbpulse.functions.times import SECOND
 from curbpulse.jobs.publishing import PublishCounts, publish_files
 from curbpulse.jobs.quarantine import screen_deliveries
+from curbpulse.operators.messages import LOCATION_SCHEMA, decode
 from curbpulse.sources.pace import Pace
-from curbpulse.sources.topics import open_topic, open_trip_topics
-from curbpulse.sources.trip_csv import stream_trip_csv
+from curbpulse.sources.topics import JsonLinesTopic, open_topic, open_trip_topics
+from curbpulse.sources.trip_csv import stream_deliveries, stream_trip_csv
 from curbpulse.streaming.job import StreamJob
-from curbpulse.streaming.publishing import start_publishing
+from curbpulse.streaming.publishing import start_delivery_publishing, start_publishing
 from tests.support import bag
 from tests.tables import FHV_HEADER, FHV_LINE, delivery, fhv_row, green_row, numbered, write_csv
 
@@ -94,6 +97,65 @@ def test_the_pace_limits_each_micro_batch(spark, tmp_path):
     assert bag(ledger.read()) == bag([("fhv", 2, 0, 0, 2)] * 3)
 
 
+def test_one_large_file_goes_out_in_order_at_a_pace_in_records(spark, tmp_path):
+    rows = [fhv_row(pulocationid=text) for number in range(500) for text in (str(number), "")]
+    files = write_csv(tmp_path / "in/all.csv.gz", FHV.header, [*rows, fhv_row(pulocationid="x")])
+    append, sent = JsonLinesTopic.append, []
+
+    def die_after_the_third(topic, messages, label):
+        append(topic, messages, label)
+        sent.append(topic.read().count())
+        if len(sent) == 3:
+            raise OSError("lost")
+
+    def run():
+        with StreamJob(spark, str(tmp_path / "job"), pace=Pace(max_records=100)) as job:
+            ledger = start_feeds(job, {FHV: files})
+            job.catch_up()
+        return ledger.read(), open_topic(spark, job.path("topics"), FHV.topic)
+
+    with patch.object(JsonLinesTopic, "append", die_after_the_third):
+        with pytest.raises(StreamingQueryException, match="lost"):
+            run()
+        ledger, topic = run()
+    assert sent == [100, 200, 300, 300, 400, 500]
+    assert bag(ledger) == {("fhv", 100, 0, 0, 100): 5, ("fhv", 501, 500, 1, 0): 1}
+    batches = decode(topic.read_batches(), LOCATION_SCHEMA)
+    places = batches.selectExpr("pickup_location_id", "int(right(label, 3))")
+    assert bag(places) == bag((number, number // 100) for number in range(500))
+
+
+def test_a_limit_that_a_source_cannot_keep_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="taken whole"):
+        open_topic(spark, str(tmp_path), "any").read_stream(Pace(max_records=5))
+    with pytest.raises(ValueError, match="no files"):
+        open_topic(spark, "kafka://broker.example", "any").read_stream(Pace(max_files=5))
+
+
+@pytest.mark.parametrize("way", ["batch", "live", "deliveries"])
+def test_each_file_is_read_by_its_own_header_and_published_once(spark, tmp_path, way):
+    codes = ["a\r\nb", "a\nb\r", "plain"]
+    rows = [fhv_row(dispatching_base_num=code, affiliated_base_number=code) for code in codes]
+    write_csv(tmp_path / "in/[a] 1%.csv.gz", FHV.header, rows)
+    files = write_csv(tmp_path / "in/b.csv.gz", ["long\n" * 2000, *FHV.header[::-1]], rows)
+    (tmp_path / "in/c.csv").write_text(f"PUlocationID,{FHV_HEADER}\n9,{FHV_LINE}")
+    (tmp_path / "in/empty.csv").touch()
+    for _ in range(2):
+        with StreamJob(spark, str(tmp_path / "job")) as job:
+            if way == "batch":
+                publish_files(spark, FHV, files, job.path("topics"), job.path("bad"))
+            elif way == "live":
+                start_feeds(job, {FHV: files})
+            else:
+                topics = open_trip_topics(spark, job.path("topics"))
+                deliveries = stream_deliveries(spark, {FHV: files}, job.pace)
+                start_delivery_publishing(job, deliveries, topics, job.path("bad"))
+            job.catch_up()
+    fields = itemgetter("pickup_location_id", "dispatch_num", "affiliated_num")
+    expected = [(7, code, code) for code in codes * 2] + [(7, "B1", "B2")]
+    assert bag(map(fields, messages(spark, job.path("topics"), FHV))) == bag(expected)
+
+
 def test_a_file_that_lands_with_an_old_date_is_published_too(spark, tmp_path):
     files = write_csv(tmp_path / "in/new.csv.gz", FHV.header, [fhv_row()])
     write_csv(backlog := tmp_path / "backlog.csv.gz", FHV.header, [fhv_row()])
@@ -109,7 +171,7 @@ def test_a_file_that_lands_with_an_old_date_is_published_too(spark, tmp_path):
 def test_one_failing_feed_fails_the_job_and_stops_the_other(spark, tmp_path):
     folders = {
         FHV: write_csv(tmp_path / "fhv/a.csv.gz", FHV.header, [fhv_row()]),
-        GREEN: write_csv(tmp_path / "green/a.csv.gz", GREEN.header[::-1], [green_row()]),
+        GREEN: write_csv(tmp_path / "green/a.csv.gz", GREEN.header[2:], [green_row()]),
     }
     with pytest.raises(StreamingQueryException), StreamJob(spark, str(tmp_path / "job")) as job:
         start_feeds(job, folders)
@@ -144,6 +206,15 @@ def test_a_kafka_address_gives_the_connectors_options(spark):
     }
 
 
+def test_client_settings_and_offsets_of_all_partitions_reach_the_connector(spark):
+    topic = open_topic(spark, "kafka://broker.example?group.id=trips&partitions=2", "t")
+    assert topic.source_options()["kafka.group.id"] == "trips"
+    assert topic.stream_options(Pace(), 5) == {"startingOffsets": '{"t": {"0": 5, "1": 5}}'}
+    assert topic.stream_options(Pace(), {0: 1, 1: 8}) == {
+        "startingOffsets": '{"t": {"0": 1, "1": 8}}'
+    }
+
+
 def test_kafka_records_of_different_partitions_get_different_offsets(spark):
     fetched = spark.range(2).selectExpr(
         "int(id) AS partition", "5L AS offset", "now() AS timestamp", "binary('{}') AS value"

@@ -16,14 +16,14 @@ import pytest
 from curbpulse.plans.listing import all_queries
 from curbpulse.streaming.job import StreamJob
 from tests.brute_force import verify
-from tests.support import QUERY_NAME, run_side_by_side, selected_names
+from tests.support import QUERY_NAME, forget_last_commits, run_side_by_side, selected_names
 from tests.tables import odd_tables, write_tables
 
-# A reader with a start offset keeps its first one, so more input gives another result on purpose.
+# These take a start offset or a pace from the input that is there at their first start, so they
+# have restart tests of their own.
+SET_BY_INPUT = ("stream_counts_from_start_offset", "stream_paced_replay")
 STREAMS = [
-    name
-    for name in all_queries()
-    if name.startswith("stream_") and name != "stream_counts_from_start_offset"
+    name for name in all_queries() if name.startswith("stream_") and name not in SET_BY_INPUT
 ]
 
 
@@ -35,13 +35,6 @@ def halves(tables: dict[str, pa.Table]) -> tuple[dict, dict]:
     return first, second
 
 
-def forget_last_commits(jobs: Path) -> None:
-    for commits in jobs.glob("*/progress/*/checkpoint/commits"):
-        last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
-        for name in (f"{last}", f".{last}.crc"):
-            (commits / name).unlink(missing_ok=True)
-
-
 def pause(job: StreamJob) -> None:
     """Let the job write what it can. On the wall clock, that means waiting for its windows."""
     if job.wall_clock:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -10,16 +10,32 @@ import pytest
 from pyspark.errors import PySparkException
 
 from curbpulse.functions.times import MINUTE
-from curbpulse.jobs import hourly_counts
+from curbpulse.jobs import count_history, hourly_counts
+from curbpulse.jobs.flow_release import SmallGroupError, export
 from curbpulse.jobs.sql_counts import fill_count_table
 from curbpulse.jobs.trip_archive import UnbalancedLoadError, load_trips, trip_archive
 from curbpulse.sinks.segments import Segments
 from curbpulse.sinks.snapshots import Snapshots
 from curbpulse.sinks.tables import PartitionedTable
 from curbpulse.sources.catalog import Catalog
-from curbpulse.storage import shared_folder
+from curbpulse.sources.tables import TripTables
+from curbpulse.storage import Scratch, shared_folder
+from curbpulse.streaming.job import StreamJob
+from curbpulse.streaming.merging import start_file_merge
 from tests.support import bag
-from tests.tables import fhv_row, green_row, numbered, offsets, record, trip_message
+from tests.tables import (
+    FHV_HEADER,
+    FHV_LINE,
+    delivery,
+    fhv_row,
+    green_row,
+    numbered,
+    offsets,
+    record,
+    tables_of,
+    trip_message,
+    write_tables,
+)
 
 SCHEMA = "key INT, amount INT, part INT"
 
@@ -58,7 +74,7 @@ def test_a_segment_appears_whole_and_once(spark, tmp_path):
 
 def test_an_idle_stream_leaves_no_empty_segments(spark, tmp_path):
     segments = Segments(spark, str(tmp_path), "id BIGINT")
-    segments.append(spark.range(0), "idle")
+    segments.append(spark.range(0).selectExpr(*(f"id AS c{n}" for n in range(200))), "idle")
     segments.append(spark.range(1), "busy")
     assert [path.name for path in tmp_path.iterdir()] == ["busy"]
 
@@ -117,6 +133,9 @@ def test_a_backfill_replaces_its_dates_and_no_others(spark, add_rows, tmp_path):
         stored = table.read().selectExpr("day(pickup_hour)", "pickup_count", "source")
         assert bag(stored) == bag([(10, 2, "file"), (12, 1, "topic")])
     assert data_files(tmp_path / "hours/pickup_date=2024-03-12") == outside
+    repaired = bag(table.read())
+    hourly_counts.store_topic_counts(table, tables.trip_records())
+    assert bag(table.read()) == repaired
 
 
 def test_loading_again_doubles_no_trip(spark, add_rows, tmp_path):
@@ -129,9 +148,80 @@ def test_loading_again_doubles_no_trip(spark, add_rows, tmp_path):
     assert bag(loaded) == bag([("fhv", 0), ("fhv", 3), ("green", 0)])
 
 
+def test_a_later_load_replaces_its_own_rows_and_keeps_all_others(spark, tmp_path):
+    archive = trip_archive(spark, str(tmp_path / "archive"))
+
+    def load(name: str, days: dict[int, int]):
+        rows = [fhv_row(row_no=n, pickup_datetime=f"2024-03-{d} 05:00:00") for n, d in days.items()]
+        folder = write_tables(tmp_path / name, tables_of(fhv_tripdata=rows))
+        load_trips(archive, TripTables(spark, folder).raw_feeds())
+        return sorted(archive.read().selectExpr("row_no", "day(pickup_date)").collect())
+
+    load("first", {1: 10, 2: 10, 9: 11})
+    before = data_files(archive.path)
+    assert load("late", {5: 10}) == [(1, 10), (2, 10), (5, 10), (9, 11)]
+    assert before < data_files(archive.path)
+    assert load("corrected", {1: 10, 9: 12}) == [(1, 10), (2, 10), (5, 10), (9, 12)]
+
+
+def test_new_deliveries_rewrite_no_stored_file(spark, add_rows, tmp_path):
+    def land(first: int, *names: str) -> None:
+        files = [delivery(f"{FHV_HEADER}\n{FHV_LINE}", name, first) for name in names]
+        add_rows(trip_files=numbered(files, "delivery_id", first))
+        job.catch_up()
+
+    with StreamJob(spark, str(tmp_path / "job")) as job:
+        table = start_file_merge(
+            job, add_rows().delivery_stream(), job.path("all"), job.path("bad")
+        )
+        land(0, "a.csv", "b.csv")
+        before = data_files(job.path("all"))
+        land(10, "a.csv", "c.csv")
+    assert before < data_files(job.path("all"))
+    table.compact()
+    in_force = bag([("a.csv", 10), ("b.csv", 3), ("c.csv", 13)])
+    assert bag(table.read().select("file_name", "delivery_id")) == in_force
+    assert spark.read.parquet(job.path("all/trips")).count() == 3
+
+
+def test_an_interrupted_ageing_is_completed_and_spares_other_dates(spark, add_rows, tmp_path):
+    arrivals = [24 * 60 * day + minutes for day in range(3) for minutes in (0, 10, 60, 70)]
+    records = add_rows(fhv_messages=offsets(*(record("{}", at) for at in arrivals))).trip_records()
+    history, dying = (count_history.open_history(spark, str(tmp_path / "h")) for _ in range(2))
+    count_history.store_counts(history, records, 10 * MINUTE)
+    newest = data_files(tmp_path / "h/window_date=2024-03-12")
+    cuts = date(2024, 3, 11), datetime(2024, 3, 11, 3)
+    dying.replace_partitions = Mock(side_effect=OSError("lost"))
+    with pytest.raises(OSError, match="lost"):
+        count_history.age(dying, *cuts)
+    count_history.age(history, *cuts)
+    aged = data_files(history.path)
+    count_history.age(history, date(2024, 3, 1), cuts[1])
+    assert newest < aged == data_files(history.path)
+    rows = sorted(history.read().collect())
+    lengths = [((row.window_end - row.window_start) // MINUTE, row.pickup_count) for row in rows]
+    assert lengths == [(24 * 60, 4), (60, 2)] + [(10, 1)] * 6
+
+
+def test_nothing_is_exported_if_a_group_is_too_small(spark, tmp_path):
+    with pytest.raises(SmallGroupError):
+        export(spark.range(4, 9).toDF("trip_count"), str(tmp_path / "release"), min_trips=5)
+    assert not data_files(tmp_path)
+
+
+def test_a_loop_keeps_only_its_latest_table(spark):
+    latest = Scratch()
+    first = latest.store(spark.range(3))
+    files = [Path(file.removeprefix("file:")) for file in first.inputFiles()]
+    assert all(file.exists() for file in files)
+    assert latest.store(first.union(first)).count() == 6
+    assert not any(file.exists() for file in files)
+
+
 def test_a_load_that_loses_rows_fails(spark, add_rows, tmp_path):
     archive = trip_archive(spark, str(tmp_path / "archive"))
-    archive.replace_partitions = lambda trips: archive.append(trips.where("row_no > 0"))
+    append = archive.append
+    archive.append = lambda trips: append(trips.where("row_no > 0"))
     with pytest.raises(UnbalancedLoadError):
         load_trips(archive, add_rows(fhv_tripdata=numbered([fhv_row()] * 2)).raw_feeds())
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,12 +14,14 @@ from curbpulse.operators.messages import COUNT_SCHEMA, decode
 from curbpulse.sinks.csv_files import RollingCounts
 from curbpulse.sources.catalog import Catalog
 from curbpulse.sources.pace import Pace
+from curbpulse.sources.tables import TripTables
 from curbpulse.sources.topics import open_topic, open_trip_topics
 from curbpulse.streaming import cascade, monitoring, popularity
 from curbpulse.streaming.archiving import start_archiving
-from curbpulse.streaming.job import LateRowsError, StreamJob, replay
+from curbpulse.streaming.job import StreamJob, replay
+from curbpulse.streaming.sql import LiveSql
 from tests.brute_force import verify
-from tests.support import bag
+from tests.support import bag, forget_last_commits
 from tests.tables import offsets, record, trip_message
 
 
@@ -52,11 +54,91 @@ def test_a_window_waits_for_the_slower_feed(job, add_rows):
     assert written() == [1, 1, 3]
 
 
-def test_a_row_for_a_written_window_is_an_error_and_no_silent_loss(job, add_rows):
-    start_counts(job, add_rows(fhv_messages=trips_at(0, 60), green_messages=trips_at(60)))
+def test_only_rows_for_written_windows_are_set_aside(job, add_rows):
+    written = start_counts(job, add_rows(fhv_messages=trips_at(0, 61), green_messages=trips_at(61)))
     job.catch_up()
-    add_rows(fhv_messages=trips_at(1, first=10))
-    with pytest.raises(LateRowsError):
+    add_rows(fhv_messages=trips_at(1, 59.9, 60, first=10))
+    job.finish()
+    assert written() == [1, 3]
+    late = job.late_rows("counts").select("feed", "msg_offset", "payload")
+    assert bag(late) == bag([("fhv", 10, trip_message()), ("fhv", 13, trip_message())])
+
+
+def test_counted_and_late_trips_add_up_across_a_crash(spark, add_rows, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+
+    def run(ending, *starts: int) -> tuple[int, int]:
+        for start in starts:
+            tables = add_rows(fhv_messages=trips_at(start), green_messages=trips_at(start))
+        with StreamJob(session, str(tmp_path / "jobs/counts"), pace=Pace(max_files=1)) as job:
+            written = start_counts(job, TripTables(session, tables.folder))
+            ending(job)
+        return sum(written()), job.late_rows("counts").count()
+
+    run(StreamJob.catch_up, 500, 100, 0)
+    forget_last_commits(tmp_path / "jobs")
+    counted, late = run(StreamJob.finish, 900, 200)
+    assert late > 0 and counted + late == 10
+
+
+def test_a_restart_lists_no_finished_day_and_skips_no_unread_one(spark, tmp_path):
+    def land(place: str) -> None:
+        path = tmp_path / "topic" / place
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(place)
+
+    def run() -> list[str]:
+        with StreamJob(spark, str(tmp_path / "job")) as job:
+            records = open_topic(spark, str(tmp_path), "topic").read_stream(job.pace)
+            copies = job.append_to("copy", records, job.path("copies"))
+            job.catch_up()
+        return sorted(row.payload for row in copies.read().collect())
+
+    old = ["@20200101/a/part", "@20200102/b/part"]
+    new = [f"@{datetime.now(UTC):%Y%m%d}/c/part", "@29991231/d/part", "loose"]
+    for place in old:
+        land(place)
+    assert run() == old
+    # No writer adds to a past day, so this file shows whether that day is still listed.
+    for place in [*new, "@20200101/probe/part", "_draft/part"]:
+        land(place)
+    assert run() == old + new
+
+
+def test_a_served_job_notes_its_progress_and_comes_up_for_renewal(job, add_rows):
+    popularity.start_feed_totals(job, add_rows().trip_topics(), {}, job.path("totals"))
+    job.query("feed-totals").processAllAvailable()
+    assert job.serve(SECOND / 10, for_at_most=SECOND / 5)
+    assert StreamJob(job.spark, job.folder.uri).pace.unread_since is None
+    add_rows(fhv_messages=trips_at(0))
+    job.query("feed-totals").processAllAvailable()
+    assert job.serve(SECOND / 10, for_at_most=SECOND / 5)
+    assert StreamJob(job.spark, job.folder.uri).pace.unread_since is not None
+
+
+def test_a_live_view_replaces_changed_rows_while_it_runs(job, add_rows):
+    session = LiveSql(job)
+    session.declare_feeds(add_rows(fhv_messages=trips_at(0, 1)).trip_topics())
+    statement = "SELECT pickup_location_id, count(*) AS trips FROM fhv_trips GROUP BY ALL"
+    view = session.watch("view", statement, keys=["pickup_location_id"])
+    rows = session.watch("rows", "SELECT pickup_location_id FROM fhv_trips")
+    job.catch_up()
+    assert bag(view()) == bag([(7, 2)])
+    add_rows(fhv_messages=offsets(record(trip_message()), record("{}"), first=10))
+    job.catch_up()
+    assert bag(view()) == bag([(7, 3), (None, 1)])
+    assert bag(rows()) == {(7,): 3, (None,): 1}
+
+
+def test_a_strict_table_without_a_quarantine_fails_its_statement(job, add_rows):
+    session = LiveSql(job)
+    session.declare_feeds(
+        add_rows(fhv_messages=offsets(record("hello"))).trip_topics(), strict=True
+    )
+    session.watch("rows", "TABLE fhv_trips")
+    with pytest.raises(StreamingQueryException, match="not_object"):
         job.catch_up()
 
 
