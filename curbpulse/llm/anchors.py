@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbpulse.llm.arrays import offsets_of, ranges, run_starts, slices_of_size
+from curbpulse.llm.linking import united
 from curbpulse.llm.texts import ship_library
 from curbpulse.operators.combine import join_skewed
 
@@ -116,16 +117,6 @@ def _spanning_links(copies: pa.RecordBatch, max_distance: int) -> pa.RecordBatch
     for part in slices_of_size(sizes, _PAIRS_AT_ONCE):
         left, right = np.repeat(homes[part], sizes[part]), ranges(starts[part], sizes[part])
         is_near = np.bitwise_count((values[left] ^ values[right]).view(np.uint64)) <= max_distance
-        roots = _united(roots, left[is_near], right[is_near])
+        roots = united(roots, left[is_near], right[is_near])
     is_linked = values != values[roots]
     return pa.record_batch({"source": values[is_linked], "target": values[roots][is_linked]})
-
-
-def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The roots of a forest after the trees of each pair have been joined."""
-    while (is_apart := roots[left] != roots[right]).any():
-        left, right = roots[left[is_apart]], roots[right[is_apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(above := roots[roots], roots):
-            roots = above
-    return roots

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from curbpulse.graphs.components import connected_components
 from curbpulse.llm.anchors import near_links
+from curbpulse.llm.linking import linked_groups
 from curbpulse.llm.texts import document_key, map_texts, quoted, spare_name
-from curbpulse.operators.combine import join_skewed
-from curbpulse.storage import stored
+from curbpulse.operators.combine import salt
+from curbpulse.storage import stored_with
 
 _SEED = 42
+_DOCUMENTS_PER_TASK = 1_000_000
 # As many shingles as a 16-bit counter can hold.
 _SHINGLES_AT_ONCE = 2**16 - 1
 
@@ -41,8 +42,13 @@ def near_duplicate_groups(
     others. Repeated rows get the same result. A null id names a group only if it has no other.
     """
     fingerprints = with_fingerprints(docs.select("doc_id", "text"), shingle_words).drop("text")
-    groups = _with_first_of_group(fingerprints, "doc_id", max_distance)
-    return groups.select("doc_id", "fingerprint", F.col("first").alias("component_id"))
+    grouped = _with_groups(fingerprints, max_distance).select("*", salt("doc_id"))
+    # A group is named in salted parts, so that no task gets all the rows of a large one.
+    parts = grouped.groupBy("group", "salt").agg(F.min("doc_id").alias("component_id"))
+    names = parts.withColumn(
+        "component_id", F.min("component_id").over(Window.partitionBy("group"))
+    )
+    return grouped.join(names, ["group", "salt"]).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -55,30 +61,23 @@ def drop_near_duplicates(
     key, copy = spare_name("key"), spare_name("copy")
     keyed = docs.withColumn(key, F.struct(F.isnull("doc_id"), document_key()))
     fingerprints = with_fingerprints(keyed.select(key, "text"), shingle_words).drop("text")
-    groups = _with_first_of_group(fingerprints, key, max_distance)
+    firsts = _with_groups(fingerprints, max_distance).groupBy("group").agg(F.min(key).alias(key))
     other_columns = F.struct(*map(quoted, docs.drop("text").columns)).cast("string")
     return (
         keyed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(other_columns)))
         .where(F.col(copy) == 1)
-        .join(groups.select(F.col("first").alias(key)).distinct(), key)
+        .join(firsts.select(key), key)
         .drop(key, copy)
     )
 
 
-def _with_first_of_group(rows: DataFrame, order: str, max_distance: int) -> DataFrame:
-    """Add ``first``, the group's least ``order``. Equal fingerprints are searched only once."""
-    rows = stored(rows)
-    distinct = stored(rows.groupBy("fingerprint").agg(F.min(order).alias("first")))
-    links = stored(
-        near_links(distinct.select("fingerprint").repartition("fingerprint"), max_distance)
-    )
-    members = connected_components(links).withColumnRenamed("node", "fingerprint")
-    labelled = distinct.join(members, "fingerprint", "left").withColumn(
-        "component", F.coalesce("component", "fingerprint")
-    )
-    firsts = labelled.groupBy("component").agg(F.min("first").alias("first"))
-    groups = join_skewed(labelled.drop("first"), firsts, "component").drop("component")
-    return join_skewed(rows, groups, "fingerprint")
+def _with_groups(rows: DataFrame, max_distance: int) -> DataFrame:
+    """Add ``group``, the least linked fingerprint. Equal fingerprints are searched only once."""
+    rows, figures = stored_with(rows, n_rows=F.count("*"))
+    links = near_links(rows.select("fingerprint").distinct(), max_distance)
+    members = linked_groups(links, figures["n_rows"] // _DOCUMENTS_PER_TASK + 1)
+    labelled = rows.join(members.toDF("fingerprint", "group"), "fingerprint", "left")
+    return labelled.withColumn("group", F.coalesce("group", "fingerprint"))
 
 
 def _fingerprints(texts: pa.Array, size: int) -> dict[str, np.ndarray]:

@@ -43,7 +43,7 @@ def quoted(name: str) -> Column:
 
 
 def spare_name(purpose: str) -> str:
-    """A name for a working column that no input has."""
+    """A name that no input column or file has."""
     return f"{purpose}_{uuid.uuid4().hex[:8]}"
 
 
@@ -100,11 +100,7 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = SharedPath(spark, new_folder(spark, "library") + ".zip").absolute()
-    stream = path.file_system.create(path.hadoop_path)
-    try:
-        stream.write(bytearray(content.getvalue()))
-    finally:
-        stream.close()
-    spark.sparkContext.addPyFile(path.uri)
+    folder = SharedPath(spark, new_folder(spark, "library")).absolute()
+    folder.add_bytes(name := f"{spare_name(package.name)}.zip", content.getvalue())
+    spark.sparkContext.addPyFile((folder / name).uri)
     _contexts_with_library.add(spark.sparkContext)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
 import xxhash
 
 from curbpulse.llm.anchors import copies_at_anchors, near_links
+from curbpulse.llm.linking import linked_groups
 from curbpulse.llm.queries import simhash_groups
 from curbpulse.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.llm import corpus
@@ -65,6 +66,15 @@ def test_anchors_lose_no_link_even_in_a_crowd(spark, distance, tile_size):
     assert groups_of(values, links) == groups_of(values, near_pairs(values, distance))
 
 
+@pytest.mark.parametrize("n_tasks", [1, 4])
+def test_groups_do_not_depend_on_how_links_are_dealt_out(spark, n_tasks):
+    chain = random.Random(0).sample(range(-10, 20), 30)
+    links = [*pairwise(chain), *[(100, leaf) for leaf in range(50, 70)] * 2]
+    groups = linked_groups(spark.createDataFrame(links, "source BIGINT, target BIGINT"), n_tasks)
+    expected = [(n, -10) for n in range(-9, 20)] + [(n, 50) for n in [*range(51, 70), 100]]
+    assert bag(groups) == bag(expected)
+
+
 def test_each_half_has_one_home_and_visits_anchors_within_two_bits(spark):
     rows = spark.range(200).selectExpr("xxhash64(id) AS fingerprint")
     copies = copies_at_anchors(rows, 3).collect()
