@@ -10,17 +10,20 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbpulse.llm.texts import whole_text, with_fields
 
-_SPACE = r"\x20\x09-\x0D"
-_SYMBOLS = "#*$%&|<>"
-# What stands between the entries of a menu or a breadcrumb trail.
-_MENU_SEPARATORS = ("|", " > ", " » ", " › ", " · ", " • ")
+_SPACE = r"[\x20\x09-\x0D]"
+_SYMBOL = r"[#*$%&|<>]"
+_DOUBLED_MARK = r"[!?][!?]"
+# What stands, after a space, between the entries of a menu or a breadcrumb trail.
+_MENU_SEPARATOR = r"[|>»›·•](?<= .)"
+# In words that are joined by single spaces, each window of three.
+_WINDOW = r"\G(?=([^ ]++ [^ ]++ [^ ]++))[^ ]++ "
 # The marks that end a sentence, in Latin, East Asian, Arabic and Indic scripts.
 _SENTENCE_ENDS = ".!?…。！？؟۔।"
 # Notices that web pages carry whatever they are about, in lower case.
@@ -83,106 +86,118 @@ def keep_clean_documents(docs: DataFrame, rules: QualityRules = QualityRules())
 
 
 def _verdict(text: Column, rules: QualityRules) -> Column:
-    def decide(parts: Column) -> Column:
-        words, lines = parts["words"], parts["lines"]
+    def decide(lines: Column, words: Column) -> Column:
         base_failed = (words["count"] < rules.min_words) | (
             100 * words["repeated"] > rules.max_repeated_percent * words["count"]
         )
         passed = F.filter(lines, lambda line: line["fault"].isNull())
-        lost = _total(lines, lambda line: F.when(line["fault"].isNotNull(), F.length(line["text"])))
-        faults = [
-            _count(lines["fault"], F.lit(rule).eqNullSafe).alias(f"n_{rule}_lines")
-            for rule in LINE_RULES
-        ]
+        failed = F.filter(lines, lambda line: line["fault"].isNotNull())
+        lost = _length(F.array_join(failed["text"], ""))
         return F.struct(
             words["count"].alias("n_words"),
             words["chars"].alias("word_chars"),
-            _occurrences(text, _SYMBOLS).alias("n_symbols"),
-            _count(lines, lambda line: line["is_repeat"]).alias("n_dup_lines"),
+            F.aggregate(lines["n_symbols"], F.lit(0).cast("bigint"), add).alias("n_symbols"),
+            _count(lines["is_repeat"], True).alias("n_dup_lines"),
             words["repeated"].alias("n_repeat_words"),
             base_failed.alias("base_failed"),
             (~base_failed & (100 * lost <= rules.max_lost_percent * _length(text))).alias("kept"),
-            *faults,
+            *(_count(lines["fault"], rule).alias(f"n_{rule}_lines") for rule in LINE_RULES),
             lost.alias("lost_chars"),
             F.array_join(passed["text"], "\n").alias("clean_text"),
         )
 
-    words, lines = _let(_words(text), _word_figures), _judged_lines(text, rules)
-    return _let(F.struct(words.alias("words"), lines.alias("lines")), decide)
+    def with_lines(lines: Column) -> Column:
+        words = _let(F.flatten(lines["words"]), _word_figures)
+        return _let(words, lambda figures: decide(lines, figures))
 
+    return _let(_judged_lines(text, rules), with_lines)
 
-def _judged_lines(text: Column, rules: QualityRules) -> Column:
-    """Each line's ``text``, ``is_repeat`` and ``fault``. Sorting puts equal lines side by side."""
 
-    def judge(by_text: Column) -> Column:
-        def judge_line(line: Column, index: Column) -> Column:
-            def with_size(n_words: Column) -> Column:
-                is_repeat = (n_words > 0) & line["text"].eqNullSafe(
-                    F.get(by_text, index - 1)["text"]
-                )
-                return F.struct(
-                    line["number"].alias("number"),
-                    line["text"].alias("text"),
-                    is_repeat.alias("is_repeat"),
-                    _fault(line["text"], n_words, is_repeat, rules).alias("fault"),
-                )
+def _judged_lines(text: Column, rules: QualityRules) -> Column:
+    """The lines with their figures and ``fault``. Sorting by text puts equal ones side by side."""
 
-            return _let(F.size(_words(line["text"])), with_size)
+    def measured(by_text: Column) -> Column:
+        def measure(line: Column, index: Column) -> Column:
+            own, before = line["text"], F.get(by_text, index - 1)["text"]
+            return F.struct(
+                line["number"].alias("number"),
+                own.alias("text"),
+                _words(own).alias("words"),
+                F.regexp_count(own, F.lit(_SYMBOL)).alias("n_symbols"),
+                (own.eqNullSafe(before) & (F.size(_words(own)) > 0)).alias("is_repeat"),
+            )
 
-        return F.sort_array(F.transform(by_text, judge_line))
+        return F.sort_array(F.transform(by_text, measure))
 
     numbered = F.transform(
         F.split(text, "\n"), lambda line, index: F.struct(line.alias("text"), index.alias("number"))
     )
-    return _let(F.sort_array(numbered), judge)
+    lines = _let(F.sort_array(numbered), measured)
+    return F.transform(lines, lambda line: line.withField("fault", _fault(line, rules)))
 
 
-def _fault(line: Column, n_words: Column, is_repeat: Column, rules: QualityRules) -> Column:
+def _fault(line: Column, rules: QualityRules) -> Column:
     """The first rule that a line fails, or null."""
+    text, n_words = line["text"], F.size(line["words"])
     is_menu = _let(
-        _occurrences(line, _MENU_SEPARATORS),
+        F.regexp_count(text, F.lit(_MENU_SEPARATOR)),
         lambda bars: (bars >= 2) & (n_words - bars <= rules.max_menu_entry_words * (bars + 1)),
     )
     is_notice = (n_words <= rules.max_notice_words) & _let(
-        F.lower(line), lambda lower: _contains_any(lower, rules.boilerplate_phrases)
+        F.lower(text), lambda lower: _contains_any(lower, rules.boilerplate_phrases)
     )
-    is_noisy = _occurrences(line, (*_SYMBOLS, "!!", "??")) > rules.max_marks_per_word * n_words
+    is_echo = line["is_repeat"] & (n_words >= rules.min_repeated_line_words)
+    marks = line["n_symbols"] + F.regexp_count(text, F.lit(_DOUBLED_MARK))
+    is_noisy = marks > rules.max_marks_per_word * n_words
     return (
         F.when(n_words == 0, F.lit(None))
         .when(is_menu, "navigation")
-        .when(is_notice | (is_repeat & (n_words >= rules.min_repeated_line_words)), "boilerplate")
-        .when(is_noisy | ~_contains_any(line, _SENTENCE_ENDS), "punctuation")
+        .when(is_notice | is_echo, "boilerplate")
+        .when(is_noisy | ~_contains_any(text, _SENTENCE_ENDS), "punctuation")
     )
 
 
 def _word_figures(words: Column) -> Column:
-    return F.struct(
-        F.size(words).cast("bigint").alias("count"),
-        _length(F.array_join(words, "")).alias("chars"),
-        F.when(F.size(words) > 3, _repeated_words(words)).otherwise(0).alias("repeated"),
-    )
+    def of_joined(joined: Column) -> Column:
+        repeated = _let(F.regexp_extract_all(joined, F.lit(_WINDOW)), _repeated_words)
+        return F.struct(
+            F.size(words).cast("bigint").alias("count"),
+            (_length(joined) - F.greatest(F.size(words) - 1, F.lit(0))).alias("chars"),
+            repeated.cast("bigint").alias("repeated"),
+        )
 
+    return _let(F.array_join(words, " "), of_joined)
 
-def _repeated_words(words: Column) -> Column:
-    """How many words lie in a repeated three-word window. Sorting puts equal ones side by side."""
 
-    def window_at(start: Column) -> Column:
-        window = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
-        return F.struct(window.alias("text"), start.alias("start"))
+def _repeated_words(windows: Column) -> Column:
+    """How many words lie in a repeated window.
 
-    def covered(windows: Column) -> Column:
-        def places(index: Column) -> Column:
-            return F.sequence(windows[index]["start"], windows[index]["start"] + 2)
+    Numbers sort much faster than texts, so a hash with the start in its low half goes first. Only
+    the windows that share their hash are then compared as text.
+    """
+
+    def spelt(key: Column) -> Column:
+        start = key.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(windows[start].alias("text"), start.alias("start"))
+
+    keys = F.transform(windows, lambda text, start: F.shiftleft(F.xxhash64(text), 32) + start)
+    suspects = _with_equals(keys, lambda key: F.shiftright(key, 32))
+    repeated = _with_equals(F.transform(F.array_distinct(suspects), spelt), lambda w: w["text"])
+    places = F.transform(repeated["start"], lambda start: F.array(start, start + 1, start + 2))
+    return F.size(F.array_distinct(F.flatten(places)))
 
-        repeats = F.filter(
-            F.sequence(F.lit(1), F.size(windows) - 1),
-            lambda index: windows[index]["text"] == windows[index - 1]["text"],
-        )
-        both = F.transform(repeats, lambda index: F.concat(places(index - 1), places(index)))
-        return F.size(F.array_distinct(F.flatten(both))).cast("bigint")
 
-    starts = F.sequence(F.lit(0), F.size(words) - 3)
-    return _let(F.sort_array(F.transform(starts, window_at)), covered)
+def _with_equals(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items, once or twice each, whose key another one has too. They must sort by key."""
+
+    def neighbours(ordered: Column) -> Column:
+        def if_equal(item: Column, following: Column) -> Column:
+            return F.when(key(item) == key(following), F.array(item, following))
+
+        pairs = F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), if_equal)
+        return F.flatten(F.array_compact(pairs))
+
+    return _let(F.sort_array(items), neighbours)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -191,29 +206,16 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(text, f"[{_SPACE}]"), "")
+    return F.array_remove(F.split(text, _SPACE), "")
 
 
 def _length(text: Column) -> Column:
     return F.length(text).cast("bigint")
 
 
-def _occurrences(text: Column, parts: str | tuple[str, ...]) -> Column:
-    def of(part: str) -> Column:
-        removed = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(part)))
-        return (removed / len(part.encode())).cast("bigint")
-
-    return sum(map(of, parts))
-
-
 def _contains_any(text: Column, parts: str | tuple[str, ...]) -> Column:
     return reduce(or_, map(text.contains, parts), F.lit(False))
 
 
-def _count(items: Column, holds: Callable[[Column], Column]) -> Column:
-    return F.size(F.filter(items, lambda item: holds(item))).cast("bigint")
-
-
-def _total(items: Column, amount: Callable[[Column], Column]) -> Column:
-    zero = F.lit(0).cast("bigint")
-    return F.aggregate(items, zero, lambda total, item: total + F.coalesce(amount(item), zero))
+def _count(items: Column, value: object) -> Column:
+    return (F.size(items) - F.size(F.array_remove(items, value))).cast("bigint")
