@@ -42,13 +42,12 @@ def screened_messages(
 
     The rows are read and checked once. A ``row_no`` goes along with its message.
     """
+    outcome = F.col("outcome")
     outcomes = trips.check_rows(rows, feed).select(
         *({"row_no"} & set(rows.columns)),
-        "outcome",
-        F.when(F.col("outcome") == "accepted", trip_payload(feed)).alias("payload"),
-        F.when(
-            F.col("outcome") == "rejected", trips.rejection(rows.columns, feed)
-        ).alias("rejected"),
+        outcome,
+        F.when(outcome == "accepted", trip_payload(feed)).alias("payload"),
+        F.when(outcome == "rejected", trips.rejection(rows.columns, feed)).alias("rejected"),
     )
     with cached(outcomes):
         tally = Observation()

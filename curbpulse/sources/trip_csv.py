@@ -14,6 +14,7 @@ from collections import defaultdict
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -106,11 +107,10 @@ def _with_uri(files: DataFrame) -> DataFrame:
 
 
 def _layout(file: SharedPath) -> _Layout | None:
-    size = 4096
-    while not (
-        record := _FIRST_RECORD.match(start := file.first_bytes(size))
-    ) and len(start) == size:
-        size *= 16
+    for size in (4096 * 16**attempt for attempt in count()):
+        start = file.first_bytes(size)
+        if (record := _FIRST_RECORD.match(start)) or len(start) < size:
+            break
     text = (record[0] if record else start).decode("utf-8-sig", "replace")
     if not text:
         return None

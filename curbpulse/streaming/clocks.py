@@ -10,6 +10,7 @@ import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable
 from datetime import UTC, datetime, timedelta
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,9 @@ from curbpulse.storage import SharedPath
 # More than lies between any two times of four-digit years; the last tick is further off still.
 UNTIL_THE_END = timedelta(days=10_000 * 366)
 _END_OF_TIME = "+30000-01-01T00:00:00Z"
-_POLL_SECONDS = 0.05
+POLL_SECONDS = 0.05
+
+T = TypeVar("T")
 
 
 class Clock(ABC):
@@ -98,21 +101,21 @@ class WallClock(Clock):
     def close_windows(self, query: StreamingQuery) -> None:
         idle = self._next_idle_time(query)
         end = idle + (datetime.fromtimestamp(0, UTC) - idle) % self._length
-        await_batch(query, lambda b: datetime.fromisoformat(b.eventTime["watermark"]) >= end)
+        _await_batch(query, lambda b: datetime.fromisoformat(b.eventTime["watermark"]) >= end)
 
     @staticmethod
     def _next_idle_time(query: StreamingQuery) -> datetime:
         """When the first micro-batch from now on began that read nothing but its tick."""
         now = datetime.now(UTC)
         # The first micro-batch after a restart may repeat an old one and ignore newer input.
-        first = await_batch(query, lambda _: True).batchId
+        first = _await_batch(query, lambda _: True).batchId
 
         def is_idle(batch: StreamingQueryProgress) -> bool:
             busy_sources = sum(source.startOffset != source.endOffset for source in batch.sources)
             is_new = batch.batchId > first and datetime.fromisoformat(batch.timestamp) > now
             return is_new and busy_sources == 1
 
-        return datetime.fromisoformat(await_batch(query, is_idle).timestamp)
+        return datetime.fromisoformat(_await_batch(query, is_idle).timestamp)
 
 
 def beats(spark: SparkSession) -> DataFrame:
@@ -130,13 +133,19 @@ def _without_ticks(streams: Iterable[DataFrame]) -> DataFrame:
     return union_all(streams).where("is_tick IS NULL OR spark_partition_id() < 0").drop("is_tick")
 
 
-def await_batch(
-    query: StreamingQuery, is_wanted: Callable[[StreamingQueryProgress], bool]
-) -> StreamingQueryProgress:
-    """Wait until the query's latest micro-batch is a wanted one."""
+def await_condition(query: StreamingQuery, condition: Callable[[], T]) -> T:
+    """Wait for a true value, unless the query ends first."""
     while query.isActive:
-        batch = query.lastProgress
-        if batch is not None and is_wanted(batch):
-            return batch
-        time.sleep(_POLL_SECONDS)
+        if value := condition():
+            return value
+        time.sleep(POLL_SECONDS)
     raise query.exception() or RuntimeError(f"{query.name} was stopped")
+
+
+def _await_batch(
+    query: StreamingQuery, is_wanted: Callable[[StreamingQueryProgress], bool]
+) -> StreamingQueryProgress:
+    def wanted_batches() -> list[StreamingQueryProgress]:
+        return [batch for batch in [query.lastProgress] if batch is not None and is_wanted(batch)]
+
+    return await_condition(query, wanted_batches)[0]

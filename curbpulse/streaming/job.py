@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import json
-import math
 import time
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import UTC, date, datetime, timedelta
+from threading import Event
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,11 +22,12 @@ from curbpulse.sinks.segments import Segments
 from curbpulse.sources.pace import Pace
 from curbpulse.storage import SharedPath, new_folder
 from curbpulse.streaming.clocks import (
+    POLL_SECONDS,
     UNTIL_THE_END,
     ArrivalClock,
     Clock,
     WallClock,
-    await_batch,
+    await_condition,
     beats,
 )
 from curbpulse.streaming.late_rows import LateRows
@@ -54,7 +55,7 @@ _MOUNTED_CHECKPOINTS = {
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
     )
 }
-_IDLE_SECONDS = 0.05
+_IDLE_POLLS = 100
 # A folder topic names a batch's day just before it shows the batch. This covers the time between
 # the two, and clocks that disagree.
 _SHOWING_DELAY = timedelta(hours=6)
@@ -67,6 +68,7 @@ class _Stage:
     query: StreamingQuery
     catch_up: Callable[[StreamingQuery], object] = StreamingQuery.processAllAvailable
     close_windows: Callable[[StreamingQuery], object] = StreamingQuery.processAllAvailable
+    stopping: Event = field(default_factory=Event)
     read_until: datetime | None = None
     first_batch: int | None = None
 
@@ -75,6 +77,10 @@ class _Stage:
         (self.close_windows if close_windows else self.catch_up)(self.query)
         self.read_until = began
 
+    def stop(self) -> None:
+        self.stopping.set()
+        self.query.stop()
+
     def watch(self, pace: Pace) -> None:
         """A micro-batch leaves nothing behind if it has no limit, or if it finds no file at all."""
         if (batch := self.query.lastProgress) is None:
@@ -164,9 +170,8 @@ class StreamJob:
             return self._clocks[stage]
         waits_for_end = self.input_complete and (derived or self.pace.is_limited)
         lateness = timedelta(0) if derived else self.lateness + lag
-        clock = ArrivalClock(
-            self._saved(stage) / "ticks", UNTIL_THE_END if waits_for_end else lateness
-        )
+        ticks = self._saved(stage) / "ticks"
+        clock = ArrivalClock(ticks, UNTIL_THE_END if waits_for_end else lateness)
         if self.input_complete and not waits_for_end:
             # The first micro-batch takes all input, so it can take the end along.
             clock.announce_end()
@@ -222,23 +227,23 @@ class StreamJob:
         with defaults(self.spark, self._defaults(large_state)):
             self._stages[stage] = _Stage(stream.start(), *waits)
 
-    def repeat(self, stage: str, step: Callable[[], bool]) -> None:
-        """Start a stage that takes a step per interval. It is caught up when one finds no work."""
-        idle_at = -math.inf
+    def repeat(self, stage: str, step: Callable[[], object], has_work: Callable[[], bool]) -> None:
+        """Start a stage that takes one step per interval for as long as there is work."""
+        stopping = Event()
 
         def take_step(_beat: DataFrame, _label: str) -> None:
-            nonlocal idle_at
-            began = time.monotonic()
-            if not step():
-                idle_at = began
-                time.sleep(_IDLE_SECONDS)
+            if has_work():
+                step()
+            # Waiting here is far cheaper than a run of empty micro-batches.
+            for _ in range(_IDLE_POLLS):
+                if has_work() or stopping.wait(POLL_SECONDS):
+                    break
 
         def catch_up(query: StreamingQuery) -> None:
-            now = time.monotonic()
-            await_batch(query, lambda _: idle_at > now)
+            await_condition(query, lambda: not has_work())
 
         self.start(stage, beats(self.spark), take_step)
-        self._stages[stage] = _Stage(self.query(stage), catch_up, catch_up)
+        self._stages[stage] = _Stage(self.query(stage), catch_up, catch_up, stopping)
 
     def append_to(
         self, stage: str, rows: DataFrame, folder: str, *, large_state: bool = False
@@ -258,7 +263,7 @@ class StreamJob:
         """Process all input, close every window and stop, for feeds that have ended."""
         for stage in self._stages.values():
             stage.drain(close_windows=True)
-            stage.query.stop()
+            stage.stop()
 
     def serve(
         self, check_every: timedelta = timedelta(seconds=10), for_at_most: timedelta = timedelta.max
@@ -279,7 +284,7 @@ class StreamJob:
 
     def stop(self) -> None:
         for stage in self._stages.values():
-            stage.query.stop()
+            stage.stop()
 
     def _note_progress(self) -> None:
         """Save, for the next start, the first day that some stage may not have read in full."""

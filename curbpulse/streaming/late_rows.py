@@ -65,7 +65,6 @@ class LateRows:
         """A micro-batch refuses the windows that the one before it has written."""
         if number == 0:
             return 0
-        _version, settings, *_ = (
-            self.checkpoint / f"offsets/{number - 1}"
-        ).read_text().splitlines()
+        offsets = self.checkpoint / f"offsets/{number - 1}"
+        _version, settings, *_ = offsets.read_text().splitlines()
         return json.loads(settings)["batchWatermarkMs"] * 1000

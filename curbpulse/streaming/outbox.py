@@ -43,14 +43,16 @@ class Outbox:
 
     def add(self, messages: DataFrame, label: str, count: int, portion_size: int) -> None:
         """Store ``count`` rows of ``row_no`` and ``payload``. A repeat keeps its first portions."""
-        numbered = merge_earlier(
-            messages.withColumn("place", F.lit(1)), [], "row_no", {"place": F.sum}
-        )
+        ones = messages.withColumn("place", F.lit(1))
+        numbered = merge_earlier(ones, [], "row_no", {"place": F.sum})
         load = numbered.select(F.zeroifnull("place").alias("place"), "payload")
         self._written[label] = write_segment(load, self._loads.uri, label)
         self._notes.add_text(label, json.dumps([count, portion_size]))
         self._waiting.append(label)
 
+    def has_loads(self) -> bool:
+        return bool(self._waiting)
+
     def next_portion(self) -> Portion | None:
         while self._waiting:
             if portion := self._first_unsent(self._waiting[0]):
@@ -70,7 +72,6 @@ class Outbox:
             return None
         first, end = number * size, min((number + 1) * size, count)
         reader = self._loads.spark.read.schema("place BIGINT, payload STRING")
-        messages = reader.parquet((self._loads / load).uri).where(
-            F.col("place").between(first, end - 1)
-        )
-        return Portion(label(number), end - first, messages)
+        messages = reader.parquet((self._loads / load).uri)
+        is_due = F.col("place").between(first, end - 1)
+        return Portion(label(number), end - first, messages.where(is_due))

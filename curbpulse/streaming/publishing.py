@@ -107,14 +107,13 @@ class _Publisher:
             if unpublished := counts.rows_read - counts.rows_published:
                 self._account(replace(counts, rows_read=unpublished, rows_published=0), label)
 
-        def send() -> bool:
+        def send() -> None:
             if portion := outbox.next_portion():
                 self.topic.append(portion.messages, portion.label)
                 self._account(PublishCounts(portion.size, 0, 0, portion.size), portion.label)
-            return portion is not None
 
         job.start(f"publish-{self.feed.name}", self.intake.stream, take_in)
-        job.repeat(f"send-{self.feed.name}", send)
+        job.repeat(f"send-{self.feed.name}", send, outbox.has_loads)
 
     def _account(self, counts: PublishCounts, label: str) -> None:
         figures = [

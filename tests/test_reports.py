@@ -120,6 +120,5 @@ def test_the_audit_lists_an_inflated_fare_and_a_wrong_total(run):
     fair = [metered(miles, minutes) for miles in range(1, 9) for minutes in range(1, 9)]
     rows = numbered([metered(4, 4, times=5), metered(4, 4, surplus=7), *fair])
     audit = run("audit_green_fares", green_tripdata=rows)
-    assert bag(
-        audit.select("row_no", "is_inflated", "unexplained_amount")
-    ) == bag([(0, True, 0), (3, False, 7)])
+    found = audit.select("row_no", "is_inflated", "unexplained_amount")
+    assert bag(found) == bag([(0, True, 0), (3, False, 7)])
