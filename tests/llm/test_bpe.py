@@ -46,9 +46,8 @@ def test_documents_get_the_librarys_ids(spark, tmp_path, library):
         ids = library.encode(text or "", add_special_tokens=False).ids
         listed = ",".join(map(str, ids))
         expected.append((doc_id, len(ids), corpus.sha256(listed), corpus.sha256(text or "")))
-    assert bag(
-        token_round_trip(spark, corpus.write_folder(tmp_path, documents=rows))
-    ) == bag(expected)
+    folder = corpus.write_folder(tmp_path, documents=rows)
+    assert bag(token_round_trip(spark, folder)) == bag(expected)
 
 
 @pytest.mark.parametrize("size", [1, 2, 7, 150, 10_000])
@@ -77,19 +76,16 @@ def test_the_lookahead_covers_a_change_that_runs_through_a_whole_word(tmp_path):
     path = tmp_path / "tokenizer.json"
     path.write_text(json.dumps(settings | {"added_tokens": []}))
     assert sufficient_lookahead(merges) == len(letters) - 1
+    transducer, library = BpeTransducer(path), Tokenizer.from_file(str(path))
     for lead in range(30):
         text = "q" * lead + (letters + letters[:-1]) * 3
-        assert encoded(
-            BpeTransducer(path), text, 1
-        ) == Tokenizer.from_file(str(path)).encode(text).ids
+        assert encoded(transducer, text, 1) == library.encode(text).ids
 
 
 def test_any_ids_decode_like_the_librarys_one_at_a_time(library, transducer):
     chance = random.Random(0)
     for _ in range(200):
-        ids = [
-            chance.randrange(chance.choice([256, 256, 50_300])) for _ in range(20)
-        ] + [50_256, 160]
+        ids = [*map(chance.randrange, chance.choices([256, 256, 50_300], k=20)), 50_256, 160]
         text = "".join(transducer.decode(pa.array([number]) for number in ids))
         assert text == library.decode(ids, skip_special_tokens=False)
 

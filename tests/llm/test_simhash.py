@@ -49,9 +49,8 @@ def test_groups_equal_brute_force(spark, tmp_path):
 
     expected = [(doc_id, f"{value:016x}", smallest(value)) for doc_id, value in prints]
     assert max(map(len, groups.values())) > 5
-    assert bag(
-        simhash_groups(spark, corpus.write_folder(tmp_path, documents=rows))
-    ) == bag(expected)
+    folder = corpus.write_folder(tmp_path, documents=rows)
+    assert bag(simhash_groups(spark, folder)) == bag(expected)
 
 
 @pytest.mark.parametrize("distance, tile_size", [(1, 1024), (3, 1024), (3, 8), (4, 64)])

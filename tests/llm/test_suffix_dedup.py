@@ -46,9 +46,8 @@ def test_removal_equals_brute_force(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "window, gram, bucket_size", [
-        (16, 4, 50_000), (16, 9, 300), (16, 5, 600), (14, 14, 2000), (1, 1, 50)
-    ]
+    "window, gram, bucket_size",
+    [(16, 4, 50_000), (16, 9, 300), (16, 5, 600), (14, 14, 2000), (1, 1, 50)],
 )
 def test_any_sampling_and_any_crowd_give_the_same_cuts(spark, window, gram, bucket_size):
     chance = random.Random(gram)
