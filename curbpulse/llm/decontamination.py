@@ -47,7 +47,7 @@ def find_contamination(
     result, and rows with null or repeated ids are judged by their own text.
     """
     scanned, hits = _hits(docs, benchmark, window_words, gram_words)
-    return join_skewed(scanned.select("document", "n_words"), hits, "document", "left").select(
+    return scanned.join(hits, "document", "left").select(
         "document.doc_id",
         "n_words",
         F.coalesce("hit_words", F.array()).alias("hit_words"),
@@ -76,12 +76,8 @@ def _hits(
         _item_stretches(benchmark, window_words, gram_words), sizes=F.collect_set("window_words")
     )
     scanned = stored(_scan(docs, items, found["sizes"] or [window_words], gram_words))
-    shared = join_skewed(
-        scanned.select("document", F.inline("stretches")),
-        items.select("fingerprint").distinct(),
-        "fingerprint",
-        "left_semi",
-    )
+    stretches = scanned.select("document", F.inline("stretches"))
+    shared = stretches.join(items, "fingerprint", "left_semi")
     item_windows = _extended(items).select("window", "item_id").distinct()
     hits = (
         join_skewed(_extended(shared), item_windows, "window")
