@@ -1,6 +1,6 @@
 """Find and redact credentials, with all rules combined in one deterministic automaton.
 
-The automaton is compiled once, on the driver. It reads each text once, backwards, and accepts
+The automaton is compiled before the job starts. It reads each text once, backwards, and accepts
 wherever a match of any rule begins, so a scan costs the same per byte for any number of rules and
 never backtracks. Only the bytes of a match are read again, forwards, to find where it ends.
 """
@@ -12,12 +12,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbpulse.llm.arrays import offsets_of
 from curbpulse.llm.automaton import SEPARATOR, compile_patterns
-from curbpulse.llm.texts import map_texts, whole_text
+from curbpulse.llm.texts import map_texts, spare_name
 
 
 class Rule(NamedTuple):
@@ -57,6 +57,8 @@ FORMAT_RULES = (
 RULES = BASE_RULES + FORMAT_RULES
 
 _SCHEMA = "secrets ARRAY<STRUCT<kind STRING, start INT, end INT, secret_start INT>>"
+_MATCH = np.dtype([(name, np.int64) for name in ("start", "rule", "end", "secret_start")])
+_PLACES = ("start", "end", "secret_start")
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -67,7 +69,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     rule. A null or empty text has none. Each row is scanned on its own, repeated or not, and all
     columns but an earlier ``secrets`` pass through.
     """
-    return map_texts(docs, _Scanner(rules), _SCHEMA)
+    scanner = _Scanner(rules)
+    return map_texts(docs, lambda texts: {"secrets": scanner.secrets(texts)}, _SCHEMA)
 
 
 def redact_secrets(
@@ -77,27 +80,13 @@ def redact_secrets(
 
     Secrets that touch or overlap share one placeholder. A null text stays null.
     """
-    found = find_secrets(docs.select(F.struct("*").alias("row"), "text"), rules)
-    redacted = _redacted(whole_text(), F.col("secrets"), placeholder)
-    text = F.when(F.size("secrets") > 0, redacted).otherwise(F.col("text"))
-    return found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    redacted, scanner = spare_name("redacted"), _Scanner(rules)
 
+    def redact(texts: pa.Array) -> dict[str, list]:
+        return {redacted: scanner.redacted(texts, placeholder.encode())}
 
-def _redacted(text: Column, secrets: Column, placeholder: str) -> Column:
-    def hide(done: Column, span: Column) -> Column:
-        start = F.greatest(done["end"], F.lit(0))
-        before = F.concat(F.substring(text, start + 1, span["start"] - start), F.lit(placeholder))
-        added = F.when(span["start"] > done["end"], before).otherwise("")
-        end = F.greatest(done["end"], span["end"])
-        return F.struct(F.concat(done["text"], added).alias("text"), end.alias("end"))
-
-    spans = F.transform(secrets, lambda s: F.struct(s["secret_start"].alias("start"), s["end"]))
-    return F.aggregate(
-        F.sort_array(spans),
-        F.struct(F.lit("").alias("text"), F.lit(-1).alias("end")),
-        hide,
-        lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)),
-    )
+    changes = map_texts(docs, redact, f"{redacted} STRING")
+    return changes.withColumn("text", F.coalesce(redacted, "text")).drop(redacted)
 
 
 class _Scanner:
@@ -114,12 +103,25 @@ class _Scanner:
         self._moves, self._matches = forward.transitions.tolist(), forward.matches.tolist()
         self._dead_state = self._moves[0][self._classes[SEPARATOR[0]]]
 
-    def __call__(self, block: pa.Array) -> dict[str, list]:
+    def secrets(self, texts: pa.Array) -> list[list[tuple]]:
+        return [self._in_code_points(text, found) for text, found in self._by_text(texts)]
+
+    def redacted(self, texts: pa.Array, placeholder: bytes) -> list[bytes | None]:
+        """Only the texts that change are sent back."""
+        scanned = self._by_text(texts)
+        return [
+            _hidden(text, found, placeholder) if len(found) else None for text, found in scanned
+        ]
+
+    def _by_text(self, block: pa.Array) -> Iterator[tuple[bytes, np.ndarray]]:
+        """Each text with its matches, from one scan of the whole block."""
         texts = block.to_pylist()
         offsets = offsets_of([len(text) + len(SEPARATOR) for text in texts])
-        found = np.array(sorted(self._scan(SEPARATOR.join(texts))), np.int64).reshape(-1, 4)
-        by_text = np.split(found, np.searchsorted(found[:, 0], offsets[1:-1]))
-        return {"secrets": list(map(self._in_code_points, texts, offsets, by_text))}
+        found = np.array(sorted(self._scan(SEPARATOR.join(texts))), _MATCH)
+        bounds = np.searchsorted(found["start"], offsets)
+        for place in _PLACES:
+            found[place] -= np.repeat(offsets[:-1], np.diff(bounds))
+        return zip(texts, np.split(found, bounds[1:-1]))
 
     def _scan(self, data: bytes) -> Iterator[tuple[int, int, int, int]]:
         """The start, rule, end and start of the secret of each match, in bytes."""
@@ -147,9 +149,18 @@ class _Scanner:
                 context_end = end
         return longest
 
-    def _in_code_points(self, text: bytes, offset: int, found: np.ndarray) -> list[tuple]:
+    def _in_code_points(self, text: bytes, found: np.ndarray) -> list[tuple]:
         if not len(found):
             return []
         characters_before = offsets_of(np.frombuffer(text, np.uint8) & 0xC0 != 0x80)
-        places = characters_before[found[:, [0, 2, 3]] - offset].tolist()
-        return [(self._rules[rule].kind, *span) for rule, span in zip(found[:, 1], places)]
+        kinds = [self._rules[rule].kind for rule in found["rule"]]
+        return list(zip(kinds, *(characters_before[found[place]].tolist() for place in _PLACES)))
+
+
+def _hidden(text: bytes, found: np.ndarray, placeholder: bytes) -> bytes:
+    kept, hidden_until = [], 0
+    for start, end in sorted(zip(found["secret_start"], found["end"])):
+        if start > hidden_until or not kept:
+            kept.append(text[hidden_until:start])
+        hidden_until = max(hidden_until, end)
+    return placeholder.join([*kept, text[hidden_until:]])
