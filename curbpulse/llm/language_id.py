@@ -16,7 +16,7 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbpulse.llm.arrays import SpanHashes, group_sums, offsets_of, ranges
@@ -96,22 +96,16 @@ def learn_languages(
     words = F.explode(F.split(F.lower(whole_text()), r"[^\p{L}\p{M}]+"))
     tokens = labelled.where("lang IS NOT NULL").select("lang", words.alias("word"))
     word_counts = stored(tokens.where("word != ''").groupBy("lang", "word").count())
-    sized = word_counts.selectExpr("*", f"explode(sequence({_WHOLE_WORD}, {max_gram})) AS size")
-    sized = sized.withColumn("word", F.expr("IF(size > 1, concat(' ', word, ' '), word)"))
-    sized = sized.withColumn("width", F.expr(f"IF(size = {_WHOLE_WORD}, length(word), size)"))
-    sized = sized.withColumn("places", F.expr("length(word) - width + 1")).where("places > 0")
-    features = F.expr(
-        f"""IF(size = {_WHOLE_WORD}, array(word),
-               CASE size {" ".join(_grams_case(size) for size in range(1, max_gram + 1))} END)"""
-    )
-    counts = (
-        sized.withColumn("feature", F.explode(features))
+    by_size = F.array(F.array("word"), *map(_grams, range(1, max_gram + 1)))
+    counts = stored(
+        word_counts.select("lang", "count", F.posexplode(by_size).alias("size", "features"))
+        .withColumn("feature", F.explode("features"))
         .groupBy("lang", "size", "feature")
         .agg(F.sum("count").alias("count"))
     )
-    totals = sized.groupBy("lang", "size").agg(F.expr("sum(count * places) AS total"))
+    totals = counts.groupBy("lang", "size").agg(F.sum("count").alias("total"))
     known, figures = stored_with(
-        join_skewed(stored(counts), totals, ["lang", "size"])
+        join_skewed(counts, totals, ["lang", "size"])
         .where(F.col("count") >= min_frequency * F.col("total"))
         .withColumn("cost", -F.log10(F.col("count") / F.col("total"))),
         features=F.count("*"),
@@ -133,9 +127,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return map_texts(docs, lambda texts: shared.value.predict(texts), schema, text=lower)
 
 
-def _grams_case(size: int) -> str:
+def _grams(size: int) -> Column:
     """The lookahead finds overlapping n-grams in time linear in the length of the word."""
-    return f"WHEN {size} THEN regexp_extract_all(word, '(?=(.{{{size}}}))')"
+    space = F.lit(" " * (size > 1))
+    return F.regexp_extract_all(F.concat(space, "word", space), F.lit(f"(?=(.{{{size}}}))."))
 
 
 def _as_model(known: pd.DataFrame, max_gram: int, penalty: float) -> LanguageModel:
