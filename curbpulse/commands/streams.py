@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
+from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,7 @@ from curbpulse.sources.trip_csv import stream_deliveries, stream_trip_csv
 from curbpulse.streaming import cascade, merging, monitoring, popularity
 from curbpulse.streaming.archiving import start_archiving
 from curbpulse.streaming.distinct import start_distinct_trips
-from curbpulse.streaming.job import StreamJob
+from curbpulse.streaming.job import NewStageError, StreamJob
 from curbpulse.streaming.popularity import Totals, TripTopics, to_topic
 from curbpulse.streaming.publishing import start_delivery_publishing, start_publishing
 from curbpulse.streaming.sql import LiveSql
@@ -316,16 +317,18 @@ def _run(start: Start, spark: SparkSession, options: Namespace) -> None:
     interval = options.interval
     if interval is None:
         interval = duration("10s" if options.until == "stopped" else "0s")
+    new_job = partial(
+        StreamJob,
+        spark,
+        options.job,
+        pace=Pace(interval, options.max_files, options.max_records),
+        wall_clock=options.clock == "wall",
+        lateness=options.lateness,
+        input_complete=options.until == "closed",
+    )
     goes_on = True
     while goes_on:
-        with StreamJob(
-            spark,
-            options.job,
-            pace=Pace(interval, options.max_files, options.max_records),
-            wall_clock=options.clock == "wall",
-            lateness=options.lateness,
-            input_complete=options.until == "closed",
-        ) as job:
+        with suppress(NewStageError), new_job() as job:
             printed = start(job, options)
             goes_on = _ENDINGS[options.until](job)
     if printed is not None:

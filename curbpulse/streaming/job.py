@@ -61,6 +61,10 @@ _IDLE_POLLS = 100
 _SHOWING_DELAY = timedelta(hours=6)
 
 
+class NewStageError(RuntimeError):
+    """A new stage was to start on sources that skip what the job's older stages have read."""
+
+
 @dataclass
 class _Stage:
     """A running query. It has processed all input that was there at the time ``read_until``."""
@@ -119,9 +123,7 @@ class StreamJob:
     ) -> None:
         self.spark = spark
         self.folder = SharedPath(spark, folder)
-        notes = (self.folder / "unread-since").children()
-        since = date.fromisoformat(notes[-1].read_text()) if notes else None
-        self.pace = replace(pace, unread_since=since)
+        self.pace = replace(pace, unread_since=self._first_unread_day())
         self.wall_clock = wall_clock
         self.lateness = lateness
         self.input_complete = input_complete
@@ -202,10 +204,10 @@ class StreamJob:
         A batch that is repeated after a failure has the same label, and later labels sort higher.
         ``large_state`` is for state that grows with the rows; it is kept on disk, not on the heap.
         """
-        if self.pace.unread_since and not (self._saved(stage) / "writer").exists():
-            raise ValueError(f"the new stage {stage} would miss old records; use a new job folder")
         fresh = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         writer, late = self.remember(stage, "writer", fresh), self._late_rows.get(stage)
+        if writer == fresh and self.pace.unread_since:
+            raise NewStageError(f"{stage} has joined the job; start it again to read all days")
 
         def write_batch(batch: DataFrame, number: int) -> None:
             label = f"{writer}-{number:010d}"
@@ -287,11 +289,19 @@ class StreamJob:
             stage.stop()
 
     def _note_progress(self) -> None:
-        """Save, for the next start, the first day that some stage may not have read in full."""
-        times = [stage.read_until for stage in self._stages.values()]
-        if times and None not in times:
-            day = (min(times) - _SHOWING_DELAY).date().isoformat()
-            (self.folder / "unread-since").add_text(day, day)
+        """Save, for the next start, the first day that each stage may not have read in full."""
+        for name, stage in self._stages.items():
+            if stage.read_until is not None:
+                day = (stage.read_until - _SHOWING_DELAY).date().isoformat()
+                (self._saved(name) / "unread-since").add_text(day, day)
+
+    def _first_unread_day(self) -> date | None:
+        """The earliest of the days noted by all stages that have ever run in this folder."""
+        stages = (self.folder / "progress").children()
+        notes = [(stage / "unread-since").children() for stage in stages]
+        if not notes or not all(notes):
+            return None
+        return min(date.fromisoformat(days[-1].read_text()) for days in notes)
 
     def _saved(self, stage: str) -> SharedPath:
         return self.folder / "progress" / stage

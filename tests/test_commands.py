@@ -134,6 +134,7 @@ def finished(request, spark, odd_dir, tmp_path_factory):
         options = build_parser().parse_args(
             f"{name} {sources} --job {folder} --until closed".split()
         )
+        options.clock = "arrival"
         options.run(spark.newSession(), options)
         return folder
 

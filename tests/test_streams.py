@@ -18,7 +18,7 @@ from curbpulse.sources.tables import TripTables
 from curbpulse.sources.topics import open_topic, open_trip_topics
 from curbpulse.streaming import cascade, monitoring, popularity
 from curbpulse.streaming.archiving import start_archiving
-from curbpulse.streaming.job import StreamJob, replay
+from curbpulse.streaming.job import NewStageError, StreamJob, replay
 from curbpulse.streaming.sql import LiveSql
 from tests.brute_force import verify
 from tests.support import bag, forget_last_commits
@@ -89,10 +89,10 @@ def test_a_restart_lists_no_finished_day_and_skips_no_unread_one(spark, tmp_path
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_text(place)
 
-    def run() -> list[str]:
+    def run(stage: str = "copy") -> list[str]:
         with StreamJob(spark, str(tmp_path / "job")) as job:
             records = open_topic(spark, str(tmp_path), "topic").read_stream(job.pace)
-            copies = job.append_to("copy", records, job.path("copies"))
+            copies = job.append_to(stage, records, job.path(stage))
             job.catch_up()
         return sorted(row.payload for row in copies.read().collect())
 
@@ -105,6 +105,9 @@ def test_a_restart_lists_no_finished_day_and_skips_no_unread_one(spark, tmp_path
     for place in [*new, "@20200101/probe/part", "_draft/part"]:
         land(place)
     assert run() == old + new
+    with pytest.raises(NewStageError):
+        run("newcomer")
+    assert len(run("newcomer")) == len(old + new) + 1
 
 
 def test_a_served_job_notes_its_progress_and_comes_up_for_renewal(job, add_rows):
