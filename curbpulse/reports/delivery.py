@@ -22,7 +22,7 @@ from curbpulse.operators.ordered import (
     percentile_position,
     values_at,
 )
-from curbpulse.storage import stored
+from curbpulse.storage import Scratch, stored
 
 # Trips have no id, so those of one feed that agree in these fields count as alike.
 IDENTITY_SCHEMA = {**TRIP_SCHEMA, "dropoff_datetime": json_values.iso_time}
@@ -140,7 +140,8 @@ def receipts(file_trips: DataFrame, records: DataFrame, retained_from: datetime)
     place = F.coalesce("msg_offset", F.monotonically_increasing_id()).alias("place")
     examined = examine(records, IDENTITY_SCHEMA).select(*_ALIKE, "msg_offset", "arrived_at", place)
     messages = stored(examined).distinct()
-    waiting, answered = stored(file_trips.select(*_ALIKE, "row_no")), []
+    latest, answered = Scratch(), []
+    waiting = latest.store(file_trips.select(*_ALIKE, "row_no"))
     for unreadable in (None, *IDENTITY_SCHEMA):
         keys = [key for key in _ALIKE if key != unreadable]
         fitting, candidates = messages.dropna(subset=keys), waiting
@@ -149,7 +150,7 @@ def receipts(file_trips: DataFrame, records: DataFrame, retained_from: datetime)
             candidates = join_salted(waiting, fitting.select(keys).distinct(), keys, "row_no")
         pairs = stored(_pair_in_order(candidates, fitting, keys))
         answered.append(pairs.withColumn("status", F.lit("damaged" if unreadable else "delivered")))
-        waiting = stored(waiting.join(pairs, ["feed", "row_no"], "left_anti"))
+        waiting = latest.store(waiting.join(pairs, ["feed", "row_no"], "left_anti"))
 
     end = F.col("dropoff_datetime")
     status = F.when(end < time_literal(retained_from), "expired")
