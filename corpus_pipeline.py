@@ -20,7 +20,7 @@ from curbpulse.llm.quality import keep_clean_documents
 from curbpulse.llm.queries import read_table, token_digests, tokenizer_file
 from curbpulse.llm.secret_scan import redact_secrets
 from curbpulse.llm.simhash import drop_near_duplicates
-from curbpulse.storage import stored
+from curbpulse.storage import Scratch
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,10 +59,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of a folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the ``documents`` table of a folder. Only the last result is left."""
+    docs, latest = read_table(spark, sf_dir, "documents"), Scratch()
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        docs = latest.store(stage(spark, docs, sf_dir))
     return docs
 
 
