@@ -14,21 +14,21 @@ from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import cached_property
-from itertools import pairwise, repeat
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
 import regex
 
 # How byte-level tokenizers cut a text into the words that are merged on their own.
-_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_WORD = regex.compile(r" ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # The pattern looks at no more characters than these beyond the end of a word.
 _WORD_LOOKAHEAD = 2
 # With so many of its last characters, the pattern takes up an unfinished word where it left off.
 _OPEN_WORD_END = 3
 # The bytes that stand for themselves in a vocabulary file. The others are numbered from U+0100.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_NO_MERGE = 2**31
+_NO_MERGE = 2**29
 _CACHED_WORDS = 500_000
 _CACHED_WORD_LENGTH = 32
 
@@ -47,7 +47,14 @@ class BpeTransducer:
 
         self.lookahead = sufficient_lookahead(merges)
         self._byte_ids = [ids[sign] for sign in sorted(byte_of, key=byte_of.get)]
-        self._ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)}
+        # The rank of a merge by its left and right id and, to begin with, by its two bytes.
+        self._ranks = [{} for _ in range(max(ids.values()) + 1)]
+        for rank, (left, right) in enumerate(merges):
+            self._ranks[ids[left]][ids[right]] = rank
+        self._byte_ranks = [
+            [self._ranks[left].get(right, _NO_MERGE) for right in self._byte_ids]
+            for left in self._byte_ids
+        ]
         self._merged_ids = [ids[left + right] for left, right in merges]
         self._special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
         self._token_bytes = [b""] * (max([*ids.values(), *self._special_ids.values()]) + 1)
@@ -60,7 +67,7 @@ class BpeTransducer:
         # The text that is not yet cut into words, and the unstable bytes that its first continues.
         text, carried = "", b""
         for part, special in self._between_special_tokens(chunks):
-            words, text = _WORD.findall(text + part), ""
+            words, text = _WORD.findall(text + part, concurrent=False), ""
             while special is None and words and len(text) < _WORD_LOOKAHEAD:
                 text = words.pop() + text
             if words and carried:
@@ -121,16 +128,17 @@ class BpeTransducer:
 
     def _merged(self, data: bytes) -> list[int]:
         """Apply the merges to a short buffer: the lowest rank first, and then the leftmost."""
-        rank_of, tokens = self._ranks.get, list(map(self._byte_ids.__getitem__, data))
-        ranks = list(map(rank_of, pairwise(tokens), repeat(_NO_MERGE)))
+        after, byte_ids, byte_ranks = self._ranks, self._byte_ids, self._byte_ranks
+        tokens = [byte_ids[byte] for byte in data]
+        ranks = [byte_ranks[left][right] for left, right in pairwise(data)]
         while ranks and (rank := min(ranks)) != _NO_MERGE:
             place = ranks.index(rank)
             token = tokens[place] = self._merged_ids[rank]
             del tokens[place + 1], ranks[place]
             if place:
-                ranks[place - 1] = rank_of((tokens[place - 1], token), _NO_MERGE)
+                ranks[place - 1] = after[tokens[place - 1]].get(token, _NO_MERGE)
             if place < len(ranks):
-                ranks[place] = rank_of((token, tokens[place + 1]), _NO_MERGE)
+                ranks[place] = after[token].get(tokens[place + 1], _NO_MERGE)
         return tokens
 
     @cached_property
