@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbpulse.operators.combine import join_skewed
+from curbpulse.operators.ordered import merged
 from curbpulse.plans.listing import all_queries
 from curbpulse.reports import delivery, row_quality
 from curbpulse.sources.tables import TripTables
@@ -125,8 +126,15 @@ def test_alike_trips_meet_their_messages_in_many_tasks_without_adaptive_help(shu
     trips = [fhv_row(row_no=number << 10, **times) for number in range(8000)]
     sent = [{**record(trip_message()), "msg_offset": number << 10} for number in range(8000)]
     folder = add_rows(fhv_tripdata=trips, fhv_messages=sent).folder
-    with patch.object(delivery, "merged", wraps=delivery.merged) as pairing:
+    largest = []
+
+    def measured(numbered, *grouping):
+        pairs = merged(numbered, *grouping)
+        if not largest:
+            largest.extend(map(largest_partition, (numbered, pairs)))
+        return pairs
+
+    with patch.object(delivery, "merged", measured):
         receipts = all_queries()["trip_delivery_receipts"](shuffling, folder)
     assert receipts.where("row_no = msg_offset").count() == 8000
-    assert largest_partition(pairing.call_args_list[0].args[0]) < 4000
-    assert largest_partition(delivery.merged(*pairing.call_args_list[0].args)) < 2000
+    assert largest[0] < 4000 and largest[1] < 2000
