@@ -78,7 +78,7 @@ def remove_repeated_spans(
         .agg(F.collect_set("span").alias("spans"))
     )
     cut_out = partial(_cut_out, window_bytes=window_bytes)
-    return join_skewed(texts, by_document, DOCUMENT, "left").mapInArrow(cut_out, _RESULT_SCHEMA)
+    return texts.join(by_document, DOCUMENT, "left").mapInArrow(cut_out, _RESULT_SCHEMA)
 
 
 def _in_order(docs: DataFrame) -> DataFrame:
