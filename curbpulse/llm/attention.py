@@ -27,6 +27,9 @@ NO_TARGET = -1
 # A pass over few windows takes smaller batches, so that it still makes about so many steps.
 _MIN_STEPS = 100
 _LOG_2 = np.float32(np.log(2))
+# The layout of a 32-bit float, and limits that keep powers of two and their sums within its range.
+_ZERO_EXPONENT, _EXPONENT_UNIT = 127, 2**23
+_MAX_SCORE, _MAX_LOGIT = 30, 110
 
 
 @dataclass(frozen=True)
@@ -70,6 +73,7 @@ class AttentionNetwork:
         size = sum(rows * columns for rows, columns in shape.matrices.values())
         initial = np.random.default_rng(0).normal(0, 0.1, size) if weights is None else weights
         self.shape, self.weights = shape, np.array(initial, np.float32)
+        self._limit_weights()
 
     def chances(self, texts: Texts) -> np.ndarray:
         """The probability of each token's class, given the tokens before it."""
@@ -93,6 +97,7 @@ class AttentionNetwork:
             square += 0.01 * (gradient * gradient - square)
             unbiased_rate = rate * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
             self.weights -= unbiased_rate * mean / (np.sqrt(square) + 1e-3)
+            self._limit_weights()
 
     def windows(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The inputs and the targets, one row per window. No window reaches into another text."""
@@ -133,13 +138,12 @@ class AttentionNetwork:
         d_queries = np.einsum("kp,fkp->fp", d_scores, band)
         slope["query"][:] = d_queries @ features[:width].T
 
-        n_windows, n_targets = inputs.shape[1], targets.size
         d_states = np.zeros((width, inputs.size), np.float32)
-        d_states[:, -n_targets:] = d_own + weight["query"].T @ d_queries
+        d_band = _shifted(d_states, self.shape.context, inputs.shape[1], targets.size)
+        d_band[:, -1] = d_own + weight["query"].T @ d_queries
         for key in range(self.shape.context):
-            d_keys = d_states[:, key * n_windows :][:, :n_targets]
-            d_keys += attention[key] * d_attended
-            d_keys += d_scores[key] * queries
+            d_band[:, key] += attention[key] * d_attended
+            d_band[:, key] += d_scores[key] * queries
         symbols = inputs.ravel().astype(np.intp)
         slope["embedding"][:] = [np.bincount(symbols, row, self.shape.symbols) for row in d_states]
         return gradient
@@ -148,22 +152,28 @@ class AttentionNetwork:
         """The activations of a batch. The last holds the odds of each class at each place."""
         width, weight = self.shape.width, self._matrices(self.weights)
         symbols, n_windows = inputs.ravel(), inputs.shape[1]
-
-        def in_band(values: np.ndarray) -> np.ndarray:
-            """A view with an axis for the keys: the places that each predicting place may see."""
-            shifted = sliding_window_view(values, self.shape.stride * n_windows, axis=-1)
-            return shifted[..., ::n_windows, :]
-
-        band = in_band(weight["embedding"].take(symbols, axis=1))
+        context, n_places = self.shape.context, self.shape.stride * n_windows
+        band = _shifted(weight["embedding"].take(symbols, axis=1), context, n_windows, n_places)
         features = np.empty((2 * width + 1, band.shape[-1]), np.float32)
         features[:width], features[-1] = band[:, -1], 1
         queries = weight["query"] @ features[:width]
-        attention = power_of_two(np.einsum("fp,fkp->kp", queries, band) + weight["distance_bias"])
-        attention *= in_band((symbols != PADDING).astype(np.float32))
+        scores = np.einsum("fp,fkp->kp", queries, band).clip(-_MAX_SCORE, _MAX_SCORE)
+        scores += weight["distance_bias"] + _ZERO_EXPONENT
+        attention = _from_bits(scores * _EXPONENT_UNIT)
+        attention *= _shifted((symbols != PADDING).astype(np.float32), context, n_windows, n_places)
         # Far beyond the end of a text, a place sees nothing.
         attention *= 1 / (attention.sum(axis=0) + 1e-20)
         np.einsum("kp,fkp->fp", attention, band, out=features[width:-1])
-        return band, queries, attention, features, power_of_two(weight["output"] @ features)
+        output = weight["output"] * _EXPONENT_UNIT
+        output[:, -1] += _ZERO_EXPONENT * _EXPONENT_UNIT
+        return band, queries, attention, features, _from_bits(output @ features)
+
+    def _limit_weights(self) -> None:
+        """Small weights bound every logit, which saves limiting the logits themselves."""
+        limit = (_MAX_LOGIT / (2 * self.shape.width + 1)) ** 0.5
+        weight = self._matrices(self.weights)
+        for name, size in (("embedding", limit), ("output", limit), ("distance_bias", _MAX_SCORE)):
+            weight[name].clip(-size, size, out=weight[name])
 
     def _matrices(self, vector: np.ndarray) -> dict[str, np.ndarray]:
         matrices, start = {}, 0
@@ -173,16 +183,19 @@ class AttentionNetwork:
         return matrices
 
 
-def power_of_two(exponents: np.ndarray) -> np.ndarray:
-    """``2 ** x``, linear between whole ``x`` (Schraudolph, 1999), at a fifth of the exact cost.
+def _from_bits(bits: np.ndarray) -> np.ndarray:
+    """``2 ** x`` for ``bits = (x + _ZERO_EXPONENT) * _EXPONENT_UNIT`` (Schraudolph, 1999).
 
-    Every use divides by the sum of the same values, so probabilities still add up to 1. The
-    argument is overwritten.
+    It is linear between whole ``x``, and costs a tenth of the exact power. Every use divides by
+    the sum of the same values, so probabilities still add up to 1.
     """
-    exponents.clip(-30, 30, out=exponents)
-    exponents += 127
-    exponents *= 2**23
-    return exponents.astype(np.int32).view(np.float32)
+    return bits.astype(np.int32).view(np.float32)
+
+
+def _shifted(values: np.ndarray, count: int, step: int, length: int) -> np.ndarray:
+    """A view of ``count`` stretches of the last axis, each ``step`` after the one before."""
+    shape, (*outer, item) = (*values.shape[:-1], count, length), values.strides
+    return np.ndarray(shape, values.dtype, values, strides=(*outer, step * item, item))
 
 
 def _batches(count: int, size: int) -> Iterator[slice]:

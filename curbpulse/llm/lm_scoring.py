@@ -5,7 +5,7 @@ factored by classes (Goodman, 2001): the network predicts with which byte the ne
 and counts over the corpus share that probability among the subwords that begin so.
 
 Training is one pass of local SGD. The corpus is dealt into shards by a hash of the content; in each
-round, some shards each improve the current weights, and Spark averages what they arrive at. So the
+phase, some shards each improve the current weights, and Spark averages what they arrive at. So the
 model does not depend on how the input is partitioned, nor on which tasks are run again.
 """
 
@@ -15,20 +15,20 @@ import base64
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbpulse.llm.arrays import group_sums, offsets_of
 from curbpulse.llm.attention import FIRST_SYMBOL, AttentionNetwork, NetworkShape, Texts
-from curbpulse.llm.texts import map_texts, ship_library, text_blocks
-from curbpulse.llm.word_counts import BLOCK_BYTES, Words
+from curbpulse.llm.texts import map_texts, quoted, ship_library, text_blocks
+from curbpulse.llm.word_counts import BLOCK_BYTES, FIRST_SCORES, WordModel, Words
 from curbpulse.storage import stored
 
 _ID = np.dtype("<u2")
@@ -51,9 +51,8 @@ class Subwords:
             raise ValueError("the ids of the vocabulary must fit 16 bits")
         self._starts_word = np.array([token.startswith(b" ") for token in self.tokens])
 
-    def encode(self, texts: pa.Array) -> pa.BinaryArray:
+    def encode(self, words: Words) -> pa.BinaryArray:
         """The packed ids of each text. Every distinct word of the block is merged only once."""
-        words = Words(texts)
         spaced = " ".join(["", *words.distinct.to_pylist()])
         ids = self._encoding.encode_to_numpy(spaced, disallowed_special=()).astype(_ID)
         bounds = np.append(np.flatnonzero(self._starts_word[ids]), [len(ids), len(ids) + 1])
@@ -90,30 +89,57 @@ class ScoringModel:
         return ids, Texts(self.symbols.take(ids), self.classes.take(ids), lengths)
 
 
-def tokenize(docs: DataFrame, subwords: Subwords) -> DataFrame:
-    """Replace ``text`` by ``subword_ids``, in a stored table that training and scoring can share.
+def score_corpus(
+    docs: DataFrame, is_training: Column, subwords: Subwords, max_frequent: int = 500_000, **options
+) -> DataFrame:
+    """Learn from the rows that meet ``is_training``, and replace every ``text`` by its scores.
+
+    - ``score`` is the log10 probability of the whole text by a network from ``train_model``, which
+      takes the ``options``.
+    - ``base_score`` is that by word counts alone; see ``WordModel``. ``n_tokens`` counts the words
+      and the end, ``n_known`` those seen in training, and ``train_tokens`` all training tokens.
 
-    A null text is empty, and has only its end. All other columns pass through.
+    A null text is empty, and has only its end. Repeated rows each get their scores. All other
+    columns pass through, except those with the name of a result.
     """
+    # With a place for the first result, the other columns are never an empty struct.
+    docs = docs.withColumn("n_tokens", F.lit(0))
+    others = F.struct(*map(quoted, docs.drop("text").columns)).alias("others")
+    docs = docs.select(others, is_training.alias("is_training"), "text")
+    word_model = WordModel(docs.where("is_training"), max_frequent)
+    score_words = word_model.first_scorer()
     shared = docs.sparkSession.sparkContext.broadcast(subwords)
 
-    def encode(texts: pa.Array) -> dict[str, pa.Array]:
-        return {"subword_ids": shared.value.encode(texts)}
-
-    return stored(
-        map_texts(docs, encode, "subword_ids BINARY", block_bytes=BLOCK_BYTES).drop("text")
-    )
+    def analyse(texts: pa.Array) -> dict:
+        words = Words(texts)
+        return {**score_words(words), "subword_ids": shared.value.encode(words)}
+
+    schema = f"{FIRST_SCORES}, subword_ids BINARY"
+    analysed = map_texts(docs, analyse, schema, block_bytes=BLOCK_BYTES).drop("text")
+    # Once stored, the row numbers stay the same however often a later task is run.
+    analysed = stored(analysed.withColumn("row", F.monotonically_increasing_id()))
+    model = train_model(analysed.where("is_training"), subwords, **options)
+    scored = score_texts(analysed, model).join(word_model.rare_gains(analysed), "row", "left")
+    results = {
+        "n_tokens": F.col("n_tokens"),
+        "n_known": F.col("n_known") + F.zeroifnull("rare_known"),
+        "train_tokens": F.lit(word_model.n_tokens).cast("bigint"),
+        "base_score": F.col("base_score") + F.zeroifnull("rare_gain"),
+        "score": F.col("score"),
+    }
+    row = reduce(lambda row, result: row.withField(*result), results.items(), F.col("others"))
+    return scored.select(row.alias("row")).select("row.*")
 
 
 def train_model(
     tokenized: DataFrame,
     subwords: Subwords,
     shape: NetworkShape = NetworkShape(),
-    rounds: int = 3,
+    phases: int = 3,
     shard_tokens: int = 1_000_000,
     learning_rate: float = 0.04,
 ) -> ScoringModel:
-    """Learn from every token of every text; the rate halves from round to round.
+    """Learn from every token of all ``subword_ids``; the rate halves from phase to phase.
 
     The counts take in every row, and the network sees each distinct text once, so a flood of copies
     neither fills a shard nor dominates the weights. Without rows, the model is its random start.
@@ -124,10 +150,10 @@ def train_model(
         texts, partial(_count_ids, size=len(subwords.tokens)), len(subwords.tokens)
     )
     model = _untrained(subwords, counts, shape)
-    n_shards = rounds * max(1, math.ceil(counts.sum() / shard_tokens / rounds))
+    n_shards = phases * max(1, math.ceil(counts.sum() / shard_tokens / phases))
     sharded = texts.withColumn("shard", F.pmod(F.xxhash64("subword_ids"), n_shards))
-    for number in range(rounds):
-        shards = sharded.where(F.col("shard") % rounds == number).groupBy("shard")
+    for number in range(phases):
+        shards = sharded.where(F.col("shard") % phases == number).groupBy("shard")
         distinct_texts = shards.agg(F.sort_array(F.collect_set("subword_ids")).alias("texts"))
         learn = partial(_learn_shards, model=model, rate=learning_rate / 2**number)
         sums = _summed_vectors(distinct_texts, learn, len(model.network.weights) + 1)

@@ -10,18 +10,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbpulse.llm import lm_scoring
 from curbpulse.llm.bpe import encode_texts
 from curbpulse.llm.decontamination import find_contamination
 from curbpulse.llm.language_id import identify_languages, learn_languages
+from curbpulse.llm.lm_scoring import Subwords, score_corpus
 from curbpulse.llm.quality import clean_documents
 from curbpulse.llm.secret_scan import BASE_RULES, find_secrets
 from curbpulse.llm.simhash import near_duplicate_groups
 from curbpulse.llm.suffix_dedup import remove_repeated_spans
-from curbpulse.llm.texts import document_key
 from curbpulse.llm.url_filter import UrlRule, judge_pages
-from curbpulse.llm.word_counts import count_words, with_word_scores
-from curbpulse.operators.combine import join_skewed
 
 TOKENIZER = "byte_bpe_50k.json"
 SUBWORD_RANKS = "byte_bpe_50k.tiktoken"
@@ -113,22 +110,8 @@ def token_digests() -> list[Column]:
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's log10 probability by word counts and by attention; a seventh is held out."""
-    docs = _texts(spark, sf_dir).select(document_key().alias("document"), _held_out(7, 2), "text")
-    counts = count_words(docs.where("NOT held_out"))
-    by_words = with_word_scores(docs.drop("held_out"), counts).dropDuplicates(["document"])
-
-    subwords = lm_scoring.Subwords(tokenizer_file(SUBWORD_RANKS))
-    tokenized = lm_scoring.tokenize(docs, subwords)
-    model = lm_scoring.train_model(tokenized.where("NOT held_out"), subwords)
-    return join_skewed(lm_scoring.score_texts(tokenized, model), by_words, "document").select(
-        "document.doc_id",
-        "held_out",
-        "n_tokens",
-        "n_known",
-        F.lit(counts.n_tokens).cast("bigint").alias("train_tokens"),
-        "base_score",
-        "score",
-    )
+    docs = _texts(spark, sf_dir).select("doc_id", _held_out(7, 2), "text")
+    return score_corpus(docs, ~F.col("held_out"), Subwords(tokenizer_file(SUBWORD_RANKS)))
 
 
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ ones, which are joined with the counts.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbpulse.llm.arrays import group_sums, lists_of
-from curbpulse.llm.texts import map_texts, ship_library, spare_name, text_blocks, whole_text
-from curbpulse.storage import stored, stored_with
+from curbpulse.llm.texts import ship_library, text_blocks, whole_text
+from curbpulse.storage import stored_with
 
 # Larger blocks repeat more of their words.
 BLOCK_BYTES = 12_000_000
+FIRST_SCORES = "n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, rare_words ARRAY<STRING>"
+_SHORT_BYTES = 64
 
 
 class Words:
@@ -32,78 +34,67 @@ class Words:
     """
 
     def __init__(self, texts: pa.Array) -> None:
-        pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts.view(pa.string())))
-        is_word = pc.greater(pc.binary_length(pieces.values), 0)
-        encoded = pieces.values.filter(is_word).dictionary_encode()
+        trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts.view(pa.string())))
+        words = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+        encoded = words.values.dictionary_encode()
         self.distinct, self.numbers = encoded.dictionary, encoded.indices.to_numpy()
-        self.counts = group_sums(np.asarray(is_word), pieces.value_lengths().to_numpy())
+        self.counts = np.diff(words.offsets.to_numpy())
 
 
-@dataclass(frozen=True)
-class WordCounts:
-    """A table of ``word`` and ``count``, and its totals. The end of a text is a token too."""
+class WordModel:
+    """The counts of every word of some rows. The end of a text, even of a null one, is a token too.
 
-    table: DataFrame
-    n_ends: int
-    n_tokens: int
-    n_distinct: int
-
-
-def count_words(docs: DataFrame) -> WordCounts:
-    """Count every word of every row. A null text is empty, and has only its end."""
-    ship_library(docs.sparkSession)
-    partial = docs.select(whole_text()).mapInArrow(_partial_counts, "word STRING, count BIGINT")
-    table, totals = stored_with(
-        partial.groupBy("word").agg(F.sum("count").alias("count")),
-        n_ends=F.sum(F.when(F.col("word") == "", F.col("count"))),
-        n_tokens=F.sum("count"),
-        n_distinct=F.count("*"),
-    )
-    return WordCounts(table, **{name: total or 0 for name, total in totals.items()})
-
-
-def with_word_scores(docs: DataFrame, counts: WordCounts, max_frequent: int = 500_000) -> DataFrame:
-    """Replace ``text`` by ``n_tokens``, ``n_known`` and ``base_score``, its log10 probability.
-
-    A token of count ``c`` has the probability ``(c + 1) / (n_tokens + n_distinct + 1)``. A word is
-    frequent if it makes up ``1 / max_frequent`` of all tokens, which bounds the broadcast and does
-    not affect the result. A null text is empty. Repeated rows each get their score, and all other
-    columns pass through, except those with the name of a result.
+    A token of count ``c`` has the probability ``(c + 1) / (n_tokens + distinct tokens + 1)``. At
+    most ``max_frequent`` short words are broadcast; the bound does not affect any score.
     """
-    is_frequent = F.col("count") * max_frequent >= counts.n_tokens
-    shared = docs.sparkSession.sparkContext.broadcast(counts.table.where(is_frequent).toArrow())
-    row, rare, rare_sums = map(spare_name, ("row", "rare", "rare_sums"))
-    n_ends, token_cost = counts.n_ends, math.log10(counts.n_tokens + counts.n_distinct + 1)
-
-    def score_frequent(texts: pa.Array) -> dict:
-        words, frequent = Words(texts), shared.value
-        found = frequent["count"].take(pc.index_in(words.distinct, frequent["word"])).fill_null(0)
-        gains = np.log10(found.to_numpy() + 1).take(words.numbers)
-        n_known, n_tokens = group_sums(gains > 0, words.counts), words.counts + 1
-        gain = group_sums(gains, words.counts) + math.log10(n_ends + 1)
-        return {
-            "n_tokens": n_tokens,
-            "n_known": n_known + (n_ends > 0),
-            "base_score": gain - n_tokens * token_cost,
-            rare: lists_of(words.distinct.take(words.numbers[gains == 0]), words.counts - n_known),
-        }
-
-    schema = f"n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, {rare} ARRAY<STRING>"
-    scored = map_texts(docs, score_frequent, schema, block_bytes=BLOCK_BYTES)
-    # Once stored, the row numbers stay the same however often a later task is run.
-    scored = stored(scored.drop("text").withColumn(row, F.monotonically_increasing_id()))
-    sums = F.struct(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("gain"))
-    known_rare = (
-        scored.select(row, F.explode(rare).alias("word"))
-        .join(counts.table.where(~is_frequent), "word")
-        .groupBy(row)
-        .agg(sums.alias(rare_sums))
-    )
-    completed = {
-        "n_known": F.expr(f"n_known + coalesce({rare_sums}.known, 0)"),
-        "base_score": F.expr(f"base_score + coalesce({rare_sums}.gain, 0)"),
-    }
-    return scored.join(known_rare, row, "left").withColumns(completed).drop(row, rare, rare_sums)
+
+    def __init__(self, docs: DataFrame, max_frequent: int = 500_000) -> None:
+        ship_library(docs.sparkSession)
+        partial = docs.select(whole_text()).mapInArrow(_partial_counts, "word STRING, count BIGINT")
+        counts, totals = stored_with(
+            partial.groupBy("word").agg(F.sum("count").alias("count")),
+            n_ends=F.expr("zeroifnull(sum(IF(word = '', count, 0)))"),
+        )
+        # The distinct counts add up to at most all tokens, so they number about the root of those.
+        words_by_count = sorted(counts.groupBy("count").agg(F.count("*")).collect(), reverse=True)
+        above = accumulate(n_words for _, n_words in words_by_count)
+        rare = (count for (count, _), n in zip(words_by_count, above) if n > max_frequent)
+        is_frequent = F.expr(f"count > {next(rare, 0)} AND octet_length(word) <= {_SHORT_BYTES}")
+
+        self.n_tokens = sum(count * n_words for count, n_words in words_by_count)
+        self._size = self.n_tokens + sum(n_words for _, n_words in words_by_count) + 1
+        self._n_ends = totals["n_ends"]
+        self._frequent, self._rare = counts.where(is_frequent), counts.where(~is_frequent)
+
+    def first_scorer(self) -> Callable[[Words], dict]:
+        """A function for tasks that gives ``FIRST_SCORES``, as if ``rare_words`` were unknown."""
+        shared = self._frequent.sparkSession.sparkContext.broadcast(self._frequent.toArrow())
+        n_ends, token_cost = self._n_ends, math.log10(self._size)
+
+        def score(words: Words) -> dict:
+            places = pc.index_in(words.distinct, shared.value["word"])
+            counts = shared.value["count"].take(places).fill_null(0).to_numpy()
+            gains = np.log10(counts + 1).take(words.numbers)
+            n_frequent, n_tokens = group_sums(gains > 0, words.counts), words.counts + 1
+            gain = group_sums(gains, words.counts) + math.log10(n_ends + 1)
+            rare = words.distinct.take(words.numbers[gains == 0])
+            return {
+                "n_tokens": n_tokens,
+                "n_known": n_frequent + (n_ends > 0),
+                "base_score": gain - n_tokens * token_cost,
+                "rare_words": lists_of(rare, words.counts - n_frequent),
+            }
+
+        return score
+
+    def rare_gains(self, scored: DataFrame) -> DataFrame:
+        """By ``row``, what its rare words add to ``n_known`` and to ``base_score``."""
+        return (
+            scored.select("row", F.explode("rare_words").alias("word"))
+            .join(self._rare, "word")
+            .groupBy("row")
+            .agg(F.expr("count(*) AS rare_known"), F.expr("sum(log10(count + 1)) AS rare_gain"))
+        )
 
 
 def _partial_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

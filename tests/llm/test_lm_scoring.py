@@ -15,7 +15,7 @@ import pytest
 from curbpulse.llm import attention, lm_scoring
 from curbpulse.llm.attention import FIRST_SYMBOL, AttentionNetwork, NetworkShape, Texts
 from curbpulse.llm.queries import SUBWORD_RANKS, language_model_scores, tokenizer_file
-from curbpulse.llm.word_counts import count_words, with_word_scores
+from curbpulse.llm.word_counts import Words
 from tests.llm import corpus
 
 SHAPE = NetworkShape(symbols=8, classes=6, width=8, context=4, stride=5, batch_windows=64)
@@ -59,12 +59,12 @@ def test_every_document_is_scored_by_what_the_others_teach(spark, tmp_path):
     assert all(r.train_tokens == counts.total() and -math.inf < r.score < 0 for r in result)
 
 
-@pytest.mark.parametrize("max_frequent, n_training", [(1, 20), (500, 20), (500, 0)])
-def test_word_scores_do_not_depend_on_what_is_broadcast(spark, max_frequent, n_training):
+@pytest.mark.parametrize("bound, n_training", [(1, 20), (500, 20), (500, 0)])
+def test_word_scores_do_not_depend_on_what_is_broadcast(spark, subwords, bound, n_training):
     rows = corpus.sample_rows("documents", "doc_id", "text")[:30]
     counts = Counter(token for _, text in rows[:n_training] for token in tokens_of(text))
-    docs = corpus.with_clashes(corpus.frame(spark, rows), "word", "count", "n_known")
-    scored = with_word_scores(docs, count_words(docs.where(docs.doc_id < n_training)), max_frequent)
+    docs = corpus.with_clashes(corpus.frame(spark, rows), "word", "row", "others", "n_known")
+    scored = lm_scoring.score_corpus(docs, docs.doc_id < n_training, subwords, bound, phases=1)
     found = [(r.n_tokens, r.n_known, r.base_score, r.word) for r in sorted(scored.collect())]
     assert found == [(*word_figures(text, counts), "word") for _, text in sorted(rows)]
 
@@ -73,24 +73,22 @@ def test_the_model_prefers_held_out_prose_and_ignores_partitioning(spark, subwor
     rows = corpus.sample_rows("documents", "doc_id", "text")
     held_out = " ".join(text for _, text in rows[:20])
     shuffled = "".join(random.Random(0).sample(held_out, len(held_out)))
-    unseen = corpus.with_clashes(
-        corpus.frame(spark, enumerate([held_out, shuffled])), "score", "shard"
-    )
-    unseen = lm_scoring.tokenize(unseen, subwords)
-    training = lm_scoring.tokenize(corpus.frame(spark, rows[20:]), subwords)
+    docs = corpus.frame(spark, [(0, held_out), (1, shuffled), *rows[20:]])
 
-    def scores(texts, **options) -> list[float]:
-        model = lm_scoring.train_model(texts, subwords, shard_tokens=50_000, **options)
-        return [row.score for row in sorted(lm_scoring.score_texts(unseen, model).collect())]
+    def scores(docs, **options) -> list[float]:
+        scored = lm_scoring.score_corpus(docs, docs.doc_id > 1, subwords, **options)
+        return [row.score for row in sorted(scored.collect())[:2]]
 
-    prose, noise = scores(training, rounds=2)
-    assert scores(training.repartition(5), rounds=2) == [prose, noise]
-    assert prose > 0.9 * scores(training, rounds=1, learning_rate=0)[0] and prose > 0.6 * noise
+    prose, noise = scores(docs, phases=2, shard_tokens=50_000)
+    assert scores(
+        docs.repartition(5), phases=2, shard_tokens=50_000
+    ) == pytest.approx([prose, noise])
+    assert prose > 0.9 * scores(docs, phases=1, learning_rate=0)[0] and prose > 0.6 * noise
 
 
 def test_subwords_spell_the_words_and_then_end(subwords):
     texts = ["", " The\tWÖRDS  語\n", "a" * 500 + " <|endoftext|> a", ""]
-    for text, packed in zip(texts, subwords.encode(pa.array(texts, pa.binary())).to_pylist()):
+    for text, packed in zip(texts, subwords.encode(Words(pa.array(texts))).to_pylist()):
         *tokens, end = (subwords.tokens[number] for number in np.frombuffer(packed, "<u2"))
         assert b"".join(tokens).decode() == "".join(f" {word}" for word in tokens_of(text)[:-1])
         assert end == b""
@@ -114,7 +112,8 @@ def test_chances_add_up_and_see_no_later_token():
 
 
 def test_the_gradient_equals_finite_differences(monkeypatch):
-    monkeypatch.setattr(attention, "power_of_two", np.exp2)
+    for name, exact in {"_from_bits": np.exp2, "_ZERO_EXPONENT": 0, "_EXPONENT_UNIT": 1}.items():
+        monkeypatch.setattr(attention, name, exact)
     network, texts = random_network(), texts_of([1, 4, 2, 0, 3, 5, 5, 2], [3, 1])
     gradient = network.gradient(*(rows.T for rows in network.windows(texts)))
 
