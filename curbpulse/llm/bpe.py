@@ -1,8 +1,7 @@
 """Encode texts to byte-level BPE ids and decode them again, without any shuffle.
 
 The tokenizer file is read once, locally, and broadcast; its size is that of the vocabulary. The ids
-equal those of the ``tokenizers`` library, except around letters that are too new for one of the two
-Unicode tables involved.
+equal those of the ``tokenizers`` library.
 """
 
 from __future__ import annotations

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import codecs
 import json
+import re
 from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -18,13 +19,12 @@ from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
-import regex
 
-# How byte-level tokenizers cut a text into the words that are merged on their own.
-_WORD = regex.compile(r" ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# The pattern looks at no more characters than these beyond the end of a word.
+from curbpulse.llm.bpe_words import WordSplitter
+
+# The splitter looks at no more characters than these beyond the end of a word.
 _WORD_LOOKAHEAD = 2
-# With so many of its last characters, the pattern takes up an unfinished word where it left off.
+# With so many of its last characters, the splitter takes up an unfinished word where it left off.
 _OPEN_WORD_END = 3
 # The bytes that stand for themselves in a vocabulary file. The others are numbered from U+0100.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -46,6 +46,7 @@ class BpeTransducer:
         byte_of |= {chr(0x100 + number): byte for number, byte in enumerate(others)}
 
         self.lookahead = sufficient_lookahead(merges)
+        self._splitter = WordSplitter()
         self._byte_ids = [ids[sign] for sign in sorted(byte_of, key=byte_of.get)]
         # The rank of a merge by its left and right id and, to begin with, by its two bytes.
         self._ranks = [{} for _ in range(max(ids.values()) + 1)]
@@ -67,7 +68,7 @@ class BpeTransducer:
         # The text that is not yet cut into words, and the unstable bytes that its first continues.
         text, carried = "", b""
         for part, special in self._between_special_tokens(chunks):
-            words, text = _WORD.findall(text + part, concurrent=False), ""
+            words, text = self._splitter.split(text + part), ""
             while special is None and words and len(text) < _WORD_LOOKAHEAD:
                 text = words.pop() + text
             if words and carried:
@@ -142,10 +143,10 @@ class BpeTransducer:
         return tokens
 
     @cached_property
-    def _special_tokens(self) -> tuple[regex.Pattern, int]:
+    def _special_tokens(self) -> tuple[re.Pattern, int]:
         tokens = sorted(self._special_ids, key=len, reverse=True)
-        choices = "|".join(map(regex.escape, tokens)) or "(?!)"
-        return regex.compile(f"({choices})"), max(map(len, tokens), default=0)
+        choices = "|".join(map(re.escape, tokens)) or "(?!)"
+        return re.compile(f"({choices})"), max(map(len, tokens), default=0)
 
     @cached_property
     def _known_words(self) -> _WordCache:

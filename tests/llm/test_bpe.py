@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from curbpulse.llm.bpe import decode_ids, encode_texts
 from curbpulse.llm.bpe_transducer import BpeTransducer, sufficient_lookahead
+from curbpulse.llm.bpe_words import WordSplitter
 from curbpulse.llm.queries import token_round_trip, tokenizer_file
 from tests.llm import corpus
 from tests.support import bag
@@ -59,6 +60,14 @@ def test_ids_do_not_depend_on_where_the_stream_is_cut(library, transducer, size)
         assert encoded(transducer, text, size) == library.encode(text).ids, text
 
 
+@pytest.mark.parametrize("plane", [0, 1, 2, 3, 14])
+def test_every_character_joins_the_same_words_as_in_the_library(library, plane):
+    points = (n for n in range(plane << 16, plane + 1 << 16) if not 0xD800 <= n < 0xE000)
+    text = "".join(f"a{sign}1{sign}!" for sign in map(chr, points))
+    expected = [text[start:end] for _, (start, end) in library.pre_tokenizer.pre_tokenize_str(text)]
+    assert WordSplitter().split(text) == expected
+
+
 def test_an_endless_word_is_emitted_while_it_is_read(transducer):
     emitted = array("i", b"".join(islice(transducer.encode(repeat("theing" * 10)), 400)))
     text = "".join(transducer.decode([pa.array(emitted)]))
