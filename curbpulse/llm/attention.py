@@ -26,6 +26,8 @@ PADDING, BEGINNING, FIRST_SYMBOL = range(3)
 NO_TARGET = -1
 # A pass over few windows takes smaller batches, so that it still makes about so many steps.
 _MIN_STEPS = 100
+# The odds of so many places stay in the processor's cache.
+_PLACES_AT_ONCE = 1664
 _LOG_2 = np.float32(np.log(2))
 # The layout of a 32-bit float, and limits that keep powers of two and their sums within its range.
 _ZERO_EXPONENT, _EXPONENT_UNIT = 127, 2**23
@@ -80,9 +82,12 @@ class AttentionNetwork:
         inputs, targets = self.windows(texts)
         chances = np.empty(targets.shape, np.float32)
         for batch in _batches(len(inputs), self.shape.batch_windows):
-            odds = self._forward(inputs[batch].T)[-1]
-            shares = odds.take(_cells_of(targets[batch].T)) / odds.sum(axis=0)
-            chances[batch] = shares.reshape(self.shape.stride, -1).T
+            features, wanted = self._forward(inputs[batch].T)[-1], targets[batch].T.ravel()
+            shares = [
+                odds.take(_cells_of(wanted[part])) / _column_sums(odds)
+                for part, odds in self._odds(features)
+            ]
+            chances[batch] = np.concatenate(shares).reshape(self.shape.stride, -1).T
         return chances[targets != NO_TARGET]
 
     def learn(self, texts: Texts, rate: float) -> None:
@@ -122,14 +127,17 @@ class AttentionNetwork:
     def gradient(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the summed cross-entropy, in bits, for one column per window."""
         width, weight = self.shape.width, self._matrices(self.weights)
-        slope = self._matrices(gradient := np.empty_like(self.weights))
-        band, queries, attention, features, odds = self._forward(inputs)
-
-        is_target = targets.ravel() != NO_TARGET
-        d_logits = np.multiply(odds, is_target / odds.sum(axis=0), out=odds)
-        d_logits.ravel()[_cells_of(targets)] -= is_target
-        slope["output"][:] = d_logits @ features.T
-        d_own, d_attended = np.split(weight["output"][:, :-1].T @ d_logits, 2)
+        slope = self._matrices(gradient := np.zeros_like(self.weights))
+        band, queries, attention, features = self._forward(inputs)
+
+        wanted, d_features = targets.ravel(), np.empty_like(features[:-1])
+        is_target = (wanted != NO_TARGET).astype(np.float32)
+        for part, odds in self._odds(features):
+            d_logits = np.multiply(odds, is_target[part] / _column_sums(odds), out=odds)
+            d_logits.ravel()[_cells_of(wanted[part])] -= is_target[part]
+            slope["output"] += d_logits @ features[:, part].T
+            np.matmul(weight["output"][:, :-1].T, d_logits, out=d_features[:, part])
+        d_own, d_attended = d_features[:width], d_features[width:]
 
         d_scores = np.einsum("fp,fkp->kp", d_attended, band)
         d_scores -= np.einsum("kp,kp->p", d_scores, attention)
@@ -138,35 +146,40 @@ class AttentionNetwork:
         d_queries = np.einsum("kp,fkp->fp", d_scores, band)
         slope["query"][:] = d_queries @ features[:width].T
 
-        d_states = np.zeros((width, inputs.size), np.float32)
-        d_band = _shifted(d_states, self.shape.context, inputs.shape[1], targets.size)
-        d_band[:, -1] = d_own + weight["query"].T @ d_queries
-        for key in range(self.shape.context):
-            d_band[:, key] += attention[key] * d_attended
-            d_band[:, key] += d_scores[key] * queries
+        d_states = _sums_by_input(attention, d_attended, inputs.shape[1])
+        d_states += _sums_by_input(d_scores, queries, inputs.shape[1])
+        d_states[:, -targets.size :] += d_own + weight["query"].T @ d_queries
         symbols = inputs.ravel().astype(np.intp)
-        slope["embedding"][:] = [np.bincount(symbols, row, self.shape.symbols) for row in d_states]
+        for sums, row in zip(slope["embedding"], d_states):
+            np.add.at(sums, symbols, row)
         return gradient
 
     def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The activations of a batch. The last holds the odds of each class at each place."""
+        """The activations of a batch. The last holds what each place is predicted from."""
         width, weight = self.shape.width, self._matrices(self.weights)
         symbols, n_windows = inputs.ravel(), inputs.shape[1]
         context, n_places = self.shape.context, self.shape.stride * n_windows
-        band = _shifted(weight["embedding"].take(symbols, axis=1), context, n_windows, n_places)
+        states = weight["embedding"].take(symbols, axis=1, mode="wrap")
+        band = _shifted(states, context, n_windows, n_places)
         features = np.empty((2 * width + 1, band.shape[-1]), np.float32)
         features[:width], features[-1] = band[:, -1], 1
         queries = weight["query"] @ features[:width]
-        scores = np.einsum("fp,fkp->kp", queries, band).clip(-_MAX_SCORE, _MAX_SCORE)
+        scores = np.einsum("fp,fkp->kp", queries, band)
+        scores.clip(-_MAX_SCORE, _MAX_SCORE, out=scores)
         scores += weight["distance_bias"] + _ZERO_EXPONENT
-        attention = _from_bits(scores * _EXPONENT_UNIT)
+        attention = _from_bits(np.multiply(scores, _EXPONENT_UNIT, out=scores))
         attention *= _shifted((symbols != PADDING).astype(np.float32), context, n_windows, n_places)
         # Far beyond the end of a text, a place sees nothing.
-        attention *= 1 / (attention.sum(axis=0) + 1e-20)
+        attention *= 1 / (_column_sums(attention) + 1e-20)
         np.einsum("kp,fkp->fp", attention, band, out=features[width:-1])
-        output = weight["output"] * _EXPONENT_UNIT
+        return band, queries, attention, features
+
+    def _odds(self, features: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """Some places at a time, and the odds of each class at each of them."""
+        output = self._matrices(self.weights)["output"] * _EXPONENT_UNIT
         output[:, -1] += _ZERO_EXPONENT * _EXPONENT_UNIT
-        return band, queries, attention, features, _from_bits(output @ features)
+        for part in _batches(features.shape[1], _PLACES_AT_ONCE):
+            yield part, _from_bits(output @ features[:, part])
 
     def _limit_weights(self) -> None:
         """Small weights bound every logit, which saves limiting the logits themselves."""
@@ -198,6 +211,24 @@ def _shifted(values: np.ndarray, count: int, step: int, length: int) -> np.ndarr
     return np.ndarray(shape, values.dtype, values, strides=(*outer, step * item, item))
 
 
+def _sums_by_input(factors: np.ndarray, vectors: np.ndarray, step: int) -> np.ndarray:
+    """For each input, the vectors of all places that see it, times their factors for it.
+
+    This is the band read the other way, so one product takes the place of a pass per key.
+    """
+    context, margin = len(factors), (len(factors) - 1) * step
+    length = factors.shape[1] + margin
+    padded = np.zeros((context + len(vectors), length + margin), np.float32)
+    padded[:context, margin:length], padded[context:, margin:length] = factors[::-1], vectors
+    seen_from = _shifted(padded, context, step, length)
+    return np.einsum("kkp,fkp->fp", seen_from[:context], seen_from[context:])
+
+
+def _column_sums(matrix: np.ndarray) -> np.ndarray:
+    """As a matrix product, which is faster than ``sum``."""
+    return np.ones(len(matrix), matrix.dtype) @ matrix
+
+
 def _batches(count: int, size: int) -> Iterator[slice]:
     return (slice(start, start + size) for start in range(0, count, size))
 

@@ -51,12 +51,20 @@ class Subwords:
             raise ValueError("the ids of the vocabulary must fit 16 bits")
         self._starts_word = np.array([token.startswith(b" ") for token in self.tokens])
 
-    def encode(self, words: Words) -> pa.BinaryArray:
-        """The packed ids of each text. Every distinct word of the block is merged only once."""
-        spaced = " ".join(["", *words.distinct.to_pylist()])
+    def spell(self, words: pa.Array | pa.ChunkedArray) -> pa.BinaryArray:
+        """The packed ids of each word."""
+        spaced = " ".join(["", *words.to_pylist()])
         ids = self._encoding.encode_to_numpy(spaced, disallowed_special=()).astype(_ID)
-        bounds = np.append(np.flatnonzero(self._starts_word[ids]), [len(ids), len(ids) + 1])
-        spelling = _packed(np.append(ids, _ID.type(len(self.tokens) - 1)), bounds * _ID.itemsize)
+        bounds = np.append(np.flatnonzero(self._starts_word[ids]), len(ids))
+        return _packed(ids, bounds * _ID.itemsize)
+
+    def encode(self, words: Words, known: pa.BinaryArray | None = None) -> pa.BinaryArray:
+        """The packed ids of each text. Only distinct words that are not ``known`` are merged."""
+        known = pa.nulls(len(words.distinct), pa.binary()) if known is None else known
+        is_new = known.is_null()
+        spelt = pc.replace_with_mask(known, is_new, self.spell(words.distinct.filter(is_new)))
+        end = np.array(len(self.tokens) - 1, _ID).tobytes()
+        spelling = pa.concat_arrays([spelt, pa.array([end])])
         with_ends = np.insert(words.numbers, np.cumsum(words.counts), len(words.distinct))
         _, offsets, data = spelling.take(with_ends).buffers()
         return _packed(data, np.frombuffer(offsets, np.int32)[offsets_of(words.counts + 1)])
@@ -108,11 +116,15 @@ def score_corpus(
     docs = docs.select(others, is_training.alias("is_training"), "text")
     word_model = WordModel(docs.where("is_training"), max_frequent)
     score_words = word_model.first_scorer()
-    shared = docs.sparkSession.sparkContext.broadcast(subwords)
+    frequent = word_model.frequent_words().combine_chunks()
+    frequent = frequent.append_column("ids", subwords.spell(frequent["word"]))
+    shared = docs.sparkSession.sparkContext.broadcast((subwords, frequent))
 
     def analyse(texts: pa.Array) -> dict:
-        words = Words(texts)
-        return {**score_words(words), "subword_ids": shared.value.encode(words)}
+        words, (vocabulary, table) = Words(texts), shared.value
+        known = table.drop_columns("word").take(pc.index_in(words.distinct, table["word"]))
+        ids = vocabulary.encode(words, known["ids"].combine_chunks())
+        return {**score_words(words, known["count"]), "subword_ids": ids}
 
     schema = f"{FIRST_SCORES}, subword_ids BINARY"
     analysed = map_texts(docs, analyse, schema, block_bytes=BLOCK_BYTES).drop("text")

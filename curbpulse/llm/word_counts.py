@@ -66,15 +66,19 @@ class WordModel:
         self._n_ends = totals["n_ends"]
         self._frequent, self._rare = counts.where(is_frequent), counts.where(~is_frequent)
 
-    def first_scorer(self) -> Callable[[Words], dict]:
-        """A function for tasks that gives ``FIRST_SCORES``, as if ``rare_words`` were unknown."""
-        shared = self._frequent.sparkSession.sparkContext.broadcast(self._frequent.toArrow())
+    def frequent_words(self) -> pa.Table:
+        """The ``word`` and ``count`` of at most ``max_frequent`` short words."""
+        return self._frequent.where("word != ''").toArrow()
+
+    def first_scorer(self) -> Callable[[Words, pa.ChunkedArray], dict]:
+        """A function for tasks that gives ``FIRST_SCORES``, as if ``rare_words`` were unknown.
+
+        It takes the count of each distinct word, or null if it is not among the frequent ones.
+        """
         n_ends, token_cost = self._n_ends, math.log10(self._size)
 
-        def score(words: Words) -> dict:
-            places = pc.index_in(words.distinct, shared.value["word"])
-            counts = shared.value["count"].take(places).fill_null(0).to_numpy()
-            gains = np.log10(counts + 1).take(words.numbers)
+        def score(words: Words, counts: pa.ChunkedArray) -> dict:
+            gains = np.log10(counts.fill_null(0).to_numpy() + 1).take(words.numbers)
             n_frequent, n_tokens = group_sums(gains > 0, words.counts), words.counts + 1
             gain = group_sums(gains, words.counts) + math.log10(n_ends + 1)
             rare = words.distinct.take(words.numbers[gains == 0])
