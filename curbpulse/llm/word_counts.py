@@ -39,6 +39,9 @@ class Words:
         encoded = words.values.dictionary_encode()
         self.distinct, self.numbers = encoded.dictionary, encoded.indices.to_numpy()
         self.counts = np.diff(words.offsets.to_numpy())
+        # Arrow would keep the room of these copies, several times the texts, for the worker's life.
+        del trimmed, words
+        pa.default_memory_pool().release_unused()
 
 
 class WordModel:
