@@ -86,17 +86,17 @@ def propagate(
     In each step a host passes on ``damping`` of what it got in the step before: trust in equal
     parts to the hosts that it links to, and distrust to those that link to it. A score is the sum
     over all steps. That is personalised PageRank on a scale on which a lone seed keeps its weight,
-    so a threshold means the same for any number of hosts. Steps end when the amount still on its
-    way is at most ``tolerance`` of the seeds'.
+    so a threshold means the same for any number of hosts. Steps end when all further ones together
+    could add at most ``tolerance`` to the scores of either kind, however many seeds there are.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be from 0 to below 1, and tolerance above 0")
     moves = stored(_moves(links, damping))
     totals = {kind: F.sum(F.when(F.col("kind") == kind, F.col("amount"))) for kind in _KINDS}
     amounts = seeds.unpivot("host", [F.col(k).cast("double") for k in _KINDS], "kind", "amount")
-    step, seeded = stored_with(amounts.where("amount > 0"), **totals)
-    steps, moving = [step], seeded
-    while any(moving[kind] and moving[kind] > tolerance * seeded[kind] for kind in _KINDS):
+    step, moving = stored_with(amounts.where("amount > 0"), **totals)
+    steps = [step]
+    while any((moving[kind] or 0) * damping / (1 - damping) > tolerance for kind in _KINDS):
         passed_on = (
             moves.join(step, ["host", "kind"])
             .groupBy(F.col("receiver").alias("host"), "kind")

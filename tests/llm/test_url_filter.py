@@ -67,6 +67,16 @@ def test_distrust_flows_back_to_linkers_unless_trust_outweighs_it(spark):
     assert judged["feeder.test"].distrust == pytest.approx(0.85**2)
 
 
+@pytest.mark.parametrize("n_unrelated", [0, 5000])
+def test_unrelated_seeds_change_no_verdict(spark, n_unrelated):
+    web = {"feeder.test": ["farm.test"], "farm.test": ["one.bad.test"], "one.bad.test": []}
+    hosts = [*web, *(f"other{n}.bad.test" for n in range(n_unrelated))]
+    rows = [(n, f"http://{host}/", linking_to(*web.get(host, []))) for n, host in enumerate(hosts)]
+    judged = judge_pages(corpus.frame(spark, rows, "pages"), [UrlRule("block", "bad.test")])
+    found = [(row.verdict, row.distrust) for row in sorted(judged.collect())[: len(web)]]
+    assert found == [("block", pytest.approx(0.85**n_links)) for n_links in (2, 1, 0)]
+
+
 def test_scores_solve_the_page_rank_equations(spark):
     chance, hosts = random.Random(0), range(30)
     links = {tuple(chance.sample(hosts, 2)) for _ in range(60)} | {(n, 0) for n in range(1, 12)}
