@@ -1,4 +1,7 @@
-"""A one-layer causal self-attention network in numpy, which predicts the class of the next token.
+"""A one-layer causal self-attention network in numpy, which predicts the next token.
+
+The output is a two-level softmax (Goodman, 2001). From the same state, one level chooses a class
+and the other a token within it, so an exact probability takes the odds of only a few tokens.
 
 A text is read in overlapping windows. Each window predicts its last ``stride`` tokens and begins
 with the context that the first of them needs, so every token is predicted exactly once. The mask is
@@ -14,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -26,17 +30,17 @@ PADDING, BEGINNING, FIRST_SYMBOL = range(3)
 NO_TARGET = -1
 # A pass over few windows takes smaller batches, so that it still makes about so many steps.
 _MIN_STEPS = 100
-# The odds of so many places stay in the processor's cache.
-_PLACES_AT_ONCE = 1664
+# So many odds stay in the processor's cache.
+_ODDS_AT_ONCE = 53_248
 _LOG_2 = np.float32(np.log(2))
 # The layout of a 32-bit float, and limits that keep powers of two and their sums within its range.
 _ZERO_EXPONENT, _EXPONENT_UNIT = 127, 2**23
-_MAX_SCORE, _MAX_LOGIT = 30, 110
+_MAX_SCORE, _MAX_LOGIT, _MIN_BIAS = 30, 110, -22
 
 
 @dataclass(frozen=True)
 class NetworkShape:
-    """How many input ``symbols`` and output ``classes`` there are, and the sizes in between."""
+    """How many ``symbols`` there are, in how many ``classes`` their tokens lie, and inner sizes."""
 
     symbols: int = 2048
     classes: int = 32
@@ -49,14 +53,26 @@ class NetworkShape:
     def overlap(self) -> int:
         return self.context - 1
 
+    @cached_property
+    def class_bounds(self) -> np.ndarray:
+        """Each class's first token, and the end. Classes grow, so common tokens belong in front."""
+        numbers, spare = np.arange(self.classes + 1), self.symbols - FIRST_SYMBOL - self.classes
+        return numbers + spare * numbers**2 // self.classes**2
+
+    @cached_property
+    def token_classes(self) -> np.ndarray:
+        """The class of each token. ``NO_TARGET`` finds one that comes after all others."""
+        sizes = np.append(np.diff(self.class_bounds), 1)
+        return np.repeat(np.arange(self.classes + 1, dtype=np.min_scalar_type(self.classes)), sizes)
+
     @property
     def matrices(self) -> dict[str, tuple[int, int]]:
         return {
             "embedding": (self.width, self.symbols),
             "query": (self.width, self.width),
             "distance_bias": (self.context, 1),
-            # From a place's own state, what it has attended to, and a constant.
-            "output": (self.classes, 2 * self.width + 1),
+            # To each class, then each token, from a place's state, what it attended to, and a 1.
+            "output": (self.classes + self.symbols - FIRST_SYMBOL, 2 * self.width + 1),
         }
 
 
@@ -64,7 +80,7 @@ class Texts(NamedTuple):
     """The tokens of consecutive texts, as inputs and as targets."""
 
     symbols: np.ndarray
-    classes: np.ndarray
+    targets: np.ndarray
     lengths: np.ndarray
 
 
@@ -77,17 +93,29 @@ class AttentionNetwork:
         self.shape, self.weights = shape, np.array(initial, np.float32)
         self._limit_weights()
 
+    @classmethod
+    def from_counts(cls, shape: NetworkShape, counts: np.ndarray) -> AttentionNetwork:
+        """A random start whose biases favour classes and tokens by the tokens' positive counts."""
+        network, starts = cls(shape), shape.class_bounds[:-1]
+        totals = np.add.reduceat(counts, starts)
+        largest = np.maximum.reduceat(counts, starts)[shape.token_classes[:-1]]
+        odds = np.concatenate([totals / totals.max(), counts / largest])
+        network._matrices(network.weights)["output"][:, -1] = np.log2(odds)
+        network._limit_weights()
+        return network
+
     def chances(self, texts: Texts) -> np.ndarray:
-        """The probability of each token's class, given the tokens before it."""
+        """The probability of each token, given the tokens before it."""
         inputs, targets = self.windows(texts)
-        chances = np.empty(targets.shape, np.float32)
+        chances, output = np.empty(targets.shape), self._output_bits()
         for batch in _batches(len(inputs), self.shape.batch_windows):
             features, wanted = self._forward(inputs[batch].T)[-1], targets[batch].T.ravel()
-            shares = [
-                odds.take(_cells_of(wanted[part])) / _column_sums(odds)
-                for part, odds in self._odds(features)
-            ]
-            chances[batch] = np.concatenate(shares).reshape(self.shape.stride, -1).T
+            order, places = self._by_class(wanted)
+            features, shares = features.take(order, axis=1, mode="wrap"), np.ones(len(wanted))
+            for rows, part, cells in self._choices(wanted.take(order)):
+                odds = _from_bits(output[rows] @ features[:, part])
+                shares[part] *= odds.take(cells) / _column_sums(odds)
+            chances[batch] = shares.take(places).reshape(self.shape.stride, -1).T
         return chances[targets != NO_TARGET]
 
     def learn(self, texts: Texts, rate: float) -> None:
@@ -108,7 +136,7 @@ class AttentionNetwork:
         """The inputs and the targets, one row per window. No window reaches into another text."""
         stride, context = self.shape.stride, self.shape.context
         counts = -(-texts.lengths // stride)
-        targets = np.full(counts.sum() * stride, NO_TARGET, np.int16)
+        targets = np.full(counts.sum() * stride, NO_TARGET, np.int32)
         target_starts = offsets_of(counts)[:-1] * stride
         # A context in front of each text makes every token the last input for the next one.
         inputs = np.full(len(targets) + (len(counts) + 1) * context + stride, PADDING, np.int32)
@@ -118,7 +146,7 @@ class AttentionNetwork:
             offsets_of(texts.lengths), texts.lengths, target_starts, input_starts + context
         )
         for start, length, target_start, input_start in places:
-            targets[target_start:][:length] = texts.classes[start:][:length]
+            targets[target_start:][:length] = texts.targets[start:][:length]
             inputs[input_start:][:length] = texts.symbols[start:][:length]
         starts = np.repeat(input_starts, counts) + stride * ranges(np.zeros_like(counts), counts)
         overlapping = sliding_window_view(inputs, self.shape.overlap + stride)
@@ -130,13 +158,16 @@ class AttentionNetwork:
         slope = self._matrices(gradient := np.zeros_like(self.weights))
         band, queries, attention, features = self._forward(inputs)
 
-        wanted, d_features = targets.ravel(), np.empty_like(features[:-1])
-        is_target = (wanted != NO_TARGET).astype(np.float32)
-        for part, odds in self._odds(features):
-            d_logits = np.multiply(odds, is_target[part] / _column_sums(odds), out=odds)
-            d_logits.ravel()[_cells_of(wanted[part])] -= is_target[part]
-            slope["output"] += d_logits @ features[:, part].T
-            np.matmul(weight["output"][:, :-1].T, d_logits, out=d_features[:, part])
+        order, places = self._by_class(wanted := targets.ravel())
+        ordered, output = features.take(order, axis=1, mode="wrap"), self._output_bits()
+        d_ordered = np.zeros_like(ordered[:-1])
+        for rows, part, cells in self._choices(wanted.take(order)):
+            odds = _from_bits(output[rows] @ ordered[:, part])
+            d_logits = np.multiply(odds, 1 / _column_sums(odds), out=odds)
+            d_logits.ravel()[cells] -= 1
+            slope["output"][rows] += d_logits @ ordered[:, part].T
+            d_ordered[:, part] += weight["output"][rows, :-1].T @ d_logits
+        d_features = d_ordered.take(places, axis=1, mode="wrap")
         d_own, d_attended = d_features[:width], d_features[width:]
 
         d_scores = np.einsum("fp,fkp->kp", d_attended, band)
@@ -174,19 +205,44 @@ class AttentionNetwork:
         np.einsum("kp,fkp->fp", attention, band, out=features[width:-1])
         return band, queries, attention, features
 
-    def _odds(self, features: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-        """Some places at a time, and the odds of each class at each of them."""
+    def _by_class(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The order that puts the targets of a class side by side, and the one that undoes it."""
+        order = np.argsort(self.shape.token_classes.take(targets), kind="stable")
+        places = np.empty_like(order)
+        places[order] = np.arange(len(order))
+        return order, places
+
+    def _choices(self, targets: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
+        """For targets in order of class: outputs that compete, some places, and their cells.
+
+        Every target is chosen twice: its class among the classes, and itself within that class.
+        """
+        n_classes, bounds = self.shape.classes, self.shape.class_bounds.tolist()
+        classes = self.shape.token_classes.take(targets)
+        starts = np.searchsorted(classes, np.arange(n_classes + 1, dtype=classes.dtype)).tolist()
+        contests = [(0, n_classes, 0, classes[: starts[-1]])] + [
+            (n_classes + first, end - first, start, targets[start:stop] - first)
+            for first, end, start, stop in zip(bounds, bounds[1:], starts, starts[1:])
+        ]
+        for row, size, start, wanted in contests:
+            for batch in _batches(len(wanted), _ODDS_AT_ONCE // size + 1):
+                cells, place = _cells_of(wanted[batch]), start + batch.start
+                yield slice(row, row + size), slice(place, place + len(cells)), cells
+
+    def _output_bits(self) -> np.ndarray:
+        """The output matrix, scaled so that its products are what ``_from_bits`` takes."""
         output = self._matrices(self.weights)["output"] * _EXPONENT_UNIT
         output[:, -1] += _ZERO_EXPONENT * _EXPONENT_UNIT
-        for part in _batches(features.shape[1], _PLACES_AT_ONCE):
-            yield part, _from_bits(output @ features[:, part])
+        return output
 
     def _limit_weights(self) -> None:
         """Small weights bound every logit, which saves limiting the logits themselves."""
         limit = (_MAX_LOGIT / (2 * self.shape.width + 1)) ** 0.5
         weight = self._matrices(self.weights)
+        biases = weight["output"][:, -1].clip(_MIN_BIAS, limit)
         for name, size in (("embedding", limit), ("output", limit), ("distance_bias", _MAX_SCORE)):
             weight[name].clip(-size, size, out=weight[name])
+        weight["output"][:, -1] = biases
 
     def _matrices(self, vector: np.ndarray) -> dict[str, np.ndarray]:
         matrices, start = {}, 0

@@ -1,8 +1,8 @@
 """Train a small causal self-attention language model on a corpus, and score texts with it.
 
-A text is its words, with A-Z in lower case, as subword ids followed by an end. The output is
-factored by classes (Goodman, 2001): the network predicts with which byte the next subword begins,
-and counts over the corpus share that probability among the subwords that begin so.
+A text is its words, with A-Z in lower case, as subword ids followed by an end. Every subword
+seen in training has its own embedding and its own output, and the network predicts it from the
+subwords before it. Those never seen count as one more token, whose probability they share equally.
 
 Training is one pass of local SGD. The corpus is dealt into shards by a hash of the content; in each
 phase, some shards each improve the current weights, and Spark averages what they arrive at. So the
@@ -79,11 +79,10 @@ class Subwords:
 
 @dataclass(frozen=True)
 class ScoringModel:
-    """A network and, by subword id, its input symbol, its class and its share of that class."""
+    """A network and, by subword id, its token there and its share of it: 1 unless it is unseen."""
 
     network: AttentionNetwork
-    symbols: np.ndarray
-    classes: np.ndarray
+    tokens: np.ndarray
     shares: np.ndarray
 
     def scores(self, packed: pa.Array) -> np.ndarray:
@@ -94,7 +93,8 @@ class ScoringModel:
 
     def inputs(self, packed: pa.Array) -> tuple[np.ndarray, Texts]:
         ids, lengths = _unpacked(packed), pc.binary_length(packed).to_numpy() // _ID.itemsize
-        return ids, Texts(self.symbols.take(ids), self.classes.take(ids), lengths)
+        tokens = self.tokens.take(ids)
+        return ids, Texts(tokens + FIRST_SYMBOL, tokens, lengths)
 
 
 def score_corpus(
@@ -155,13 +155,14 @@ def train_model(
 
     The counts take in every row, and the network sees each distinct text once, so a flood of copies
     neither fills a shard nor dominates the weights. Without rows, the model is its random start.
+    The ``symbols`` and ``classes`` of ``shape`` are fitted to the number of subwords that occur.
     """
     ship_library(tokenized.sparkSession)
     texts = tokenized.select("subword_ids")
     counts = _summed_vectors(
         texts, partial(_count_ids, size=len(subwords.tokens)), len(subwords.tokens)
     )
-    model = _untrained(subwords, counts, shape)
+    model = _untrained(counts, shape)
     n_shards = phases * max(1, math.ceil(counts.sum() / shard_tokens / phases))
     sharded = texts.withColumn("shard", F.pmod(F.xxhash64("subword_ids"), n_shards))
     for number in range(phases):
@@ -171,7 +172,7 @@ def train_model(
         sums = _summed_vectors(distinct_texts, learn, len(model.network.weights) + 1)
         if n_learners := sums[-1]:
             mean = sums[:-1] * _WEIGHT_UNIT / n_learners
-            model = replace(model, network=AttentionNetwork(shape, mean))
+            model = replace(model, network=AttentionNetwork(model.network.shape, mean))
     return model
 
 
@@ -189,19 +190,16 @@ def score_texts(tokenized: DataFrame, model: ScoringModel) -> DataFrame:
     return scored.drop("subword_ids")
 
 
-def _untrained(subwords: Subwords, counts: np.ndarray, shape: NetworkShape) -> ScoringModel:
-    """The rarest subwords share the last symbol, and the rarest beginnings the last class."""
-
-    def ranks(totals: np.ndarray, limit: int) -> np.ndarray:
-        return np.minimum(np.argsort(np.argsort(-totals, kind="stable")), limit - 1)
-
-    beginnings = [token[: 1 + token.startswith(b" ")].hex() for token in subwords.tokens]
-    kinds = np.unique(beginnings, return_inverse=True)[1]
-    classes = ranks(np.bincount(kinds, counts), shape.classes)[kinds].astype(np.int16)
-    symbols = (FIRST_SYMBOL + ranks(counts, shape.symbols - FIRST_SYMBOL)).astype(np.int32)
-    smoothed = counts + 0.01
-    shares = (smoothed / np.bincount(classes, smoothed)[classes]).astype(np.float32)
-    return ScoringModel(AttentionNetwork(shape), symbols, classes, shares)
+def _untrained(counts: np.ndarray, shape: NetworkShape) -> ScoringModel:
+    """Tokens are the subwords that occur, the commonest first, and then one for all unseen ones."""
+    ranks = np.argsort(np.argsort(-counts, kind="stable"))
+    tokens = np.minimum(ranks, np.count_nonzero(counts)).astype(np.int32)
+    sizes = np.bincount(tokens)
+    # Classes grow in number with the root of the vocabulary, which keeps both levels small.
+    classes = min(len(sizes), max(shape.classes, math.isqrt(len(sizes)) // 2))
+    shape = replace(shape, symbols=FIRST_SYMBOL + len(sizes), classes=classes)
+    network = AttentionNetwork.from_counts(shape, np.bincount(tokens, counts + 0.01))
+    return ScoringModel(network, tokens, 1 / sizes[tokens])
 
 
 def _summed_vectors(rows: DataFrame, vectors_of, size: int) -> np.ndarray:

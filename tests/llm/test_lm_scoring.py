@@ -86,6 +86,33 @@ def test_the_model_prefers_held_out_prose_and_ignores_partitioning(spark, subwor
     assert prose > 0.9 * scores(docs, phases=1, learning_rate=0)[0] and prose > 0.6 * noise
 
 
+def packed_ids(sequences) -> pa.Array:
+    return pa.array([np.array(ids, "<u2").tobytes() for ids in sequences])
+
+
+def trained_on(spark, subwords, sequences) -> lm_scoring.ScoringModel:
+    tokenized = spark.createDataFrame(pa.table({"subword_ids": packed_ids(sequences)}))
+    return lm_scoring.train_model(tokenized, subwords, phases=1)
+
+
+def test_context_decides_between_subwords_that_begin_alike(spark, subwords):
+    red, blue, cat, car = map(subwords.tokens.index, [b" red", b" blue", b" cat", b" car"])
+    pairs = np.random.default_rng(0).choice([[red, cat], [blue, car]], (500, 16))
+    model = trained_on(spark, subwords, pairs.reshape(500, -1))
+    right, swapped = model.scores(packed_ids([[red, cat, blue, car], [red, car, blue, cat]]))
+    assert right > swapped + 2
+
+
+def test_every_subword_of_a_wide_vocabulary_is_its_own_input_and_target(spark, subwords):
+    seen = np.arange(40_000).reshape(-1, 100)
+    model = trained_on(spark, subwords, seen)
+    texts = model.inputs(packed_ids(seen))[1]
+    targets = model.network.windows(texts)[1]
+    assert len(set(texts.symbols)) == len(set(targets[targets >= 0])) == seen.size
+    scores = model.scores(packed_ids([[7], *([7, n] for n in range(len(subwords.tokens)))]))
+    assert (10 ** (scores[1:] - scores[0])).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_subwords_spell_the_words_and_then_end(subwords):
     texts = ["", " The\tWÖRDS  語\n", "a" * 500 + " <|endoftext|> a", ""]
     for text, packed in zip(texts, subwords.encode(Words(pa.array(texts))).to_pylist()):
@@ -111,14 +138,15 @@ def test_chances_add_up_and_see_no_later_token():
     assert len(set(chances[:, 7])) == len(endings)
 
 
-def test_the_gradient_equals_finite_differences(monkeypatch):
+@pytest.mark.parametrize("shape", [SHAPE, replace(SHAPE, classes=2)])
+def test_the_gradient_equals_finite_differences(monkeypatch, shape):
     for name, exact in {"_from_bits": np.exp2, "_ZERO_EXPONENT": 0, "_EXPONENT_UNIT": 1}.items():
         monkeypatch.setattr(attention, name, exact)
-    network, texts = random_network(), texts_of([1, 4, 2, 0, 3, 5, 5, 2], [3, 1])
+    network, texts = random_network(shape), texts_of([1, 4, 2, 0, 3, 5, 5, 2], [3, 1])
     gradient = network.gradient(*(rows.T for rows in network.windows(texts)))
 
     def loss(step: np.ndarray) -> float:
-        return -np.log2(AttentionNetwork(SHAPE, network.weights + step).chances(texts)).sum()
+        return -np.log2(AttentionNetwork(shape, network.weights + step).chances(texts)).sum()
 
     slopes = [(loss(step) - loss(-step)) / 0.02 for step in 0.01 * np.eye(len(gradient))]
     np.testing.assert_allclose(gradient, slopes, atol=3e-3)
