@@ -3,6 +3,9 @@
 This is the HeLI method (Jauhiainen et al., 2016). A word that any language knows costs each
 language its negative log frequency there. An unseen word costs the mean of its longest n-grams of
 which any is known, down to single letters. The language with the lowest sum wins.
+
+The features grow with the corpus, so only the frequent ones are broadcast. That settles most words
+of a text where it lies. The others, and the n-grams of unseen words, are joined with the rest.
 """
 
 from __future__ import annotations
@@ -12,74 +15,45 @@ import sys
 import unicodedata
 from dataclasses import dataclass
 from functools import cache
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbpulse.llm.arrays import SpanHashes, group_sums, offsets_of, ranges
-from curbpulse.llm.texts import map_texts, whole_text
-from curbpulse.operators.combine import join_skewed
-from curbpulse.storage import stored, stored_with
+from curbpulse.llm.arrays import SpanHashes, group_sums, lists_of, offsets_of, ranges
+from curbpulse.llm.texts import map_texts, quoted, whole_text
+from curbpulse.operators.combine import join_skewed, union_all
+from curbpulse.storage import Scratch, stored
 
 UNDETERMINED = "und"
 # The ``size`` that marks a feature as a whole word and not an n-gram.
 _WHOLE_WORD = 0
+# However small the corpus, a missing feature costs as if there had been so many of its size.
+_MIN_TOTAL = 500_000
 _OTHER, _MARK, _LETTER = range(3)
+_TEXT_COSTS = "n_words BIGINT, has_letter BOOLEAN, costs ARRAY<DOUBLE>, unsettled ARRAY<STRING>"
+_GRAM_COSTS = "size INT, n_known BIGINT, costs ARRAY<DOUBLE>, unsettled ARRAY<STRING>"
+
+# Per feature size, the features' hashes and a row of costs for each, followed by a row of zeros.
+Tables = dict[int, tuple[pd.Index, np.ndarray]]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Per feature size, the features' hashes and their costs in each of the ``languages``."""
+    """The costs of every feature in each of the ``languages``.
+
+    The frequent features are in ``tables``. ``rare`` has ``size``, ``feature`` and ``costs`` of
+    all others.
+    """
 
     languages: list[str]
-    tables: dict[int, tuple[pd.Index, np.ndarray]]
-
-    def predict(self, block: pa.Array) -> dict[str, np.ndarray]:
-        """``lang_pred`` and ``score`` for texts in lower case."""
-        texts = [text.decode() for text in block.to_pylist()]
-        characters = _code_points(" ".join(["", *texts, ""]))
-        kinds = _character_kinds().take(characters)
-        edges = np.flatnonzero(np.diff(kinds == _OTHER)) + 1
-        starts, ends, offsets = edges[::2], edges[1::2], offsets_of([len(t) + 1 for t in texts])
-        n_words = np.diff(np.searchsorted(starts, offsets))
-        has_letter = np.maximum.reduceat(kinds, offsets[:-1]) == _LETTER
-        if not self.languages:
-            return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
-
-        costs = group_sums(self._word_costs(SpanHashes(characters), starts, ends), n_words)
-        # Words are far from independent, so the evidence counts by the root of their number.
-        excess = (costs - costs.min(axis=1)[:, None]) / np.sqrt(np.maximum(n_words, 1))[:, None]
-        best = np.array(self.languages, object)[costs.argmin(axis=1)]
-        return {
-            "lang_pred": np.where(has_letter, best, UNDETERMINED),
-            "score": has_letter / (10.0**-excess).sum(axis=1),
-        }
-
-    def _word_costs(self, hashes: SpanHashes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        numbers, words = pd.factorize(hashes.of(starts, ends))
-        example = np.empty(len(words), np.intp)
-        example[numbers] = np.arange(len(numbers))
-        costs, is_known = self._look_up(_WHOLE_WORD, words)
-        unseen = np.flatnonzero(~is_known)
-        for size in range(max(self.tables), 0, -1):
-            padding = size > 1
-            first, end = starts[example[unseen]] - padding, ends[example[unseen]] + padding
-            counts = np.maximum(end - first - size + 1, 0)
-            grams = ranges(first, counts)
-            gram_costs, is_known = self._look_up(size, hashes.of(grams, grams + size))
-            n_known = group_sums(is_known[:, None], counts)
-            costs[unseen] = group_sums(gram_costs, counts) / np.maximum(n_known, 1)
-            unseen = unseen[n_known[:, 0] == 0]
-        return costs.take(numbers, axis=0)
-
-    def _look_up(self, size: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The costs of some features, and which are known. The others cost nothing."""
-        known, costs = self.tables[size]
-        rows = known.get_indexer(hashes)
-        return costs.take(rows, axis=0), rows >= 0
+    tables: Tables
+    rare: DataFrame
 
 
 def learn_languages(
@@ -88,43 +62,181 @@ def learn_languages(
     """Count the words of all rows by ``lang``, and the n-grams of those words.
 
     Words are runs of letters and marks, in lower case; n-grams of two or more include the spaces
-    around the word. A language knows the features that make up ``min_frequency`` of their size in
-    it, so at most ``1 / min_frequency`` of each, however large the corpus. A model of more than
-    ``max_cells`` features times languages is refused before it is collected. Rows with a null
-    ``lang`` or without words teach nothing, and repeated rows count each time.
+    around the word. Every feature is kept. Those that make up ``min_frequency`` of their size in
+    some language are broadcast, up to ``max_cells`` features times languages; neither bound affects
+    any result. Rows with a null ``lang`` or without words teach nothing, and repeated rows count
+    each time.
     """
     words = F.explode(F.split(F.lower(whole_text()), r"[^\p{L}\p{M}]+"))
     tokens = labelled.where("lang IS NOT NULL").select("lang", words.alias("word"))
-    word_counts = stored(tokens.where("word != ''").groupBy("lang", "word").count())
+    latest = Scratch()
+    word_counts = latest.store(tokens.where("word != ''").groupBy("lang", "word").count())
     by_size = F.array(F.array("word"), *map(_grams, range(1, max_gram + 1)))
-    counts = stored(
+    counts = latest.store(
         word_counts.select("lang", "count", F.posexplode(by_size).alias("size", "features"))
         .withColumn("feature", F.explode("features"))
         .groupBy("lang", "size", "feature")
         .agg(F.sum("count").alias("count"))
     )
-    totals = counts.groupBy("lang", "size").agg(F.sum("count").alias("total"))
-    known, figures = stored_with(
-        join_skewed(counts, totals, ["lang", "size"])
-        .where(F.col("count") >= min_frequency * F.col("total"))
-        .withColumn("cost", -F.log10(F.col("count") / F.col("total"))),
-        features=F.count("*"),
-    )
-    if figures["features"] * known.select("lang").distinct().count() > max_cells:
-        raise ValueError("the model is too large to broadcast: raise min_frequency")
-    return _as_model(known.toArrow().to_pandas(), max_gram, 1 - math.log10(min_frequency))
+    totals = [{} for _ in range(max_gram + 1)]
+    for lang, size, total in counts.groupBy("lang", "size").sum("count").collect():
+        totals[size][lang] = total
+    languages = sorted(totals[_WHOLE_WORD], key=lambda lang: (-totals[_WHOLE_WORD][lang], lang))
+    features = latest.store(_feature_costs(counts, totals, languages))
+    is_frequent = _is_frequent(features, min_frequency, max_cells // max(len(languages), 1))
+    frequent, rare = (features.where(c).drop("frequency") for c in (is_frequent, ~is_frequent))
+    return LanguageModel(languages, _as_tables(frequent.toArrow(), max_gram, len(languages)), rare)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, keep_text: bool = True) -> DataFrame:
     """Add ``lang_pred`` and ``score``, its share of the belief, from ``text`` alone.
 
     A null text or one without a letter is ``und`` with score 0, and so is every text if the model
     knows no language. A tie goes to the language with more training words, then by name. Each row
     is judged on its own. All other columns pass through, except those with the name of a result.
+    They are stored on the way, so turning off ``keep_text`` saves a copy of the texts.
+    """
+    # With places for the results, the other columns are never an empty struct.
+    docs = docs.drop("lang_pred", "score")
+    docs = docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+    passed_on = docs if keep_text else docs.drop("text")
+    if not model.languages:
+        return passed_on
+    shared, lower = docs.sparkSession.sparkContext.broadcast(model.tables), F.lower(whole_text())
+    docs = docs.select(F.struct(*map(quoted, passed_on.columns)).alias("others"), "text")
+    docs = map_texts(docs, lambda texts: _text_costs(shared.value, texts), _TEXT_COSTS, lower)
+    docs = _numbered(docs.drop("text"))
+
+    words = _unsettled(docs)
+    known = model.rare.where(F.col("size") == _WHOLE_WORD).drop("size")
+    unseen = words.drop("row").distinct().join(known, "feature", "left").where("costs IS NULL")
+    word_costs = union_all([known, _backed_off(unseen.select("feature"), model, shared)])
+    by_row = join_skewed(words, word_costs, "feature").groupBy("row")
+    docs = docs.join(by_row.agg(_summed_costs(model).alias("more")), "row", "left")
+    costs = F.coalesce(F.zip_with("costs", "more", lambda cost, more: cost + more), "costs")
+    docs = docs.withColumn("costs", costs).withColumn("least", F.array_min("costs"))
+
+    best = F.get(F.lit(model.languages), F.array_position("costs", F.col("least")).cast("int") - 1)
+    # Words are far from independent, so the evidence counts by the root of their number.
+    odds = F.expr("aggregate(costs, 0D, (sum, c) -> sum + pow(10, (least - c) / sqrt(n_words)))")
+    judged = F.col("others").withField("lang_pred", best).withField("score", 1 / odds)
+    row = F.when(F.col("has_letter"), judged).otherwise(F.col("others"))
+    return docs.select(F.inline(F.array(row)))
+
+
+def _feature_costs(counts: DataFrame, totals: list[dict], languages: list[str]) -> DataFrame:
+    """By ``size`` and ``feature``, its ``costs`` and its highest ``frequency`` in any language.
+
+    A language that lacks a feature pays for a tenth of one occurrence among the largest total of
+    that size, so lacking it always costs more than having seen it once.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema, lower = "lang_pred STRING, score DOUBLE", F.lower(whole_text())
-    return map_texts(docs, lambda texts: shared.value.predict(texts), schema, text=lower)
+
+    def by_size(values: list[float]) -> Column:
+        return F.lit(list(map(float, values)))[F.col("size")]
+
+    frequencies = [
+        F.max(F.when(F.col("lang") == lang, F.col("count")))
+        / by_size([of_size.get(lang, 1) for of_size in totals])
+        for lang in languages
+    ]
+    penalty = by_size([1 + math.log10(max([_MIN_TOTAL, *of_size.values()])) for of_size in totals])
+    costs = F.transform("frequencies", lambda f: F.coalesce(-F.log10(f), penalty).cast("float"))
+    highest = F.array_max("frequencies")
+    return (
+        counts.groupBy("size", "feature")
+        .agg(F.array(*frequencies).cast("ARRAY<DOUBLE>").alias("frequencies"))
+        .select("size", "feature", costs.alias("costs"), highest.alias("frequency"))
+    )
+
+
+def _is_frequent(features: DataFrame, min_frequency: float, limit: int) -> Column:
+    """Picks at most ``limit`` features, in whole bands of frequency from the highest down."""
+    is_candidate, band = F.col("frequency") >= min_frequency, F.floor(F.log2("frequency"))
+    bands = sorted(features.where(is_candidate).groupBy(band).count().collect(), reverse=True)
+    above = accumulate(count for _, count in bands)
+    beyond = (number for (number, _), count in zip(bands, above) if count > limit)
+    return is_candidate & (band > next(beyond, -math.inf))
+
+
+def _backed_off(unseen: DataFrame, model: LanguageModel, shared: Broadcast) -> DataFrame:
+    """The ``costs`` of the words in ``feature`` by their longest known n-grams, if any."""
+    words = _numbered(
+        map_texts(unseen, lambda some: _gram_costs(shared.value, some), _GRAM_COSTS, unseen.feature)
+    )
+    grams = _unsettled(words).withColumns({"size": F.length("feature"), "n_known": F.lit(1)})
+    parts = [words.where("n_known > 0"), grams.join(model.rare, ["size", "feature"])]
+    means = (
+        union_all(part.select("row", "size", "n_known", "costs") for part in parts)
+        .groupBy("row", "size")
+        .agg(F.sum("n_known").alias("n_known"), _summed_costs(model).alias("costs"))
+        .groupBy("row")
+        .agg(F.expr("max_by(transform(costs, cost -> cost / n_known), size) AS costs"))
+    )
+    return words.select("row", "feature").join(means, "row").drop("row")
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Add ``row``. Once stored, the numbers stay the same however often a later task is run."""
+    return stored(rows.withColumn("row", F.monotonically_increasing_id()))
+
+
+def _unsettled(rows: DataFrame) -> DataFrame:
+    return rows.select("row", F.explode("unsettled").alias("feature"))
+
+
+def _summed_costs(model: LanguageModel) -> Column:
+    return F.array(*(F.sum(F.col("costs")[number]) for number in range(len(model.languages))))
+
+
+def _text_costs(tables: Tables, block: pa.Array) -> dict:
+    """For texts in lower case, the summed costs of their frequent words, and their other words."""
+    texts = [text.decode() for text in block.to_pylist()]
+    characters = _code_points(" ".join(["", *texts, ""]))
+    kinds = _character_kinds().take(characters)
+    edges = np.flatnonzero(np.diff(kinds == _OTHER)) + 1
+    starts, ends, offsets = edges[::2], edges[1::2], offsets_of([len(t) + 1 for t in texts])
+    n_words = np.diff(np.searchsorted(starts, offsets))
+    costs, is_known = _look_up(*tables[_WHOLE_WORD], SpanHashes(characters).of(starts, ends))
+    starts, ends = starts[~is_known], ends[~is_known]
+    n_unsettled = np.diff(np.searchsorted(starts, offsets))
+    # Arrow would keep the room of earlier blocks for the worker's life.
+    pa.default_memory_pool().release_unused()
+    return {
+        "n_words": n_words,
+        "has_letter": np.maximum.reduceat(kinds, offsets[:-1]) == _LETTER,
+        "costs": _as_lists(group_sums(costs, n_words)),
+        "unsettled": lists_of(_spelt(characters, starts, ends), n_unsettled),
+    }
+
+
+def _gram_costs(tables: Tables, block: pa.Array) -> dict:
+    """For words, the sums over their longest frequent n-grams, and the others at least as long."""
+    words = [word.decode() for word in block.to_pylist()]
+    characters = _code_points(" ".join(["", *words, ""]))
+    hashes, spaces = SpanHashes(characters), offsets_of([len(word) + 1 for word in words])
+    sizes, n_known = np.zeros(len(words), np.int32), np.zeros(len(words), np.int64)
+    costs = np.zeros((len(words), tables[_WHOLE_WORD][1].shape[1]))
+    waiting, missed = np.arange(len(words)), [np.empty((3, 0), np.int64)]
+    for size in range(max(tables), 0, -1):
+        padding = size > 1
+        first, end = spaces[waiting] + 1 - padding, spaces[waiting + 1] + padding
+        counts = np.maximum(end - first - size + 1, 0)
+        grams = ranges(first, counts)
+        gram_costs, is_known = _look_up(*tables[size], hashes.of(grams, grams + size))
+        sizes[waiting], n_known[waiting] = size, group_sums(is_known, counts)
+        costs[waiting] = group_sums(gram_costs, counts)
+        missed.append(np.stack([np.repeat(waiting, counts), grams, grams + size])[:, ~is_known])
+        waiting = waiting[n_known[waiting] == 0]
+    owners, starts, ends = np.concatenate(missed, axis=1)
+    order, n_missed = np.argsort(owners, kind="stable"), np.bincount(owners, minlength=len(words))
+    unsettled = lists_of(_spelt(characters, starts[order], ends[order]), n_missed)
+    return {"size": sizes, "n_known": n_known, "costs": _as_lists(costs), "unsettled": unsettled}
+
+
+def _look_up(known: pd.Index, costs: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The costs of some features, and which are known. The others cost nothing."""
+    rows = known.get_indexer(hashes)
+    return costs.take(rows, axis=0), rows >= 0
 
 
 def _grams(size: int) -> Column:
@@ -133,21 +245,29 @@ def _grams(size: int) -> Column:
     return F.regexp_extract_all(F.concat(space, "word", space), F.lit(f"(?=(.{{{size}}}))."))
 
 
-def _as_model(known: pd.DataFrame, max_gram: int, penalty: float) -> LanguageModel:
-    """A feature that only other languages know costs ``penalty``. Unknown ones get row -1."""
-    word_totals = known[known["size"] == _WHOLE_WORD].groupby("lang")["total"].max()
-    languages = sorted(set(known["lang"]), key=lambda lang: (-word_totals.get(lang, 0), lang))
+def _as_tables(features: pa.Table, max_gram: int, n_languages: int) -> Tables:
     tables = {}
     for size in range(_WHOLE_WORD, max_gram + 1):
-        of_size = known[known["size"] == size]
-        offsets = offsets_of(list(map(len, of_size["feature"])))
-        spelling = SpanHashes(_code_points("".join(of_size["feature"])))
-        rows, hashes = pd.factorize(spelling.of(offsets[:-1], offsets[1:]))
-        costs = np.full((len(hashes) + 1, len(languages)), penalty, np.float32)
-        costs[rows, pd.Index(languages).get_indexer(of_size["lang"])] = of_size["cost"]
-        costs[-1] = 0
-        tables[size] = pd.Index(hashes), costs
-    return LanguageModel(languages, tables)
+        of_size = features.filter(pc.field("size") == size)
+        spellings = of_size["feature"].to_pylist()
+        offsets = offsets_of(list(map(len, spellings)))
+        spans = SpanHashes(_code_points("".join(spellings)))
+        hashes, rows = np.unique(spans.of(offsets[:-1], offsets[1:]), return_index=True)
+        costs = pc.list_flatten(of_size["costs"]).to_numpy().reshape(len(of_size), n_languages)
+        tables[size] = pd.Index(hashes), np.pad(costs[rows], ((0, 1), (0, 0)))
+    return tables
+
+
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return lists_of(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+
+
+def _spelt(characters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.StringArray:
+    """Spans of code points, none of which holds a line break, as strings."""
+    lengths = ends - starts + 1
+    lines = characters.take(ranges(starts, lengths), mode="clip")
+    lines[np.cumsum(lengths) - 1] = ord("\n")
+    return pc.split_pattern(pa.array([lines.tobytes().decode("utf-32-le")]), "\n").values[:-1]
 
 
 def _code_points(text: str) -> np.ndarray:

@@ -89,7 +89,8 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the held-out third."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang", _held_out(3, 1))
-    predicted = identify_languages(docs, learn_languages(docs.where("NOT held_out")))
+    model = learn_languages(docs.where("NOT held_out"))
+    predicted = identify_languages(docs, model, keep_text=False)
     return predicted.select("doc_id", "held_out", "lang_pred", "score")
 
 

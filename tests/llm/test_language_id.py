@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+import re
 import zlib
+from collections import Counter
 
 import pytest
 
@@ -27,6 +29,31 @@ def predict(spark, model, *texts: str | None) -> list[tuple]:
     return [(row.lang_pred, row.score) for row in sorted(identify_languages(docs, model).collect())]
 
 
+def features_of(word: str, size: int) -> list[str]:
+    padded = f" {word} " if size > 1 else word
+    return [padded[at : at + size] for at in range(len(padded) - size + 1)] if size else [word]
+
+
+def by_full_counts(training: dict[str, str], text: str) -> tuple:
+    counts = {
+        (lang, size): Counter(f for w in re.findall(r"\w+", taught) for f in features_of(w, size))
+        for lang, taught in training.items()
+        for size in range(6)
+    }
+    words, costs = re.findall(r"\w+", text), dict.fromkeys(training, 0.0)
+    for word in words:
+        for size in (0, 5, 4, 3, 2, 1):
+            own = {lang: counts[lang, size] for lang in training}
+            if known := [f for f in features_of(word, size) if any(f in c for c in own.values())]:
+                for lang, count in own.items():
+                    frequencies = [count[f] / count.total() or 2e-7 for f in known]
+                    costs[lang] -= sum(map(math.log10, frequencies)) / len(known)
+                break
+    best = min(costs, key=costs.get)
+    odds = sum(10 ** ((costs[best] - cost) / len(words) ** 0.5) for cost in costs.values())
+    return best, pytest.approx(1 / odds, rel=1e-5)
+
+
 def test_held_out_documents_are_identified_without_their_labels(spark, tmp_path):
     def is_held_out(doc_id: int | None) -> bool:
         return doc_id is not None and zlib.crc32(str(doc_id).encode()) % 3 == 1
@@ -67,5 +94,21 @@ def test_the_model_is_bounded(spark):
     docs = corpus.frame(spark, [(1, corpus.prose(1, 3000), "aa")])
     small = learn_languages(docs, min_frequency=0.01)
     assert all(len(features) <= math.ceil(1 / 0.01) for features, _ in small.tables.values())
-    with pytest.raises(ValueError, match="too large"):
-        learn_languages(docs, max_cells=100)
+    smaller = learn_languages(docs, max_cells=100)
+    assert 0 < sum(len(features) for features, _ in smaller.tables.values()) <= 100
+
+
+@pytest.mark.parametrize("bound", [{"min_frequency": 0.005}, {"max_cells": 0}])
+def test_results_do_not_depend_on_what_is_broadcast(spark, bound):
+    training = {"aa": corpus.prose(1, 600) + " kolo", "bb": corpus.prose(2, 90) + " kolo"}
+    docs = corpus.frame(spark, [(0, text, lang) for lang, text in training.items()])
+    texts = ["kolo", "kolo kolo xox", "xkx", "qq", corpus.prose(1, 3), corpus.prose(2, 1)]
+    texts += [corpus.prose(seed, 3) for seed in range(3, 30)]
+    found = predict(spark, learn_languages(docs, **bound), *texts)
+    assert found == [by_full_counts(training, text) for text in texts]
+
+
+def test_a_word_seen_once_in_a_large_language_counts_for_it(spark):
+    rows = [*[(1, "o " * 100_000, "aa")] * 60, (2, "tata", "aa"), (3, "tatatata", "bb")]
+    found = predict(spark, learn_languages(corpus.frame(spark, rows)), "tata")
+    assert found == [("aa", pytest.approx(10 / 11))]
