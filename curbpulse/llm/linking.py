@@ -12,7 +12,6 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from curbpulse.graphs.components import connected_components
 from curbpulse.llm.texts import ship_library
@@ -21,18 +20,14 @@ from curbpulse.storage import stored
 _LINKS_AT_ONCE = 2_000_000
 
 
-def linked_groups(links: DataFrame, n_tasks: int) -> DataFrame:
+def linked_groups(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the least node joined to it, for all nodes but these least.
 
-    ``links`` has the 64-bit integers ``source`` and ``target``.
+    ``links`` has the 64-bit integers ``source`` and ``target``. They are contracted in the
+    partitions where they lie, and the same passes join the results at every size.
     """
     ship_library(links.sparkSession)
-    stars = stored(links.repartition(n_tasks).mapInArrow(_contracted, links.schema))
-    ends = stars.selectExpr("stack(2, source, true, target, false) AS (node, is_member)")
-    roles = ends.groupBy("node").agg(F.expr("any(is_member) AND count(*) > 1 AS joins_stars"))
-    if roles.where("joins_stars").count():
-        return connected_components(stars)
-    return stars.toDF("node", "component")
+    return connected_components(stored(links.mapInArrow(_contracted, links.schema)))
 
 
 def united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -15,10 +15,9 @@ from curbpulse.llm.anchors import near_links
 from curbpulse.llm.linking import linked_groups
 from curbpulse.llm.texts import document_key, map_texts, quoted, spare_name
 from curbpulse.operators.combine import salt
-from curbpulse.storage import stored_with
+from curbpulse.storage import stored
 
 _SEED = 42
-_DOCUMENTS_PER_TASK = 1_000_000
 # As many shingles as a 16-bit counter can hold.
 _SHINGLES_AT_ONCE = 2**16 - 1
 
@@ -73,9 +72,9 @@ def drop_near_duplicates(
 
 def _with_groups(rows: DataFrame, max_distance: int) -> DataFrame:
     """Add ``group``, the least linked fingerprint. Equal fingerprints are searched only once."""
-    rows, figures = stored_with(rows, n_rows=F.count("*"))
+    rows = stored(rows)
     links = near_links(rows.select("fingerprint").distinct(), max_distance)
-    members = linked_groups(links, figures["n_rows"] // _DOCUMENTS_PER_TASK + 1)
+    members = linked_groups(links)
     labelled = rows.join(members.toDF("fingerprint", "group"), "fingerprint", "left")
     return labelled.withColumn("group", F.coalesce("group", "fingerprint"))
 

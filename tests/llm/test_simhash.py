@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import random
 from itertools import combinations, pairwise
+from unittest.mock import Mock
 
 import pytest
 import xxhash
 
+from curbpulse.graphs.components import connected_components
+from curbpulse.llm import linking
 from curbpulse.llm.anchors import copies_at_anchors, near_links
 from curbpulse.llm.linking import linked_groups
 from curbpulse.llm.queries import simhash_groups
@@ -69,11 +72,26 @@ def test_anchors_lose_no_link_even_in_a_crowd(spark, distance, tile_size):
 def test_groups_do_not_depend_on_how_links_are_dealt_out(spark, n_tasks):
     chain = random.Random(0).sample(range(-10, 20), 30)
     links = [*pairwise(chain), *[(100, leaf) for leaf in range(50, 70)] * 2]
-    groups = linked_groups(spark.createDataFrame(links, "source BIGINT, target BIGINT"), n_tasks)
+    rows = spark.createDataFrame(links, "source BIGINT, target BIGINT")
+    groups = linked_groups(rows.repartition(n_tasks))
     expected = [(n, -10) for n in range(-9, 20)] + [(n, 50) for n in [*range(51, 70), 100]]
     assert bag(groups) == bag(expected)
 
 
+def test_links_are_contracted_where_they_lie_and_joined_across_tasks(spark, monkeypatch):
+    monkeypatch.setattr(linking, "connected_components", passes := Mock(wraps=connected_components))
+    chain = spark.range(6, numPartitions=2).selectExpr("id + 1 AS source", "id AS target")
+    assert bag(linked_groups(chain)) == bag((node, 0) for node in range(1, 7))
+    assert bag(passes.call_args.args[0]) == bag([(1, 0), (2, 0), (3, 0), (4, 3), (5, 3), (6, 3)])
+
+
+def test_a_small_corpus_takes_the_same_passes_as_a_large_one(spark, monkeypatch):
+    monkeypatch.setattr(linking, "connected_components", passes := Mock(wraps=connected_components))
+    groups = near_duplicate_groups(corpus.frame(spark, enumerate([corpus.prose(1)] * 2)))
+    assert [row.component_id for row in groups.collect()] == [0, 0]
+    passes.assert_called_once()
+
+
 def test_each_half_has_one_home_and_visits_anchors_within_two_bits(spark):
     rows = spark.range(200).selectExpr("xxhash64(id) AS fingerprint")
     copies = copies_at_anchors(rows, 3).collect()
