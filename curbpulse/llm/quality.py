@@ -20,8 +20,8 @@ from curbpulse.llm.texts import whole_text, with_fields
 _SPACE = r"[\x20\x09-\x0D]"
 _SYMBOL = r"[#*$%&|<>]"
 _DOUBLED_MARK = r"[!?][!?]"
-# What stands, after a space, between the entries of a menu or a breadcrumb trail.
-_MENU_SEPARATOR = r"[|>»›·•](?<= .)"
+# Between the entries of a menu or a breadcrumb trail: a bar anywhere, or a mark after a space.
+_MENU_SEPARATOR = r"[|>»›·•](?<=\|| .)"
 # In words that are joined by single spaces, each window of three.
 _WINDOW = r"\G(?=([^ ]++ [^ ]++ [^ ]++))[^ ]++ "
 # The marks that end a sentence, in Latin, East Asian, Arabic and Indic scripts.
@@ -139,9 +139,10 @@ def _judged_lines(text: Column, rules: QualityRules) -> Column:
 def _fault(line: Column, rules: QualityRules) -> Column:
     """The first rule that a line fails, or null."""
     text, n_words = line["text"], F.size(line["words"])
+    n_entry_words = F.size(_words(F.regexp_replace(text, _MENU_SEPARATOR, " ")))
     is_menu = _let(
         F.regexp_count(text, F.lit(_MENU_SEPARATOR)),
-        lambda bars: (bars >= 2) & (n_words - bars <= rules.max_menu_entry_words * (bars + 1)),
+        lambda bars: (bars >= 2) & (n_entry_words <= rules.max_menu_entry_words * (bars + 1)),
     )
     is_notice = (n_words <= rules.max_notice_words) & _let(
         F.lower(text), lambda lower: _contains_any(lower, rules.boilerplate_phrases)

@@ -15,6 +15,9 @@ from tests.tables import sample_dir
 FIGURES = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 LINES = {
     "Home | News | About us | Contact.": "navigation",
+    "Home page|About us|Our shop|Need some help?": "navigation",
+    "Home page| About us |Need some help?": "navigation",
+    "The value |x| is never below zero for any number.": None,
     "Shop » Garden tools » Spades": "navigation",
     "This site USES COOKIES to count its visitors.": "boilerplate",
     corpus.prose(1).split("\n")[0]: "boilerplate",
