@@ -50,8 +50,9 @@ def near_links(fingerprints: DataFrame, max_distance: int, tile_size: int = 1024
         .select("anchor", F.ceil(F.col("copies") / tile_size).alias("tiles"))
     )
     tile_pair = F.sort_array(F.array(F.pmod(F.xxhash64("fingerprint"), "tiles"), "other_tile"))
+    # Spark takes the copies to be no larger than the fingerprints, and would broadcast them all.
     return (
-        join_skewed(copies, shared_anchors, "anchor")
+        join_skewed(copies.hint("merge"), shared_anchors, "anchor")
         .withColumn("other_tile", F.expr("explode(sequence(0, tiles - 1))"))
         .select(F.xxhash64("anchor", tile_pair).alias("cell"), "is_home", "fingerprint")
         .repartition("cell")

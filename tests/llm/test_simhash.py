@@ -16,7 +16,7 @@ from curbpulse.llm.linking import linked_groups
 from curbpulse.llm.queries import simhash_groups
 from curbpulse.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.llm import corpus
-from tests.support import bag
+from tests.support import bag, measured_traffic
 
 
 def fingerprint(text: str | None) -> int:
@@ -116,3 +116,13 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
 def test_no_rows_give_no_groups(spark):
     docs = corpus.with_clashes(corpus.frame(spark, []), "fingerprint", "component_id")
     assert near_duplicate_groups(docs).collect() == []
+
+
+def unrelated_documents(spark, count: int):
+    return spark.range(count).selectExpr("id AS doc_id", "'text number ' || id AS text")
+
+
+def test_dropping_copies_gathers_no_anchors_in_one_place(spark):
+    with measured_traffic(spark) as traffic:
+        assert drop_near_duplicates(unrelated_documents(spark, 5000)).count() == 5000
+    assert 0 < traffic["largest_result"] < 60 * 5000

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
+import tempfile
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -87,6 +90,33 @@ def forget_last_commits(jobs: Path) -> None:
             (commits / name).unlink(missing_ok=True)
 
 
+@contextmanager
+def measured_traffic(spark: SparkSession) -> Iterator[Counter]:
+    """What the tasks of the block moved, by Spark's event log. It is filled when the block ends."""
+    context, jvm, traffic = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    settings.set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), settings
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield traffic
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, (Path(folder) / "events").read_bytes().splitlines())
+    for task in (event["Task Metrics"] for event in events if "Task Metrics" in event):
+        traffic["rows_shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+        traffic |= Counter(
+            largest_result=task["Result Size"], largest_read=task["Input Metrics"]["Bytes Read"]
+        )
+
+
 def _sorted(table: pa.Table) -> pa.Table:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])
