@@ -47,7 +47,9 @@ def near_duplicate_groups(
     names = parts.withColumn(
         "component_id", F.min("component_id").over(Window.partitionBy("group"))
     )
-    return grouped.join(names, ["group", "salt"]).select("doc_id", "fingerprint", "component_id")
+    # Most documents are a group of their own, so the names are too many to broadcast.
+    named = grouped.join(names.hint("merge"), ["group", "salt"])
+    return named.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(

@@ -126,3 +126,10 @@ def test_dropping_copies_gathers_no_anchors_in_one_place(spark):
     with measured_traffic(spark) as traffic:
         assert drop_near_duplicates(unrelated_documents(spark, 5000)).count() == 5000
     assert 0 < traffic["largest_result"] < 60 * 5000
+
+
+def test_grouping_gathers_no_anchors_in_one_place(spark):
+    with measured_traffic(spark) as traffic:
+        groups = near_duplicate_groups(unrelated_documents(spark, 5000))
+        assert groups.where("doc_id = component_id").count() == 5000
+    assert 0 < traffic["largest_result"] < 60 * 5000
