@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from curbpulse.feeds import Feed
 
 _SALTS = 2048
+# A key filter has at most 2 ** 20 words of 64 bits, which is 8 MB.
+_FILTER_WORD_BITS = 20
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -69,3 +71,32 @@ def join_salted(
     salted = rows.select("*", salt(spread_by))
     copies = salted.select(*keys, "salt").distinct().join(per_key, list(keys))
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
+
+
+def key_filter(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """A Bloom filter of the rows' keys, as a table of bounded size. Null parts are left out."""
+    word, bit = _filter_place(keys)
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    return rows.groupBy(word.alias("filter_word")).agg(F.bit_or(mask).alias("filter_bits"))
+
+
+def with_may_match(rows: DataFrame, known: DataFrame, *keys: Sequence[Column | str]) -> DataFrame:
+    """Add ``may_match``, which is false only if the ``key_filter`` has none of the row's ``keys``.
+
+    No row is shuffled, so an exact join after it moves only the few rows that may find a partner.
+    The keys must have the types of those in the filter.
+    """
+    rows = rows.withColumn("may_match", F.lit(False))
+    for word, bit in map(_filter_place, keys):
+        is_set = F.getbit("filter_bits", bit).eqNullSafe(1)
+        rows = (
+            rows.join(F.broadcast(known), word == F.col("filter_word"), "left")
+            .withColumn("may_match", F.col("may_match") | is_set)
+            .drop(*known.columns)
+        )
+    return rows
+
+
+def _filter_place(keys: Sequence[Column | str]) -> tuple[Column, Column]:
+    hashed = F.xxhash64(*keys)
+    return F.shiftrightunsigned(hashed, 64 - _FILTER_WORD_BITS), hashed.bitwiseAND(63).cast("int")

@@ -19,6 +19,10 @@ GROUP_SIZE = "group_size"
 # Levels of blocks that cover all 64 bits: no task sorts over 2 ** 17 rows, however sparse the ids.
 ANY_BIGINT = (14, 17, 17)
 
+_BUCKETS = 2**14
+# A bucket is crowded if it has this many rows over twice the mean, or more than the most rows.
+_SPARE_ROWS, _MOST_ROWS = 2**10, 2**20
+
 # Columns, and for each the aggregate that combines two of its values: a sum or an extreme.
 Merges = Mapping[str, Callable[[str], Column]]
 
@@ -55,6 +59,20 @@ def merge_earlier(
     return within_blocks.where(F.col(order).isNotNull()).drop(block)
 
 
+def in_crowded_group(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that all rows of very large groups meet, or ``None`` if no group is that large.
+
+    Blocks cost several shuffles and save nothing where groups are small, so the other rows are
+    better served by a plain window. Rows are counted in a fixed number of hash buckets, and a small
+    group that shares its bucket with a large one meets the condition too.
+    """
+    bucket = f"pmod(xxhash64({', '.join(keys)}), {_BUCKETS})"
+    sizes = dict(rows.groupBy(F.expr(bucket)).count().collect())
+    most = min(2 * sum(sizes.values()) // _BUCKETS + _SPARE_ROWS, _MOST_ROWS)
+    crowded = [str(number) for number, size in sizes.items() if size > most]
+    return F.expr(f"{bucket} IN ({', '.join(crowded)})") if crowded else None
+
+
 def values_at(
     counts: DataFrame,
     keys: Sequence[str],

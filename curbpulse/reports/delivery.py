@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from curbpulse.functions import json_values
 from curbpulse.functions.times import MILLISECOND, SECOND, elapsed, slot_of, time_literal
-from curbpulse.operators.combine import join_salted, union_all
+from curbpulse.operators.combine import key_filter, union_all, with_may_match
 from curbpulse.operators.messages import POPULAR_SCHEMA, TRIP_SCHEMA, decode, examine
 from curbpulse.operators.ordered import (
     GROUP_SIZE,
+    in_crowded_group,
     merge_earlier,
     merged,
     percentile_position,
@@ -28,6 +29,8 @@ from curbpulse.storage import Scratch, stored
 IDENTITY_SCHEMA = {**TRIP_SCHEMA, "dropoff_datetime": json_values.iso_time}
 
 _ALIKE = ["feed", *IDENTITY_SCHEMA]
+_TRIP = [*_ALIKE, "row_no"]
+_RECEIPT = ["msg_offset", "arrived_at"]
 _LAG_BLOCK_BITS = 16
 
 
@@ -138,19 +141,24 @@ def receipts(file_trips: DataFrame, records: DataFrame, retained_from: datetime)
     """
     # A redelivered record is the same message. In a topic without offsets, no two records are.
     place = F.coalesce("msg_offset", F.monotonically_increasing_id()).alias("place")
-    examined = examine(records, IDENTITY_SCHEMA).select(*_ALIKE, "msg_offset", "arrived_at", place)
-    messages = stored(examined).distinct()
-    latest, answered = Scratch(), []
-    waiting = latest.store(file_trips.select(*_ALIKE, "row_no"))
-    for unreadable in (None, *IDENTITY_SCHEMA):
-        keys = [key for key in _ALIKE if key != unreadable]
-        fitting, candidates = messages.dropna(subset=keys), waiting
-        if unreadable:
-            fitting = fitting.where(F.col(unreadable).isNull())
-            candidates = join_salted(waiting, fitting.select(keys).distinct(), keys, "row_no")
-        pairs = stored(_pair_in_order(candidates, fitting, keys))
-        answered.append(pairs.withColumn("status", F.lit("damaged" if unreadable else "delivered")))
-        waiting = latest.store(waiting.join(pairs, ["feed", "row_no"], "left_anti"))
+    messages = stored(examine(records, IDENTITY_SCHEMA).select(*_ALIKE, *_RECEIPT, place))
+    typed, sound = Scratch(), messages.dropna(subset=_ALIKE)
+    paired = stored(_pair_in_order(typed.store(file_trips.select(_TRIP)), sound, _ALIKE))
+    typed.clear()
+    has_message = F.col("arrived_at").isNotNull()
+    answered = [paired.where(has_message).withColumn("status", F.lit("delivered"))]
+
+    # Damaged messages are few, so only the trips that one of them may fit are shuffled again.
+    damaged = messages.where(sum(F.isnull(field).cast("int") for field in IDENTITY_SCHEMA) == 1)
+    readable = [[key for key in _ALIKE if key != unreadable] for unreadable in IDENTITY_SCHEMA]
+    known = stored(key_filter(damaged, _ALIKE))
+    undelivered = with_may_match(paired.where(~has_message), known, *readable)
+    waiting = stored(undelivered.where("may_match").select(_TRIP))
+    for keys in readable:
+        paired = stored(_pair_in_order(waiting, damaged.dropna(subset=keys), keys))
+        answered.append(paired.where(has_message).withColumn("status", F.lit("damaged")))
+        waiting = paired.where(~has_message)
+    waiting = union_all([waiting, undelivered.where("NOT may_match")]).select(_TRIP)
 
     end = F.col("dropoff_datetime")
     status = F.when(end < time_literal(retained_from), "expired")
@@ -192,16 +200,41 @@ def reconcile(file_trips: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def _pair_in_order(trips: DataFrame, messages: DataFrame, keys: list[str]) -> DataFrame:
-    """Give the k-th trip of each key its k-th message. The number k spreads a flood of copies."""
+    """All trips; the k-th of each key has the offset and arrival of its k-th message, if any."""
     sides = [
-        trips.selectExpr(*keys, "row_no", "row_no AS place", "true AS is_trip"),
-        messages.selectExpr(*keys, "msg_offset", "arrived_at", "place", "false AS is_trip"),
+        trips.selectExpr(*_TRIP, "true AS is_trip"),
+        messages.selectExpr(*keys, *_RECEIPT, "place", "false AS is_trip"),
     ]
-    ones = union_all(sides).withColumn("copy", F.lit(1))
+    both = union_all(sides)
+    if (is_crowded := in_crowded_group(both, keys)) is None:
+        return _pair_few(both, keys)
+    few, many = both.where(~is_crowded), both.where(is_crowded)
+    return union_all([_pair_few(few, keys), _pair_many(many, keys)])
+
+
+def _pair_few(both: DataFrame, keys: list[str]) -> DataFrame:
+    """One shuffle brings each key's rows together. Copies of a message share their number."""
+    # A sort is fastest if its first column tells most rows apart, as a time does.
+    keys = keys[::-1]
+    side = Window.partitionBy(*keys, "is_trip").orderBy("row_no", "place", *_RECEIPT)
+    copy = F.when(F.col("is_trip"), F.row_number().over(side)).otherwise(F.dense_rank().over(side))
+    message_first = Window.partitionBy(*keys, "copy").orderBy("is_trip")
+    return (
+        both.repartition(*keys)
+        .withColumn("copy", copy)
+        .withColumns({name: F.lag(name).over(message_first) for name in _RECEIPT})
+        .where("is_trip")
+        .select(*_TRIP, *_RECEIPT)
+    )
+
+
+def _pair_many(both: DataFrame, keys: list[str]) -> DataFrame:
+    """Each key's rows are numbered in blocks, and that number spreads a flood of copies."""
+    trips = both.where("is_trip").withColumn("place", F.col("row_no"))
+    ones = union_all([trips, both.where("NOT is_trip").distinct()]).withColumn("copy", F.lit(1))
     numbered = merge_earlier(ones, [*keys, "is_trip"], "place", {"copy": F.sum})
-    ends = dict.fromkeys(("row_no", "msg_offset", "arrived_at"), F.max)
-    pairs = merged(numbered, [*keys, "copy"], ends).dropna(subset=["row_no", "arrived_at"])
-    return pairs.select("feed", *ends)
+    ends = {name: F.max for name in (*_TRIP, *_RECEIPT) if name not in keys}
+    return merged(numbered, [*keys, "copy"], ends).dropna(subset=["row_no"]).drop("copy")
 
 
 def _arrival_date() -> Column:
