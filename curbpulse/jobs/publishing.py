@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from curbpulse.feeds import Feed
 from curbpulse.operators import trips
-from curbpulse.operators.combine import union_all
+from curbpulse.operators.combine import key_filter, union_all, with_may_match
 from curbpulse.operators.messages import trip_payload
 from curbpulse.reports.delivery import receipts
 from curbpulse.sinks.segments import new_label, write_segment
@@ -106,6 +106,10 @@ def republish_lost(
     """
     typed = union_all(trips.typed_trips(rows, feed, "row_no") for feed, rows in feeds.items())
     lost = stored(receipts(typed, records, retained_from).where("status = 'lost'"))
+    key = [F.col("row_no").cast("bigint")]
     for feed, rows in feeds.items():
-        resent = rows.join(lost.where(f"feed = '{feed.name}'"), "row_no", "left_semi")
+        wanted = lost.where(f"feed = '{feed.name}'")
+        # With too many lost trips to broadcast, the join alone would shuffle every raw row.
+        candidates = with_may_match(rows, key_filter(wanted, key), key).where("may_match")
+        resent = candidates.join(wanted, "row_no", "left_semi")
         topics[feed].append(trips.check_rows(resent, feed).select(trip_payload(feed)), new_label())

@@ -60,3 +60,9 @@ def test_a_flood_of_alike_trips_is_answered_in_order_beside_single_ones(spark, a
     expected += [(3 * n, "lost", None) for n in [*range(2000, 3000), 3001]]
     expected += [(9000, "delivered", 6000)]
     assert bag(receipts.select("row_no", "status", "msg_offset")) == bag(expected)
+
+
+def test_republishing_shuffles_only_the_raw_rows_of_lost_trips(spark, run):
+    with measured_traffic(spark) as traffic:
+        assert run("republish_lost_trips").count() == 40
+    assert 0 < traffic["rows_shuffled"] < 4.5 * TRIPS
