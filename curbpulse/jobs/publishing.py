@@ -40,13 +40,14 @@ def screened_messages(
 ) -> Iterator[tuple[DataFrame, PublishCounts]]:
     """Quarantine the rejected rows, and offer the ``payload`` of the accepted ones for the block.
 
-    The rows are read and checked once. A ``row_no`` goes along with its message.
+    The rows are read and checked once. A ``row_no`` goes along with its message. Only the converted
+    fields are kept meanwhile, since their JSON text takes several times the room.
     """
-    outcome = F.col("outcome")
+    outcome, order = F.col("outcome"), {"row_no"} & set(rows.columns)
     outcomes = trips.check_rows(rows, feed).select(
-        *({"row_no"} & set(rows.columns)),
+        *order,
         outcome,
-        F.when(outcome == "accepted", trip_payload(feed)).alias("payload"),
+        *trips.message_columns(feed),
         F.when(outcome == "rejected", trips.rejection(rows.columns, feed)).alias("rejected"),
     )
     with cached(outcomes):
@@ -55,7 +56,7 @@ def screened_messages(
         write_segment(
             observed.where("outcome = 'rejected'").select("rejected.*"), quarantine, label
         )
-        messages = outcomes.where("outcome = 'accepted'").drop("outcome", "rejected")
+        messages = outcomes.where("outcome = 'accepted'").select(*order, trip_payload(feed))
         yield messages, PublishCounts(*tally.get.values())
 
 

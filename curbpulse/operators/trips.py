@@ -65,11 +65,17 @@ def message_fields(feed: Feed) -> Column:
     """An accepted row's message as a struct, with its times as ISO text."""
 
     def value(field: Field) -> str:
-        return f"replace({field.column}, ' ', 'T')" if field.kind is Kind.TIME else _value(field)
+        typed = _value(field)
+        return f"replace(string({typed}), ' ', 'T')" if field.kind is Kind.TIME else typed
 
     return F.expr(f"struct({', '.join(f'{value(f)} AS {f.name}' for f in feed.fields)})")
 
 
+def message_columns(feed: Feed) -> list[str]:
+    """The columns of ``check_rows`` that ``message_fields`` reads."""
+    return [field.column if field.kind is Kind.TEXT else _value(field) for field in feed.fields]
+
+
 def trip_columns(feed: Feed) -> set[str]:
     """The raw columns that ``typed_trips`` reads."""
     return {"dolocationid", *(field.column for field in feed.fields)}

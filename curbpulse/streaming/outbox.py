@@ -46,7 +46,7 @@ class Outbox:
         ones = messages.withColumn("place", F.lit(1))
         numbered = merge_earlier(ones, [], "row_no", {"place": F.sum})
         load = numbered.select(F.zeroifnull("place").alias("place"), "payload")
-        self._written[label] = write_segment(load, self._loads.uri, label)
+        self._written[label] = write_segment(load, self._loads.uri, label, compression="zstd")
         self._notes.add_text(label, json.dumps([count, portion_size]))
         self._waiting.append(label)
 

@@ -66,3 +66,10 @@ def test_republishing_shuffles_only_the_raw_rows_of_lost_trips(spark, run):
     with measured_traffic(spark) as traffic:
         assert run("republish_lost_trips").count() == 40
     assert 0 < traffic["rows_shuffled"] < 4.5 * TRIPS
+
+
+def test_a_paced_replay_holds_fields_and_not_json_text(spark, run):
+    with measured_traffic(spark) as traffic:
+        batches = run("stream_paced_replay")
+    assert bag(batches.select("batch_no", "message_count")) == bag((n, 800) for n in range(5))
+    assert 0 < traffic["largest_read"] < 60 * TRIPS
