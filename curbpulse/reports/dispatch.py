@@ -7,12 +7,11 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbpulse.functions.times import DAY_HOURS, HOUR, SECOND, slot_of
 from curbpulse.graphs.shortest_paths import shortest_paths
-from curbpulse.operators.combine import join_salted
 from curbpulse.operators.ordered import GROUP_SIZE, merge_earlier, percentile_position, values_at
 from curbpulse.operators.trips import duration_seconds
 from curbpulse.operators.windows import LOCATION
@@ -21,6 +20,10 @@ from curbpulse.storage import stored
 
 # Rows with one per second are put in order in blocks of about nine hours.
 _SECOND_BLOCKS = (15,)
+_ROUTE = [LOCATION, DESTINATION, "feed"]
+_RIDE = [*_ROUTE, "second", "row_no"]
+# Sorted rides are paired in blocks of at most 2 ** 16.
+_RIDE_BLOCK_BITS = 16
 
 
 def travel_times(trips: DataFrame, min_trips: int) -> DataFrame:
@@ -77,46 +80,87 @@ def shareable_pairs(trips: DataFrame, limit: timedelta) -> DataFrame:
     """As many pairs of trips on one route as can be formed with pickups at most ``limit`` apart.
 
     Longer gaps cut a route's trips into *chains*. Pairing from the first trip on then simply joins
-    places 0 and 1 of a chain, 2 and 3 and so on, which needs only running counts.
+    places 0 and 1 of a chain, 2 and 3 and so on. The sorted trips are cut into blocks, whatever
+    their routes, and each block is told how far the chain that runs into it has come.
     """
-    route = ["feed", LOCATION, DESTINATION]
     pickup = slot_of(F.col("pickup_datetime"), SECOND).alias("second")
-    rides = stored(trips.where(F.col(DESTINATION).isNotNull()).select(*route, pickup, "row_no"))
-    ones = rides.withColumn("tied", F.lit(1))
-    within_seconds = stored(merge_earlier(ones, [*route, "second"], "row_no", {"tied": F.sum}))
-    chains = _chain_places(rides, route, limit)
-    ride = F.struct("second", "row_no")
+    rides = stored(trips.where(F.col(DESTINATION).isNotNull()).select(*_ROUTE, pickup, "row_no"))
+    chained = stored(_chains_within_blocks(rides, limit))
     return (
-        join_salted(within_seconds, chains, [*route, "second"], spread_by="row_no")
-        .groupBy(*route, "chain", F.expr("(before + zeroifnull(tied) - chain) DIV 2"))
-        .agg(F.min(ride).alias("one"), F.max(ride).alias("other"))
-        .where("one != other")
+        chained.join(stored(_chains_into_blocks(chained, limit)), "block", "left")
+        .where("(place - coalesce(start, first_start)) % 2 = 1")
         .selectExpr(
             "feed",
-            "one.row_no AS first_row_no",
-            "other.row_no AS second_row_no",
+            "IF(place = 0, entering.row_no, previous_row_no) AS first_row_no",
+            "row_no AS second_row_no",
             LOCATION,
             DESTINATION,
-            "other.second - one.second AS wait_seconds",
+            "IF(place = 0, second - entering.second, wait_seconds) AS wait_seconds",
         )
     )
 
 
-def _chain_places(rides: DataFrame, route: list[str], limit: timedelta) -> DataFrame:
-    """Per route and second: the rides ``before`` that second, and those before its ``chain``."""
-    seconds = rides.groupBy(*route, "second").agg(F.count("*").alias("before"))
-    merges = {"before": F.sum, "previous": F.max}
-    starts_chain = f"coalesce(second - previous > {limit // SECOND}, true)"
-    placed = stored(
-        merge_earlier(
-            seconds.selectExpr("*", "second AS previous"), route, "second", merges, _SECOND_BLOCKS
+def _chains_within_blocks(rides: DataFrame, limit: timedelta) -> DataFrame:
+    """The rides that may end a pair or lie at an end of their ``block``, with their ``place``.
+
+    ``start`` is the place of the chain's first ride. It is null in a block's first chain, which may
+    have begun in an earlier block.
+    """
+    order = Window.partitionBy("block").orderBy("place")
+    number, ride, previous = F.col("number"), F.struct(*_RIDE), F.col("previous")
+    is_start = previous.isNotNull() & ~_follows(ride, previous, limit)
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        rides.repartitionByRange(*_RIDE)
+        .sortWithinPartitions(*_RIDE)
+        # The numbers rise with the rides, and those of each partition begin a new block.
+        .withColumn("number", F.monotonically_increasing_id())
+        .withColumn("block", F.shiftright(number, _RIDE_BLOCK_BITS))
+        .withColumn("place", number % 2**_RIDE_BLOCK_BITS)
+        .withColumns({"previous": F.lag(ride).over(order), "next": F.lead("place").over(order)})
+        .select(
+            *_RIDE,
+            "block",
+            "place",
+            F.max(F.when(is_start, F.col("place"))).over(so_far).alias("start"),
+            F.isnull("next").alias("is_last"),
+            previous["row_no"].alias("previous_row_no"),
+            (F.col("second") - previous["second"]).alias("wait_seconds"),
         )
-        .withColumn("before", F.zeroifnull("before"))
-        .selectExpr(*route, "second", "before", f"IF({starts_chain}, before, NULL) AS start")
+        .where("start IS NULL OR (place - start) % 2 = 1 OR is_last")
     )
-    chained = placed.withColumn("chain", F.col("start"))
-    chained = merge_earlier(chained, route, "second", {"chain": F.max}, _SECOND_BLOCKS)
-    return chained.selectExpr(*route, "second", "before", "coalesce(start, chain) AS chain")
+
+
+def _chains_into_blocks(chained: DataFrame, limit: timedelta) -> DataFrame:
+    """Per block: ``entering``, the ride before it, and ``first_start``, its first chain's start.
+
+    That is a place of 0 or less, counted from the block's first ride.
+    """
+    order = Window.orderBy("block")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    ride, before = F.struct(*_RIDE), F.col("before")
+    goes_on = F.col("entering").isNotNull() & _follows(F.col("first"), F.col("entering"), limit)
+    last_start = before + F.coalesce("start", F.when(~goes_on, 0))
+    first_start = F.when(goes_on, F.max(last_start).over(earlier) - before).otherwise(0)
+    return (
+        chained.where("place = 0 OR is_last")
+        .groupBy("block")
+        .agg(
+            F.min(ride).alias("first"),
+            F.max(ride).alias("last"),
+            F.max("start").alias("start"),
+            (F.max("place") + 1).alias("size"),
+        )
+        .withColumn("entering", F.lag("last").over(order))
+        .withColumn("before", F.zeroifnull(F.sum("size").over(earlier)))
+        .select("block", "entering", first_start.alias("first_start"))
+    )
+
+
+def _follows(ride: Column, previous: Column, limit: timedelta) -> Column:
+    """Whether a ride is in the chain of the one that sorts before it."""
+    route, other = (F.struct(*(one[key].alias(key) for key in _ROUTE)) for one in (ride, previous))
+    return (route == other) & (ride["second"] - previous["second"] <= limit // SECOND)
 
 
 def _percentiles(counts: DataFrame, keys: list[str], **percents: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import timedelta
 
 import pytest
@@ -73,3 +74,28 @@ def test_a_paced_replay_holds_fields_and_not_json_text(spark, run):
         batches = run("stream_paced_replay")
     assert bag(batches.select("batch_no", "message_count")) == bag((n, 800) for n in range(5))
     assert 0 < traffic["largest_read"] < 60 * TRIPS
+
+
+def test_pooling_shuffles_each_trip_twice(spark, run):
+    with measured_traffic(spark) as traffic:
+        pairs = run("pool_shareable_trips")
+    assert pairs.count() == TRIPS // 2
+    assert 0 < traffic["rows_shuffled"] < 2.1 * TRIPS
+
+
+def test_pooling_in_many_small_blocks_equals_one_walk_along_each_route(large, add_rows):
+    large.conf.set("spark.sql.adaptive.enabled", "false")
+    large.conf.set("spark.sql.shuffle.partitions", "47")
+    chance = random.Random(3)
+    rides = [(chance.choice([1, 1, 1, 2, 3]), chance.randrange(20_000)) for _ in range(300)]
+    rides += [(2, 5000)] * 101 + [(start, 0) for start in range(4, 30)]
+    rows = numbered(fhv_row(pulocationid=str(start), **times(second)) for start, second in rides)
+    expected, alone = [], None
+    for start, second, row_no in sorted((*ride, row["row_no"]) for ride, row in zip(rides, rows)):
+        if alone and alone[0] == start and second - alone[1] <= 300:
+            expected.append((alone[2], row_no, second - alone[1]))
+            alone = None
+        else:
+            alone = start, second, row_no
+    pairs = all_queries()["pool_shareable_trips"](large, add_rows(fhv_tripdata=rows).folder)
+    assert bag(pairs.select("first_row_no", "second_row_no", "wait_seconds")) == bag(expected)
