@@ -69,6 +69,13 @@ def test_republishing_shuffles_only_the_raw_rows_of_lost_trips(spark, run):
     assert 0 < traffic["rows_shuffled"] < 4.5 * TRIPS
 
 
+def test_a_replay_holds_fields_and_not_json_text(spark, run):
+    with measured_traffic(spark) as traffic:
+        sums = run("replay_files_to_popularity")
+    assert sums.selectExpr("sum(pickup_count)").first() == (TRIPS,)
+    assert 0 < traffic["largest_read"] < 60 * TRIPS
+
+
 def test_a_paced_replay_holds_fields_and_not_json_text(spark, run):
     with measured_traffic(spark) as traffic:
         batches = run("stream_paced_replay")
