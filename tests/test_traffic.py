@@ -83,6 +83,13 @@ def test_a_paced_replay_holds_fields_and_not_json_text(spark, run):
     assert 0 < traffic["largest_read"] < 60 * TRIPS
 
 
+def test_a_publisher_holds_fields_and_not_json_text(spark, run):
+    with measured_traffic(spark) as traffic:
+        audit = run("stream_publish_both_feeds")
+    assert bag(audit) == bag([("fhv", TRIPS, 0, 0, TRIPS, TRIPS), ("green", 0, 0, 0, 0, 0)])
+    assert 0 < traffic["largest_read"] < 60 * TRIPS
+
+
 def test_pooling_shuffles_each_trip_twice(spark, run):
     with measured_traffic(spark) as traffic:
         pairs = run("pool_shareable_trips")
