@@ -38,16 +38,17 @@ class PublishCounts:
 def screened_messages(
     rows: DataFrame, feed: Feed, quarantine: str, label: str
 ) -> Iterator[tuple[DataFrame, PublishCounts]]:
-    """Quarantine the rejected rows, and offer the ``payload`` of the accepted ones for the block.
+    """Quarantine the rejected rows, and offer the messages of the accepted ones for the block.
 
-    The rows are read and checked once. A ``row_no`` goes along with its message. Only the converted
-    fields are kept meanwhile, since their JSON text takes several times the room.
+    The rows are read and checked once. A ``row_no`` goes along with its message. Messages come as
+    converted fields, since their JSON text takes several times the room: apply ``trip_payload``
+    after any shuffle.
     """
     outcome, order = F.col("outcome"), {"row_no"} & set(rows.columns)
+    message = [*order, *trips.message_columns(feed)]
     outcomes = trips.check_rows(rows, feed).select(
-        *order,
         outcome,
-        *trips.message_columns(feed),
+        *message,
         F.when(outcome == "rejected", trips.rejection(rows.columns, feed)).alias("rejected"),
     )
     with cached(outcomes):
@@ -56,7 +57,7 @@ def screened_messages(
         write_segment(
             observed.where("outcome = 'rejected'").select("rejected.*"), quarantine, label
         )
-        messages = outcomes.where("outcome = 'accepted'").select(*order, trip_payload(feed))
+        messages = outcomes.where("outcome = 'accepted'").select(*message)
         yield messages, PublishCounts(*tally.get.values())
 
 
@@ -76,7 +77,7 @@ def publish_rows(
         counts = PublishCounts(*tally.get.values())
     else:
         with screened_messages(rows, feed, quarantine, label) as (messages, counts):
-            topic.append(messages, label)
+            topic.append(messages.select(trip_payload(feed)), label)
     logger.info("%s: %s", feed.topic, counts)
     return counts
 

@@ -17,7 +17,13 @@ from curbpulse.feeds import POPULAR_TOPIC, TOP_TOPIC, Feed
 from curbpulse.functions.times import time_literal
 from curbpulse.jobs.publishing import screened_messages
 from curbpulse.operators import windows
-from curbpulse.operators.messages import LOCATION_SCHEMA, POPULAR_SCHEMA, decode, encode
+from curbpulse.operators.messages import (
+    LOCATION_SCHEMA,
+    POPULAR_SCHEMA,
+    decode,
+    encode,
+    trip_payload,
+)
 from curbpulse.operators.ordered import merge_earlier
 from curbpulse.session import side_by_side
 from curbpulse.sources.topics import RecordedTopic, Topic, open_topic, read_feeds
@@ -25,13 +31,13 @@ from curbpulse.sources.topics import RecordedTopic, Topic, open_topic, read_feed
 _LABEL = "replay"
 
 
-def paced_records(messages: DataFrame, start: datetime) -> DataFrame:
-    """The messages as topic records in ``row_no`` order, one per second from ``start``."""
+def paced_records(messages: DataFrame, feed: Feed, start: datetime) -> DataFrame:
+    """Screened messages as topic records in ``row_no`` order, one per second from ``start``."""
     ones, offset = messages.withColumn("msg_offset", F.lit(1)), F.zeroifnull("msg_offset")
     return merge_earlier(ones, [], "row_no", {"msg_offset": F.sum}).select(
         offset.alias("msg_offset"),
         F.timestamp_add("SECOND", offset, time_literal(start)).alias("arrived_at"),
-        "payload",
+        trip_payload(feed),
     )
 
 
@@ -52,7 +58,7 @@ def replay_rows(
     def publish(feed: Feed) -> None:
         quarantine = f"{folder}/quarantine/{feed.name}"
         with screened_messages(feeds[feed], feed, quarantine, _LABEL) as (messages, _):
-            topics[feed].append(paced_records(messages, start), _LABEL)
+            topics[feed].append(paced_records(messages, feed, start), _LABEL)
 
     side_by_side(spark, *(partial(publish, feed) for feed in feeds))
 

@@ -7,17 +7,20 @@ The column that gives the order must not be null.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from curbpulse.operators.combine import join_null_safe, union_all
-from curbpulse.storage import stored
+from curbpulse.storage import stored_with
 
 GROUP_SIZE = "group_size"
-# Levels of blocks that cover all 64 bits: no task sorts over 2 ** 17 rows, however sparse the ids.
+# Levels of blocks that cover all 64 bits: no block has over 2 ** 17 rows, however sparse the ids.
 ANY_BIGINT = (14, 17, 17)
+# The rows of all blocks that one task takes on average, at most: about 200 MB of typed trips.
+ROWS_PER_TASK = 1_500_000
 
 _BUCKETS = 2**14
 # A bucket is crowded if it has this many rows over twice the mean, or more than the most rows.
@@ -42,19 +45,23 @@ def merge_earlier(
     """Replace each column of ``merges`` by its aggregate over the group's earlier rows, or null.
 
     ``order`` is an integer column, unique within a group. A block spans ``2 ** block_bits[0]`` of
-    its values; further entries cut the block totals into blocks in the same way.
+    its values; further entries cut the block totals into blocks in the same way. With such entries
+    the rows are counted on the way, and get more tasks if the session's shuffles have too few.
     """
     if not block_bits:
         earlier = _up_to(-1, keys, order)
         return rows.withColumns({name: merge(name).over(earlier) for name, merge in merges.items()})
     block = f"{order}_block"
     blocked = rows.withColumn(block, F.shiftright(order, block_bits[0]))
-    totals = merged(blocked, [*keys, block], merges)
     if block_bits[1:]:
         # Every level reads its input twice, which would double the plan each time.
-        totals = stored(totals)
+        totals, row_count = _stored_totals(blocked, [*keys, block], merges)
+    else:
+        totals, row_count = merged(blocked, [*keys, block], merges), None
     # Each block gets a row without an order, which sorts first and stands for all earlier blocks.
     seeded = union_all([blocked, merge_earlier(totals, keys, block, merges, block_bits[1:])])
+    if row_count:
+        seeded = _in_enough_tasks(seeded, [block, *keys], row_count)
     within_blocks = merge_earlier(seeded, [block, *keys], order, merges, ())
     return within_blocks.where(F.col(order).isNotNull()).drop(block)
 
@@ -114,5 +121,20 @@ def percentile_position(percent: int) -> Column:
     return F.expr(f"({GROUP_SIZE} * {percent} + 99) DIV 100")
 
 
+def _stored_totals(rows: DataFrame, keys: Sequence[str], merges: Merges) -> tuple[DataFrame, int]:
+    """``merged`` as a stored table, and the number of rows that went into it."""
+    counted = merged(rows.withColumn("row_count", F.lit(1)), keys, {**merges, "row_count": F.sum})
+    totals, figures = stored_with(counted, row_count=F.zeroifnull(F.sum("row_count")))
+    return totals.drop("row_count"), figures["row_count"]
+
+
+def _in_enough_tasks(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Adaptive execution merges a window's small partitions, but never splits its large ones."""
+    tasks = math.ceil(row_count / ROWS_PER_TASK)
+    if tasks <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return rows
+    return rows.repartition(tasks, *keys)
+
+
 def _up_to(last: int, keys: Sequence[str], order: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, last)

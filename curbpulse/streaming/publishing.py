@@ -13,6 +13,7 @@ from curbpulse.feeds import Feed
 from curbpulse.jobs.publishing import PublishCounts, publish_rows, screened_messages
 from curbpulse.operators.combine import union_all, with_feed
 from curbpulse.operators.deliveries import delivered_rows, unusable_deliveries
+from curbpulse.operators.messages import trip_payload
 from curbpulse.session import side_by_side
 from curbpulse.sinks.segments import Segments, write_segment
 from curbpulse.sources.topics import Topic
@@ -103,7 +104,8 @@ class _Publisher:
         def take_in(batch: DataFrame, label: str) -> None:
             rows = self.intake.rows_of(batch)
             with screened_messages(rows, self.feed, self.quarantine, label) as (messages, counts):
-                outbox.add(messages, label, counts.rows_published, batch_size)
+                encoded = messages.select("row_no", trip_payload(self.feed))
+                outbox.add(encoded, label, counts.rows_published, batch_size)
             if unpublished := counts.rows_read - counts.rows_published:
                 self._account(replace(counts, rows_read=unpublished, rows_published=0), label)
 

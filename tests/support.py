@@ -110,10 +110,14 @@ def measured_traffic(spark: SparkSession) -> Iterator[Counter]:
             context.removeSparkListener(log)
             log.stop()
         events = map(json.loads, (Path(folder) / "events").read_bytes().splitlines())
-    for task in (event["Task Metrics"] for event in events if "Task Metrics" in event):
+    for task, info in ((e["Task Metrics"], e["Task Info"]) for e in events if "Task Metrics" in e):
+        sizes = [metric for metric in info["Accumulables"] if metric.get("Name") == "data size"]
+        traffic["unpacked_bytes_shuffled"] += sum(int(size["Update"]) for size in sizes)
         traffic["rows_shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
         traffic |= Counter(
-            largest_result=task["Result Size"], largest_read=task["Input Metrics"]["Bytes Read"]
+            largest_result=task["Result Size"],
+            largest_read=task["Input Metrics"]["Bytes Read"],
+            most_rows_fetched=task["Shuffle Read Metrics"]["Total Records Read"],
         )
 
 

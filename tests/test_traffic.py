@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
-from datetime import timedelta
+from collections import Counter
+from datetime import datetime, timedelta
 
 import pytest
 
+from curbpulse.operators import ordered
 from curbpulse.plans.listing import all_queries
 from tests.support import bag, measured_traffic
 from tests.tables import NIGHT, fhv_row, numbered, offsets, record, trip_message
@@ -42,6 +44,16 @@ def run(large, add_rows):
     return lambda name: all_queries()[name](large, folder)
 
 
+@pytest.fixture
+def long_feed(large, add_rows, monkeypatch):
+    """A folder with trips for twenty tasks, where the session's shuffles have two."""
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", TRIPS // 20)
+    large.conf.set("spark.sql.shuffle.partitions", "2")
+    trips = [fhv_row(row_no=1000 * n, pulocationid=str(n // 500), **times(n)) for n in range(TRIPS)]
+    random.Random(4).shuffle(trips)
+    return add_rows(fhv_tripdata=trips).folder
+
+
 def test_receipts_shuffle_a_trip_and_its_message_about_once(spark, run):
     with measured_traffic(spark) as traffic:
         statuses = bag(run("trip_delivery_receipts").select("status"))
@@ -76,6 +88,20 @@ def test_a_replay_holds_fields_and_not_json_text(spark, run):
     assert 0 < traffic["largest_read"] < 60 * TRIPS
 
 
+def test_a_long_replay_numbers_fields_in_as_many_tasks_as_it_needs(large, long_feed):
+    with measured_traffic(large) as traffic:
+        sums = all_queries()["replay_files_to_popularity"](large, long_feed)
+    expected = Counter(
+        (n // 500, datetime(2024, 4, 1) + timedelta(minutes=(n // 180 + 1) * 3 // 20 * 20))
+        for n in range(TRIPS)
+    )
+    assert bag(sums.select("pickup_location_id", "window_start", "pickup_count")) == bag(
+        (*key, count) for key, count in expected.items()
+    )
+    assert 0 < traffic["most_rows_fetched"] < TRIPS / 8
+    assert 0 < traffic["unpacked_bytes_shuffled"] < 120 * TRIPS
+
+
 def test_a_paced_replay_holds_fields_and_not_json_text(spark, run):
     with measured_traffic(spark) as traffic:
         batches = run("stream_paced_replay")
