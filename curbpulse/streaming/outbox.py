@@ -13,13 +13,16 @@ from collections import deque
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbpulse.operators.ordered import merge_earlier
 from curbpulse.sinks.segments import write_segment
 from curbpulse.storage import Draft, SharedPath
 
+# A portion reads at least one page from each of its load's files, and a large load has many.
+_LOAD_OPTIONS = {"compression": "zstd", "parquet.page.row.count.limit": "1000"}
+
 
 class Portion(NamedTuple):
     """``size`` messages. The label is that of their load, a dash, and the portion's number."""
@@ -41,12 +44,17 @@ class Outbox:
         self._waiting = deque(note.hadoop_path.getName() for note in self._notes.children())
         self._written: dict[str, Draft] = {}
 
-    def add(self, messages: DataFrame, label: str, count: int, portion_size: int) -> None:
-        """Store ``count`` rows of ``row_no`` and ``payload``. A repeat keeps its first portions."""
+    def add(
+        self, messages: DataFrame, payload: Column, label: str, count: int, portion_size: int
+    ) -> None:
+        """Store ``count`` messages in the order of ``row_no``. A repeat keeps its first portions.
+
+        ``payload`` makes a message's text once it has its place, so that no text is shuffled.
+        """
         ones = messages.withColumn("place", F.lit(1))
         numbered = merge_earlier(ones, [], "row_no", {"place": F.sum})
-        load = numbered.select(F.zeroifnull("place").alias("place"), "payload")
-        self._written[label] = write_segment(load, self._loads.uri, label, compression="zstd")
+        load = numbered.select(F.zeroifnull("place").alias("place"), payload.alias("payload"))
+        self._written[label] = write_segment(load, self._loads.uri, label, **_LOAD_OPTIONS)
         self._notes.add_text(label, json.dumps([count, portion_size]))
         self._waiting.append(label)
 

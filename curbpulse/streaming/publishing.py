@@ -100,12 +100,12 @@ class _Publisher:
 
     def start_paced(self, job: StreamJob, batch_size: int) -> None:
         outbox = Outbox(job.spark, job.path(f"outbox/{self.feed.name}"), self.ledger.has)
+        payload = trip_payload(self.feed)
 
         def take_in(batch: DataFrame, label: str) -> None:
             rows = self.intake.rows_of(batch)
             with screened_messages(rows, self.feed, self.quarantine, label) as (messages, counts):
-                encoded = messages.select("row_no", trip_payload(self.feed))
-                outbox.add(encoded, label, counts.rows_published, batch_size)
+                outbox.add(messages, payload, label, counts.rows_published, batch_size)
             if unpublished := counts.rows_read - counts.rows_published:
                 self._account(replace(counts, rows_read=unpublished, rows_published=0), label)
 

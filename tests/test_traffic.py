@@ -116,6 +116,22 @@ def test_a_publisher_holds_fields_and_not_json_text(spark, run):
     assert 0 < traffic["largest_read"] < 60 * TRIPS
 
 
+def test_a_publisher_numbers_fields_in_as_many_tasks_as_it_needs(large, long_feed):
+    with measured_traffic(large) as traffic:
+        audit = all_queries()["stream_publish_both_feeds"](large, long_feed)
+    assert bag(audit) == bag([("fhv", TRIPS, 0, 0, TRIPS, TRIPS), ("green", 0, 0, 0, 0, 0)])
+    assert 0 < traffic["unpacked_bytes_shuffled"] < 120 * TRIPS
+    assert 0 < traffic["most_rows_fetched"] < TRIPS / 8
+
+
+def test_messages_numbered_in_many_tasks_go_out_in_file_order(large, long_feed):
+    batches = all_queries()["stream_paced_replay"](large, long_feed)
+    expected = Counter((n // 800, n // 500) for n in range(TRIPS))
+    assert bag(batches.select("batch_no", "pickup_location_id", "message_count")) == bag(
+        (*key, count) for key, count in expected.items()
+    )
+
+
 def test_pooling_shuffles_each_trip_twice(spark, run):
     with measured_traffic(spark) as traffic:
         pairs = run("pool_shareable_trips")
