@@ -41,12 +41,14 @@ def merge_earlier(
     order: str,
     merges: Merges,
     block_bits: Sequence[int] = ANY_BIGINT,
+    in_ranges: bool = False,
 ) -> DataFrame:
     """Replace each column of ``merges`` by its aggregate over the group's earlier rows, or null.
 
     ``order`` is an integer column, unique within a group. A block spans ``2 ** block_bits[0]`` of
     its values; further entries cut the block totals into blocks in the same way. With such entries
     the rows are counted on the way, and get more tasks if the session's shuffles have too few.
+    ``in_ranges`` then gives each task neighbouring blocks, for which Spark samples the rows first.
     """
     if not block_bits:
         earlier = _up_to(-1, keys, order)
@@ -61,7 +63,7 @@ def merge_earlier(
     # Each block gets a row without an order, which sorts first and stands for all earlier blocks.
     seeded = union_all([blocked, merge_earlier(totals, keys, block, merges, block_bits[1:])])
     if row_count:
-        seeded = _in_enough_tasks(seeded, [block, *keys], row_count)
+        seeded = _in_enough_tasks(seeded, [block, *keys], row_count, in_ranges)
     within_blocks = merge_earlier(seeded, [block, *keys], order, merges, ())
     return within_blocks.where(F.col(order).isNotNull()).drop(block)
 
@@ -128,12 +130,14 @@ def _stored_totals(rows: DataFrame, keys: Sequence[str], merges: Merges) -> tupl
     return totals.drop("row_count"), figures["row_count"]
 
 
-def _in_enough_tasks(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+def _in_enough_tasks(
+    rows: DataFrame, keys: Sequence[str], row_count: int, in_ranges: bool
+) -> DataFrame:
     """Adaptive execution merges a window's small partitions, but never splits its large ones."""
     tasks = math.ceil(row_count / ROWS_PER_TASK)
     if tasks <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
-        return rows
-    return rows.repartition(tasks, *keys)
+        return rows.repartitionByRange(*keys) if in_ranges else rows
+    return rows.repartitionByRange(tasks, *keys) if in_ranges else rows.repartition(tasks, *keys)
 
 
 def _up_to(last: int, keys: Sequence[str], order: str) -> WindowSpec:

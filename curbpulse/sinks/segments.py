@@ -48,7 +48,7 @@ def write_draft(
     """
     draft, written = Draft(SharedPath(rows.sparkSession, folder)), Observation()
     counted = rows.observe(written, F.count("*").alias("rows"))
-    counted.write.format(file_format).options(**options).save(draft.path.uri)
+    counted.write.save(draft.path.uri, file_format, **options)
     return draft, written.get["rows"] > 0
 
 

@@ -28,6 +28,8 @@ KAFKA_SCHEME = "kafka://"
 RECORD_SCHEMA = "msg_offset BIGINT, arrived_at TIMESTAMP_NTZ, payload STRING"
 # A folder topic keeps the batches of each UTC day in a sub-folder such as ``@20240226``.
 _DAY_MARK = "@"
+# The file systems that can set a file's time. Object stores ignore the request.
+_SCHEMES_WITH_TIMES = ("file", "hdfs")
 
 # One offset for all partitions, or one for each.
 StartOffset = int | Mapping[int, int] | None
@@ -64,6 +66,10 @@ class Topic(ABC):
         """All records that the topic holds now."""
         return self._load(self.spark.read, {})
 
+    def staging_folder(self) -> SharedPath | None:
+        """Where batches can wait as JSON lines, unseen by readers, if there is such a place."""
+        return None
+
     def require_offsets(self) -> None:
         """Fail early in a job that tells records apart by their offset."""
         if not self.has_offsets:
@@ -93,12 +99,10 @@ class FileTopic(Topic):
         return self
 
     def append(self, records: DataFrame, label: str) -> None:
-        folder, rows = SharedPath(self.spark, self.path), records.select(*self.stored_columns)
+        rows = records.select(*self.stored_columns)
         draft, has_rows = write_draft(rows, self.path, self.source_format)
-        if has_rows and not (folder / f"{_DAY_MARK}*" / label).has_match():
-            day = f"{_DAY_MARK}{datetime.now(UTC):%Y%m%d}"
-            (folder / day).make_folder()
-            draft.publish(f"{day}/{label}")
+        if has_rows and not self._has_batch(label):
+            draft.publish(f"{self._open_day()}/{label}")
         else:
             draft.discard()
 
@@ -118,6 +122,15 @@ class FileTopic(Topic):
         first = start_offset if isinstance(start_offset, int) else start_offset[0]
         return records.where(F.col("msg_offset") >= first)
 
+    def _has_batch(self, label: str) -> bool:
+        return (SharedPath(self.spark, self.path) / f"{_DAY_MARK}*" / label).has_match()
+
+    def _open_day(self) -> str:
+        """The name of today's sub-folder, which is created if it is missing."""
+        day = f"{_DAY_MARK}{datetime.now(UTC):%Y%m%d}"
+        (SharedPath(self.spark, self.path) / day).make_folder()
+        return day
+
 
 class JsonLinesTopic(FileTopic):
     """A folder with one payload per line. Records arrive with their file and have no offset."""
@@ -132,6 +145,20 @@ class JsonLinesTopic(FileTopic):
         "value AS payload",
     )
 
+    def staging_folder(self) -> SharedPath | None:
+        folder = SharedPath(self.spark, self.path) / "_staged"
+        return folder if folder.file_system.getUri().getScheme() in _SCHEMES_WITH_TIMES else None
+
+    def append(self, records: DataFrame | SharedPath, label: str) -> None:
+        """A batch may also be a folder under ``staging_folder``, which is renamed, not copied."""
+        if isinstance(records, DataFrame):
+            super().append(records, label)
+        elif (files := records.children()) and not self._has_batch(label):
+            # The records arrive now, however long their files have waited.
+            for file in files:
+                file.touch()
+            records.rename(SharedPath(self.spark, self.path) / self._open_day() / label)
+
 
 class RecordedTopic(FileTopic):
     """Parquet that keeps offsets and arrival times, so that every replay gives the same windows."""

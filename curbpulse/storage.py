@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -45,6 +46,14 @@ class SharedPath:
     def make_folder(self) -> None:
         self.file_system.mkdirs(self.hadoop_path)
 
+    def rename(self, target: SharedPath) -> None:
+        if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
+            raise OSError(f"could not rename {self.uri} to {target.uri}")
+
+    def touch(self) -> None:
+        """Set this file's modification time to now."""
+        self.file_system.setTimes(self.hadoop_path, int(time.time() * 1000), -1)
+
     def has_match(self) -> bool:
         """Whether anything fits this path as a glob."""
         return bool(self.file_system.globStatus(self.hadoop_path))
@@ -104,10 +113,9 @@ class Draft:
         target = self._folder / name
         if target.exists():
             self.discard()
-        elif self.path.file_system.rename(self.path.hadoop_path, target.hadoop_path):
-            self.path = target
         else:
-            raise OSError(f"could not rename {self.path.uri} to {target.uri}")
+            self.path.rename(target)
+            self.path = target
 
     def discard(self) -> None:
         self.path.file_system.delete(self.path.hadoop_path, True)

@@ -2,6 +2,9 @@
 
 A file source takes whole files, however large. So the messages of a micro-batch are numbered and
 stored on the executors first, as a *load*, and then go out one *portion* at a time.
+
+Where it can be, a load is *staged*: written as the topic's own files, a folder per portion, so that
+sending reads nothing. Any other load is one table, from which each portion is read.
 """
 
 from __future__ import annotations
@@ -16,12 +19,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbpulse.operators.ordered import merge_earlier
+from curbpulse.operators.ordered import ROWS_PER_TASK, merge_earlier
+from curbpulse.session import defaults
 from curbpulse.sinks.segments import write_segment
 from curbpulse.storage import Draft, SharedPath
 
 # A portion reads at least one page from each of its load's files, and a large load has many.
 _LOAD_OPTIONS = {"compression": "zstd", "parquet.page.row.count.limit": "1000"}
+# A staging task keeps a file open for each of its portions, so many small ones go into a table.
+_PORTIONS_PER_TASK = 64
+# Without this, Spark would sort each task's text by portion. The margin is for uneven tasks.
+_STAGING_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": str(4 * _PORTIONS_PER_TASK)}
 
 
 class Portion(NamedTuple):
@@ -29,18 +37,26 @@ class Portion(NamedTuple):
 
     label: str
     size: int
-    messages: DataFrame
+    messages: DataFrame | SharedPath
 
 
 class Outbox:
     """The loads in a folder. ``is_sent`` tells by its label whether a portion has gone out.
 
     Nothing else records progress, so a restart takes up the first portion that is not sent.
+    ``staging`` is the ``staging_folder`` of the topic that the portions are for.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, is_sent: Callable[[str], bool]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        is_sent: Callable[[str], bool],
+        staging: SharedPath | None = None,
+    ) -> None:
         self._loads, self._notes = (SharedPath(spark, folder) / name for name in ("loads", "notes"))
         self._is_sent = is_sent
+        self._staging = staging
         self._waiting = deque(note.hadoop_path.getName() for note in self._notes.children())
         self._written: dict[str, Draft] = {}
 
@@ -51,10 +67,19 @@ class Outbox:
 
         ``payload`` makes a message's text once it has its place, so that no text is shuffled.
         """
+        if (self._notes / label).exists():
+            return
+        portions_per_task = min(count, ROWS_PER_TASK) / portion_size
+        is_staged = self._staging is not None and portions_per_task <= _PORTIONS_PER_TASK
+        # Unless a task has one range of places, it may get a part of every portion.
+        in_ranges = is_staged and count / portion_size > _PORTIONS_PER_TASK
         ones = messages.withColumn("place", F.lit(1))
-        numbered = merge_earlier(ones, [], "row_no", {"place": F.sum})
+        numbered = merge_earlier(ones, [], "row_no", {"place": F.sum}, in_ranges=in_ranges)
         load = numbered.select(F.zeroifnull("place").alias("place"), payload.alias("payload"))
-        self._written[label] = write_segment(load, self._loads.uri, label, **_LOAD_OPTIONS)
+        if is_staged:
+            self._written[label] = self._stage(load, label, portion_size)
+        else:
+            self._written[label] = write_segment(load, self._loads.uri, label, **_LOAD_OPTIONS)
         self._notes.add_text(label, json.dumps([count, portion_size]))
         self._waiting.append(label)
 
@@ -69,6 +94,13 @@ class Outbox:
                 load.discard()
         return None
 
+    def _stage(self, load: DataFrame, label: str, size: int) -> Draft:
+        lines = load.selectExpr(f"place DIV {size} AS portion", "payload")
+        with defaults(load.sparkSession, _STAGING_SETTINGS):
+            return write_segment(
+                lines, self._staging.uri, _staged_name(label, size), "text", partitionBy="portion"
+            )
+
     def _first_unsent(self, load: str) -> Portion | None:
         def label(number: int) -> str:
             return f"{load}-{number:010d}"
@@ -79,7 +111,14 @@ class Outbox:
         if number not in numbers:
             return None
         first, end = number * size, min((number + 1) * size, count)
+        if self._staging and (staged := self._staging / _staged_name(load, size)).exists():
+            return Portion(label(number), end - first, staged / f"portion={number}")
         reader = self._loads.spark.read.schema("place BIGINT, payload STRING")
         messages = reader.parquet((self._loads / load).uri)
         is_due = F.col("place").between(first, end - 1)
         return Portion(label(number), end - first, messages.where(is_due))
+
+
+def _staged_name(load: str, portion_size: int) -> str:
+    """A job may die before it notes a staged load, and be started again with another pace."""
+    return f"{load}-by-{portion_size}"

@@ -99,7 +99,8 @@ class _Publisher:
         job.start(f"publish-{self.feed.name}", self.intake.stream, publish)
 
     def start_paced(self, job: StreamJob, batch_size: int) -> None:
-        outbox = Outbox(job.spark, job.path(f"outbox/{self.feed.name}"), self.ledger.has)
+        folder = job.path(f"outbox/{self.feed.name}")
+        outbox = Outbox(job.spark, folder, self.ledger.has, self.topic.staging_folder())
         payload = trip_payload(self.feed)
 
         def take_in(batch: DataFrame, label: str) -> None:

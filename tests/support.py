@@ -114,6 +114,8 @@ def measured_traffic(spark: SparkSession) -> Iterator[Counter]:
         sizes = [metric for metric in info["Accumulables"] if metric.get("Name") == "data size"]
         traffic["unpacked_bytes_shuffled"] += sum(int(size["Update"]) for size in sizes)
         traffic["rows_shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+        traffic["rows_read"] += task["Input Metrics"]["Records Read"]
+        traffic["rows_written"] += task["Output Metrics"]["Records Written"]
         traffic |= Counter(
             largest_result=task["Result Size"],
             largest_read=task["Input Metrics"]["Bytes Read"],

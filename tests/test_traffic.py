@@ -109,6 +109,15 @@ def test_a_paced_replay_holds_fields_and_not_json_text(spark, run):
     assert 0 < traffic["largest_read"] < 60 * TRIPS
 
 
+def test_a_paced_replay_writes_each_message_once_and_sends_it_unread(spark, run):
+    with measured_traffic(spark) as traffic:
+        batches = run("stream_paced_replay")
+    assert batches.selectExpr("sum(message_count)").first() == (TRIPS,)
+    # One pass over the rows sets the pace, and one publishes them.
+    assert 0 < traffic["rows_read"] < 2.1 * TRIPS
+    assert 0 < traffic["rows_written"] < 1.1 * TRIPS
+
+
 def test_a_publisher_holds_fields_and_not_json_text(spark, run):
     with measured_traffic(spark) as traffic:
         audit = run("stream_publish_both_feeds")
