stream_publish_both_feeds: record equal batches without a Spark job

Symptom: The paced publisher ran one Spark job per batch to write the same row of delivery counts, so its stages grew with the feed.
Evidence: On 5.4 million raw rows, 23 of 49 stages each wrote one row to the ledger of counts. A tenth of the rows took 31 stages.
Fix: A batch as large as the one before gets a copy of that batch's ledger file. The ledger keeps its format and its row per batch.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1518 -> 1135 s, shuffle 1.61 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 15.29 -> 14.61 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 8405 -> 4625 s, shuffle 9.77 -> 9.81 GB, spill 0.00 -> 0.00 GB, read 134.84 -> 89.56 GB, longest task 40 -> 38 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1601 -> 1215 s, shuffle 1.62 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 15.19 -> 14.60 GB, longest task 32 -> 33 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -64,6 +64,11 @@ class Segments:
     def append(self, rows: DataFrame, label: str) -> None:
         write_segment(rows, self.path, label)
 
+    def append_again(self, earlier_label: str, label: str) -> None:
+        """Add the rows of a small earlier segment once more, by a copy and without a Spark job."""
+        folder = SharedPath(self.spark, self.path)
+        folder.add_copy(label, folder / earlier_label)
+
     def has(self, label: str) -> bool:
         return (SharedPath(self.spark, self.path) / label).exists()
 

@@ -97,6 +97,15 @@ class SharedPath:
             stream.close()
         draft.publish(name)
 
+    def add_copy(self, name: str, source: SharedPath) -> None:
+        """Copy a small file or folder into this folder in one step; an existing entry stays."""
+        draft, files = Draft(self), getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        ends = source.file_system, source.hadoop_path, self.file_system, draft.path.hadoop_path
+        delete_source, settings = False, self.spark._jsc.hadoopConfiguration()
+        if not files.copy(*ends, delete_source, settings):
+            raise OSError(f"could not copy {source.uri} to {draft.path.uri}")
+        draft.publish(name)
+
 
 class Draft:
     """An entry of a folder under a fresh name, by default hidden until one rename shows it.

@@ -19,7 +19,7 @@ from curbpulse.sinks.segments import Segments, write_segment
 from curbpulse.sources.topics import Topic
 from curbpulse.sources.trip_csv import Intake
 from curbpulse.streaming.job import StreamJob
-from curbpulse.streaming.outbox import Outbox
+from curbpulse.streaming.outbox import Outbox, Portion
 
 _FIGURES = [field.name for field in fields(PublishCounts)]
 LEDGER_SCHEMA = ", ".join(["feed STRING", *(f"{figure} BIGINT" for figure in _FIGURES)])
@@ -102,6 +102,7 @@ class _Publisher:
         folder = job.path(f"outbox/{self.feed.name}")
         outbox = Outbox(job.spark, folder, self.ledger.has, self.topic.staging_folder())
         payload = trip_payload(self.feed)
+        last: Portion | None = None
 
         def take_in(batch: DataFrame, label: str) -> None:
             rows = self.intake.rows_of(batch)
@@ -111,9 +112,15 @@ class _Publisher:
                 self._account(replace(counts, rows_read=unpublished, rows_published=0), label)
 
         def send() -> None:
+            nonlocal last
             if portion := outbox.next_portion():
                 self.topic.append(portion.messages, portion.label)
-                self._account(PublishCounts(portion.size, 0, 0, portion.size), portion.label)
+                # A feed's portions of one size have the same row of counts.
+                if last and last.size == portion.size:
+                    self.ledger.append_again(last.label, portion.label)
+                else:
+                    self._account(PublishCounts(portion.size, 0, 0, portion.size), portion.label)
+                last = portion
 
         job.start(f"publish-{self.feed.name}", self.intake.stream, take_in)
         job.repeat(f"send-{self.feed.name}", send, outbox.has_loads)

@@ -109,7 +109,8 @@ def measured_traffic(spark: SparkSession) -> Iterator[Counter]:
         finally:
             context.removeSparkListener(log)
             log.stop()
-        events = map(json.loads, (Path(folder) / "events").read_bytes().splitlines())
+        events = list(map(json.loads, (Path(folder) / "events").read_bytes().splitlines()))
+    traffic["stages"] = sum(event["Event"] == "SparkListenerStageCompleted" for event in events)
     for task, info in ((e["Task Metrics"], e["Task Info"]) for e in events if "Task Metrics" in e):
         sizes = [metric for metric in info["Accumulables"] if metric.get("Name") == "data size"]
         traffic["unpacked_bytes_shuffled"] += sum(int(size["Update"]) for size in sizes)

@@ -125,6 +125,18 @@ def test_one_large_file_goes_out_in_order_at_a_pace_in_records(spark, tmp_path):
     assert bag(places) == bag((number, number // 100) for number in range(500))
 
 
+def test_the_ledger_has_each_batchs_own_counts_as_sizes_change(spark, tmp_path):
+    files = write_csv(tmp_path / "in/a.csv.gz", FHV.header, [fhv_row()] * 7)
+    write_csv(later := tmp_path / "b.csv.gz", FHV.header, [fhv_row()] * 8)
+    with StreamJob(spark, str(tmp_path / "job"), pace=Pace(max_records=3)) as job:
+        ledger = start_feeds(job, {FHV: files})
+        job.catch_up()
+        later.rename(tmp_path / "in/b.csv.gz")
+        job.catch_up()
+    rows = ledger.read().orderBy("_metadata.file_path").collect()
+    assert rows == [("fhv", size, 0, 0, size) for size in (3, 3, 1, 3, 3, 2)]
+
+
 def test_a_limit_that_a_source_cannot_keep_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="taken whole"):
         open_topic(spark, str(tmp_path), "any").read_stream(Pace(max_records=5))

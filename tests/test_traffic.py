@@ -10,6 +10,7 @@ import pytest
 
 from curbpulse.operators import ordered
 from curbpulse.plans.listing import all_queries
+from curbpulse.sources.pace import Pace
 from tests.support import bag, measured_traffic
 from tests.tables import NIGHT, fhv_row, numbered, offsets, record, trip_message
 
@@ -125,6 +126,17 @@ def test_a_publisher_holds_fields_and_not_json_text(spark, run):
     assert 0 < traffic["largest_read"] < 60 * TRIPS
 
 
+def test_a_publisher_runs_no_more_stages_for_more_batches(spark, add_rows):
+    rows = [*[fhv_row()] * 21, fhv_row(pulocationid=None), fhv_row(pickup_datetime=None)]
+    folder, stages = add_rows(fhv_tripdata=numbered(rows)).folder, []
+    for pace in (Pace(max_records=11), Pace(max_records=2)):
+        with measured_traffic(spark) as traffic:
+            audit = all_queries()["stream_publish_both_feeds"](spark, folder, pace)
+        assert bag(audit) == bag([("fhv", 23, 1, 1, 21, 21), ("green", 0, 0, 0, 0, 0)])
+        stages.append(traffic["stages"])
+    assert 0 < stages[1] <= stages[0]
+
+
 def test_a_publisher_numbers_fields_in_as_many_tasks_as_it_needs(large, long_feed):
     with measured_traffic(large) as traffic:
         audit = all_queries()["stream_publish_both_feeds"](large, long_feed)
