@@ -46,22 +46,25 @@ def merge_earlier(
     """Replace each column of ``merges`` by its aggregate over the group's earlier rows, or null.
 
     ``order`` is an integer column, unique within a group. A block spans ``2 ** block_bits[0]`` of
-    its values; further entries cut the block totals into blocks in the same way. With such entries
-    the rows are counted on the way, and get more tasks if the session's shuffles have too few.
-    ``in_ranges`` then gives each task neighbouring blocks, for which Spark samples the rows first.
+    its values; further entries cut the block totals into blocks in the same way, if there are more
+    than one such block may hold. With such entries the rows are counted on the way, and get more
+    tasks if the session's shuffles have too few. ``in_ranges`` then gives each task neighbouring
+    blocks, for which Spark samples the rows first.
     """
     if not block_bits:
         earlier = _up_to(-1, keys, order)
         return rows.withColumns({name: merge(name).over(earlier) for name, merge in merges.items()})
     block = f"{order}_block"
     blocked = rows.withColumn(block, F.shiftright(order, block_bits[0]))
-    if block_bits[1:]:
+    if upper_bits := block_bits[1:]:
         # Every level reads its input twice, which would double the plan each time.
-        totals, row_count = _stored_totals(blocked, [*keys, block], merges)
+        totals, block_count, row_count = _stored_totals(blocked, [*keys, block], merges)
+        if block_count <= 2 ** upper_bits[0]:
+            upper_bits = ()
     else:
         totals, row_count = merged(blocked, [*keys, block], merges), None
     # Each block gets a row without an order, which sorts first and stands for all earlier blocks.
-    seeded = union_all([blocked, merge_earlier(totals, keys, block, merges, block_bits[1:])])
+    seeded = union_all([blocked, merge_earlier(totals, keys, block, merges, upper_bits)])
     if row_count:
         seeded = _in_enough_tasks(seeded, [block, *keys], row_count, in_ranges)
     within_blocks = merge_earlier(seeded, [block, *keys], order, merges, ())
@@ -123,11 +126,15 @@ def percentile_position(percent: int) -> Column:
     return F.expr(f"({GROUP_SIZE} * {percent} + 99) DIV 100")
 
 
-def _stored_totals(rows: DataFrame, keys: Sequence[str], merges: Merges) -> tuple[DataFrame, int]:
-    """``merged`` as a stored table, and the number of rows that went into it."""
+def _stored_totals(
+    rows: DataFrame, keys: Sequence[str], merges: Merges
+) -> tuple[DataFrame, int, int]:
+    """``merged`` as a stored table, the number of its rows, and of those that went into it."""
     counted = merged(rows.withColumn("row_count", F.lit(1)), keys, {**merges, "row_count": F.sum})
-    totals, figures = stored_with(counted, row_count=F.zeroifnull(F.sum("row_count")))
-    return totals.drop("row_count"), figures["row_count"]
+    totals, figures = stored_with(
+        counted, block_count=F.count("*"), row_count=F.zeroifnull(F.sum("row_count"))
+    )
+    return totals.drop("row_count"), figures["block_count"], figures["row_count"]
 
 
 def _in_enough_tasks(

@@ -53,7 +53,8 @@ def test_ties_go_to_the_smallest_id_and_null_loses_them(spark, locations, winner
 
 
 @pytest.mark.parametrize(
-    ("block_bits", "gap"), [((), 1), ((3,), 1), ((2, 2), 1), (ANY_BIGINT, 3**29)]
+    ("block_bits", "gap"),
+    [((), 1), ((3,), 1), ((2, 2), 1), ((2, 2, 2), 1), ((2, 2, 8), 1), (ANY_BIGINT, 3**29)],
 )
 def test_running_totals_do_not_depend_on_the_blocks(spark, block_bits, gap):
     chance, totals, given, expected = random.Random(1), {}, [], []
@@ -66,6 +67,15 @@ def test_running_totals_do_not_depend_on_the_blocks(spark, block_bits, gap):
     assert bag(merge_earlier(rows, ["key"], "place", {"value": F.sum}, block_bits)) == bag(expected)
 
 
+@pytest.mark.parametrize("block_bits", [(1, 1, 1), ANY_BIGINT])
+def test_numbering_of_null_repeated_and_no_places(spark, block_bits):
+    places = [None, 2**40, 5, None, 5, -(2**40)]
+    ones = spark.createDataFrame([(place, 1) for place in places], "place LONG, number INT")
+    numbered = merge_earlier(ones, [], "place", {"number": F.sum}, block_bits)
+    assert bag(numbered) == bag([(-(2**40), 2), (5, 3), (5, 4), (2**40, 5)])
+    assert merge_earlier(ones.limit(0), [], "place", {"number": F.sum}, block_bits).isEmpty()
+
+
 def test_exact_percentiles_with_one_value_in_most_rows(spark):
     chance = random.Random(2)
     values = sorted([5] * 600 + [chance.randint(-90, 90) for _ in range(400)])

@@ -7,12 +7,13 @@ from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from curbpulse.operators import ordered
 from curbpulse.plans.listing import all_queries
 from curbpulse.sources.pace import Pace
 from tests.support import bag, measured_traffic
-from tests.tables import NIGHT, fhv_row, numbered, offsets, record, trip_message
+from tests.tables import NIGHT, fhv_row, green_row, numbered, offsets, record, trip_message
 
 TRIPS = 4000
 
@@ -103,6 +104,24 @@ def test_a_long_replay_numbers_fields_in_as_many_tasks_as_it_needs(large, long_f
     assert 0 < traffic["unpacked_bytes_shuffled"] < 120 * TRIPS
 
 
+def test_a_replay_adds_up_few_block_totals_in_one_step(large, add_rows):
+    rows = {"fhv_tripdata": numbered([fhv_row()] * 9), "green_tripdata": numbered([green_row()])}
+    with measured_traffic(large) as traffic:
+        sums = all_queries()["replay_files_to_popularity"](large, add_rows(**rows).folder)
+    assert bag(sums.select("pickup_count")) == bag([(10,)])
+    # Six stages publish a feed, and two make each derived topic.
+    assert 0 < traffic["stages"] <= 16
+
+
+def test_many_block_totals_never_meet_in_one_task(large):
+    large.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    ones = large.range(TRIPS).selectExpr("4 * id AS place", "1 AS number")
+    with measured_traffic(large) as traffic:
+        places = bag(ordered.merge_earlier(ones, [], "place", {"number": F.sum}, (2, 5, 5)))
+    assert places == bag((4 * number, number or None) for number in range(TRIPS))
+    assert 0 < traffic["most_rows_fetched"] < TRIPS / 2
+
+
 def test_a_paced_replay_holds_fields_and_not_json_text(spark, run):
     with measured_traffic(spark) as traffic:
         batches = run("stream_paced_replay")
